@@ -1,9 +1,9 @@
 """How one incident raises the risk of others nearby: a self-exciting (Hawkes) process on a raster of cells and days.
 
-A cell's expected count on a day is a share of its own long-run rate, plus what recent incidents around it trigger.
-The triggering kernel is a free table by distance and delay, which suits positions that are snapped to street corners
-better than a smooth curve does. The rate is then linear in the unknowns and the likelihood is concave. Spark joins
-every incident to its forerunners once; each of the few Newton steps after that is a single scan.
+A cell's expected count on a day is its own background rate, plus what recent incidents around it trigger. The
+triggering kernel is a free table by distance and delay, which suits positions that are snapped to street corners
+better than a smooth curve does. Spark joins every incident to its forerunners once. Each of the few steps after that
+is a single scan, which re-estimates every cell's background and takes a Newton step on the kernel.
 """
 
 from __future__ import annotations
@@ -37,16 +37,20 @@ KERNEL_BINS = list(product(RINGS, DELAYS))
 MAX_DELAY = DELAYS[-1][-1]
 
 MAX_STEPS = 25
+DECLUSTERING_SWEEPS = 8
 # Fitting stops when no weight moves by more than this.
-PRECISION = 2e-3
+PRECISION = 1e-3
 
 _RING_CELLS = Counter(max(abs(across), abs(up)) for across, up in OFFSETS)
 
 
 @dataclass(frozen=True)
 class Contagion:
-    """``background`` is the share of a cell's long-run rate that needs no trigger. ``offspring`` gives, for each of
-    ``KERNEL_BINS``, how many incidents one incident is expected to trigger there."""
+    """A fitted model.
+
+    ``background`` is the share of incidents that need no trigger. ``offspring`` gives, for each of ``KERNEL_BINS``,
+    how many incidents one incident is expected to trigger there.
+    """
 
     background: float
     offspring: tuple[float, ...]
@@ -105,15 +109,15 @@ def fit_contagion(incidents: DataFrame, span: DateSpan) -> Contagion:
         f"sum({WEIGHT} * least(greatest({span.n_days} - day - {delays.start}, 0) / {len(delays)}, 1))"
         for _, delays in KERNEL_BINS
     ]
-    exposure = np.array([value or 0.0 for value in occasions.selectExpr(f"sum({WEIGHT})", *observed).first()])
-    design = materialize(_design(occasions, span.n_days))
+    total, *exposure = (value or 0.0 for value in occasions.selectExpr(f"sum({WEIGHT})", *observed).first())
+    exposure, cells = np.array(exposure), materialize(_cell_histories(occasions))
 
-    weights = np.array([0.8] + [0.2 / len(KERNEL_BINS)] * len(KERNEL_BINS)) * (exposure > 0)
+    weights = 0.1 / len(KERNEL_BINS) * (exposure > 0)
     for _ in range(MAX_STEPS):
-        previous, weights = weights, _newton_step(design, weights, exposure)
+        previous, weights = weights, _newton_step(cells, weights, exposure, span.n_days)
         if np.abs(weights - previous).max() < PRECISION:
             break
-    return Contagion(float(weights[0]), tuple(weights[1:].tolist()))
+    return Contagion(max(1 - float(weights @ exposure) / max(total, 1), 0.0), tuple(weights.tolist()))
 
 
 def zone_risk(incidents: DataFrame, zones: DataFrame, span: DateSpan, model: Contagion, horizon_days: int) -> DataFrame:
@@ -146,8 +150,8 @@ def zone_risk(incidents: DataFrame, zones: DataFrame, span: DateSpan, model: Con
     return zones.select("zone_id").join(risks, "zone_id", "left").fillna(0.0).selectExpr("*", "background + triggered AS expected")
 
 
-def _design(occasions: DataFrame, n_days: int) -> DataFrame:
-    """For each cell and day with incidents, their ``weight``, and the ``rates`` that a unit of each unknown gives it.
+def _cell_histories(occasions: DataFrame) -> DataFrame:
+    """Per cell, its ``days`` with incidents: their weight, and the ``rates`` that a unit in each kernel bin gives them.
 
     A block of the join holds a fixed number of cells and days, so no place is ever a hot key. An occasion is its own
     partner too, which keeps those without forerunners in the result.
@@ -170,8 +174,6 @@ def _design(occasions: DataFrame, n_days: int) -> DataFrame:
         f"sum(IF(bin = {number}, parent_{WEIGHT}, 0)) / {_RING_CELLS[ring] * len(delays)}"
         for number, (ring, delays) in enumerate(KERNEL_BINS)
     ]
-    # A cell's own rate leaves out the occasion itself, which would otherwise explain every lone incident perfectly.
-    in_cell = f"sum({WEIGHT}) OVER (PARTITION BY x, y)"
     return (
         occasions.selectExpr("*", block)
         .join(parents.hint("merge"), "block")
@@ -179,30 +181,50 @@ def _design(occasions: DataFrame, n_days: int) -> DataFrame:
         .where(f"day - parent_day BETWEEN 0 AND {MAX_DELAY} AND ring <= {RINGS[-1]}")
         .selectExpr("*", f"IF(day = parent_day, -1, ring * {len(DELAYS)} + {delay_bin}) AS bin")
         .groupBy("x", "y", "day", WEIGHT)
-        .agg(F.expr(f"array({', '.join(rates)}) AS triggered"))
-        .selectExpr(WEIGHT, f"array_prepend(triggered, greatest({in_cell} - {WEIGHT}, 0.5D) / {max(n_days, 1)}) AS rates")
+        .agg(F.expr(f"array({', '.join(rates)}) AS rates"))
+        .repartition("x", "y")
+        .groupBy("x", "y")
+        .agg(F.collect_list(F.struct(WEIGHT, "rates")).alias("days"))
+        .select("days")
     )
 
 
-def _newton_step(design: DataFrame, weights: np.ndarray, exposure: np.ndarray) -> np.ndarray:
+def _newton_step(cells: DataFrame, weights: np.ndarray, exposure: np.ndarray, n_days: int) -> np.ndarray:
     """Maximise the quadratic approximation of the log-likelihood, keeping every weight positive."""
     size = len(weights)
 
-    def derivatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size + 1, size))
-        for batch in batches:
-            rates = batch["rates"].flatten().to_numpy().reshape(-1, size)
-            relative = rates / (rates @ weights)[:, None]
-            counted = relative * batch[WEIGHT].to_numpy()[:, None]
-            sums += np.vstack([counted.sum(axis=0), counted.T @ relative])
-        yield pa.record_batch({"place": np.arange(sums.size), "value": sums.ravel()})
+    def sum_derivatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((_derivatives(batch["days"], weights, n_days) for batch in batches), np.zeros((size + 1, size)))
+        yield pa.record_batch({"place": np.arange(total.size), "value": total.ravel()})
 
     sums = np.zeros((size + 1, size))
-    for place, value in design.mapInArrow(derivatives, "place long, value double").groupBy("place").sum("value").collect():
+    partial_sums = cells.mapInArrow(sum_derivatives, "place long, value double")
+    for place, value in partial_sums.groupBy("place").sum("value").collect():
         sums.flat[place] = value
     slope, curvature = sums[0] - exposure, sums[1:] + 1e-9 * np.eye(size)
 
     step = np.zeros(size)
     for axis in list(range(size)) * 100:
-        step[axis] = max(step[axis] + (slope[axis] - curvature[axis] @ step) / curvature[axis, axis], -0.8 * weights[axis])
+        step[axis] += (slope[axis] - curvature[axis] @ step) / curvature[axis, axis]
+        step[axis] = max(step[axis], -0.8 * weights[axis])
     return weights + step
+
+
+def _derivatives(histories: pa.ListArray, weights: np.ndarray, n_days: int) -> np.ndarray:
+    """These cells' part of the log-likelihood's slope, in the first row, and of its curvature.
+
+    A cell's background counts each of its incidents by the chance that nothing triggered it. The day in question is
+    left out, or every lone incident would explain itself perfectly.
+    """
+    days = histories.flatten()
+    cell = np.repeat(np.arange(len(histories)), histories.value_lengths())
+    count = days.field(WEIGHT).to_numpy()
+    rates = days.field("rates").flatten().to_numpy().reshape(len(days), -1)
+    triggered, untriggered = rates @ weights, count
+    for _ in range(DECLUSTERING_SWEEPS):
+        background = np.maximum(np.bincount(cell, untriggered)[cell] - untriggered, 0.5) / n_days
+        untriggered = count * background / (background + triggered)
+
+    relative = rates / (background + triggered)[:, None]
+    counted = count[:, None] * relative
+    return np.vstack([counted.sum(axis=0), counted.T @ relative])

@@ -24,9 +24,10 @@ BISECTIONS = 50
 def zone_trends(zoned_incidents: DataFrame, months: range, min_active_months: int = 6) -> DataFrame:
     """Maximum likelihood ``intercept`` and ``slope`` of the log of each zone's monthly mean, with months counted from 0.
 
-    At the optimum, the model's mean month equals the incidents' mean month, and that mean rises with the slope.
+    At the optimum, the model's mean month equals the incidents' mean month, and that mean rises with the slope. A
+    growing zone is solved as a declining one seen from the last month, which keeps steep slopes precise.
     """
-    slope = (
+    decline = (
         f"aggregate(sequence(1, {BISECTIONS}), 0D, (b, step) ->"
         f" b + signum(mean_month - {_mean_month('b', len(months))}) * {MAX_SLOPE} / pow(2, step))"
     )
@@ -36,10 +37,12 @@ def zone_trends(zoned_incidents: DataFrame, months: range, min_active_months: in
         .agg(
             F.count("*").alias("n_active"),
             F.sum("n").alias("n"),
-            F.expr(f"sum(n * (month - {months.start})) / sum(n) AS mean_month"),
+            F.expr(f"sum(n * (month - {months.start})) AS from_first"),
+            F.expr(f"sum(n * ({months.stop - 1} - month)) AS from_last"),
         )
         .where(F.col("n_active") >= min_active_months)
-        .selectExpr("zone_id", "n", f"{slope} AS slope")
+        .selectExpr("*", "least(from_first, from_last) / n AS mean_month")
+        .selectExpr("zone_id", "n", f"signum(from_last - from_first) * {decline} AS slope")
         .selectExpr("zone_id", "n", f"ln(n) - {_log_growth_sum('slope', len(months))} AS intercept", "slope")
     )
 

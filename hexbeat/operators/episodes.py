@@ -12,6 +12,16 @@ def daily_runs(zoned_incidents: DataFrame) -> DataFrame:
     return days.selectExpr("zone_id", "category", "event_date AS first_date", "event_date AS last_date", "count AS n")
 
 
+def runs_within_reach(runs: DataFrame, new_runs: DataFrame, max_gap_days: int) -> DataFrame:
+    """The ``runs`` that lie among, or close enough to, the ``new_runs`` of their zone and category."""
+    reach = new_runs.groupBy("zone_id", "category").agg(
+        F.date_sub(F.min("first_date"), max_gap_days).alias("earliest"),
+        F.date_add(F.max("last_date"), max_gap_days).alias("latest"),
+    )
+    near = runs.join(reach, ["zone_id", "category"]).where("last_date >= earliest AND first_date <= latest")
+    return near.select(*runs.columns)
+
+
 def merge_runs(runs: DataFrame, max_gap_days: int) -> DataFrame:
     """Join the runs that overlap or lie at most ``max_gap_days`` apart.
 

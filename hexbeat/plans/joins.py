@@ -14,7 +14,9 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from hexbeat.plans.lineage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.hexbeat.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+# Without that setting, a broadcast may take this many bytes, and at most this share of an executor's heap.
+DEFAULT_BROADCAST_LIMIT = 192 * 2**20
+BROADCAST_HEAP_SHARE = 1 / 32
 
 # Share of the rows that is inspected to find hot keys. It steers the salting only; every row is joined.
 HOT_KEY_SAMPLE = 0.01
@@ -24,7 +26,16 @@ def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     """Whether a table of this size may be broadcast. Never true where the session has switched broadcasts off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if limit := spark.conf.get(BROADCAST_LIMIT_SETTING, None):
+        return size_bytes <= int(limit)
+    return size_bytes <= min(DEFAULT_BROADCAST_LIMIT, BROADCAST_HEAP_SHARE * _heap_bytes(spark))
+
+
+def _heap_bytes(spark: SparkSession) -> int:
+    """The smallest heap that a broadcast has to pass through."""
+    own = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    context = spark.sparkContext._jsc.sc()
+    return own if context.isLocal() else min(own, context.executorMemory() * 2**20)
 
 
 def fixed_row_bytes(frame: DataFrame) -> int:
@@ -80,6 +91,7 @@ def lookup_join(
 
 def _salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both sides: a hot key's rows take one of its salts each, its lookup rows take them all."""
+    # Both sides must hash equal keys alike, so they are hashed in the types that ``rows`` has.
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     salts = _salts_per_hot_key(rows, key_hash)
     n_salts = F.lit(1)

@@ -7,6 +7,8 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+TASK_BYTES = 128 * 2**20
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need not install the package."""
@@ -14,6 +16,10 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Deal the rows out to all cores by ``keys``, unless they come from enough files to keep every core busy."""
+    """Deal a modest input out evenly to all cores by ``keys``. One that can give each core a full task stays put.
+
+    A few files would otherwise leave most cores idle, and many tiny ones would cost a task each in every step.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if len(frame.inputFiles()) >= cores else frame.repartition(cores, *keys)
+    estimated_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return frame if estimated_bytes >= cores * TASK_BYTES else frame.repartition(cores, *keys)

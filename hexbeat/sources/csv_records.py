@@ -15,6 +15,7 @@ from hexbeat.functions.dates import parse_date
 from hexbeat.functions.text import parse_integer, parse_number
 from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
+from hexbeat.plans.tasks import spread
 from hexbeat.sources.tables import INCIDENT_VALUES
 
 ENCODING = "ISO-8859-1"
@@ -41,12 +42,14 @@ def text_records(lines: DataFrame) -> DataFrame:
     Empty lines are skipped, and the header is ``record_no`` 0. ``readable`` says that the file has all the
     headers, and ``well_formed`` that the line has sound quoting and as many fields as its header.
     """
-    line = F.decode(F.col("value").cast("binary"), ENCODING)
-    lines = materialize(
+    lines = (
         lines.where(~F.col("value").isin("", "\r"))
-        .select("file", "split", line.alias("raw"), F.monotonically_increasing_id().alias("line_id"))
+        .selectExpr("file", "split", f"decode(binary(value), '{ENCODING}') AS raw")
         .withColumn("raw", F.expr(r"IF(endswith(raw, '\r'), left(raw, length(raw) - 1), raw)"))
+        .withColumn("line_id", F.monotonically_increasing_id())
     )
+    lines = materialize(spread(lines, "file", "split"))
+
     # Within a split, ids are consecutive. One row per split then turns them into record numbers without a sort.
     in_file = Window.partitionBy("file").orderBy("split")
     splits = (
@@ -54,6 +57,7 @@ def text_records(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("size"), F.min("line_id").alias("first_id"), F.min_by("raw", "line_id").alias("first"))
         .withColumn("shift_by", F.sum("size").over(in_file) - F.col("size") - F.col("first_id"))
         .withColumn("header", _fields(F.first("first").over(in_file)))
+        .withColumn("header", F.expr(f"transform(header, name -> {_unquoted('name')})"))
         .selectExpr(
             "file",
             "split",
@@ -73,7 +77,7 @@ def text_records(lines: DataFrame) -> DataFrame:
             "(array_size(fields) = n_fields) IS TRUE AS well_formed",
             *[f"get(fields, {name}_at - 1) AS {name}" for name in HEADERS],
         )
-        .withColumns({name: _unquoted(name) for name in HEADERS})
+        .withColumns({name: F.expr(_unquoted(name)) for name in HEADERS})
     )
 
 
@@ -125,6 +129,7 @@ def _fields(line: Column) -> Column:
     )
 
 
-def _unquoted(field: str) -> Column:
+def _unquoted(field: str) -> str:
+    """SQL for the text of a field, or null if it is empty."""
     inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%' THEN {inner} ELSE {field} END""")
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%' THEN {inner} ELSE {field} END"""

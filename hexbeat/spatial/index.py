@@ -3,26 +3,42 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexbeat.plans.joins import fixed_row_bytes, lookup_join
+from hexbeat.plans.joins import fits_broadcast, fixed_row_bytes, lookup_join
 from hexbeat.plans.lineage import materialize
 from hexbeat.spatial.trapezoids import CONTAINS_POINT, TRAPEZOID_COLUMNS, trapezoids
 
 # Each grid level has cells 2**LEVEL_BITS times as wide and high as the level before.
 LEVEL_BITS = 5
-# Cells grow until the average box touches at most this many, however it lies. Even a tiny box can touch four.
-MAX_COPIES_PER_BOX = 4.5
-MAX_GROWTH_BITS = 10
+# Cells are doubled, at most MAX_DOUBLINGS times each way, until the average box touches no more than COPIES_PER_BOX.
+COPIES_PER_BOX = 2.25
+MAX_DOUBLINGS = 10
 
-# A box's width and height as powers of two, rounded up.
-_WIDTH_BITS = "CAST(ceil(log2(greatest(east - west, 1e-9))) AS INT)"
-_HEIGHT_BITS = "CAST(ceil(log2(greatest(north - south, 1e-9))) AS INT)"
+_WIDTH_BITS = "int(ceil(log2(greatest(east - west, 1e-9))))"
+_HEIGHT_BITS = "int(ceil(log2(greatest(north - south, 1e-9))))"
+
+
+class Size(NamedTuple):
+    """A width and a height in degrees, each rounded up to a power of two and given by its exponent."""
+
+    width_bits: int
+    height_bits: int
+
+    def level_of(self, box: Size) -> int:
+        """With cells of this size, the level on which a box is filed."""
+        return (max(box.width_bits - self.width_bits, box.height_bits - self.height_bits, 1) - 1) // LEVEL_BITS
+
+    def spans(self, box: Size) -> list[float]:
+        """How many cells of its level a box is wide and high."""
+        return [2.0 ** (of_box - of_cell - LEVEL_BITS * self.level_of(box)) for of_box, of_cell in zip(box, self)]
 
 
 @dataclass(frozen=True)
@@ -31,61 +47,54 @@ class Grid:
 
     Cells of level 0 are at least as large as the median box. A far larger box is filed on a coarser level, so no
     box is copied to more than a fixed number of cells. ``max_entries`` bounds the copies of all boxes together.
+    The methods take and give SQL expressions.
     """
 
-    width_bits: int
-    height_bits: int
+    cell_size: Size
     levels: tuple[int, ...]
     max_entries: int
 
     @classmethod
     def fit(cls, boxes: DataFrame) -> Grid:
         """Choose the cells from a histogram of box sizes, which has one row per pair of powers of two."""
-        sizes = boxes.groupBy(F.expr(_WIDTH_BITS), F.expr(_HEIGHT_BITS)).count().collect()
-        budget = MAX_COPIES_PER_BOX * sum(count for _, _, count in sizes)
-        width_bits = _weighted_median([(width, count) for width, _, count in sizes])
-        height_bits = _weighted_median([(height, count) for _, height, count in sizes])
-        grids = [
-            cls._for_cell(sizes, width_bits + wider, height_bits + taller)
-            for wider, taller in product(range(MAX_GROWTH_BITS + 1), repeat=2)
-        ]
-        return min(grids, key=lambda grid: (max(grid.max_entries, budget), grid.width_bits + grid.height_bits))
+        counted = boxes.groupBy(F.expr(_WIDTH_BITS), F.expr(_HEIGHT_BITS)).count().collect()
+        histogram = {Size(width, height): count for width, height, count in counted}
+        median = Size(*(_weighted_median([(box[axis], count) for box, count in histogram.items()]) for axis in (0, 1)))
+
+        def copies(cell: Size, rounding: Callable[[float], float] = float) -> float:
+            return sum(n * math.prod(rounding(span) + 1 for span in cell.spans(box)) for box, n in histogram.items())
+
+        doublings = product(range(MAX_DOUBLINGS + 1), repeat=2)
+        budget = COPIES_PER_BOX * sum(histogram.values())
+        cell = min(
+            (Size(median.width_bits + wider, median.height_bits + taller) for wider, taller in doublings),
+            key=lambda cell: (max(copies(cell), budget), sum(cell), copies(cell)),
+        )
+        return cls(cell, tuple(sorted({0, *map(cell.level_of, histogram)})), int(copies(cell, math.ceil)))
 
-    @classmethod
-    def _for_cell(cls, sizes: list[tuple[int, int, int]], width_bits: int, height_bits: int) -> Grid:
-        entries = Counter({0: 0})
-        for width, height, count in sizes:
-            excess = (width - width_bits, height - height_bits)
-            level = max(0, (max(excess) - 1) // LEVEL_BITS)
-            entries[level] += count * math.prod(2 ** max(0, bits - level * LEVEL_BITS) + 1 for bits in excess)
-        return cls(width_bits, height_bits, tuple(sorted(entries)), entries.total())
-
-    def box_level(self) -> Column:
+    def box_level(self) -> str:
         """The level on which the row's box is filed."""
-        excess = f"greatest({_WIDTH_BITS} - ({self.width_bits}), {_HEIGHT_BITS} - ({self.height_bits}), 1)"
-        return F.expr(f"CAST(({excess} - 1) DIV {LEVEL_BITS} AS INT)") if len(self.levels) > 1 else F.lit(0)
+        wider, taller = (f"{bits} - ({own})" for bits, own in zip((_WIDTH_BITS, _HEIGHT_BITS), self.cell_size))
+        return f"int((greatest({wider}, {taller}, 1) - 1) DIV {LEVEL_BITS})" if len(self.levels) > 1 else "0"
 
-    def cell(self, lon: Column, lat: Column, level: Column) -> Column:
+    def cell(self, lon: str, lat: str, level: str | int) -> str:
         """Key of the cell of ``level`` that holds a point."""
-        return F.xxhash64(level, _cell_number(lon, self.width_bits, level), _cell_number(lat, self.height_bits, level))
+        return f"xxhash64({level}, {self._number(0, lon, level)}, {self._number(1, lat, level)})"
 
-    def cover(self, boxes: DataFrame, level: Column) -> DataFrame:
-        """Repeat each box for every cell of ``level`` that it touches, adding ``_level`` and ``_cell``."""
+    def cover(self, boxes: DataFrame, level: str) -> DataFrame:
+        """Repeat each box for every cell of ``level`` that it touches, with the cell's key as ``_cell``."""
 
-        def span(low: str, high: str, bits: int) -> Column:
-            return F.explode(F.sequence(*[_cell_number(F.col(side), bits, F.col("_level")) for side in (low, high)]))
+        def span(axis: int, low: str, high: str) -> str:
+            return f"explode(sequence({self._number(axis, low, level)}, {self._number(axis, high, level)}))"
 
         return (
-            boxes.withColumn("_level", level)
-            .withColumn("_column", span("west", "east", self.width_bits))
-            .withColumn("_row", span("south", "north", self.height_bits))
-            .withColumn("_cell", F.xxhash64("_level", "_column", "_row"))
-            .drop("_column", "_row")
+            boxes.selectExpr("*", f"{span(0, 'west', 'east')} AS _column")
+            .selectExpr("*", f"{span(1, 'south', 'north')} AS _row")
+            .selectExpr(*boxes.columns, f"xxhash64({level}, _column, _row) AS _cell")
         )
 
-
-def _cell_number(degrees: Column, bits: int, level: Column) -> Column:
-    return F.floor(degrees * F.pow(2.0, -bits - level * LEVEL_BITS))
+    def _number(self, axis: int, degrees: str, level: str | int) -> str:
+        return f"floor({degrees} * pow(2, {-self.cell_size[axis]} - {LEVEL_BITS} * {level}))"
 
 
 def _weighted_median(weighted: list[tuple[int, int]]) -> int:
@@ -103,27 +112,30 @@ class BoxIndex:
 
     def __init__(self, boxes: DataFrame, condition: Column) -> None:
         boxes = materialize(boxes)
+        self.grid = Grid.fit(boxes)
+        self._entries = self.grid.cover(boxes, self.grid.box_level())
         self._condition = condition
-        self._grid = Grid.fit(boxes)
-        self._entries = self._grid.cover(boxes, self._grid.box_level()).drop("_level")
 
     def matches(self, points: DataFrame) -> DataFrame:
         """One row per point and matching box, with the columns of both."""
-        cells = [self._point_cell(level) for level in self._grid.levels]
-        return self._join(points, cells[0] if len(cells) == 1 else F.explode(F.array(*cells)), "inner")
+        cells = [self.grid.cell("lon", "lat", level) for level in self.grid.levels]
+        return self._join(points, cells[0] if len(cells) == 1 else f"explode(array({', '.join(cells)}))", "inner")
 
     def unmatched(self, points: DataFrame) -> DataFrame:
         """The points that match no box."""
-        for level in self._grid.levels:
-            points = self._join(points, self._point_cell(level), "left_anti")
+        for level in self.grid.levels:
+            points = self._join(points, self.grid.cell("lon", "lat", level), "left_anti")
         return points
 
-    def _point_cell(self, level: int) -> Column:
-        return self._grid.cell(F.col("lon"), F.col("lat"), F.lit(level))
+    @cached_property
+    def _size_bytes(self) -> int:
+        """An upper bound on the index's size. The entries are counted only if the grid's own bound is too large."""
+        row_bytes = fixed_row_bytes(self._entries)
+        bound = self.grid.max_entries * row_bytes
+        return bound if fits_broadcast(self._entries.sparkSession, bound) else self._entries.count() * row_bytes
 
-    def _join(self, points: DataFrame, cell: Column, how: str) -> DataFrame:
-        size = self._grid.max_entries * fixed_row_bytes(self._entries)
-        keyed = points.withColumn("_cell", cell)
+    def _join(self, points: DataFrame, cell: str, how: str) -> DataFrame:
+        keyed, size = points.selectExpr("*", f"{cell} AS _cell"), self._size_bytes
         joined = lookup_join(keyed, self._entries, ["_cell"], how, condition=self._condition, lookup_bytes=size)
         return joined.drop("_cell")
 

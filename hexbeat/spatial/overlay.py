@@ -28,14 +28,15 @@ def common_areas(first: DataFrame, second: DataFrame | None = None, min_area: fl
     grid = Grid.fit(a if second is None else a.unionByName(b))
 
     # A pair is kept only on the coarser of its two levels, in the cell with the south-west corner of its overlap.
-    corner_cell = grid.cell(F.greatest("a_west", "b_west"), F.greatest("a_south", "b_south"), F.col("a_level"))
-    meet = F.expr(
-        "a_south < b_north AND b_south < a_north AND a_west < b_east AND b_west < a_east"
-        " AND a_level = greatest(a_own_level, b_own_level)" + (" AND a_id < b_id" if second is None else "")
-    )
+    meet = F.expr(f"""
+        a_south < b_north AND b_south < a_north AND a_west < b_east AND b_west < a_east
+        AND {"a_id < b_id" if second is None else "true"}
+        AND a_level = greatest(a_own_level, b_own_level)
+        AND _cell = {grid.cell("greatest(a_west, b_west)", "greatest(a_south, b_south)", "a_level")}
+    """)
     filed_a, filed_b = _file(a, grid, "a"), _file(b, grid, "b")
-    size = grid.max_entries * len(grid.levels) * fixed_row_bytes(filed_b)
-    pairs = lookup_join(filed_a, filed_b, ["_cell"], condition=meet & (corner_cell == F.col("_cell")), lookup_bytes=size)
+    size = filed_b.count() * fixed_row_bytes(filed_b)
+    pairs = lookup_join(filed_a, filed_b, ["_cell"], condition=meet, lookup_bytes=size)
     return (
         _with_common_area(pairs)
         .groupBy("a_id", "b_id")
@@ -46,8 +47,9 @@ def common_areas(first: DataFrame, second: DataFrame | None = None, min_area: fl
 
 def _file(pieces: DataFrame, grid: Grid, prefix: str) -> DataFrame:
     """File trapezoids on their own level and on all coarser ones, and put ``prefix`` before their columns."""
-    levelled = pieces.withColumn("own_level", grid.box_level()).withColumn("level", F.explode(F.lit(list(grid.levels))))
-    filed = grid.cover(levelled.where("level >= own_level"), F.col("level"))
+    levels = ", ".join(map(str, grid.levels))
+    levelled = pieces.selectExpr("*", f"{grid.box_level()} AS own_level", f"explode(array({levels})) AS level")
+    filed = grid.cover(levelled.where("level >= own_level"), "level")
     return filed.selectExpr("_cell", *[f"{name} AS {prefix}_{name}" for name in levelled.columns])
 
 

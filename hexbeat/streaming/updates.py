@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hexbeat.jobs.corrections import REVISIONS, merge_updates
 from hexbeat.operators.corrections import as_revisions, mark_late
 from hexbeat.operators.counting import incident_count
+from hexbeat.plans.lineage import materialize
 from hexbeat.sources.tables import SCHEMAS
 from hexbeat.storage.store import Commit, Store, Table
 from hexbeat.storage.totals import add_to_totals
@@ -25,14 +26,17 @@ CORRECTED_SERIES = Table(
 def start_update_intake(updates: DataFrame, store_dir: str, interval: str | None = None) -> StreamingQuery:
     """Append each distinct update to ``UPDATE_LOG`` once, marked if it came late.
 
-    A redelivery may come at any distance, so every ``update_id`` stays in the state. On a long-lived feed, run this
-    with Spark's RocksDB state store, which keeps that state on disk.
+    A redelivery may come at any distance, so no watermark could bound the state of a streaming de-duplication. The
+    log itself is the memory instead. A batch reads only its ids, and only from files whose id range it reaches.
     """
 
-    def log_batch(fresh: DataFrame, _: Store, commit: Commit) -> None:
-        commit.append(UPDATE_LOG, fresh)
+    def log_batch(batch: DataFrame, store: Store, commit: Commit) -> None:
+        arrived = materialize(batch.distinct())
+        lowest, highest = arrived.agg(F.min("update_id"), F.max("update_id")).first()
+        logged = store.read(UPDATE_LOG).where(F.col("update_id").between(lowest, highest))
+        commit.append(UPDATE_LOG, mark_late(arrived.join(logged, "update_id", "left_anti")))
 
-    return start_into_store(mark_late(updates.dropDuplicates(["update_id"])), store_dir, log_batch, interval)
+    return start_into_store(updates, store_dir, log_batch, interval)
 
 
 def start_corrected_series(

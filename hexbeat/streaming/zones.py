@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hexbeat.functions.dates import date_literal
 from hexbeat.operators.changes import ChangeRule, Comparison, significant_changes, window_counts
 from hexbeat.operators.counting import WEIGHT, categorised, condense
-from hexbeat.operators.episodes import daily_runs, merge_runs
+from hexbeat.operators.episodes import daily_runs, merge_runs, runs_within_reach
 from hexbeat.operators.periods import date_span
 from hexbeat.operators.zones import point_in_zone, valid_coordinates
 from hexbeat.plans.lineage import materialize
@@ -29,8 +29,8 @@ _PAIR_SCHEMA = "zone_id bigint, category string"
 LIVE_COUNTS = Table("live_counts", f"{_PAIR_SCHEMA}, n bigint, latest_date date", PAIR)
 RECENT_DAYS = Table("recent_days", f"{_PAIR_SCHEMA}, event_date date, {WEIGHT} bigint")
 ALERTS = Table("alerts", f"{_PAIR_SCHEMA}, n_current bigint, n_prior bigint, pct_change double", PAIR)
-RUNS = Table("runs", f"{_PAIR_SCHEMA}, first_date date, last_date date, n bigint", PAIR)
-EPISODES = Table("episodes", RUNS.schema, PAIR)
+RUNS = Table("runs", f"{_PAIR_SCHEMA}, first_date date, last_date date, n bigint", (*PAIR, "first_date"))
+EPISODES = Table("episodes", RUNS.schema, RUNS.key)
 
 
 def start_zone_counts(
@@ -89,15 +89,17 @@ def start_zone_episodes(
 ) -> StreamingQuery:
     """Keep ``EPISODES``, the runs with at least ``min_incidents``.
 
-    ``RUNS`` keeps the shorter ones too, as a late incident may extend one or bridge two.
+    ``RUNS`` keeps the shorter ones too, as a late incident may extend one or bridge two. A batch takes up only the
+    runs that its dates can reach.
     """
 
     def merge_batch(batch: DataFrame, store: Store, commit: Commit) -> None:
         arrived = materialize(daily_runs(point_in_zone(batch, zones)))
-        touched = store.read(RUNS).join(arrived.select(*PAIR).distinct(), list(PAIR), "left_semi")
-        runs = materialize(merge_runs(arrived.unionByName(touched), max_gap_days))
-        commit.upsert(RUNS, runs)
-        commit.upsert(EPISODES, runs.where(F.col("n") >= min_incidents))
+        reached = materialize(runs_within_reach(store.read(RUNS), arrived, max_gap_days))
+        runs = materialize(merge_runs(arrived.unionByName(reached), max_gap_days))
+        is_episode = F.col("n") >= min_incidents
+        commit.upsert(RUNS, runs, cleared=reached)
+        commit.upsert(EPISODES, runs.where(is_episode), cleared=reached.where(is_episode))
 
     return start_into_store(_mapped_columns(incidents), store_dir, merge_batch, interval)
 
