@@ -65,6 +65,13 @@ def run_correct(spark: SparkSession, args: argparse.Namespace) -> None:
     corrections.apply_updates(store, spark.read.schema(SCHEMAS["incident_updates"]).parquet(args.updates), index)
 
 
+def run_compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a store's tables without their replaced rows, and print the one subfolder that is still in use."""
+    store = Store(spark, args.store)
+    store.compact()
+    print(*store.live_folders())
+
+
 def run_tiles(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the counted zones as vector tile files for a static web server."""
     layer, vocabulary = read_zones(spark, args.data), read_vocabulary(spark, args.data)
@@ -119,6 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("refresh", run_refresh, "downloads", "store")
     add("ingest-layers", run_ingest_layers, "layers", "store")
     add("correct", run_correct, "data", "updates", "store")
+    add("compact", run_compact, "store")
     add("tiles", run_tiles, "data", "output").add_argument("--zooms", type=int, nargs="+", required=True)
     stream = add("stream", run_stream, "feed", "store")
     stream.add_argument("name", choices=STREAMS)

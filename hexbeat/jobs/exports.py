@@ -20,11 +20,14 @@ from hexbeat.spatial.shapes import vertex_count
 from hexbeat.storage.blobs import write_files
 from hexbeat.storage.versions import publishing
 
+_ZONE_FEATURE = "id string, properties map<string, bigint>, geometry struct<type string, coordinates string>"
 
-def publish_text(documents: DataFrame, output_dir: str) -> str:
+
+def publish_text(documents: DataFrame, output_dir: str, file_per_row: bool = False) -> str:
     """Write ``text`` as UTF-8, one row per line, in a subfolder per value of the other columns, such as ``lang``."""
+    writer = documents.write.option("maxRecordsPerFile", 1) if file_per_row else documents.write
     with publishing(documents.sparkSession, output_dir) as folder:
-        documents.write.partitionBy(*documents.drop("text").columns).text(folder)
+        writer.partitionBy(*documents.drop("text").columns).text(folder)
     return folder
 
 
@@ -54,7 +57,9 @@ def publish_archive(incidents: DataFrame, output_dir: str) -> str:
 
 def read_archive(spark: SparkSession, folder: str, first: date | None = None, last: date | None = None) -> DataFrame:
     """The archived incidents, or those from ``first`` through ``last``. Files of other dates are skipped."""
-    archive = spark.read.schema(f"seq bigint, sort_pos bigint, {INCIDENT_VALUES_SCHEMA}, event_year int").parquet(folder)
+    archive = spark.read.schema(
+        f"seq bigint, sort_pos bigint, {INCIDENT_VALUES_SCHEMA}, event_year int"
+    ).parquet(folder)
     if first:
         archive = archive.where((F.col("event_year") >= first.year) & (F.col("event_date") >= date_literal(first)))
     if last:
@@ -64,9 +69,18 @@ def read_archive(spark: SparkSession, folder: str, first: date | None = None, la
 
 def read_zone_map(spark: SparkSession, folder: str) -> DataFrame:
     """One row per language, Feature and property, with the number of points in the Feature's geometry."""
-    schema = "id string, properties map<string, bigint>, geometry struct<type string, coordinates string>"
-    features = _read_json(spark, folder, schema).withColumn("n_vertices", vertex_count(parse_polygons(F.col("geometry"))))
-    return features.selectExpr("lang", "id AS feature_id", "explode(properties) AS (label, n)", "n_vertices")
+    return _zone_properties(_read_json(spark, folder, _ZONE_FEATURE))
+
+
+def read_zone_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_zone_map`` for a map that was published as FeatureCollections."""
+    collections = _read_json(spark, folder, f"features array<struct<{_ZONE_FEATURE}>>")
+    return _zone_properties(collections.selectExpr("lang", "inline(features)"))
+
+
+def _zone_properties(features: DataFrame) -> DataFrame:
+    measured = features.withColumn("n_vertices", vertex_count(parse_polygons(F.col("geometry"))))
+    return measured.selectExpr("lang", "id AS feature_id", "explode(properties) AS (label, n)", "n_vertices")
 
 
 def read_change_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,13 +104,13 @@ def read_graphs(spark: SparkSession, folder: str, schema: str = SERIES_SCHEMA) -
     return graphs.selectExpr("lang", "labels", "place + 1 AS graph_pos", "graph.*")
 
 
-def read_series(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per language, graph and month."""
+def read_series(spark: SparkSession, folder: str, period: str = "month") -> DataFrame:
+    """One row per language, graph and month or week."""
     return read_graphs(spark, folder).selectExpr(
         "lang",
         "graph_pos",
         "title",
-        "inline(arrays_zip(labels, data)) AS (month_end, n)",
+        f"inline(arrays_zip(labels, data)) AS ({period}_end, n)",
         "averageWeek AS average_week",
         "averageMonth AS average_month",
     )
@@ -105,7 +119,9 @@ def read_series(spark: SparkSession, folder: str) -> DataFrame:
 def read_shares(spark: SparkSession, folder: str) -> DataFrame:
     """One row per language, graph and shift."""
     slices = read_graphs(spark, folder, SHARES_SCHEMA).selectExpr("*", "posexplode(data) AS (place, share)")
-    return slices.selectExpr("lang", "graph_pos", "place + 1 AS shift_pos", "title", "labels[place] AS shift_label", "share")
+    return slices.selectExpr(
+        "lang", "graph_pos", "place + 1 AS shift_pos", "title", "labels[place] AS shift_label", "share"
+    )
 
 
 def read_summary_documents(spark: SparkSession, folder: str) -> DataFrame:

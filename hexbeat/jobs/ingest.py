@@ -23,7 +23,8 @@ CURRENT_RECORDS = Table(
 
 ZONES = Table(
     "zones",
-    f"zone_id bigint, layer string, record_no bigint, population double, name string, polygons {POLYGONS_TYPE}, crs string",
+    "zone_id bigint, layer string, record_no bigint, population double, name string, "
+    f"polygons {POLYGONS_TYPE}, crs string",
 )
 QUARANTINED_LAYERS = Table("refused_layers", "layer string, status string, reason string")
 

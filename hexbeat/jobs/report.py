@@ -38,7 +38,7 @@ def run_report(
 def publish_report(
     incidents: DataFrame, zones: DataFrame, vocabulary: Vocabulary, report_dir: str, bounds: Bounds = SERVICE_AREA
 ) -> str:
-    """Publish all artifacts in all languages as one version. The incidents are scanned twice: for map and for charts."""
+    """Publish all artifacts in all languages as one version. The map and the charts take one scan each."""
     counts = materialize(zone_category_counts(point_in_zone(incidents, zones, bounds)))
     daily = condense(incidents, "category", "event_date", "shift", keep_first="seq")
     artifacts = {
@@ -58,7 +58,9 @@ def read_facts(spark: SparkSession, folder: str) -> DataFrame:
     zone_map = exports.read_zone_map(spark, f"{folder}/map")
     graphs, series = (read(spark, f"{folder}/series") for read in (exports.read_graphs, exports.read_series))
     shares = exports.read_shares(spark, f"{folder}/shares")
-    summary, listed = (read(spark, f"{folder}/summary") for read in (exports.read_summary_documents, exports.read_summary))
+    summary, listed = (
+        read(spark, f"{folder}/summary") for read in (exports.read_summary_documents, exports.read_summary)
+    )
     # Per measure: where it is published, and the SQL for its label, item and value.
     measures = {
         "zone_count": (zone_map, "label", "feature_id", "n"),
@@ -73,7 +75,9 @@ def read_facts(spark: SparkSession, folder: str) -> DataFrame:
         "latest_date": (summary, "''", "latest_date", "NULL"),
     }
     facts = [
-        source.selectExpr("lang", f"'{name}' AS measure", f"{label} AS label", f"{item} AS item", f"double({value}) AS value")
+        source.selectExpr(
+            "lang", f"'{name}' AS measure", f"{label} AS label", f"{item} AS item", f"double({value}) AS value"
+        )
         for name, (source, label, item, value) in measures.items()
     ]
     return reduce(DataFrame.unionByName, facts)

@@ -78,7 +78,9 @@ class Contagion:
         """For each coming day, what one incident on it amounts to by the horizon, with all that it sets off."""
         sizes = []
         for _ in range(horizon):
-            later = sum(self.daily_offspring(ring, delay) * size for ring in RINGS for delay, size in enumerate(sizes, 1))
+            later = sum(
+                self.daily_offspring(ring, delay) * size for ring in RINGS for delay, size in enumerate(sizes, 1)
+            )
             sizes.insert(0, 1 + later)
         return sizes
 
@@ -121,7 +123,7 @@ def fit_contagion(incidents: DataFrame, span: DateSpan) -> Contagion:
 
 
 def zone_risk(incidents: DataFrame, zones: DataFrame, span: DateSpan, model: Contagion, horizon_days: int) -> DataFrame:
-    """Per zone, the ``expected`` incidents of the coming days: its ``background`` plus what the last days ``triggered``.
+    """Per zone, the coming days' ``expected`` incidents: its ``background`` plus what the last days ``triggered``.
 
     Later generations within the horizon are counted where their first ancestor falls.
     """
@@ -131,7 +133,7 @@ def zone_risk(incidents: DataFrame, zones: DataFrame, span: DateSpan, model: Con
         for ring, age in product(RINGS, range(MAX_DELAY))
     ]
     per_incident = model.background * sum(cascades) / max(span.n_days, 1)
-    steady = incidents.select("lon", "lat", F.lit(per_incident).alias("background"), F.lit(0.0).alias("triggered"))
+    steady = incidents.selectExpr("seq", "lon", "lat", f"{per_incident}D AS background", "0D AS triggered")
     steps = f"explode(sequence({-RINGS[-1]}, {RINGS[-1]}))"
     excited = (
         incidents.withColumn("age", F.datediff(date_literal(span.last), "event_date"))
@@ -139,6 +141,7 @@ def zone_risk(incidents: DataFrame, zones: DataFrame, span: DateSpan, model: Con
         .selectExpr("*", f"{steps} AS across")
         .selectExpr("*", f"{steps} AS up")
         .select(
+            "seq",
             F.expr(f"lon + across / {CELLS_PER_DEGREE} AS lon"),
             F.expr(f"lat + up / {CELLS_PER_DEGREE} AS lat"),
             F.lit(0.0).alias("background"),
@@ -147,7 +150,8 @@ def zone_risk(incidents: DataFrame, zones: DataFrame, span: DateSpan, model: Con
     )
     risks = ShapeIndex(zones).matches(steady.unionByName(excited)).groupBy("zone_id")
     risks = risks.agg(F.sum("background").alias("background"), F.sum("triggered").alias("triggered"))
-    return zones.select("zone_id").join(risks, "zone_id", "left").fillna(0.0).selectExpr("*", "background + triggered AS expected")
+    every_zone = zones.select("zone_id").join(risks, "zone_id", "left").fillna(0.0)
+    return every_zone.selectExpr("*", "background + triggered AS expected")
 
 
 def _cell_histories(occasions: DataFrame) -> DataFrame:

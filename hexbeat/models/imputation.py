@@ -1,8 +1,8 @@
 """Estimating a missing category or shift from an incident's other values.
 
-The model is naive Bayes over a few groups of features. Each group is a chain of ever finer features, such as
-precinct, block and corner: a feature's class counts are smoothed toward the estimate of the coarser one before it,
-so rare and unseen values fall back by themselves. Fitting is one aggregation per feature.
+The model is weighted naive Bayes. Each value of a feature shifts the log-odds of the classes by how its own class
+shares differ from the overall ones. Those shares are smoothed, so a rare value says little and an unseen one
+nothing. All features share one long table, so fitting is a single aggregation and predicting a single join.
 """
 
 from __future__ import annotations
@@ -10,36 +10,41 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexbeat.functions.dates import date_literal
 from hexbeat.functions.positions import SERVICE_AREA, Bounds
 from hexbeat.operators.periods import date_span
 from hexbeat.plans.joins import lookup_join
+from hexbeat.plans.lineage import materialize
+from hexbeat.plans.tasks import spread
 from hexbeat.vocabulary import SHIFTS, Vocabulary
 
 
 class Feature(NamedTuple):
-    """SQL expressions that together form a feature, and how many incidents the coarser estimate is worth."""
-
-    parts: tuple[str, ...]
-    smoothing: int
+    """``sql`` lists the expressions that form the feature.
 
+    The overall shares count for ``smoothing`` incidents of each value. Features that repeat each other, such as
+    nested map squares, have a ``weight`` below 1 so that their evidence is not counted twice.
+    """
 
-def _square(per_degree: int, smoothing: int) -> Feature:
-    return Feature((f"floor(lon * {per_degree})", f"floor(lat * {per_degree})"), smoothing)
+    sql: str
+    smoothing: int
+    weight: float = 1.0
 
 
-CATEGORY_CHAINS = (
-    (Feature(("precinct",), 100), _square(256, 15), _square(512, 15)),
-    (Feature(("shift",), 20), Feature(("shift", "weekday(event_date)"), 200)),
-    (Feature(("month(event_date)",), 300),),
+CATEGORY_FEATURES = (
+    Feature("precinct", smoothing=100, weight=0.1),
+    Feature("floor(lon * 256), floor(lat * 256)", smoothing=15, weight=0.4),
+    Feature("floor(lon * 512), floor(lat * 512)", smoothing=10, weight=0.65),
+    Feature("shift, weekday(event_date)", smoothing=20),
+    Feature("month(event_date)", smoothing=300),
 )
-SHIFT_CHAINS = (
-    (Feature(("category",), 20),),
-    (Feature(("weekday(event_date)",), 50),),
-    (Feature(("precinct",), 2_000),),
+SHIFT_FEATURES = (
+    Feature("category", smoothing=20),
+    Feature("weekday(event_date)", smoothing=50),
+    Feature("precinct", smoothing=500, weight=0.2),
 )
 
 
@@ -54,47 +59,62 @@ def category_imputation(
     terms = vocabulary.terms()
     names = [f"p_{place}" for place in range(1, len(terms) + 1)]
     cases = _cases(incidents, "category", terms, held_out_days).where(bounds.holds())
-    likeliest = F.array_position(F.array(*names), F.array_max(F.array(*names))).cast("int")
-    return _with_chances(cases, dict(zip(names, terms)), CATEGORY_CHAINS).select(
-        "seq", "held_out", "actual", F.element_at(F.lit(terms), likeliest).alias("predicted"), *names
+    likeliest = F.array_position(F.array(*names), F.array_max(F.array(*names))).cast("int") - 1
+    return _chances(cases, names, CATEGORY_FEATURES).select(
+        "seq", "held_out", F.get(
+            F.lit(terms), "class_no"
+        ).alias("actual"), F.lit(terms)[likeliest].alias("predicted"), *names
     )
 
 
 def shift_imputation(incidents: DataFrame, held_out_days: int = 180) -> DataFrame:
     """The chance of each shift, for the dated incidents without a known shift and for the ``held_out`` last days."""
-    classes = {f"p_{shift}": shift for shift in SHIFTS}
-    cases = _cases(incidents, "shift", SHIFTS, held_out_days)
-    return _with_chances(cases, classes, SHIFT_CHAINS).select("seq", "held_out", "actual", *classes)
+    terms = list(SHIFTS)
+    names = [f"p_{shift}" for shift in terms]
+    chances = _chances(_cases(incidents, "shift", terms, held_out_days), names, SHIFT_FEATURES)
+    return chances.select("seq", "held_out", F.get(F.lit(terms), "class_no").alias("actual"), *names)
 
 
-def _cases(incidents: DataFrame, target: str, terms: Sequence[str], held_out_days: int) -> DataFrame:
+def _cases(incidents: DataFrame, target: str, terms: list[str], held_out_days: int) -> DataFrame:
+    """The dated incidents with ``held_out``, and with ``class_no``, their term's place from 0 or null."""
     age = F.datediff(date_literal(date_span(incidents).last), "event_date")
+    class_no = F.coalesce(*[F.when(F.col(target) == term, number) for number, term in enumerate(terms)])
     return incidents.where("event_date IS NOT NULL").withColumns(
-        {"held_out": age < held_out_days, "actual": F.when(F.col(target).isin(*terms), F.col(target))}
+        {"held_out": age < held_out_days, "class_no": class_no}
     )
 
 
-def _with_chances(cases: DataFrame, classes: dict[str, str], chains: Sequence[Sequence[Feature]]) -> DataFrame:
-    """The cases that are not learned from, with one column of chances per class. ``classes`` maps columns to terms."""
-    training = cases.where("NOT held_out AND actual IS NOT NULL")
-    tallies = [F.count_if(F.col("actual") == term).alias(f"seen_{name}") for name, term in classes.items()]
-    totals = training.agg(*tallies).first()
-    priors = {name: (total + 1) / (sum(totals) + len(totals)) for name, total in zip(classes, totals)}
-
-    scored = cases.where("held_out OR actual IS NULL").withColumns({name: F.lit(prior) for name, prior in priors.items()})
-    for chain in chains:
-        estimates = {name: f"{prior}D" for name, prior in priors.items()}
-        for feature in chain:
-            key = F.expr(f"xxhash64({', '.join(feature.parts)})")
-            counts = training.groupBy(key.alias("feature")).agg(*tallies, F.count("*").alias("seen"))
-            scored = lookup_join(scored.withColumn("feature", key), counts, ["feature"], "left")
-            scored = scored.withColumns(
-                {f"chain_{name}": _smoothed(name, estimate, feature.smoothing) for name, estimate in estimates.items()}
-            ).drop(*counts.columns)
-            estimates = {name: f"chain_{name}" for name in classes}
-        scored = scored.withColumns({name: F.expr(f"{name} * chain_{name} / {prior}D") for name, prior in priors.items()})
-    return scored.withColumns({name: F.expr(f"{name} / ({' + '.join(classes)})") for name in classes})
-
-
-def _smoothed(name: str, coarser: str, smoothing: int) -> Column:
-    return F.expr(f"(zeroifnull(seen_{name}) + {smoothing} * {coarser}) / (zeroifnull(seen) + {smoothing})")
+def _chances(cases: DataFrame, names: list[str], features: Sequence[Feature]) -> DataFrame:
+    """The cases that are not learned from, with the chance of each class in the column of that name."""
+    values = ", ".join(f"xxhash64({number}, {feature.sql})" for number, feature in enumerate(features))
+    each_feature = f"posexplode(array({values})) AS (feature, value)"
+    tallies = materialize(
+        cases.where("NOT held_out AND class_no IS NOT NULL")
+        .selectExpr("class_no", each_feature)
+        .groupBy("feature", "value")
+        .agg(*[F.expr(f"count_if(class_no = {number}) AS {name}") for number, name in enumerate(names)])
+    )
+    totals = [total or 0 for total in tallies.where("feature = 0").groupBy().sum(*names).first()]
+    priors = {name: (total + 1) / (sum(totals) + len(totals)) for name, total in zip(names, totals)}
+
+    all_classes = f"({' + '.join(names)})"
+    evidence = tallies.withColumns(
+        {
+            name: F.lit([getattr(feature, name) for feature in features])[F.col("feature")]
+            for name in ("smoothing", "weight")
+        }
+    ).selectExpr(
+        "value",
+        *[
+            f"weight * ln(({name} / {prior}D + smoothing) / ({all_classes} + smoothing)) AS {name}"
+            for name, prior in priors.items()
+        ],
+    )
+    case = ["seq", "held_out", "class_no"]
+    open_cases = spread(cases.where("held_out OR class_no IS NULL"), "seq").selectExpr(*case, each_feature)
+    return (
+        lookup_join(open_cases, evidence, ["value"], "left")
+        .groupBy(*case)
+        .agg(*[F.expr(f"{prior}D * exp(coalesce(sum({name}), 0D)) AS {name}") for name, prior in priors.items()])
+        .selectExpr(*case, *[f"{name} / {all_classes} AS {name}" for name in names])
+    )

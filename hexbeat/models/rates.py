@@ -15,7 +15,9 @@ def smoothed_zone_rates(totals: DataFrame) -> DataFrame:
     ``weight`` is the trust put in the zone's own rate. It grows with its population and with how much the layer's
     rates vary beyond chance.
     """
-    rates = materialize(populated(totals).selectExpr("zone_id", "layer", "n", "population", "n / population AS raw_rate"))
+    rates = materialize(
+        populated(totals).selectExpr("zone_id", "layer", "n", "population", "n / population AS raw_rate")
+    )
     priors = (
         rates.groupBy("layer")
         .agg(
@@ -23,7 +25,9 @@ def smoothed_zone_rates(totals: DataFrame) -> DataFrame:
             F.expr("sum(n * raw_rate) / sum(population) AS mean_square"),
             F.avg("population").alias("mean_population"),
         )
-        .selectExpr("*", "greatest(mean_square - prior_rate * prior_rate - prior_rate / mean_population, 0) AS variance")
+        .selectExpr(
+            "*", "greatest(mean_square - prior_rate * prior_rate - prior_rate / mean_population, 0) AS variance"
+        )
     )
     weight = "IF(variance = 0, 0, variance / (variance + prior_rate / population)) AS weight"
     return (

@@ -23,10 +23,14 @@ from hexbeat.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_AREA = ["layer", "category", "centre_zone", "radius"]
-_BEST_PERIOD = "start bigint, n_months bigint, observed bigint, expected double, log_likelihood double"
-# Areas are scanned in slices of at most this many area-months, which bounds a task's memory.
-SLICE_CELLS = 50_000
+# Centres are scanned in slices of at most this many centre-months, which bounds a task's memory.
+SLICE_CELLS = 10_000
+
+_CENTRE = ["layer", "category", "centre_zone"]
+_CLUSTERS_SCHEMA = (
+    "layer string, category string, centre_zone bigint, radius bigint, start bigint, stop bigint, "
+    "observed bigint, expected double, log_likelihood double, p_value double"
+)
 
 
 def space_time_scan(
@@ -43,51 +47,42 @@ def space_time_scan(
     ``exp(-log_likelihood)`` on one area and period, times the number of them. It needs no simulation and errs on
     the safe side.
     """
+    lengths = range(1, min(max_months, len(months) // 2) + 1)
+    searches_per_zone = (max_radius + 1) * sum(len(months) - length + 1 for length in lengths)
     monthly = materialize(
         monthly_counts(categorised(zoned_incidents), months, "category")
         .withColumn("month", F.col("month") - months.start)
         .join(zones.select("zone_id", "layer"), "zone_id")
     )
-    history = F.collect_list(F.struct("month", "n"))
     baselines = (
         monthly.groupBy("layer", "category", "month")
         .agg(F.sum("n").alias("n"))
-        .groupBy("layer", "category")
-        .agg(history.alias("baseline"))
+        .transform(_histories, len(months), "layer", "category")
+        .withColumnRenamed("history", "baseline")
+        .join(zones.groupBy("layer").agg((F.count("*") * searches_per_zone).alias("n_searches")), "layer")
     )
-    members = _areas(zones, max_radius)
-    areas = (
-        monthly.groupBy("layer", "category", "zone_id")
-        .agg(history.alias("history"))
+    members = _surroundings(zones, max_radius)
+    centres = (
+        _histories(monthly, len(months), "layer", "category", "zone_id")
         .join(members, "zone_id")
-        .groupBy(*_AREA)
-        .agg(F.flatten(F.collect_list("history")).alias("history"))
+        .repartition("centre_zone")
+        .groupBy(*_CENTRE)
+        .agg(F.collect_list(F.struct("steps", "history")).alias("members"))
         .join(baselines, ["layer", "category"])
     )
 
-    n_months, lengths = len(months), range(1, min(max_months, len(months) // 2) + 1)
-
     def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pa.table(batch).to_batches(max(SLICE_CELLS // n_months, 1)):
-                best = best_periods(_cumulative(part["history"], n_months), _cumulative(part["baseline"], n_months), lengths)
-                yield pa.record_batch({**{name: part[name] for name in _AREA}, **best})
-
-    scanned = areas.mapInArrow(scan_batches, f"layer string, category string, centre_zone bigint, radius int, {_BEST_PERIOD}")
-    per_zone = (max_radius + 1) * sum(n_months - length + 1 for length in lengths)
-    searched = zones.groupBy("layer").agg((F.count("*") * per_zone).alias("n_searched"))
-    significant = materialize(
-        scanned.where("log_likelihood > 0")
-        .join(searched, "layer")
-        .withColumn("p_value", F.col("n_searched") * F.exp(-F.col("log_likelihood")))
-        .where(F.col("p_value") <= significance)
-    )
-    first_month = (F.col("start") + months.start).cast("int")
-    return _strongest(significant, members).select(
-        *_AREA,
+            for part in pa.table(batch).to_batches(max(SLICE_CELLS // len(months), 1)):
+                yield from _significant_clusters(part, len(months), max_radius + 1, lengths, significance)
+
+    clusters = materialize(centres.mapInArrow(scan_batches, _CLUSTERS_SCHEMA))
+    return _strongest(clusters, members).select(
+        *_CENTRE,
+        F.col("radius").cast("int"),
         "n_zones",
-        F.trunc(dates.month_end(first_month), "month").alias("first_date"),
-        dates.month_end(first_month + F.col("n_months").cast("int") - 1).alias("last_date"),
+        F.trunc(dates.month_end(F.col("start").cast("int") + months.start), "month").alias("first_date"),
+        dates.month_end(F.col("stop").cast("int") + months.start - 1).alias("last_date"),
         "observed",
         "expected",
         (F.col("observed") / F.col("expected")).alias("relative_risk"),
@@ -96,53 +91,76 @@ def space_time_scan(
     )
 
 
-def _areas(zones: DataFrame, max_radius: int) -> DataFrame:
-    """``centre_zone``, ``radius`` and ``zone_id`` for every zone within ``radius`` steps of the centre in its layer."""
-    itself = zones.selectExpr("zone_id", "zone_id AS neighbour_id")
-    steps = materialize(neighbour_links(zones, "layer").select(*itself.columns).unionByName(itself))
-    areas = reached = zones.selectExpr("zone_id AS centre_zone", "0 AS radius", "zone_id")
+def _histories(monthly: DataFrame, n_months: int, *keys: str) -> DataFrame:
+    """Gather monthly counts into a ``history`` that holds ``n * n_months + month`` for each month with incidents."""
+    return monthly.groupBy(*keys).agg(F.collect_list(F.col("n") * n_months + F.col("month")).alias("history"))
+
+
+def _surroundings(zones: DataFrame, max_radius: int) -> DataFrame:
+    """``centre_zone``, and every ``zone_id`` of its layer within ``max_radius`` with its fewest ``steps`` from it."""
+    links = materialize(neighbour_links(zones, "layer").select("zone_id", "neighbour_id"))
+    reached = zones.selectExpr("zone_id AS centre_zone", "zone_id", "0 AS steps")
     for _ in range(max_radius):
-        wider = reached.join(steps, "zone_id").selectExpr("centre_zone", "radius + 1 AS radius", "neighbour_id AS zone_id")
-        reached = wider.distinct()
-        areas = areas.unionByName(reached)
-    return materialize(areas)
+        onward = reached.join(links, "zone_id").selectExpr("centre_zone", "neighbour_id", "steps + 1")
+        reached = materialize(
+            reached.union(onward).groupBy("centre_zone", "zone_id").agg(F.min("steps").alias("steps"))
+        )
+    return reached
 
 
 def _strongest(clusters: DataFrame, members: DataFrame) -> DataFrame:
     """The clusters that are the strongest of their category in every one of their zones, with ``n_zones``."""
-    rivals = Window.partitionBy("category", "zone_id").orderBy(F.desc("log_likelihood"), "radius", "centre_zone")
+    strength = [F.desc("log_likelihood"), "radius", "centre_zone", F.desc("start"), "stop"]
+    best_of_area = F.row_number().over(Window.partitionBy(*_CENTRE, "radius").orderBy(*strength))
     return (
-        clusters.join(members, ["centre_zone", "radius"])
-        .withColumn("place", F.row_number().over(rivals))
+        clusters.withColumn("place", best_of_area)
+        .where("place = 1")
+        .join(members, "centre_zone")
+        .where("steps <= radius")
+        .withColumn("place", F.row_number().over(Window.partitionBy("category", "zone_id").orderBy(*strength)))
         .groupBy(*clusters.columns)
         .agg(F.count("*").alias("n_zones"), F.max("place").alias("worst_place"))
         .where("worst_place = 1")
     )
 
 
-def _cumulative(histories: pa.ListArray, n_months: int) -> np.ndarray:
-    """Lists of (month, n) as a matrix of the counts before each month boundary."""
-    entries = histories.flatten()
-    row = np.repeat(np.arange(len(histories)), histories.value_lengths())
-    cell = row * (n_months + 1) + entries.field("month").to_numpy() + 1
-    counts = np.bincount(cell, entries.field("n").to_numpy(), len(histories) * (n_months + 1))
-    return counts.reshape(len(histories), -1).cumsum(axis=1)
-
+def _significant_clusters(
+    centres: pa.RecordBatch, n_months: int, n_radii: int, lengths: range, significance: float
+) -> Iterator[pa.RecordBatch]:
+    """Test every radius and period of these centres, and yield ``_CLUSTERS_SCHEMA`` for those that pass."""
+    members = centres["members"].flatten()
+    ring = members.field("steps").to_numpy() * len(centres) + _parent_rows(centres["members"])
+    rings = _counts_before(members.field("history"), ring, n_radii * len(centres), n_months)
+    # The axes are month boundary, radius and centre.
+    areas = rings.reshape(-1, n_radii, len(centres)).cumsum(axis=1)
+    baseline = _counts_before(centres["baseline"], np.arange(len(centres)), len(centres), n_months)[:, None]
+    usual = areas[-1] * baseline / baseline[-1]
+    needed = np.log(centres["n_searches"].to_numpy() / significance)
 
-def best_periods(area: np.ndarray, baseline: np.ndarray, lengths: range) -> dict[str, np.ndarray]:
-    """For each row of cumulative counts, the period in which it exceeds its share of the baseline most clearly."""
-    rows, total = np.arange(len(area)), area[:, -1:]
-    best = np.zeros((5, len(area)))
     for length in lengths:
-        observed = area[:, length:] - area[:, :-length]
-        expected = total * (baseline[:, length:] - baseline[:, :-length]) / baseline[:, -1:]
-        raised = observed > expected
-        inside, outside = observed[raised], (total - observed)[raised]
-        ratio = np.zeros(observed.shape)
-        ratio[raised] = inside * np.log(inside / expected[raised])
-        ratio[raised] += outside * np.log(np.maximum(outside, 1) / (total - expected)[raised])
-        start = ratio.argmax(axis=1)
-        found = np.array([start, np.full(len(area), length), *(values[rows, start] for values in (observed, expected, ratio))])
-        best = np.where(found[-1] > best[-1], found, best)
-    start, n_months, observed = best[:3].astype(np.int64)
-    return {"start": start, "n_months": n_months, "observed": observed, "expected": best[3], "log_likelihood": best[4]}
+        counts, means = areas[length:] - areas[:-length], usual[length:] - usual[:-length]
+        outside = 1 - (baseline[length:] - baseline[:-length]) / baseline[-1]
+        # The likelihood ratio never exceeds the chi-square statistic, which rules out nearly all without a logarithm.
+        start, radius, centre = at = np.nonzero(counts - means > np.sqrt(needed * outside * means))
+        observed, expected, total = counts[at], means[at], areas[-1, radius, centre]
+        ratio = observed * np.log(observed / expected)
+        ratio += (total - observed) * np.log(np.maximum(total - observed, 1) / (total - expected))
+        found = {name: centres[name].take(centre) for name in _CENTRE}
+        found |= {"radius": radius, "start": start, "stop": start + length, "observed": observed.astype(np.int64)}
+        found |= {
+            "expected": expected,
+            "log_likelihood": ratio,
+            "p_value": significance * np.exp(needed[centre] - ratio),
+        }
+        yield pa.record_batch(found).filter(ratio >= needed[centre])
+
+
+def _counts_before(histories: pa.ListArray, column: np.ndarray, n_columns: int, n_months: int) -> np.ndarray:
+    """Add each history to its ``column`` of a matrix of the counts before every month boundary."""
+    n, month = np.divmod(histories.flatten().to_numpy(), n_months)
+    cell = (month + 1) * n_columns + column[_parent_rows(histories)]
+    return np.bincount(cell, n, (n_months + 1) * n_columns).reshape(-1, n_columns).cumsum(axis=0)
+
+
+def _parent_rows(lists: pa.ListArray) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), lists.value_lengths())

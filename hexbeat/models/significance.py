@@ -50,5 +50,7 @@ def binomial_p_value(hits: int, trials: int, chance: float) -> float:
     odds = chance / (1 - chance)
     down, up = np.arange(mode, max(mode - reach, 0), -1), np.arange(mode, min(mode + reach, trials))
     outcomes = np.concatenate([down - 1, [mode], up + 1])
-    weights = np.concatenate([np.cumprod(down / (trials - down + 1) / odds), [1], np.cumprod((trials - up) / (up + 1) * odds)])
+    weights = np.concatenate(
+        [np.cumprod(down / (trials - down + 1) / odds), [1], np.cumprod((trials - up) / (up + 1) * odds)]
+    )
     return min(1.0, 2 * min(weights[outcomes <= hits].sum(), weights[outcomes >= hits].sum()) / weights.sum())

@@ -22,7 +22,7 @@ BISECTIONS = 50
 
 
 def zone_trends(zoned_incidents: DataFrame, months: range, min_active_months: int = 6) -> DataFrame:
-    """Maximum likelihood ``intercept`` and ``slope`` of the log of each zone's monthly mean, with months counted from 0.
+    """Maximum likelihood ``intercept`` and ``slope`` of each zone's log monthly mean, with months counted from 0.
 
     At the optimum, the model's mean month equals the incidents' mean month, and that mean rises with the slope. A
     growing zone is solved as a declining one seen from the last month, which keeps steep slopes precise.

@@ -34,7 +34,9 @@ def precinct_median_centres(located_incidents: DataFrame, tolerance: float = 0.0
     incidents = located_incidents.where("precinct IS NOT NULL")
     spots = condense(incidents, "precinct", "lon", "lat")
     trials = spots.groupBy("precinct").agg(
-        F.percentile_approx("lon", 0.5, 100).alias("centre_lon"), F.percentile_approx("lat", 0.5, 100).alias("centre_lat")
+        F.percentile_approx(
+            "lon", 0.5, 100
+        ).alias("centre_lon"), F.percentile_approx("lat", 0.5, 100).alias("centre_lat")
     )
 
     @F.pandas_udf("dx double, dy double, bound double")

@@ -124,7 +124,7 @@ def period_pairs(counts: DataFrame, rule: ChangeRule = ChangeRule()) -> DataFram
 
 
 def significant_changes(counts: DataFrame, rule: ChangeRule = ChangeRule(), base: str = "prior") -> DataFrame:
-    """The window counts that ``rule`` flags, with ``pct_change``. With the prior period as ``base``, a rise is positive."""
+    """The window counts that ``rule`` flags, with ``pct_change``. From a prior ``base``, a rise is positive."""
     if base not in ("prior", "current"):
         raise ValueError(f"base must be 'prior' or 'current', not {base!r}")
     start, other = F.col(f"n_{base}"), F.col("n_current" if base == "prior" else "n_prior")

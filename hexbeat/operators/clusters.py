@@ -89,13 +89,17 @@ def _crowded_links(spots: DataFrame, radius_m: float) -> DataFrame:
         pairs = pairs.where(gap <= F.col("slack") + F.col("other_slack"))
         pairs = materialize(pairs.select(*cell_pair, "box", "other_box", (gap <= 0).alias("near")))
         found.append(pairs.where("near").select(*cell_pair).distinct())
-        in_doubt = pairs.join(found[-1], cell_pair, "left_anti").selectExpr("box AS parent", "other_box AS other_parent")
+        in_doubt = pairs.join(found[-1], cell_pair, "left_anti").selectExpr(
+            "box AS parent", "other_box AS other_parent"
+        )
         if in_doubt.isEmpty():
             return reduce(DataFrame.unionByName, found)
         side /= ZOOM
         parent, box = box, F.xxhash64("leader", *[F.floor(F.col(axis) / side) for axis in "xyz"])
         boxes = _boxes(spots, parent, box)
-        pairs = in_doubt.join(boxes, "parent").join(boxes.toDF(*[f"other_{name}" for name in boxes.columns]), "other_parent")
+        pairs = in_doubt.join(boxes, "parent").join(
+            boxes.toDF(*[f"other_{name}" for name in boxes.columns]), "other_parent"
+        )
 
 
 def _boxes(spots: DataFrame, parent: Column, box: Column) -> DataFrame:

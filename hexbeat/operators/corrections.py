@@ -27,7 +27,9 @@ def winning_updates(updates: DataFrame, revisions: DataFrame) -> DataFrame:
     """
     ranking = Window.partitionBy("seq").orderBy(F.desc("issued_at"), F.desc("update_id"))
     best = updates.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1").drop("_rank")
-    held = revisions.where("update_id IS NOT NULL").selectExpr("seq AS held_seq", "struct(issued_at, update_id) AS held")
+    held = revisions.where("update_id IS NOT NULL").selectExpr(
+        "seq AS held_seq", "struct(issued_at, update_id) AS held"
+    )
     return best.join(held, F.expr("seq = held_seq AND held >= struct(issued_at, update_id)"), "left_anti")
 
 
@@ -35,7 +37,7 @@ def net_changes(winners: DataFrame, revisions: DataFrame) -> DataFrame:
     """What winning updates do to any count: the values they replace with weight -1, and their own with weight 1."""
     replaced = revisions.join(winners.select("seq"), "seq", "left_semi")
     taken, given = (
-        rows.where("NOT withdrawn").select(*INCIDENT_VALUES, F.lit(weight).alias(WEIGHT))
+        rows.where("NOT withdrawn").select("seq", *INCIDENT_VALUES, F.lit(weight).alias(WEIGHT))
         for rows, weight in ((replaced, -1), (winners, 1))
     )
     return taken.unionByName(given)

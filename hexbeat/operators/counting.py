@@ -16,6 +16,11 @@ from hexbeat.plans.lineage import materialize
 WEIGHT = "weight"
 
 
+def weight_of(incidents: DataFrame) -> Column:
+    """How many incidents each row of the table stands for."""
+    return F.col(WEIGHT) if WEIGHT in incidents.columns else F.lit(1)
+
+
 def incident_count(incidents: DataFrame, condition: Column | None = None) -> Column:
     """The aggregate that counts a group's incidents, or those of them that meet ``condition``."""
     if WEIGHT not in incidents.columns:
@@ -24,7 +29,12 @@ def incident_count(incidents: DataFrame, condition: Column | None = None) -> Col
 
 
 def condense(incidents: DataFrame, *keys: str, keep_first: str | None = None) -> DataFrame:
-    """Scan the incidents once and keep one weighted row per value of ``keys``, with the least ``keep_first``."""
+    """Scan the incidents once and keep one weighted row per value of ``keys``, with the least ``keep_first``.
+
+    A table that was already condensed to the same keys is not aggregated again.
+    """
+    if set(incidents.columns) == {*keys, WEIGHT}:
+        return materialize(incidents)
     measures = [incident_count(incidents).alias(WEIGHT)]
     if keep_first:
         measures.append(F.min(keep_first).alias(keep_first))

@@ -53,7 +53,9 @@ def change_features(changes: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _values_per_zone(measures: DataFrame, value: str) -> DataFrame:
-    return measures.groupBy("zone_id").agg(F.map_from_entries(F.collect_list(F.struct("category", value))).alias("values"))
+    return measures.groupBy("zone_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("category", value))).alias("values")
+    )
 
 
 def geojson_features(wide: DataFrame) -> DataFrame:
@@ -77,14 +79,14 @@ def point_features(located_incidents: DataFrame, vocabulary: Vocabulary) -> Data
     return translate_labels(placed, vocabulary).select("lang", text.alias("text"))
 
 
-def feature_collections(features: DataFrame, max_bytes: int = 64 * 2**20) -> DataFrame:
-    """Gather Features into one FeatureCollection per value of their other columns, for clients that need one file.
+def feature_collections(features: DataFrame, page_bytes: int = 8 * 2**20) -> DataFrame:
+    """Gather Features into FeatureCollections, apart for each value of their other columns, such as ``lang``.
 
-    A collection is built in one task, so layers above ``max_bytes`` are refused and should stay one Feature per line.
+    This is for clients that cannot read one Feature per line. A small layer becomes a single collection; a larger
+    one is dealt out to as many as it takes to keep each at about ``page_bytes`` or less.
     """
-    features = materialize(features)
-    if (size := measure_bytes(features)) > max_bytes:
-        raise ValueError(f"{size} bytes of Features exceed the {max_bytes} allowed for FeatureCollections")
+    features, keys = materialize(features), features.drop("text").columns
+    page = F.pmod(F.xxhash64("text"), F.lit(measure_bytes(features) // page_bytes + 1))
     members = F.concat_ws(",", F.sort_array(F.collect_list("text")))
     text = F.concat(F.lit('{"type":"FeatureCollection","features":['), members, F.lit("]}"))
-    return features.groupBy(*features.drop("text").columns).agg(text.alias("text"))
+    return features.groupBy(*keys, page).agg(text.alias("text")).select(*keys, "text")

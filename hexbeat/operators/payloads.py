@@ -11,7 +11,7 @@ from hexbeat.functions.dates import iso_date, localized_date
 from hexbeat.functions.geojson import json_text
 from hexbeat.operators import periods
 from hexbeat.operators.categories import category_list, display_order
-from hexbeat.operators.counting import WEIGHT, condense
+from hexbeat.operators.counting import WEIGHT, condense, weight_of
 from hexbeat.operators.labels import translate_labels
 from hexbeat.operators.shifts import shift_shares
 from hexbeat.operators.zones import legend_range, zone_means
@@ -40,8 +40,10 @@ def series_payload(incidents: DataFrame, vocabulary: Vocabulary, period: str = "
     listing = vocabulary.listing(incidents.sparkSession)
     # Unlisted categories get no graph but still stretch the calendar. Listed ones get a graph even without incidents.
     listed = incidents.withColumn("category", F.when(F.col("category").isin(vocabulary.terms()), F.col("category")))
+    listed = listed.withColumn(WEIGHT, weight_of(listed)).unionByName(
+        listing.select("category", F.lit(0).alias(WEIGHT)), allowMissingColumns=True
+    )
     daily = condense(listed, "category", "event_date", *(["shift"] if period == "week" else []))
-    daily = daily.unionByName(listing.select("category", F.lit(0).alias(WEIGHT)), allowMissingColumns=True)
 
     point = F.struct(iso_date(f"{period}_end").alias("label"), "n")
     series = _SERIES[period](daily).groupBy("category").agg(_ordered_list(f"{period}_end", point).alias("points"))

@@ -68,7 +68,7 @@ def approx_heavy_locations(incidents: DataFrame, min_share: float = 0.001) -> Da
     """
     tracked = math.ceil(12 / min_share)
     n_groups = math.isqrt(int(incidents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    spots = incidents.selectExpr("lon", "lat", "xxhash64(lon, lat) AS spot")
+    spots = incidents.selectExpr("*", "xxhash64(lon, lat) AS spot")
     sketches = materialize(
         spots.withColumn("part", F.spark_partition_id() % n_groups)
         .groupBy("part")

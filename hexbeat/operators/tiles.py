@@ -17,7 +17,9 @@ from hexbeat.plans.tasks import spread
 from hexbeat.spatial.tile_format import BUFFER, EXTENT, encode_geometry, encode_tile
 from hexbeat.vocabulary import Vocabulary
 
-TILES_SCHEMA = "lang string, zoom int, tile_x int, tile_y int, part int, n_features int, n_incidents bigint, tile binary"
+TILES_SCHEMA = (
+    "lang string, zoom int, tile_x int, tile_y int, part int, n_features int, n_incidents bigint, tile binary"
+)
 LAYER = "zones"
 # Web Mercator ends at this latitude, north and south.
 MAX_LATITUDE = 85.0511

@@ -68,7 +68,9 @@ def listed_count_matrix(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     terms = vocabulary.terms()
     columns = {f"n_{place}": F.col("category") == term for place, term in enumerate(terms, 1)}
     columns["n_other"] = ~F.col("category").isin(terms)
-    return counts.groupBy("zone_id").agg(*[F.sum(F.when(test, F.col("n"))).alias(name) for name, test in columns.items()])
+    return counts.groupBy("zone_id").agg(
+        *[F.sum(F.when(test, F.col("n"))).alias(name) for name, test in columns.items()]
+    )
 
 
 def dense_zone_matrix(matrix: DataFrame, zones: DataFrame) -> DataFrame:

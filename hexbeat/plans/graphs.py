@@ -68,7 +68,9 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
 
-def settle(nodes: DataFrame, links: DataFrame, blocks: DataFrame, solve: BlockSolver, tolerance: float = 0) -> DataFrame:
+def settle(
+    nodes: DataFrame, links: DataFrame, blocks: DataFrame, solve: BlockSolver, tolerance: float = 0
+) -> DataFrame:
     """Find the node values that agree with their neighbours', block by block (restricted additive Schwarz).
 
     ``nodes`` has ``node`` and non-null numeric columns, ``links`` has ``node`` and ``neighbour``. ``blocks`` has
@@ -77,7 +79,9 @@ def settle(nodes: DataFrame, links: DataFrame, blocks: DataFrame, solve: BlockSo
     the owners. Passes go on until no value moves by more than ``tolerance``. Nodes without links are not returned.
     """
     block_links = materialize(links.join(blocks, "node"))
-    ends = block_links.selectExpr("block", "inline(array(struct(node, owned), struct(neighbour AS node, false AS owned)))")
+    ends = block_links.selectExpr(
+        "block", "inline(array(struct(node, owned), struct(neighbour AS node, false AS owned)))"
+    )
     members = ends.groupBy("block", "node").agg(F.max("owned").alias("owned"))
     names = nodes.columns
     schema = ", ".join([*(f"{name} {kind}" for name, kind in nodes.dtypes), "_moved boolean", "_open boolean"])
@@ -93,7 +97,9 @@ def settle(nodes: DataFrame, links: DataFrame, blocks: DataFrame, solve: BlockSo
 
     link_groups = block_links.selectExpr("block AS link_block", "node AS node", "neighbour").groupBy("link_block")
     while True:
-        solved = materialize(members.join(nodes, "node").groupBy("block").cogroup(link_groups).applyInArrow(solve_block, schema))
+        solved = materialize(
+            members.join(nodes, "node").groupBy("block").cogroup(link_groups).applyInArrow(solve_block, schema)
+        )
         nodes = solved.select(*names)
         # If no link leaves any block, the blocks were independent and one pass is exact.
         if not all(solved.agg(F.max("_moved"), F.max("_open")).first()):

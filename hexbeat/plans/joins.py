@@ -20,6 +20,8 @@ BROADCAST_HEAP_SHARE = 1 / 32
 
 # Share of the rows that is inspected to find hot keys. It steers the salting only; every row is joined.
 HOT_KEY_SAMPLE = 0.01
+# Salts land in partitions by hash, so a hot key is cut finer than its size alone would ask, to even out collisions.
+SALTS_PER_PART = 8
 
 
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
@@ -68,6 +70,8 @@ def lookup_join(
     A lookup that fits the broadcast limit is broadcast, so ``rows`` never moves. A larger one is joined by
     shuffle, with each hot key of ``rows`` salted over several tasks. Unless the caller knows an upper bound,
     ``lookup_bytes``, the lookup is computed and measured first. ``how`` is inner, left, left_semi or left_anti.
+
+    Salting tells rows apart by ``seq`` if they have one, and otherwise by all their columns.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported lookup join type: {how}")
@@ -94,21 +98,22 @@ def _salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> t
     # Both sides must hash equal keys alike, so they are hashed in the types that ``rows`` has.
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     salts = _salts_per_hot_key(rows, key_hash)
-    n_salts = F.lit(1)
-    if salts:
-        table = F.map_from_arrays(F.lit(list(salts)).cast("array<bigint>"), F.lit(list(salts.values())))
-        n_salts = F.when(key_hash.isin(list(salts)), table[key_hash]).otherwise(1)
-    # Unlike a random salt, the partition id is the same when a lost task runs again.
+    if not salts:
+        return rows.withColumn("_salt", F.lit(0)), lookup.withColumn("_salt", F.lit(0))
+    is_hot = key_hash.isin(list(salts))
+    n_salts = F.map_from_arrays(F.lit(list(salts)).cast("array<bigint>"), F.lit(list(salts.values())))[key_hash]
+    # Unlike a random salt, a hash of the row is the same when a lost task runs again, and lets filters pass below it.
+    row_hash = F.hash("seq") if "seq" in rows.columns else F.hash(*rows.columns)
     return (
-        rows.withColumn("_salt", F.spark_partition_id() % n_salts),
-        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))),
+        rows.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, n_salts)).otherwise(0)),
+        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))),
     )
 
 
 def _salts_per_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """How many ways to split each key so that no part exceeds half of an average shuffle partition."""
+    """How many ways to split each key that would fill more than half of an average shuffle partition."""
     n_parts = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = materialize(rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count())
     part_size = max((sizes.agg(F.sum("count")).first()[0] or 0) / n_parts, 1)
     hot = sizes.where(F.col("count") > part_size).collect()  # Fewer than n_parts keys can exceed part_size.
-    return {key: math.ceil(size / part_size) for key, size in hot}
+    return {key: SALTS_PER_PART * math.ceil(size / part_size) for key, size in hot}

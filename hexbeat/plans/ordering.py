@@ -26,7 +26,9 @@ _RUNNING = {
 def with_row_number(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 1 in ``order``, which must be free of ties. The result is laid out in that order."""
     ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    sliced = materialize(
+        ordered.withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    )
     slices = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min("_id")).collect())
     starts = accumulate((size for _, size, _ in slices), initial=1)
     shifts = {number: start - first_id for (number, _, first_id), start in zip(slices, starts)}

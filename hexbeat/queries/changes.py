@@ -44,7 +44,9 @@ def trailing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.trailing_months(inputs.located(spark, data_dir), _comparison(spark, data_dir))
 
 
-TRAILING_MONTHS_SQL = f"SELECT * EXCLUDE (period, window_start) FROM ({COMPARISON_WINDOWS_SQL}) WHERE period = 'current'"
+TRAILING_MONTHS_SQL = f"""
+    SELECT * EXCLUDE (period, window_start) FROM ({COMPARISON_WINDOWS_SQL}) WHERE period = 'current'
+"""
 
 
 def prior_year_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +54,9 @@ def prior_year_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.prior_year_months(inputs.located(spark, data_dir), _comparison(spark, data_dir))
 
 
-PRIOR_YEAR_MONTHS_SQL = f"SELECT * EXCLUDE (period, window_start) FROM ({COMPARISON_WINDOWS_SQL}) WHERE period = 'prior'"
+PRIOR_YEAR_MONTHS_SQL = f"""
+    SELECT * EXCLUDE (period, window_start) FROM ({COMPARISON_WINDOWS_SQL}) WHERE period = 'prior'
+"""
 
 
 def period_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from hexbeat.functions.dates import iso_date, localized_date
 from hexbeat.operators import categories, labels, periods, precincts, shifts
 from hexbeat.queries.inputs import (
     EVERY_DAY,
+    EVERY_WEEK,
     FULL_MONTHS,
     IS_LOCATED,
     LANGUAGES,
@@ -101,7 +102,9 @@ def localized_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date with incidents, written out in each language."""
     days = read_incidents(spark, data_dir).where("event_date IS NOT NULL").groupBy("event_date").count()
     return days.withColumn("lang", read_vocabulary(spark, data_dir).each_language()).select(
-        "lang", "event_date", localized_date(F.col("event_date"), F.col("lang")).alias("local_date"), F.col("count").alias("n")
+        "lang", "event_date", localized_date(
+            F.col("event_date"), F.col("lang")
+        ).alias("local_date"), F.col("count").alias("n")
     )
 
 
@@ -138,7 +141,8 @@ PERIOD_AVERAGES_SQL = f"""
         {rounded_sql("total / nullif(n_weeks, 0)")} AS per_week,
         {rounded_sql("total / nullif(n_months, 0)")} AS per_month
     FROM ({CATEGORY_TOTALS_SQL}), (
-        SELECT count(DISTINCT {sunday_sql("day")}) AS n_weeks, count(DISTINCT last_day(day)) AS n_months FROM {EVERY_DAY}
+        SELECT count(DISTINCT {sunday_sql("day")}) AS n_weeks, count(DISTINCT last_day(day)) AS n_months
+        FROM {EVERY_DAY}
     )
 """
 
@@ -185,11 +189,10 @@ def weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.weekly_series(read_incidents(spark, data_dir))
 
 
-_WEEKS = f"(SELECT DISTINCT {sunday_sql('day')} AS week_end FROM {EVERY_DAY})"
 _BY_WEEK = f"(SELECT *, {sunday_sql('event_date')} AS week_end FROM incidents)"
 WEEKLY_SERIES_SQL = f"""
     SELECT category, week_end, count(shift) AS n
-    FROM (SELECT * FROM ({CATEGORY_TOTALS_SQL}), {_WEEKS}) LEFT JOIN {_BY_WEEK} USING (category, week_end)
+    FROM (SELECT * FROM ({CATEGORY_TOTALS_SQL}), {EVERY_WEEK}) LEFT JOIN {_BY_WEEK} USING (category, week_end)
     GROUP BY ALL
 """
 
@@ -200,10 +203,11 @@ def weekly_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WEEKLY_SPIKES_SQL = f"""
-    WITH pair AS (SELECT DISTINCT precinct, category FROM incidents WHERE precinct IS NOT NULL AND category IS NOT NULL),
-    weekly AS (
+    WITH pair AS (
+        SELECT DISTINCT precinct, category FROM incidents WHERE precinct IS NOT NULL AND category IS NOT NULL
+    ), weekly AS (
         SELECT precinct, category, week_end, count(seq) AS n
-        FROM (SELECT * FROM pair, {_WEEKS}) LEFT JOIN {_BY_WEEK} USING (precinct, category, week_end) GROUP BY ALL
+        FROM (SELECT * FROM pair, {EVERY_WEEK}) LEFT JOIN {_BY_WEEK} USING (precinct, category, week_end) GROUP BY ALL
     )
     SELECT *, avg(n) OVER past AS baseline, (n - baseline) / sqrt(greatest(baseline, 1)) AS score
     FROM weekly

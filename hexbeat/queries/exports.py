@@ -9,8 +9,23 @@ from hexbeat.operators import features, payloads, rasters, tiles
 from hexbeat.plans.lineage import scratch_folder
 from hexbeat.queries import inputs
 from hexbeat.queries.changes import SIGNIFICANT_CHANGES_SQL, significant_changes
-from hexbeat.queries.charts import CATEGORY_LIST_SQL, MONTHLY_SERIES_SQL, PERIOD_AVERAGES_SQL, SHIFT_SHARES_SQL
-from hexbeat.queries.inputs import COUNTS, FULL_MONTHS, LANGUAGES, LOCATED, MAPPABLE, label_sql, local_date_sql
+from hexbeat.queries.charts import (
+    CATEGORY_LIST_SQL,
+    MONTHLY_SERIES_SQL,
+    PERIOD_AVERAGES_SQL,
+    SHIFT_SHARES_SQL,
+    WEEKLY_SERIES_SQL,
+)
+from hexbeat.queries.inputs import (
+    COUNTS,
+    EVERY_WEEK,
+    FULL_MONTHS,
+    LANGUAGES,
+    LOCATED,
+    MAPPABLE,
+    label_sql,
+    local_date_sql,
+)
 from hexbeat.queries.maps import LEGEND_RANGE_SQL, ZONE_MEANS_SQL
 from hexbeat.sources.tables import read_incidents, read_vocabulary, read_zones
 
@@ -25,11 +40,15 @@ def localized_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.read_facts(spark, folder)
 
 
+def _zone_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    zones, vocabulary = read_zones(spark, data_dir), read_vocabulary(spark, data_dir)
+    return features.zone_features(inputs.counts(spark, data_dir), zones, vocabulary)
+
+
 def zone_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone as a GeoJSON Feature in each language, with its count of every category."""
-    zones, vocabulary = read_zones(spark, data_dir), read_vocabulary(spark, data_dir)
-    zone_map = features.zone_features(inputs.counts(spark, data_dir), zones, vocabulary)
-    return exports.read_zone_map(spark, exports.publish_text(zone_map, scratch_folder(spark, "map")))
+    folder = exports.publish_text(_zone_features(spark, data_dir), scratch_folder(spark, "map"))
+    return exports.read_zone_map(spark, folder)
 
 
 ZONE_MAP_EXPORT_SQL = f"""
@@ -45,6 +64,16 @@ ZONE_MAP_EXPORT_SQL = f"""
 """
 
 
+def zone_map_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same map as FeatureCollection files, for tools that cannot read one Feature per line."""
+    collections = features.feature_collections(_zone_features(spark, data_dir))
+    folder = exports.publish_text(collections, scratch_folder(spark, "map"), file_per_row=True)
+    return exports.read_zone_collections(spark, folder)
+
+
+ZONE_MAP_COLLECTIONS_SQL = ZONE_MAP_EXPORT_SQL
+
+
 def change_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """A GeoJSON map of the zones where a category rose or fell sharply."""
     change_map = features.change_features(significant_changes(spark, data_dir), read_zones(spark, data_dir))
@@ -89,6 +118,20 @@ SERIES_PAYLOAD_SQL = f"""
 """
 
 
+def weekly_series_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line charts' document by week instead of by month."""
+    documents = payloads.series_payload(read_incidents(spark, data_dir), read_vocabulary(spark, data_dir), "week")
+    return exports.read_series(spark, exports.publish_text(documents, scratch_folder(spark, "series")), "week")
+
+
+WEEKLY_SERIES_PAYLOAD_SQL = f"""
+    SELECT lang, graph_pos, title, strftime(week_end, '%Y-%m-%d') AS week_end, coalesce(n, 0) AS n,
+        coalesce(per_week, 0) AS average_week, coalesce(per_month, 0) AS average_month
+    FROM {_GRAPHS} CROSS JOIN {EVERY_WEEK}
+    LEFT JOIN ({WEEKLY_SERIES_SQL}) USING (category, week_end) LEFT JOIN ({PERIOD_AVERAGES_SQL}) USING (category)
+"""
+
+
 def share_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pie charts' document in each language."""
     documents = payloads.share_payload(read_incidents(spark, data_dir), read_vocabulary(spark, data_dir))
@@ -105,8 +148,12 @@ SHARE_PAYLOAD_SQL = f"""
 def summary_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's supporting document in each language."""
     incidents, zones = read_incidents(spark, data_dir), read_zones(spark, data_dir)
-    documents = payloads.summary_payload(incidents, inputs.counts(spark, data_dir), zones, read_vocabulary(spark, data_dir))
-    return exports.read_summary(spark, exports.publish_text(documents, scratch_folder(spark, "summary"))).drop("category")
+    documents = payloads.summary_payload(
+        incidents, inputs.counts(spark, data_dir), zones, read_vocabulary(spark, data_dir)
+    )
+    return exports.read_summary(
+        spark, exports.publish_text(documents, scratch_folder(spark, "summary"))
+    ).drop("category")
 
 
 SUMMARY_PAYLOAD_SQL = f"""

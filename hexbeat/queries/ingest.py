@@ -43,7 +43,8 @@ _TEXT_RECORDS = r"""(
         fields[list_position(header, 'CATEGORIE')] AS category, fields[list_position(header, 'DATE')] AS date_text,
         fields[list_position(header, 'QUART')] AS shift, fields[list_position(header, 'PDQ')] AS precinct,
         fields[list_position(header, 'LONG')] AS lon, fields[list_position(header, 'LAT')] AS lat,
-        if(date_text SIMILAR TO '\d{4}-\d\d-\d\d' AND date_text >= '0001', TRY_CAST(date_text AS DATE), NULL) AS event_date
+        if(date_text SIMILAR TO '\d{4}-\d\d-\d\d' AND date_text >= '0001', TRY_CAST(date_text AS DATE), NULL)
+            AS event_date
     FROM record JOIN head USING (file_id)
 )"""
 _NUMBER = r"'[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'"
@@ -123,7 +124,8 @@ RELEASE_VALIDATION_SQL = f"""
     WITH checked AS (
         SELECT file_id, count(*) FILTER (status = 'ok') AS n_ok, count(*) FILTER (status != 'ok') AS n_rejected,
             count(*) FILTER (status = 'ok' AND (lat > 45 AND lon < -70) IS NOT TRUE) AS n_unlocated,
-            count(DISTINCT category) AS n_categories, count(DISTINCT category) FILTER (display_pos IS NULL) AS n_unknown,
+            count(DISTINCT category) AS n_categories,
+            count(DISTINCT category) FILTER (display_pos IS NULL) AS n_unknown,
             max(event_date) AS latest_date, arg_max(event_date, record_no) AS last_row_date,
             count(*) FILTER (event_date < reached) = 0 AS date_sorted
         FROM {READABLE_FILES} LEFT JOIN (

@@ -13,7 +13,11 @@ from hexbeat.sources.tables import read_incidents, read_table, read_zones
 # A query that replays a table delivers it in this many batches: one to start a store, and one to merge into it.
 REPLAY_BATCHES = 2
 # The order in which each table's rows once arrived.
-ARRIVAL = {"incidents": "seq", "incident_updates": "unix_date(date(received_at))", "incident_files": "unix_date(released_on)"}
+ARRIVAL = {
+    "incidents": "seq",
+    "incident_updates": "unix_date(date(received_at))",
+    "incident_files": "unix_date(released_on)",
+}
 
 IS_LOCATED = "(lat > 45 AND lon < -70 AND isfinite(lat) AND isfinite(lon))"
 LISTED = "(SELECT DISTINCT term AS category, display_pos FROM vocabulary WHERE kind = 'category')"
@@ -67,8 +71,9 @@ def ray_casting_sql(points: str, shapes: str = "zones", key: str = "zone_id") ->
     """Per position and shape whose bounding box holds it: whether it is ``on_ring``, and whether it is ``inside``."""
     return f"""(
         WITH edge AS {edges_sql(shapes, key)},
-        box AS (SELECT {key}, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north FROM edge GROUP BY 1),
-        tested AS (
+        box AS (
+            SELECT {key}, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north FROM edge GROUP BY 1
+        ), tested AS (
             SELECT *, (x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1) AS side
             FROM (SELECT DISTINCT lon, lat FROM {points})
             JOIN box ON lon BETWEEN west AND east AND lat BETWEEN south AND north
@@ -83,7 +88,9 @@ def ray_casting_sql(points: str, shapes: str = "zones", key: str = "zone_id") ->
 
 
 def zoned_sql(points: str) -> str:
-    return f"(SELECT point.*, zone_id FROM {points} AS point JOIN {ray_casting_sql(points)} USING (lon, lat) WHERE inside)"
+    return f"""(
+        SELECT point.*, zone_id FROM {points} AS point JOIN {ray_casting_sql(points)} USING (lon, lat) WHERE inside
+    )"""
 
 
 def zoned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +136,13 @@ def sunday_sql(day: str) -> str:
     return f"({day} + CAST(7 - isodow({day}) AS INTEGER))"
 
 
+EVERY_WEEK = f"(SELECT DISTINCT {sunday_sql('day')} AS week_end FROM {EVERY_DAY})"
+
+
 def label_sql(kind: str) -> str:
     """The label of the column named ``kind`` in the language ``languages.lang``."""
-    listed = f"SELECT v.label FROM vocabulary AS v WHERE v.kind = '{kind}' AND v.term = {kind} AND v.lang = languages.lang"
-    return f"coalesce(({listed}), {kind})"
+    entry = f"v.kind = '{kind}' AND v.term = {kind} AND v.lang = languages.lang"
+    return f"coalesce((SELECT v.label FROM vocabulary AS v WHERE {entry}), {kind})"
 
 
 def local_date_sql(day: str) -> str:

@@ -150,7 +150,8 @@ def zone_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ZONE_RATES_SQL = f"""
     WITH triangle AS (
-        SELECT *, min(x1) OVER shape AS x0, min(y1) OVER shape AS y0, ((x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0)) / 2 AS area
+        SELECT *, min(x1) OVER shape AS x0, min(y1) OVER shape AS y0,
+            ((x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0)) / 2 AS area
         FROM {edges_sql("zones", "zone_id")} WINDOW shape AS (PARTITION BY zone_id)
     ), measured AS (
         SELECT zone_id, sum(area * (x0 + x1 + x2) / 3) / sum(area) AS centre_lon,

@@ -10,7 +10,9 @@ from hexbeat.queries.inputs import COUNTS, TOTALS, edges_sql
 from hexbeat.sources.tables import read_zones
 
 _LINKS = f"""(
-    WITH corner AS (SELECT DISTINCT zone_id, layer, x1, y1 FROM {edges_sql("zones", "zone_id")} JOIN zones USING (zone_id))
+    WITH corner AS (
+        SELECT DISTINCT zone_id, layer, x1, y1 FROM {edges_sql("zones", "zone_id")} JOIN zones USING (zone_id)
+    )
     SELECT a.zone_id, b.zone_id AS neighbour_id, a.layer = b.layer AS same_layer, CAST(count(*) AS INTEGER) AS n_shared
     FROM corner AS a JOIN corner AS b USING (x1, y1) WHERE a.zone_id != b.zone_id GROUP BY ALL
 )"""

@@ -70,10 +70,11 @@ STREAM_ZONE_EPISODES_SQL = f"""
         SELECT zone_id, category, event_date, count(*) AS n,
             event_date - lag(event_date) OVER (PARTITION BY zone_id, category ORDER BY event_date) AS gap
         FROM {ZONED} WHERE category IS NOT NULL AND event_date IS NOT NULL GROUP BY 1, 2, 3
+    ), numbered AS (
+        SELECT *, count(*) FILTER (gap > 3) OVER (PARTITION BY zone_id, category ORDER BY event_date) AS run FROM daily
     )
     SELECT zone_id, category, min(event_date) AS first_date, max(event_date) AS last_date, CAST(sum(n) AS BIGINT) AS n
-    FROM (SELECT *, count(*) FILTER (gap > 3) OVER (PARTITION BY zone_id, category ORDER BY event_date) AS run FROM daily)
-    GROUP BY zone_id, category, run HAVING sum(n) >= 5
+    FROM numbered GROUP BY zone_id, category, run HAVING sum(n) >= 5
 """
 
 
@@ -91,7 +92,9 @@ STREAM_CHART_COUNTS_SQL = """
 
 def stream_update_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's corrections, withdrawals and late arrivals, with redeliveries dropped."""
-    return daily_intake(_replay(spark, data_dir, "incident_updates", updates.start_update_intake).read(updates.UPDATE_LOG))
+    return daily_intake(
+        _replay(spark, data_dir, "incident_updates", updates.start_update_intake).read(updates.UPDATE_LOG)
+    )
 
 
 STREAM_UPDATE_INTAKE_SQL = """

@@ -20,7 +20,14 @@ from hexbeat.sources.tables import INCIDENT_VALUES
 
 ENCODING = "ISO-8859-1"
 # Our columns, and the header under which a source publishes each.
-HEADERS = {"category": "CATEGORIE", "event_date": "DATE", "shift": "QUART", "precinct": "PDQ", "lon": "LONG", "lat": "LAT"}
+HEADERS = {
+    "category": "CATEGORIE",
+    "event_date": "DATE",
+    "shift": "QUART",
+    "precinct": "PDQ",
+    "lon": "LONG",
+    "lat": "LAT",
+}
 
 # A field is quoted, with quotes doubled inside, or has no quote at all. A backslash is an ordinary character.
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'

@@ -6,12 +6,12 @@ import re
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexbeat.plans.lineage import materialize
 from hexbeat.sources.csv_records import keyed_lines, text_lines, typed_records
-from hexbeat.sources.landing import listed_names, listing_table
+from hexbeat.sources.landing import binary_files, listed_names, listing_table
 from hexbeat.sources.tables import INCIDENT_VALUES
 
 FILES_SCHEMA = "file_id bigint, publisher string, released_on date"
@@ -55,7 +55,7 @@ class Downloads:
 
 def download_lines(lines: DataFrame) -> DataFrame:
     """``csv_records.keyed_lines`` with the file id as the key."""
-    return keyed_lines(lines, _file_id())
+    return keyed_lines(lines, F.expr(_FILE_ID))
 
 
 def list_downloads(scan: DataFrame) -> DataFrame:
@@ -70,8 +70,8 @@ def list_downloads(scan: DataFrame) -> DataFrame:
 
 def list_downloads_with_size(spark: SparkSession, landing_dir: str) -> DataFrame:
     """``list_downloads`` with each file's ``length`` in bytes. No file is opened."""
-    scan = spark.read.format("binaryFile").load(landing_dir, pathGlobFilter="*.csv")
-    lengths = scan.select(_file_id().alias("file_id"), "length")
+    scan = binary_files(spark, landing_dir, "*.csv")
+    lengths = scan.select(F.expr(_FILE_ID).alias("file_id"), "length")
     return list_downloads(scan).join(lengths, "file_id", "left").fillna({"length": 0})
 
 
@@ -85,7 +85,3 @@ def read_downloads(spark: SparkSession, landing_dir: str, known: DataFrame | Non
         new_ids = ", ".join(str(row.file_id) for row in listing.select("file_id").collect())
         lines = lines.where(f"{_FILE_ID} IN ({new_ids or 'NULL'})")
     return Downloads.parse(download_lines(lines), listing)
-
-
-def _file_id() -> Column:
-    return F.expr(_FILE_ID)

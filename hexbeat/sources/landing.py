@@ -14,6 +14,12 @@ from hexbeat.plans.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 
+def binary_files(spark: SparkSession, landing_dir: str, pattern: str) -> DataFrame:
+    """A scan with one row per non-empty file whose name matches a glob pattern."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return spark.read.load(landing_dir, "binaryFile", schema, pathGlobFilter=pattern)
+
+
 def encode_name(text: str) -> str:
     """Any text as part of a file name. A leading dot or underscore is encoded too, or Spark would skip the file."""
     encoded = quote(text, safe="")

@@ -19,7 +19,7 @@ from hexbeat.functions.text import parse_number
 from hexbeat.plans.lineage import materialize
 from hexbeat.plans.ordering import with_preceding
 from hexbeat.plans.tasks import ship_with_tasks
-from hexbeat.sources.landing import listed_names, listing_table
+from hexbeat.sources.landing import binary_files, listed_names, listing_table
 from hexbeat.sources.shapefile_format import DECODING_ERRORS, attribute_column, cut_into_chunks, decode_polygons
 from hexbeat.sources.tables import POLYGONS_TYPE
 
@@ -37,7 +37,7 @@ _GEOGRAPHIC_WGS84 = (
 
 def read_layer_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One row per ``layer`` of a landing folder, with one column per file extension; null where a file is missing."""
-    scan = spark.read.format("binaryFile").load(landing_dir, pathGlobFilter=f"*.{{{','.join(EXTENSIONS)}}}")
+    scan = binary_files(spark, landing_dir, f"*.{{{','.join(EXTENSIONS)}}}")
     names = [{"file": file, "layer": name[:-4], "extension": name[-3:]} for file, name in listed_names(scan).items()]
     contents = scan.selectExpr("_metadata.file_name AS file", "content")
     return (
@@ -82,7 +82,9 @@ def zone_ids(records: DataFrame) -> DataFrame:
     sizes = records.groupBy("layer").agg(F.count("*").alias("size"))
     offsets = with_preceding(sizes, ["layer"], "sum", "size", "offset")
     return records.join(offsets, "layer").select(
-        (F.col("offset") + F.col("record_no")).alias("zone_id"), *records.columns, F.lit(f"EPSG:{WGS84_SRID}").alias("crs")
+        (
+            F.col("offset") + F.col("record_no")
+        ).alias("zone_id"), *records.columns, F.lit(f"EPSG:{WGS84_SRID}").alias("crs")
     )
 
 
@@ -90,7 +92,9 @@ def _decode_chunk(chunk: dict) -> Iterator[dict]:
     if chunk["status"]:
         yield chunk
         return
-    attributes = (attribute_column(chunk["table"], name, chunk["cpg"]) for name in (POPULATION_ATTRIBUTE, NAME_ATTRIBUTE))
+    attributes = (
+        attribute_column(chunk["table"], name, chunk["cpg"]) for name in (POPULATION_ATTRIBUTE, NAME_ATTRIBUTE)
+    )
     for number, (shape, population, name) in enumerate(zip(chunk["shapes"], *attributes), chunk["record_no"]):
         yield {"record_no": number, "population": population, "name": name, "polygons": decode_polygons(shape)}
 
@@ -108,6 +112,8 @@ def _expand(frame: DataFrame, expand: Callable[[dict], Iterator[dict]], fields:
                     results = list(expand(row))
                 except DECODING_ERRORS as error:
                     results = [{"status": "bad_file", "reason": str(error)}]
-                yield pa.RecordBatch.from_pylist([{"layer": row["layer"], **result} for result in results], arrow_schema)
+                yield pa.RecordBatch.from_pylist(
+                    [{"layer": row["layer"], **result} for result in results], arrow_schema
+                )
 
     return frame.mapInArrow(expand_batches, schema)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hexbeat.plans.joins import fits_broadcast, fixed_row_bytes, lookup_join
 from hexbeat.plans.lineage import materialize
-from hexbeat.spatial.trapezoids import CONTAINS_POINT, TRAPEZOID_COLUMNS, trapezoids
+from hexbeat.spatial.trapezoids import CONTAINS_POINT, trapezoids
 
 # Each grid level has cells 2**LEVEL_BITS times as wide and high as the level before.
 LEVEL_BITS = 5
@@ -110,14 +110,15 @@ class BoxIndex:
     A point and a box meet in at most one cell, so matches need no de-duplication.
     """
 
-    def __init__(self, boxes: DataFrame, condition: Column) -> None:
+    def __init__(self, boxes: DataFrame, key: str, condition: Column) -> None:
         boxes = materialize(boxes)
         self.grid = Grid.fit(boxes)
         self._entries = self.grid.cover(boxes, self.grid.box_level())
+        self._key = key
         self._condition = condition
 
     def matches(self, points: DataFrame) -> DataFrame:
-        """One row per point and matching box, with the columns of both."""
+        """One row per point and matching box: the point's columns and the box's ``key``."""
         cells = [self.grid.cell("lon", "lat", level) for level in self.grid.levels]
         return self._join(points, cells[0] if len(cells) == 1 else f"explode(array({', '.join(cells)}))", "inner")
 
@@ -127,6 +128,12 @@ class BoxIndex:
             points = self._join(points, self.grid.cell("lon", "lat", level), "left_anti")
         return points
 
+    def matches_or_null(self, points: DataFrame) -> DataFrame:
+        """``matches``, and one row with nulls for each point that has none."""
+        if len(self.grid.levels) > 1:
+            return self.matches(points).unionByName(self.unmatched(points), allowMissingColumns=True)
+        return self._join(points, self.grid.cell("lon", "lat", 0), "left")
+
     @cached_property
     def _size_bytes(self) -> int:
         """An upper bound on the index's size. The entries are counted only if the grid's own bound is too large."""
@@ -137,7 +144,7 @@ class BoxIndex:
     def _join(self, points: DataFrame, cell: str, how: str) -> DataFrame:
         keyed, size = points.selectExpr("*", f"{cell} AS _cell"), self._size_bytes
         joined = lookup_join(keyed, self._entries, ["_cell"], how, condition=self._condition, lookup_bytes=size)
-        return joined.drop("_cell")
+        return joined.drop(*[name for name in self._entries.columns if name != self._key])
 
 
 class ShapeIndex(BoxIndex):
@@ -147,8 +154,4 @@ class ShapeIndex(BoxIndex):
     """
 
     def __init__(self, shapes: DataFrame, key: str = "zone_id") -> None:
-        super().__init__(trapezoids(shapes, key), F.expr(CONTAINS_POINT))
-
-    def matches(self, points: DataFrame) -> DataFrame:
-        """One row per point and shape containing it: the point's columns and the shape's key."""
-        return super().matches(points).drop(*TRAPEZOID_COLUMNS)
+        super().__init__(trapezoids(shapes, key), key, F.expr(CONTAINS_POINT))

@@ -1,14 +1,14 @@
 """Parquet tables that a job changes together, batch by batch.
 
 A table is a list of Parquet folders in the manifest of a versioned folder. An upsert writes only the changed
-rows, so a batch costs what it changes and not what is stored; reading lays the changes over the base rows.
+rows, however many are stored; reading lays the changes over the base rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,16 +48,23 @@ class Store:
         self.root = self._versions.root
         self._version = self._versions.current()
 
+    def tables(self) -> dict[str, Table]:
+        """The tables that were ever written, by name."""
+        return {
+            name: Table(name, entry["schema"], tuple(entry["key"]), entry["large_groups"])
+            for name, entry in self._entries().items()
+        }
+
     def has(self, table: Table) -> bool:
-        """Whether the table was ever written."""
-        return table.name in self._version.state.get("tables", {})
+        return table.name in self._entries()
 
     def note(self, name: str, default: object = None) -> object:
         """A small value that an earlier commit stored with ``Commit.note``."""
         return self._version.state.get("notes", {}).get(name, default)
 
     def read(self, table: Table) -> DataFrame:
-        folders = self._version.state.get("tables", {}).get(table.name, {})
+        """The table's current rows; none if it was never written."""
+        folders = self._entries().get(table.name, {})
         parts = [self._scan(folders["base"], table.schema)] if folders.get("base") else []
         if folders.get("changes"):
             changes, newest = self._newest_changes(table, folders["changes"])
@@ -76,16 +83,19 @@ class Store:
             yield Commit(self, version)
         self._version = version
 
-    def compact(self, *tables: Table) -> None:
-        """Rewrite tables as one folder each, leaving out rows that were replaced or removed."""
+    def compact(self) -> None:
+        """Rewrite every table as one folder, leaving out rows that were replaced or removed."""
         with self.commit() as commit:
-            for table in tables:
+            for table in self.tables().values():
                 commit.replace(table, self.read(table))
 
     def live_folders(self) -> set[str]:
         """The subfolders of the root that the tables still use. A retention policy may clear the others."""
-        tables = self._version.state.get("tables", {}).values()
-        return {folder.split("/")[0] for table in tables for folder in table["base"] + table["changes"]}
+        entries = self._entries().values()
+        return {folder.split("/")[0] for entry in entries for folder in entry["base"] + entry["changes"]}
+
+    def _entries(self) -> dict[str, dict]:
+        return self._version.state.get("tables", {})
 
     def _scan(self, folders: list[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{folder}" for folder in folders])
@@ -113,11 +123,11 @@ class Commit:
         self._version.state.setdefault("notes", {})[name] = value
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._folders(table).update(base=[self._write(table.name, table.conform(rows))], changes=[])
+        self._entry(table).update(base=[self._write(table.name, table.conform(rows))], changes=[])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table that is never upserted."""
-        self._folders(table)["base"].append(self._write(table.name, table.conform(rows)))
+        self._entry(table)["base"].append(self._write(table.name, table.conform(rows)))
 
     def upsert(self, table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Let ``rows`` take the place of all stored rows with their keys or with the keys in ``cleared``."""
@@ -128,14 +138,18 @@ class Commit:
         if cleared is not None:
             removals = cleared.select(*table.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        folders = self._folders(table)["changes"]
-        folders.append(self._write(table.name, changes.withColumn("_version", F.lit(self._version.number).cast("long"))))
+        folders = self._entry(table)["changes"]
+        folders.append(
+            self._write(table.name, changes.withColumn("_version", F.lit(self._version.number).cast("long")))
+        )
         if len(folders) >= MAX_CHANGE_FOLDERS:
             merged, _ = self._store._newest_changes(table, folders)
             folders[:] = [self._write(f"{table.name}-merged", merged)]
 
-    def _folders(self, table: Table) -> dict[str, list[str]]:
-        return self._version.state.setdefault("tables", {}).setdefault(table.name, {"base": [], "changes": []})
+    def _entry(self, table: Table) -> dict:
+        """The table's part of the manifest: its definition, its ``base`` folders and its folders of ``changes``."""
+        entries = self._version.state.setdefault("tables", {})
+        return entries.setdefault(table.name, {**asdict(table), "base": [], "changes": []})
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{self._version.folder}/{name}"

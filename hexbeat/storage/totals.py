@@ -13,7 +13,9 @@ from hexbeat.plans.lineage import materialize
 from hexbeat.storage.store import Commit, Store, Table
 
 
-def add_to_totals(store: Store, commit: Commit, table: Table, increments: DataFrame, maxima: Sequence[str] = ()) -> None:
+def add_to_totals(
+    store: Store, commit: Commit, table: Table, increments: DataFrame, maxima: Sequence[str] = ()
+) -> None:
     """Add ``increments`` to the stored rows with the same keys, and write only those rows.
 
     The columns named in ``maxima`` keep their greatest value; the others are summed. A row whose sums all reach

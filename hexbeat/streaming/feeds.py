@@ -21,4 +21,7 @@ def download_feed(spark: SparkSession, landing_dir: str, files_per_batch: int |
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    # Spark looks up a batch's files with one task per file. A copy of the session lowers that for this stream alone.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+    return session.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else session.readStream

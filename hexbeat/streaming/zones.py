@@ -106,4 +106,4 @@ def start_zone_episodes(
 
 def _mapped_columns(incidents: DataFrame) -> DataFrame:
     """Catalyst cannot prune columns across ``foreachBatch``, so the stream names those that it needs."""
-    return incidents.select("category", "event_date", "lon", "lat")
+    return incidents.select("seq", "category", "event_date", "lon", "lat")

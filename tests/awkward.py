@@ -1,4 +1,4 @@
-"""A data folder in which as much as possible is odd. All of it, the corrupted text included, is made up for the tests."""
+"""A data folder in which as much as possible is odd. All of it, corrupted text included, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -11,7 +11,15 @@ from tests.builders import CATEGORIES, HEADER, at, box, csv_file, incident, ring
 
 # The last listed category never occurs, and one unlisted category is spelt like another's English label.
 ODD_CATEGORIES = [None, "", "Damage", "DÉGRADATION", "dégradation", 'a.b`c, "d" \\ e\nf', "Vol de   vélo"]
-ODD_PLACES = [(None, None), (0.0, 0.0), (math.nan, 46.0), (-74.0, math.inf), (-math.inf, 46.0), (-70.0, 46.0), (-74.0, 45.0)]
+ODD_PLACES = [
+    (None, None),
+    (0.0, 0.0),
+    (math.nan, 46.0),
+    (-74.0, math.inf),
+    (-math.inf, 46.0),
+    (-70.0, 46.0),
+    (-74.0, 45.0),
+]
 ODD_PLACES += [(-200.0, 46.0), (-74.0, 89.0), (-1e300, 1e300)]
 
 SHAPES = [
@@ -31,6 +39,7 @@ def write_awkward_folder(folder: Path) -> str:
     values = [_any_incident(chance) for _ in range(2_500)]
     values += [incident("Extorsion", "2023-02-01", place=at(3.5, 2.5))] * 12
     values += [incident("Extorsion", "2024-02-01", place=at(2.5, 2.5))] * 11
+    values += [incident("Effraction", "2023-07-14", place=at(1.5, 2.5))] * 25
     values += [incident(None, "2024-03-15"), incident(day="2024-03-31", place=(0.0, 0.0))]
     seqs = sorted(chance.sample(range(-5_000, 50_000), len(values) - 1)) + [2**62]
     return write_data_folder(
@@ -39,12 +48,22 @@ def write_awkward_folder(folder: Path) -> str:
         incident_updates=_updates(chance, seqs),
         incident_files=_downloads(chance),
         zones=[
-            (3 * number - 7, "east" if number % 4 == 3 else "west", chance.choice([0.0, None, math.nan, 5.0, 80.0, 900.0]), shape)
+            (
+                3 * number - 7,
+                "east" if number % 4 == 3 else "west",
+                chance.choice([0.0, None, math.nan, 5.0, 80.0, 900.0]),
+                shape,
+            )
             for number, shape in enumerate(SHAPES)
         ],
         precincts=[(1, 9.0, [[ring((0, 0), (8, 0), (0, 6))]]), (2, None, [[box(2, 1, 7, 5)]]), (3, 1.0, None)],
         zone_files=[
-            ("_île a/b%", *shapefile([([box(0, 0, 4, 4)[::-1], box(1, 1, 2, 2)], "1.5", "Pré"), (None, "", "")]), None, None),
+            (
+                "_île a/b%",
+                *shapefile([([box(0, 0, 4, 4)[::-1], box(1, 1, 2, 2)], "1.5", "Pré"), (None, "", "")]),
+                None,
+                None,
+            ),
             ("cut", *(part[:-9] for part in shapefile([([box(0, 0, 1, 1)[::-1]], "1", "x")])), None, None),
         ],
     )
@@ -67,9 +86,13 @@ def _updates(chance: random.Random, seqs: list[int]) -> list[tuple]:
     for update_id in chance.sample(range(10_000), 400):
         seq = chance.choice([seqs[0], chance.choice(seqs[:150]), 60_000 + chance.randrange(30)])
         issued = datetime(2024, 3, 8) + timedelta(hours=chance.randrange(90))
-        received = issued + chance.choice([timedelta(0), timedelta(hours=24), timedelta(days=1, microseconds=1), timedelta(40)])
+        received = issued + chance.choice(
+            [timedelta(0), timedelta(hours=24), timedelta(days=1, microseconds=1), timedelta(40)]
+        )
         withdrawn = chance.random() < 0.3
-        rows.append((update_id, seq, withdrawn, issued, received, *([None] * 6 if withdrawn else _any_incident(chance))))
+        rows.append(
+            (update_id, seq, withdrawn, issued, received, *([None] * 6 if withdrawn else _any_incident(chance)))
+        )
     return rows + chance.choices(rows, k=60)
 
 
@@ -79,7 +102,8 @@ def _downloads(chance: random.Random) -> list[tuple]:
         day = f"2023-{chance.randint(1, latest_month):02d}-{chance.choice([1, 15, 30, 31]):02d}"
         day = chance.choice([day] * 12 + ["", "2023-1-5", "0000-01-01", " 2023-01-05"])
         lon, lat = chance.choice([at(0.5, 0.5), at(3, 3), ("1e999", "NaN"), ('"-73,9"', " 46"), ("-0.0", "+.5")])
-        line = f"{category},{day},{chance.choice(['jour', 'nuit', ''])},{chance.choice(['7', '-7', '7.0', '7b'])},{lon},{lat}"
+        shift, precinct = chance.choice(["jour", "nuit", ""]), chance.choice(["7", "-7", "7.0", "7b"])
+        line = f"{category},{day},{shift},{precinct},{lon},{lat}"
         return chance.choice([line] * 20 + ["", " ", line + ",", '"' + line, line[:9]])
 
     def release(latest_month: int, ending: str = "\n") -> bytes:

@@ -35,7 +35,9 @@ def assert_sound_simplification(precincts):
         assert (kept[key][0], kept[key][-1]) == (0, len(points) - 1)
         assert kept[key] == [vertex_no for vertex_no, point in enumerate(points) if point in kept_anywhere]
         for start, stop in pairwise(kept[key]):
-            assert all(distance_to_segment(point, points[start], points[stop]) <= TOLERANCE for point in points[start:stop])
+            assert all(
+                distance_to_segment(point, points[start], points[stop]) <= TOLERANCE for point in points[start:stop]
+            )
     assert sum(map(len, kept.values())) <= 2 * sum(max(douglas_peucker_count(points), 4) for points in rings.values())
 
 
@@ -52,4 +54,6 @@ def test_a_shared_wavy_border_and_a_tiny_enclave(sharded):
         [[ring(*enclave[2:], *enclave[:2])]],
         None,
     ]
-    assert_sound_simplification(frame(sharded, "precincts", [(number, None, shape) for number, shape in enumerate(shapes)]))
+    assert_sound_simplification(
+        frame(sharded, "precincts", [(number, None, shape) for number, shape in enumerate(shapes)])
+    )

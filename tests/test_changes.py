@@ -29,7 +29,9 @@ def window_counts(spark, pairs):
 )
 def test_comparison_periods(days):
     anchor, start, prior_start, prior_end = map(date.fromisoformat, days)
-    assert Comparison.ending(anchor) == Comparison(changes.Period(start, anchor), changes.Period(prior_start, prior_end))
+    assert Comparison.ending(anchor) == Comparison(
+        changes.Period(start, anchor), changes.Period(prior_start, prior_end)
+    )
 
 
 def test_periods_longer_than_a_year_overlap(spark):
@@ -38,7 +40,9 @@ def test_periods_longer_than_a_year_overlap(spark):
     assert rows_of(marked, "seq", "period") == [(0, "current"), (0, "prior"), (1, "current")]
 
 
-@pytest.mark.parametrize(("base", "flagged"), [("prior", [(0, 100.0), (1, -75.0)]), ("current", [(0, -50.0), (2, -75.0)])])
+@pytest.mark.parametrize(
+    ("base", "flagged"), [("prior", [(0, 100.0), (1, -75.0)]), ("current", [(0, -50.0), (2, -75.0)])]
+)
 def test_flags_from_either_base(spark, base, flagged):
     counts = window_counts(spark, [(10, 20), (20, 5), (5, 20), (10, 12), (10, 8), (15, 0)])
     assert rows_of(changes.significant_changes(counts, base=base), "zone_id", "pct_change") == flagged
@@ -67,8 +71,14 @@ def test_false_discovery_rates_match_their_definition(sharded):
     comparison = Comparison.ending(date(2024, 3, 31))
     tested = significance.tested_changes(window_counts(sharded, pairs), comparison).collect()
 
-    p_values = {number: exact_p_value(pair[1], sum(pair), Fraction(1, 2)) for number, pair in enumerate(pairs) if sum(pair) >= 10}
+    p_values = {
+        number: exact_p_value(pair[1], sum(pair), Fraction(1, 2))
+        for number, pair in enumerate(pairs)
+        if sum(pair) >= 10
+    }
     ranked = list(enumerate(sorted(p_values.values()), 1))
-    q_values = {number: min(p * len(ranked) / rank for rank, p in ranked if p >= own) for number, own in p_values.items()}
+    q_values = {
+        number: min(p * len(ranked) / rank for rank, p in ranked if p >= own) for number, own in p_values.items()
+    }
     assert {row.zone_id: row.p_value for row in tested} == pytest.approx(p_values, abs=1e-14)
     assert {row.zone_id: row.q_value for row in tested} == pytest.approx(q_values, abs=1e-14)

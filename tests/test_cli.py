@@ -31,8 +31,19 @@ def test_query_publishes_its_result(spark, data_dir, capsys):
     assert rows_of(spark.read.parquet(capsys.readouterr().out.strip())) == [("Effraction", 2)]
 
 
-def test_correct_loads_a_store_and_applies_a_batch(spark, data_dir):
-    main(["correct", "--data", data_dir, "--updates", f"{data_dir}/incident_updates.parquet", "--store", f"{data_dir}/store"])
+def test_a_store_is_loaded_corrected_and_compacted(spark, data_dir):
+    main(
+        [
+            "correct",
+            "--data",
+            data_dir,
+            "--updates",
+            f"{data_dir}/incident_updates.parquet",
+            "--store",
+            f"{data_dir}/store",
+        ]
+    )
+    main(["compact", "--store", f"{data_dir}/store"])
     assert rows_of(Store(spark, f"{data_dir}/store").read(ZONE_COUNTS)) == [(7, "Effraction", 1)]
 
 
@@ -48,4 +59,7 @@ def test_stream_catches_up_and_stops(spark, data_dir):
 def test_tiles_are_laid_out_for_a_web_server(data_dir, capsys):
     main(["tiles", "--data", data_dir, "--output", f"{data_dir}/tiles", "--zooms", "9"])
     folder = Path(capsys.readouterr().out.strip())
-    assert sorted(str(path.relative_to(folder)) for path in folder.rglob("*.pbf")) == ["en/9/150/182.pbf", "fr/9/150/182.pbf"]
+    assert sorted(str(path.relative_to(folder)) for path in folder.rglob("*.pbf")) == [
+        "en/9/150/182.pbf",
+        "fr/9/150/182.pbf",
+    ]

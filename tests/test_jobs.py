@@ -6,14 +6,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from hexbeat.jobs import corrections, exports, ingest, report
+from hexbeat.queries import exports as export_queries
+from hexbeat.queries import inputs
+from hexbeat.queries.charts import CATEGORY_LIST_SQL
 from hexbeat.sources.replay import land_downloads, land_layers
-from hexbeat.sources.tables import read_incidents
+from hexbeat.sources.tables import read_incidents, read_table
 from hexbeat.spatial.index import ShapeIndex
 from hexbeat.storage.store import Store
 from hexbeat.storage.versions import published
 from tests import builders
 from tests.builders import HEADER, VOCABULARY, at, box, csv_file, frame, incident, rows_of, update
-from tests.comparison import physical_plan
+from tests.comparison import assert_same_table, physical_plan, run_sql
 from tests.stops import stopped_at_commit
 
 
@@ -35,7 +38,9 @@ def land(spark, tmp_path):
 
 def test_ingest_adds_no_record_twice(spark, land, tmp_path):
     store_dir = str(tmp_path / "store")
-    ingest.ingest_downloads(spark, land((1, "a", 1, [HEADER, record("x"), record("x"), "?"]), (2, "a", 4, [])), store_dir)
+    ingest.ingest_downloads(
+        spark, land((1, "a", 1, [HEADER, record("x"), record("x"), "?"]), (2, "a", 4, [])), store_dir
+    )
     landing = land((3, "a", 7, [HEADER, record("y")]))
     with stopped_at_commit():
         ingest.ingest_downloads(spark, landing, store_dir)
@@ -104,6 +109,34 @@ def test_the_archive_is_in_date_order_and_a_range_reads_alone(sharded, small_dir
     assert "PartitionFilters: [isnotnull(event_year" in physical_plan(spring)
 
 
+def test_the_sample_report_states_what_sql_finds_in_the_loaded_tables(spark, small_dir, tmp_path):
+    records = ingest.refresh_releases(spark, inputs.landed_downloads(spark, small_dir), str(tmp_path / "records"))
+    layers = ingest.ingest_layers(spark, inputs.landed_layers(spark, small_dir), str(tmp_path / "layers"))
+    in_order = rows_of(records.read(ingest.CURRENT_RECORDS).drop("publisher", "released_on"))
+    loaded = builders.write_data_folder(
+        tmp_path,
+        incidents=[(seq, *row[2:]) for seq, row in enumerate(in_order)],
+        zones=rows_of(layers.read(ingest.ZONES), "zone_id", "layer", "population", "polygons"),
+        vocabulary=rows_of(read_table(spark, small_dir, "vocabulary")),
+    )
+    facts = f"""
+        WITH series AS ({export_queries.SERIES_PAYLOAD_SQL}), summary AS ({export_queries.SUMMARY_PAYLOAD_SQL}),
+        listed AS (FROM summary JOIN ({CATEGORY_LIST_SQL}) USING (list_pos))
+        SELECT lang, 'zone_count' AS measure, label, feature_id AS item, n AS value
+        FROM ({export_queries.ZONE_MAP_EXPORT_SQL})
+        UNION SELECT lang, 'month_count', title, month_end, n FROM series
+        UNION SELECT lang, 'average_week', title, '', average_week FROM series
+        UNION SELECT lang, 'average_month', title, '', average_month FROM series
+        UNION SELECT lang, 'shift_share', title, shift_label, share FROM ({export_queries.SHARE_PAYLOAD_SQL})
+        UNION SELECT lang, 'mean_per_hex', label, category, mean_per_hex FROM listed
+        UNION SELECT lang, 'list_pos', label, category, list_pos FROM listed
+        UNION SELECT lang, 'max', '', '', legend_max FROM summary
+        UNION SELECT lang, 'min', '', '', legend_min FROM summary
+        UNION SELECT lang, 'latest_date', '', latest_date, NULL FROM summary
+    """
+    assert_same_table(export_queries.localized_report(spark, small_dir).toArrow(), run_sql(facts, loaded))
+
+
 def documents(folder, artifact, lang):
     files = Path(folder, artifact, f"lang={lang}").glob("part-*")
     return [json.loads(line) for path in files for line in path.read_bytes().splitlines()]
@@ -120,7 +153,13 @@ def test_the_report_from_raw_files_to_published_documents(spark, land, tmp_path,
     earlier = run((1, "a", 1, [HEADER, record("Extorsion")]))
     assert "categories" not in caplog.text
     strangers = [record(name, x=7) for name in "vwxyz"]
-    release = [HEADER, record("Dégradation"), record("Dégradation", "2024-02-05", "nuit"), record("Damage", x=0.25), "?"]
+    release = [
+        HEADER,
+        record("Dégradation"),
+        record("Dégradation", "2024-02-05", "nuit"),
+        record("Damage", x=0.25),
+        "?",
+    ]
     with stopped_at_commit(under="out/report"):
         run((10, "a", 4, release + strangers), (9, "b", 4, [HEADER, record("Effraction", x=1.5)]))
     assert published(spark, str(tmp_path / "out/report")) == earlier
@@ -128,7 +167,9 @@ def test_the_report_from_raw_files_to_published_documents(spark, land, tmp_path,
     folder = run()
     assert published(spark, str(tmp_path / "out/report")) == folder
     assert "8 categories" in caplog.text
-    assert rows_of(Store(spark, str(tmp_path / "out/incidents")).read(ingest.QUARANTINED_RECORDS)) == [(10, 4, "bad_fields", "?")]
+    assert rows_of(Store(spark, str(tmp_path / "out/incidents")).read(ingest.QUARANTINED_RECORDS)) == [
+        (10, 4, "bad_fields", "?")
+    ]
     assert rows_of(Store(spark, str(tmp_path / "out/zones")).read(ingest.QUARANTINED_LAYERS), "layer") == [("torn",)]
 
     assert {feature["id"]: feature["properties"] for feature in documents(folder, "map", "en")} == {

@@ -39,12 +39,16 @@ def test_cells_linked_by_a_single_pair_form_one_cluster(spark):
         return [metres(first + step * (number % 8), step * (number // 8)) for number in range(40)]
 
     places = patch(0, -0.01) + patch(99.9999, 0.01) + patch(200.0701, 0.01)
-    found = clusters.density_clusters(incidents(spark, [incident(place=place) for place in places]), crowded_spots=3, min_incidents=3)
+    found = clusters.density_clusters(
+        incidents(spark, [incident(place=place) for place in places]), crowded_spots=3, min_incidents=3
+    )
     assert rows_of(found.groupBy("cluster_id").count()) == [(0, 80), (80, 40)]
 
 
 def test_near_repeats_in_dense_patches(sharded, dense_dir):
-    assert_same_table(locations.near_repeats(sharded, dense_dir).toArrow(), run_sql(locations.NEAR_REPEATS_SQL, dense_dir))
+    assert_same_table(
+        locations.near_repeats(sharded, dense_dir).toArrow(), run_sql(locations.NEAR_REPEATS_SQL, dense_dir)
+    )
 
 
 def least_mean_distance(points):
@@ -124,7 +128,9 @@ def test_the_dot_sample_is_uniform_weighted_and_repeatable(spark, medium_dir):
     zoned = inputs.zoned(spark, medium_dir)
     sample = sketches.map_point_sample(zoned)
     assert "WindowGroupLimit" in physical_plan(sample)
-    assert rows_of(sample) == rows_of(sketches.map_point_sample(zoned.repartition(5).sortWithinPartitions(F.desc("seq"))))
+    assert rows_of(sample) == rows_of(
+        sketches.map_point_sample(zoned.repartition(5).sortWithinPartitions(F.desc("seq")))
+    )
 
     everything = zoned.toPandas()
     by_zone = everything.groupby("zone_id").seq

@@ -42,7 +42,8 @@ def test_trends_solve_the_likelihood_equations(spark):
     assert [zone_id for zone_id, *_ in fits] == list(range(7))
     for zone_id, n, intercept, slope in fits:
         fitted = np.exp(intercept + slope * np.arange(40))
-        month = np.arange(40) - np.average(np.arange(40), weights=histories[zone_id])
+        # Months are centred in whole numbers, as a mean month near 39 has too few digits left in a double.
+        month = (np.arange(40) * n - np.arange(40) @ histories[zone_id]) / n
         assert n == sum(histories[zone_id]) == pytest.approx(fitted.sum(), rel=1e-9)
         assert abs(fitted @ month) / (fitted @ month**2) < 1e-8
 
@@ -88,7 +89,9 @@ def test_four_types_explain_most_of_the_variation(spark, request, folder):
 
 
 def test_equal_profiles_share_a_type(spark):
-    counts = frame(spark, "zone_id bigint, category string, n bigint", [(zone, "Effraction", 19 + zone) for zone in range(4)])
+    counts = frame(
+        spark, "zone_id bigint, category string, n bigint", [(zone, "Effraction", 19 + zone) for zone in range(4)]
+    )
     assert rows_of(typology.zone_typology(counts, VOCABULARY)) == [(zone, 19 + zone, 1, 0.0) for zone in (1, 2, 3)]
 
 
@@ -124,21 +127,27 @@ def test_shift_imputation_on_held_out_days(spark, request, folder):
 
 def test_imputation_learns_nothing_from_held_out_days(spark):
     def chances(held_out_shift):
-        rows = [incident(day="2022-01-01")] * 3 + [incident(shift=held_out_shift), incident(None, precinct=None, shift="?")]
+        rows = [incident(day="2022-01-01")] * 3 + [
+            incident(shift=held_out_shift),
+            incident(None, precinct=None, shift="?"),
+        ]
         return rows_of(imputation.shift_imputation(incidents(spark, rows)).drop("actual"))
 
     assert chances("nuit") == chances("soir")
 
 
-def simulated_contagion(spark, branching):
-    """Incidents at fixed corners of unequal risk. Each triggers others one raster cell east, 3 to 7 days later."""
+EVERY_DIRECTION = [(across, up) for across in (-1, 0, 1) for up in (-1, 0, 1) if across or up]
+
+
+def simulated_contagion(spark, branching, directions=EVERY_DIRECTION):
+    """Incidents at fixed corners of unequal risk. Each triggers others one raster cell away, 3 to 7 days later."""
     random = np.random.default_rng(12)
     corners = random.integers(0, 400, size=(1_500, 2))
     chosen = np.repeat(corners, random.poisson(random.gamma(2, 6, size=len(corners))), axis=0)
     generations = [np.column_stack([chosen, random.integers(0, 1_000, size=len(chosen))])]
     while len(parents := generations[-1]):
         children = np.repeat(parents, random.poisson(branching, size=len(parents)), axis=0)
-        children[:, 0] += 1
+        children[:, :2] += random.choice(directions, size=len(children))
         children[:, 2] += random.integers(3, 8, size=len(children))
         generations.append(children[children[:, 2] < 1_000])
     rows = [
@@ -155,6 +164,10 @@ def test_contagion_is_recovered_from_a_simulation(spark):
     assert model.delay_days == pytest.approx(5, abs=0.5)
 
 
+def test_cells_that_are_only_ever_triggered_get_no_background(spark):
+    assert simulated_contagion(spark, 0.3, directions=[(1, 0)]).branching_ratio == pytest.approx(0.3, abs=0.05)
+
+
 def test_busy_corners_alone_are_not_taken_for_contagion(spark):
     assert simulated_contagion(spark, branching=0).branching_ratio < 0.05
 
@@ -171,7 +184,9 @@ def test_risk_is_raised_around_recent_incidents_only(spark):
 def test_next_weeks_risk_matches_a_held_out_week(spark, medium_dir):
     located, layer = inputs.mappable(spark, medium_dir), read_zones(spark, medium_dir)
     risks = contagion.contagion_model(located.where("event_date <= '2024-03-17'"), layer)
-    actual = inputs.zoned(spark, medium_dir).where("event_date BETWEEN '2024-03-18' AND '2024-03-24'").groupBy("zone_id").count()
+    actual = inputs.zoned(spark, medium_dir).where(
+        "event_date BETWEEN '2024-03-18' AND '2024-03-24'"
+    ).groupBy("zone_id").count()
     both = risks.join(actual, "zone_id", "left").fillna(0)
     expected, observed, correlation = both.agg(F.sum("expected"), F.sum("count"), F.corr("expected", "count")).first()
     assert expected == pytest.approx(observed, rel=0.2)

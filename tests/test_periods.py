@@ -57,7 +57,12 @@ def test_weekly_charts_count_only_incidents_with_a_shift(spark):
 
 @pytest.mark.parametrize(
     ("as_of", "cutoff"),
-    [("2018-04-01", "2018-03-31"), ("2018-03-31", "2018-03-31"), ("2018-03-15", "2018-02-28"), ("2016-02-29", "2016-02-29")],
+    [
+        ("2018-04-01", "2018-03-31"),
+        ("2018-03-31", "2018-03-31"),
+        ("2018-03-15", "2018-02-28"),
+        ("2016-02-29", "2016-02-29"),
+    ],
 )
 def test_complete_months_end_on_the_cutoff(spark, as_of, cutoff):
     table = dated(spark, *[date(2016, 1, 1) + timedelta(days=offset) for offset in range(900)])

@@ -51,7 +51,9 @@ def test_row_numbers_span_slices(sharded):
 @pytest.mark.parametrize(("kind", "combine", "first"), [("sum", None, 0), ("min", min, None), ("max", max, None)])
 def test_preceding_aggregates_span_slices(sharded, kind, combine, first):
     values = random.Random(2).choices(range(-(10**10), 10**10), k=300)
-    table = with_preceding(frame(sharded, "place bigint, value bigint", enumerate(values)), ["place"], kind, "value", "so_far")
+    table = with_preceding(
+        frame(sharded, "place bigint, value bigint", enumerate(values)), ["place"], kind, "value", "so_far"
+    )
     assert "SinglePartition" not in physical_plan(table)
     assert [so_far for _, _, so_far in rows_of(table)] == [first, *accumulate(values[:-1], combine)]
 

@@ -43,6 +43,6 @@ def outcomes(spark, folders, request):
 def test_query(name, data, outcomes, folders):
     plan, result = outcomes[name, data].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert data != "sample" or result.num_rows
+    assert data != "awkward" or result.num_rows, "the awkward data is made to give every query rows"
     if QUERIES[name].sql:
         assert_same_table(result, run_sql(QUERIES[name].sql, folders[data]))

@@ -75,7 +75,9 @@ def test_a_polygon_record_written_out_by_hand():
 
 
 def test_holes_go_to_the_smallest_outline_around_them(spark):
-    island, lake, islet, pond, rock = box(0, 0, 9, 9), box(1, 1, 8, 8), box(2, 2, 7, 7), box(3, 3, 4, 4), box(20, 0, 21, 1)
+    island, lake, islet, pond, rock = box(0, 0, 9, 9), box(1, 1, 8, 8), box(2, 2, 7, 7), box(3, 3, 4, 4), box(
+        20, 0, 21, 1
+    )
     files = shapefile([([pond, rock[::-1], island[::-1], islet[::-1], lake], "", "")])
     records, _ = shapefiles.zone_layer_scan(frame(spark, "zone_files", [("a", *files, None, None)]))
     assert records.first().polygons == [[rock], [island, lake[::-1]], [islet, pond[::-1]]]
@@ -121,10 +123,14 @@ def test_sample_zones_survive_a_trip_through_shapefiles_and_a_rerun(spark, small
     for layer, _, population, shape in originals:
         rings = shape and [points[::-1] for polygon in shape for points in polygon]
         by_layer[layer].append((rings, "" if population is None else str(population), ""))
-    layers = frame(spark, "zone_files", [(layer, *shapefile(records), WGS84, None) for layer, records in by_layer.items()])
+    layers = frame(
+        spark, "zone_files", [(layer, *shapefile(records), WGS84, None) for layer, records in by_layer.items()]
+    )
     land_layers(layers, str(tmp_path / "landing"))
 
-    expected = [(number, layer, people, shape, "EPSG:4326") for number, (layer, _, people, shape) in enumerate(originals)]
+    expected = [
+        (number, layer, people, shape, "EPSG:4326") for number, (layer, _, people, shape) in enumerate(originals)
+    ]
     for _ in range(2):
         store = ingest.ingest_layers(spark, str(tmp_path / "landing"), str(tmp_path / "store"))
         assert rows_of(store.read(ingest.ZONES), "zone_id", "layer", "population", "polygons", "crs") == expected

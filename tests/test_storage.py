@@ -29,7 +29,8 @@ def test_upserts_replace_whole_groups_through_merging_and_compaction(spark, tmp_
 
     before = rows_of(store.read(SCORES))
     assert len(store.live_folders()) < MAX_CHANGE_FOLDERS
-    store.compact(SCORES)
+    assert store.tables() == {"scores": SCORES}
+    store.compact()
     assert len(store.live_folders()) == 1
     assert rows_of(Store(spark, str(tmp_path)).read(SCORES)) == before
 

@@ -91,7 +91,9 @@ def test_release_series_and_its_quarantine(spark, awkward_dir, tmp_path):
         lambda: charts.start_release_series(spark, landing, store_dir),
     )
     store = Store(spark, store_dir)
-    assert_same_table(store.read(charts.RELEASE_SERIES).toArrow(), run_sql(streams.STREAM_RELEASE_SERIES_SQL, awkward_dir))
+    assert_same_table(
+        store.read(charts.RELEASE_SERIES).toArrow(), run_sql(streams.STREAM_RELEASE_SERIES_SQL, awkward_dir)
+    )
     rejected = f"SELECT file_id, record_no, status FROM ({INCIDENT_CSV_INGEST_SQL}) WHERE status != 'ok'"
     quarantined = store.read(QUARANTINED_RECORDS).where("status != 'bad_file' OR record_no = 0").drop("raw")
     assert_same_table(quarantined.toArrow(), run_sql(rejected, awkward_dir))
@@ -133,4 +135,6 @@ def test_a_month_is_published_once_any_incident_completes_it(after_batch):
         return charts.start_chart_counts(feed, store_dir)
 
     assert after_batch(start, charts.COMPLETE_MONTHS, [incident(day="2024-03-30")]) == []
-    assert after_batch(start, charts.COMPLETE_MONTHS, [incident(None, "2024-03-31")]) == [(date(2024, 3, 31), 1, 1, 0, 0)]
+    assert after_batch(start, charts.COMPLETE_MONTHS, [incident(None, "2024-03-31")]) == [
+        (date(2024, 3, 31), 1, 1, 0, 0)
+    ]

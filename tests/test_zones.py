@@ -51,12 +51,12 @@ def test_every_zone_keeps_its_exact_shape_and_counts(spark, medium_dir):
         assert tuple(feature["properties"].values()) == attached[zone_id][1:-1] == counts[zone_id]
 
 
-def test_only_small_layers_become_one_collection(spark):
-    lines = features.geojson_features(square_grid(spark, 3)).drop("zone_id")
-    collection = json.loads(features.feature_collections(lines).first().text)
-    assert (collection["type"], [feature["id"] for feature in collection["features"]]) == ("FeatureCollection", list("012"))
-    with pytest.raises(ValueError, match="exceed"):
-        features.feature_collections(lines, max_bytes=100)
+@pytest.mark.parametrize(("page_bytes", "n_pages"), [(10**6, 1), (4_000, 3)])
+def test_a_layer_becomes_as_many_collections_as_its_size_asks(spark, page_bytes, n_pages):
+    lines = features.geojson_features(square_grid(spark, 40)).drop("zone_id")
+    pages = [json.loads(row.text) for row in features.feature_collections(lines, page_bytes).collect()]
+    assert [page["type"] for page in pages] == ["FeatureCollection"] * n_pages
+    assert sorted(int(feature["id"]) for page in pages for feature in page["features"]) == list(range(40))
 
 
 def deviation(values, weights, starts):
@@ -74,7 +74,10 @@ def test_natural_breaks_are_the_best_of_all_splits(histogram):
 
 
 def test_natural_breaks_describe_their_classes(spark):
-    counts = [(zone, "many", n) for zone, n in enumerate([1, 1, 4, 50, 52, 100, 200, 900])] + [(0, "one", 7), (1, "one", 7)]
+    counts = [(zone, "many", n) for zone, n in enumerate([1, 1, 4, 50, 52, 100, 200, 900])] + [
+        (0, "one", 7),
+        (1, "one", 7),
+    ]
     assert rows_of(legends.natural_breaks(frame(spark, COUNTS, counts))) == [
         ("many", 1, 1, 4, 3, 8.0),
         ("many", 2, 50, 52, 2, 8.0),
