@@ -23,11 +23,16 @@ from hexbeat.storage.versions import publishing
 _ZONE_FEATURE = "id string, properties map<string, bigint>, geometry struct<type string, coordinates string>"
 
 
-def publish_text(documents: DataFrame, output_dir: str, file_per_row: bool = False) -> str:
+def write_text(documents: DataFrame, folder: str, file_per_row: bool = False) -> None:
     """Write ``text`` as UTF-8, one row per line, in a subfolder per value of the other columns, such as ``lang``."""
     writer = documents.write.option("maxRecordsPerFile", 1) if file_per_row else documents.write
+    writer.partitionBy(*documents.drop("text").columns).text(folder)
+
+
+def publish_text(documents: DataFrame, output_dir: str, file_per_row: bool = False) -> str:
+    """Publish documents as ``write_text`` lays them out."""
     with publishing(documents.sparkSession, output_dir) as folder:
-        writer.partitionBy(*documents.drop("text").columns).text(folder)
+        write_text(documents, folder, file_per_row)
     return folder
 
 

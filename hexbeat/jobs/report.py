@@ -17,6 +17,7 @@ from hexbeat.operators.counting import condense
 from hexbeat.operators.features import zone_features
 from hexbeat.operators.zones import point_in_zone, zone_category_counts
 from hexbeat.plans.lineage import materialize
+from hexbeat.plans.tasks import side_by_side
 from hexbeat.storage.versions import publishing
 from hexbeat.vocabulary import Vocabulary
 
@@ -30,26 +31,30 @@ def run_report(
     bounds: Bounds = SERVICE_AREA,
 ) -> str:
     """Load what has landed, publish the report, and return the folder that holds it."""
-    records = ingest.refresh_releases(spark, downloads_dir, f"{output_dir}/incidents").read(ingest.CURRENT_RECORDS)
-    zones = ingest.ingest_layers(spark, layers_dir, f"{output_dir}/zones").read(ingest.ZONES)
-    return publish_report(ingest.as_incidents(records), zones, vocabulary, f"{output_dir}/report", bounds)
+    releases, layers = side_by_side(
+        spark,
+        lambda: ingest.refresh_releases(spark, downloads_dir, f"{output_dir}/incidents"),
+        lambda: ingest.ingest_layers(spark, layers_dir, f"{output_dir}/zones"),
+    )
+    incidents = ingest.as_incidents(releases.read(ingest.CURRENT_RECORDS))
+    return publish_report(incidents, layers.read(ingest.ZONES), vocabulary, f"{output_dir}/report", bounds)
 
 
 def publish_report(
     incidents: DataFrame, zones: DataFrame, vocabulary: Vocabulary, report_dir: str, bounds: Bounds = SERVICE_AREA
 ) -> str:
     """Publish all artifacts in all languages as one version. The map and the charts take one scan each."""
+    spark = incidents.sparkSession
     counts = materialize(zone_category_counts(point_in_zone(incidents, zones, bounds)))
     daily = condense(incidents, "category", "event_date", "shift", keep_first="seq")
-    artifacts = {
-        "map": zone_features(counts, zones, vocabulary),
-        "series": payloads.series_payload(daily, vocabulary),
-        "shares": payloads.share_payload(daily, vocabulary),
-        "summary": payloads.summary_payload(daily, counts, zones, vocabulary),
-    }
-    with publishing(incidents.sparkSession, report_dir) as folder:
-        for name, documents in artifacts.items():
-            documents.write.partitionBy("lang").text(f"{folder}/{name}")
+    with publishing(spark, report_dir) as folder:
+        side_by_side(
+            spark,
+            lambda: exports.write_text(zone_features(counts, zones, vocabulary), f"{folder}/map"),
+            lambda: exports.write_text(payloads.series_payload(daily, vocabulary), f"{folder}/series"),
+            lambda: exports.write_text(payloads.share_payload(daily, vocabulary), f"{folder}/shares"),
+            lambda: exports.write_text(payloads.summary_payload(daily, counts, zones, vocabulary), f"{folder}/summary"),
+        )
     return folder
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -96,24 +97,28 @@ def lookup_join(
 def _salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both sides: a hot key's rows take one of its salts each, its lookup rows take them all."""
     # Both sides must hash equal keys alike, so they are hashed in the types that ``rows`` has.
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    salts = _salts_per_hot_key(rows, key_hash)
-    if not salts:
-        return rows.withColumn("_salt", F.lit(0)), lookup.withColumn("_salt", F.lit(0))
-    is_hot = key_hash.isin(list(salts))
-    n_salts = F.map_from_arrays(F.lit(list(salts)).cast("array<bigint>"), F.lit(list(salts.values())))[key_hash]
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
+    cases = [
+        f"WHEN {key_hash} IN ({', '.join(map(str, hashes))}) THEN {count}"
+        for count, hashes in _hot_keys_by_salts(rows, key_hash).items()
+    ]
+    n_salts = f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1"
     # Unlike a random salt, a hash of the row is the same when a lost task runs again, and lets filters pass below it.
-    row_hash = F.hash("seq") if "seq" in rows.columns else F.hash(*rows.columns)
+    identity = "seq" if "seq" in rows.columns else "*"
     return (
-        rows.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, n_salts)).otherwise(0)),
-        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))),
+        rows.selectExpr("*", f"pmod(hash({identity}), {n_salts}) AS _salt"),
+        lookup.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt"),
     )
 
 
-def _salts_per_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """How many ways to split each key that would fill more than half of an average shuffle partition."""
+def _hot_keys_by_salts(rows: DataFrame, key_hash: str) -> dict[int, list[int]]:
+    """The keys that would fill over half of an average shuffle partition, by the power of two of salts they need."""
     n_parts = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = materialize(rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count())
+    sizes = materialize(rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.expr(key_hash)).count())
     part_size = max((sizes.agg(F.sum("count")).first()[0] or 0) / n_parts, 1)
-    hot = sizes.where(F.col("count") > part_size).collect()  # Fewer than n_parts keys can exceed part_size.
-    return {key: SALTS_PER_PART * math.ceil(size / part_size) for key, size in hot}
+    hot = defaultdict(list)
+    # Fewer than n_parts keys can exceed part_size.
+    for key, size in sizes.where(F.col("count") > part_size).collect():
+        hot[2 ** math.ceil(math.log2(SALTS_PER_PART * size / part_size))].append(key)
+    return hot

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
+import threading
 import uuid
 from weakref import WeakSet
 
@@ -11,22 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _materialized: WeakSet[DataFrame] = WeakSet()
+_choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session on a single machine may leave it unset, and then gets a temporary folder for this process.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="hexbeat-")
-    if not in_use:
-        context.setCheckpointDir(folder)
+    with _choosing_folder:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="hexbeat-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        if not in_use:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

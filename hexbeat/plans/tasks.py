@@ -1,11 +1,13 @@
-"""Support for the steps that do heavy work per row inside tasks."""
+"""Keeping all cores at work."""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 TASK_BYTES = 128 * 2**20
 
@@ -23,3 +25,10 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return frame if estimated_bytes >= cores * TASK_BYTES else frame.repartition(cores, *keys)
+
+
+def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that small Spark jobs fill the gaps of large ones. All end before it does."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

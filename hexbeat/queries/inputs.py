@@ -72,11 +72,13 @@ def ray_casting_sql(points: str, shapes: str = "zones", key: str = "zone_id") ->
     return f"""(
         WITH edge AS {edges_sql(shapes, key)},
         box AS (
-            SELECT {key}, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north FROM edge GROUP BY 1
+            SELECT {key}, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north,
+                unnest(generate_series(floor(south * 100)::BIGINT, floor(north * 100)::BIGINT)) AS band
+            FROM edge GROUP BY 1
         ), tested AS (
             SELECT *, (x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1) AS side
             FROM (SELECT DISTINCT lon, lat FROM {points})
-            JOIN box ON lon BETWEEN west AND east AND lat BETWEEN south AND north
+            JOIN box ON band = floor(lat * 100) AND lon BETWEEN west AND east AND lat BETWEEN south AND north
             JOIN edge USING ({key})
             WHERE lat BETWEEN least(y1, y2) AND greatest(y1, y2)
         )

@@ -65,6 +65,8 @@ def list_downloads(scan: DataFrame) -> DataFrame:
         if not (parts := _NAME.fullmatch(name)):
             raise ValueError(f"{name!r} is not named <file id>_<yyyy-MM-dd>_<publisher>.csv")
         rows.append({"file_id": int(parts[1]), "released_on": date.fromisoformat(parts[2]), "publisher": parts[3]})
+    if len({row["file_id"] for row in rows}) < len(rows):
+        raise ValueError("Two landed downloads have the same file id")
     return listing_table(scan.sparkSession, rows, FILES_SCHEMA)
 
 

@@ -6,7 +6,7 @@ rows, however many are stored; reading lays the changes over the base rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hexbeat.plans.joins import lookup_join
+from hexbeat.plans.tasks import side_by_side
 from hexbeat.storage.versions import Version, VersionedFolder
 
 # A table with this many folders of changes has them merged into one, which keeps read plans small.
@@ -67,20 +68,29 @@ class Store:
         folders = self._entries().get(table.name, {})
         parts = [self._scan(folders["base"], table.schema)] if folders.get("base") else []
         if folders.get("changes"):
-            changes, newest = self._newest_changes(table, folders["changes"])
+            changes, newest = self.newest_changes(table)
             parts = [self._join(table, base, newest.drop("_version"), "left_anti") for base in parts]
             parts.append(changes.where(~F.col("_removed")))
         if not parts:
             return self.spark.createDataFrame([], table.schema).limit(0)
         return reduce(DataFrame.unionByName, map(table.conform, parts))
 
+    def newest_changes(self, table: Table) -> tuple[DataFrame, DataFrame]:
+        """For an upserted table, the rows of each key's latest change, and the changed keys with its version."""
+        folders = self._entries()[table.name]["changes"]
+        changes = self._scan(folders, f"{table.schema}, _version bigint, _removed boolean")
+        newest = changes.groupBy(*table.key).agg(F.max("_version").alias("_version"))
+        return (changes if len(folders) == 1 else self._join(table, changes, newest, "left_semi")), newest
+
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Collect writes to any of the tables. They become visible together when the block ends without an error."""
         with self._versions.next_version() as version:
             if version.number != self._version.number + 1:
                 raise RuntimeError(f"Another writer has changed {self.root}")
-            yield Commit(self, version)
+            commit = Commit(self, version)
+            yield commit
+            side_by_side(self.spark, *commit.writes)
         self._version = version
 
     def compact(self) -> None:
@@ -100,23 +110,18 @@ class Store:
     def _scan(self, folders: list[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{folder}" for folder in folders])
 
-    def _newest_changes(self, table: Table, folders: list[str]) -> tuple[DataFrame, DataFrame]:
-        """The rows of each key's latest change, and the changed keys with the version of that change."""
-        changes = self._scan(folders, f"{table.schema}, _version bigint, _removed boolean")
-        newest = changes.groupBy(*table.key).agg(F.max("_version").alias("_version"))
-        return (changes if len(folders) == 1 else self._join(table, changes, newest, "left_semi")), newest
-
     @staticmethod
     def _join(table: Table, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return lookup_join(rows, keys, keys.columns, how) if table.large_groups else rows.join(keys, keys.columns, how)
 
 
 class Commit:
-    """The writes of one version. Until it ends, the store still reads as before."""
+    """The writes of one version. They run when it ends, and until then the store reads as before."""
 
     def __init__(self, store: Store, version: Version) -> None:
         self._store = store
         self._version = version
+        self.writes: list[Callable[[], None]] = []
 
     def note(self, name: str, value: object) -> None:
         """Store a small JSON value, such as the number of the batch that this commit applies."""
@@ -139,12 +144,10 @@ class Commit:
             removals = cleared.select(*table.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         folders = self._entry(table)["changes"]
-        folders.append(
-            self._write(table.name, changes.withColumn("_version", F.lit(self._version.number).cast("long")))
-        )
         if len(folders) >= MAX_CHANGE_FOLDERS:
-            merged, _ = self._store._newest_changes(table, folders)
+            merged, _ = self._store.newest_changes(table)
             folders[:] = [self._write(f"{table.name}-merged", merged)]
+        folders.append(self._write(table.name, changes.selectExpr("*", f"{self._version.number}L AS _version")))
 
     def _entry(self, table: Table) -> dict:
         """The table's part of the manifest: its definition, its ``base`` folders and its folders of ``changes``."""
@@ -153,5 +156,5 @@ class Commit:
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{self._version.folder}/{name}"
-        rows.write.parquet(f"{self._store.root}/{folder}")
+        self.writes.append(lambda: rows.write.parquet(f"{self._store.root}/{folder}"))
         return folder
