@@ -62,9 +62,8 @@ def publish_archive(incidents: DataFrame, output_dir: str) -> str:
 
 def read_archive(spark: SparkSession, folder: str, first: date | None = None, last: date | None = None) -> DataFrame:
     """The archived incidents, or those from ``first`` through ``last``. Files of other dates are skipped."""
-    archive = spark.read.schema(
-        f"seq bigint, sort_pos bigint, {INCIDENT_VALUES_SCHEMA}, event_year int"
-    ).parquet(folder)
+    schema = f"seq bigint, sort_pos bigint, {INCIDENT_VALUES_SCHEMA}, event_year int"
+    archive = spark.read.schema(schema).parquet(folder)
     if first:
         archive = archive.where((F.col("event_year") >= first.year) & (F.col("event_date") >= date_literal(first)))
     if last:

@@ -60,11 +60,9 @@ def category_imputation(
     names = [f"p_{place}" for place in range(1, len(terms) + 1)]
     cases = _cases(incidents, "category", terms, held_out_days).where(bounds.holds())
     likeliest = F.array_position(F.array(*names), F.array_max(F.array(*names))).cast("int") - 1
-    return _chances(cases, names, CATEGORY_FEATURES).select(
-        "seq", "held_out", F.get(
-            F.lit(terms), "class_no"
-        ).alias("actual"), F.lit(terms)[likeliest].alias("predicted"), *names
-    )
+    actual, predicted = F.get(F.lit(terms), "class_no"), F.get(F.lit(terms), likeliest)
+    chances = _chances(cases, names, CATEGORY_FEATURES)
+    return chances.select("seq", "held_out", actual.alias("actual"), predicted.alias("predicted"), *names)
 
 
 def shift_imputation(incidents: DataFrame, held_out_days: int = 180) -> DataFrame:
@@ -77,44 +75,42 @@ def shift_imputation(incidents: DataFrame, held_out_days: int = 180) -> DataFram
 
 def _cases(incidents: DataFrame, target: str, terms: list[str], held_out_days: int) -> DataFrame:
     """The dated incidents with ``held_out``, and with ``class_no``, their term's place from 0 or null."""
-    age = F.datediff(date_literal(date_span(incidents).last), "event_date")
+    held_out = F.datediff(date_literal(date_span(incidents).last), "event_date") < held_out_days
     class_no = F.coalesce(*[F.when(F.col(target) == term, number) for number, term in enumerate(terms)])
-    return incidents.where("event_date IS NOT NULL").withColumns(
-        {"held_out": age < held_out_days, "class_no": class_no}
-    )
+    return incidents.where("event_date IS NOT NULL").withColumns({"held_out": held_out, "class_no": class_no})
 
 
 def _chances(cases: DataFrame, names: list[str], features: Sequence[Feature]) -> DataFrame:
     """The cases that are not learned from, with the chance of each class in the column of that name."""
-    values = ", ".join(f"xxhash64({number}, {feature.sql})" for number, feature in enumerate(features))
-    each_feature = f"posexplode(array({values})) AS (feature, value)"
+    priors, evidence = _fit(cases.where("NOT held_out AND class_no IS NOT NULL"), names, features)
+    case = ["seq", "held_out", "class_no"]
+    open_cases = spread(cases.where("held_out OR class_no IS NULL"), "seq").select(*case, _each_value(features))
+    return (
+        lookup_join(open_cases, evidence, ["value"], "left")
+        .groupBy(*case)
+        .agg(*[F.expr(f"{prior}D * exp(zeroifnull(sum({name}))) AS {name}") for name, prior in priors.items()])
+        .selectExpr(*case, *[f"{name} / ({' + '.join(names)}) AS {name}" for name in names])
+    )
+
+
+def _fit(training: DataFrame, names: list[str], features: Sequence[Feature]) -> tuple[dict[str, float], DataFrame]:
+    """The overall share of each class, and for every ``value`` of a feature its shift of each class's log-odds."""
     tallies = materialize(
-        cases.where("NOT held_out AND class_no IS NOT NULL")
-        .selectExpr("class_no", each_feature)
+        training.select("class_no", _each_value(features))
         .groupBy("feature", "value")
         .agg(*[F.expr(f"count_if(class_no = {number}) AS {name}") for number, name in enumerate(names)])
     )
     totals = [total or 0 for total in tallies.where("feature = 0").groupBy().sum(*names).first()]
     priors = {name: (total + 1) / (sum(totals) + len(totals)) for name, total in zip(names, totals)}
 
-    all_classes = f"({' + '.join(names)})"
-    evidence = tallies.withColumns(
-        {
-            name: F.lit([getattr(feature, name) for feature in features])[F.col("feature")]
-            for name in ("smoothing", "weight")
-        }
-    ).selectExpr(
-        "value",
-        *[
-            f"weight * ln(({name} / {prior}D + smoothing) / ({all_classes} + smoothing)) AS {name}"
-            for name, prior in priors.items()
-        ],
-    )
-    case = ["seq", "held_out", "class_no"]
-    open_cases = spread(cases.where("held_out OR class_no IS NULL"), "seq").selectExpr(*case, each_feature)
-    return (
-        lookup_join(open_cases, evidence, ["value"], "left")
-        .groupBy(*case)
-        .agg(*[F.expr(f"{prior}D * exp(coalesce(sum({name}), 0D)) AS {name}") for name, prior in priors.items()])
-        .selectExpr(*case, *[f"{name} / {all_classes} AS {name}" for name in names])
-    )
+    smoothing = F.get(F.lit([feature.smoothing for feature in features]), "feature")
+    weight = F.get(F.lit([feature.weight for feature in features]), "feature")
+    seen = F.expr(" + ".join(names)) + smoothing
+    shifts = [(weight * F.log((F.col(name) / prior + smoothing) / seen)).alias(name) for name, prior in priors.items()]
+    return priors, tallies.select("value", *shifts)
+
+
+def _each_value(features: Sequence[Feature]) -> Column:
+    """A generator that repeats a case for every ``feature``, with a hash of its ``value``."""
+    values = ", ".join(f"xxhash64({number}, {feature.sql})" for number, feature in enumerate(features))
+    return F.expr(f"posexplode(array({values})) AS (feature, value)")

@@ -1,6 +1,7 @@
 """Zones and their neighbours. Two zones are neighbours if they have a vertex in common.
 
-``totals`` is the result of ``zones.zone_totals`` and ``counts`` that of ``zones.zone_category_counts``.
+``totals`` is the result of ``zones.zone_totals`` and ``counts`` that of ``zones.zone_category_counts``. ``blocks``
+replaces the default of ``map_blocks``; it affects speed only.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexbeat.functions.numbers import count_or_zero
-from hexbeat.plans.graphs import Columns, connected_components, settle
+from hexbeat.plans.graphs import BlockSolver, Columns, connected_components, settle
 from hexbeat.plans.lineage import materialize
 from hexbeat.plans.tasks import ship_with_tasks
 from hexbeat.spatial.blocks import map_blocks
@@ -133,9 +134,9 @@ def hops_to_hot_zone(
     totals = materialize(totals.select("zone_id", "n"))
     at_start = F.when(F.col("n") > _count_above(totals, peak_times_mean), 0).otherwise(UNREACHED)
     start = totals.select(F.col("zone_id").alias("node"), at_start.alias("hops"), F.col("zone_id").alias("peak_id"))
-    reached = settle(start, _graph(zones), blocks or map_blocks(zones), _spread_hops)
+    reached = _settle_zones(start, zones, blocks, _spread_hops)
     hops = F.nullif(F.coalesce("hops", at_start), F.lit(UNREACHED))
-    return totals.join(reached.withColumnRenamed("node", "zone_id"), "zone_id", "left").select(
+    return totals.join(reached, "zone_id", "left").select(
         "zone_id", "n", hops.alias("hops"), F.when(hops.isNotNull(), F.coalesce("peak_id", "zone_id")).alias("peak_id")
     )
 
@@ -153,8 +154,8 @@ def diffused_counts(totals: DataFrame, zones: DataFrame, blocks: DataFrame | Non
     """Smooth the map: each zone's ``smoothed`` is half its total plus half the mean ``smoothed`` of its neighbours."""
     totals = materialize(totals.select("zone_id", "n"))
     start = totals.selectExpr("zone_id AS node", "n", "0 AS n_neighbours", "double(n) AS smoothed")
-    settled = settle(start, _graph(zones), blocks or map_blocks(zones), _diffuse, DIFFUSION_TOLERANCE)
-    return totals.join(settled.withColumnRenamed("node", "zone_id").drop("n"), "zone_id", "left").selectExpr(
+    settled = _settle_zones(start, zones, blocks, _diffuse, DIFFUSION_TOLERANCE)
+    return totals.join(settled.drop("n"), "zone_id", "left").selectExpr(
         "zone_id", "n", "zeroifnull(n_neighbours) AS n_neighbours", "coalesce(smoothed, double(n)) AS smoothed"
     )
 
@@ -170,5 +171,9 @@ def _diffuse(zones: Columns, zone: np.ndarray, neighbour: np.ndarray) -> Columns
     return {"n_neighbours": degree.astype(np.int32), "smoothed": smoothed}
 
 
-def _graph(zones: DataFrame) -> DataFrame:
-    return neighbour_links(zones).selectExpr("zone_id AS node", "neighbour_id AS neighbour")
+def _settle_zones(
+    start: DataFrame, zones: DataFrame, blocks: DataFrame | None, solve: BlockSolver, tolerance: float = 0
+) -> DataFrame:
+    links = neighbour_links(zones).selectExpr("zone_id AS node", "neighbour_id AS neighbour")
+    blocks = map_blocks(zones) if blocks is None else blocks
+    return settle(start, links, blocks, solve, tolerance).withColumnRenamed("node", "zone_id")

@@ -31,13 +31,9 @@ MAX_CUTS = 300
 
 def precinct_median_centres(located_incidents: DataFrame, tolerance: float = 0.0008) -> DataFrame:
     """Per recorded precinct, a centre whose ``mean_distance`` in degrees is within ``tolerance`` of the least."""
-    incidents = located_incidents.where("precinct IS NOT NULL")
-    spots = condense(incidents, "precinct", "lon", "lat")
-    trials = spots.groupBy("precinct").agg(
-        F.percentile_approx(
-            "lon", 0.5, 100
-        ).alias("centre_lon"), F.percentile_approx("lat", 0.5, 100).alias("centre_lat")
-    )
+    spots = condense(located_incidents.where("precinct IS NOT NULL"), "precinct", "lon", "lat")
+    middle = [F.percentile_approx(axis, 0.5, 100).alias(f"centre_{axis}") for axis in ("lon", "lat")]
+    trials = spots.groupBy("precinct").agg(*middle)
 
     @F.pandas_udf("dx double, dy double, bound double")
     def solve(xs: pd.Series, ys: pd.Series, weights: pd.Series) -> pd.DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hexbeat.functions.positions import chord, sphere_coordinates
 from hexbeat.operators.counting import incident_count
 from hexbeat.plans.graphs import connected_components
+from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
 from hexbeat.spatial.proximity import SQUARED_CHORD, square_cell, within_radius
 
@@ -39,38 +40,41 @@ def density_clusters(
         .withColumn("cell", square_cell(radius_m * CELL_SHARE))
     )
     crowded_cells = spots.groupBy("cell").count().where(F.col("count") >= max(crowded_spots, min_incidents))
-    crowded = materialize(spots.join(crowded_cells, "cell", "left_semi"))
-    any_crowded = not crowded.isEmpty()
-    sparse = materialize(spots.join(crowded_cells, "cell", "left_anti")) if any_crowded else spots
-
-    core = materialize(
-        within_radius(sparse, spots.select("lon", "lat", "n"), radius_m)
-        .groupBy(*spots.columns)
-        .agg(F.sum("other_n").alias("n_near"))
-        .where(F.col("n_near") >= min_incidents)
-        .drop("n_near")
-        .unionByName(crowded)
-    )
-    leaders = core.groupBy("cell").agg(F.min("spot").alias("leader"))
-    core = materialize(core.join(leaders, "cell"))
+    crowded_cells = materialize(crowded_cells.select("cell"))
+    crowded, sparse = spots.limit(0), spots
+    if any_crowded := not crowded_cells.isEmpty():
+        crowded, sparse = (lookup_join(spots, crowded_cells, ["cell"], how) for how in ("left_semi", "left_anti"))
 
-    # A spot is near the core spots of a few cells at most.
+    core = _with_leaders(_core_among(sparse, spots, radius_m, min_incidents).unionByName(crowded))
+    # A spot is near the core spots of a few cells at most, and a core spot always is near its own.
     near_cells = within_radius(sparse, core.select("lon", "lat", "leader"), radius_m).select("spot", "other_leader")
-    near_cells = materialize(near_cells.unionByName(core.selectExpr("spot", "leader AS other_leader")).distinct())
+    near_cells = materialize(near_cells.union(core.select("spot", "leader")).distinct())
     links = near_cells.join(core, "spot").select("leader", "other_leader").distinct()
     if any_crowded:
-        links = links.unionByName(_crowded_links(core.join(crowded_cells, "cell", "left_semi"), radius_m))
+        links = links.unionByName(_crowded_links(lookup_join(core, crowded_cells, ["cell"], "left_semi"), radius_m))
 
     clusters = connected_components(links.toDF("a", "b")).toDF("other_leader", "cluster_id")
-    memberships = near_cells.join(clusters, "other_leader").groupBy("spot").agg(F.min("cluster_id").alias("cluster_id"))
+    memberships = lookup_join(near_cells, clusters, ["other_leader"]).groupBy("spot")
     role = "CASE WHEN leader IS NOT NULL THEN 'core' WHEN cluster_id IS NOT NULL THEN 'border' ELSE 'noise' END AS role"
     return (
         spots.join(core.select("spot", "leader"), "spot", "left")
-        .join(memberships, "spot", "left")
+        .join(memberships.agg(F.min("cluster_id").alias("cluster_id")), "spot", "left")
         .selectExpr("lon", "lat", "n", role, "cluster_id")
     )
 
 
+def _core_among(candidates: DataFrame, spots: DataFrame, radius_m: float, min_incidents: int) -> DataFrame:
+    near = within_radius(candidates, spots.select("lon", "lat", "n"), radius_m)
+    counted = near.groupBy(*candidates.columns).agg(F.sum("other_n").alias("n_near"))
+    return counted.where(F.col("n_near") >= min_incidents).drop("n_near")
+
+
+def _with_leaders(core: DataFrame) -> DataFrame:
+    """Add ``leader``, the lowest core spot of the cell, which stands for them all."""
+    core = materialize(core)
+    return materialize(lookup_join(core, core.groupBy("cell").agg(F.min("spot").alias("leader")), ["cell"]))
+
+
 def _crowded_links(spots: DataFrame, radius_m: float) -> DataFrame:
     """``leader`` and ``other_leader`` of the crowded cells that have spots within the radius of each other.
 
@@ -89,17 +93,14 @@ def _crowded_links(spots: DataFrame, radius_m: float) -> DataFrame:
         pairs = pairs.where(gap <= F.col("slack") + F.col("other_slack"))
         pairs = materialize(pairs.select(*cell_pair, "box", "other_box", (gap <= 0).alias("near")))
         found.append(pairs.where("near").select(*cell_pair).distinct())
-        in_doubt = pairs.join(found[-1], cell_pair, "left_anti").selectExpr(
-            "box AS parent", "other_box AS other_parent"
-        )
+        in_doubt = pairs.join(found[-1], cell_pair, "left_anti").drop(*cell_pair, "near").toDF("parent", "other_parent")
         if in_doubt.isEmpty():
             return reduce(DataFrame.unionByName, found)
         side /= ZOOM
         parent, box = box, F.xxhash64("leader", *[F.floor(F.col(axis) / side) for axis in "xyz"])
         boxes = _boxes(spots, parent, box)
-        pairs = in_doubt.join(boxes, "parent").join(
-            boxes.toDF(*[f"other_{name}" for name in boxes.columns]), "other_parent"
-        )
+        other_boxes = boxes.toDF(*[f"other_{name}" for name in boxes.columns])
+        pairs = in_doubt.join(boxes, "parent").join(other_boxes, "other_parent")
 
 
 def _boxes(spots: DataFrame, parent: Column, box: Column) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 def daily_runs(zoned_incidents: DataFrame) -> DataFrame:
     """Each zone, category and date as a run of its own: ``first_date``, ``last_date`` and ``n``."""
-    days = zoned_incidents.dropna(subset=["category", "event_date"]).groupBy(
-        "zone_id", "category", "event_date"
-    ).count()
-    return days.selectExpr("zone_id", "category", "event_date AS first_date", "event_date AS last_date", "count AS n")
+    return (
+        zoned_incidents.dropna(subset=["category", "event_date"])
+        .groupBy("zone_id", "category", "event_date")
+        .count()
+        .selectExpr("zone_id", "category", "event_date AS first_date", "event_date AS last_date", "count AS n")
+    )
 
 
 def runs_within_reach(runs: DataFrame, new_runs: DataFrame, max_gap_days: int) -> DataFrame:

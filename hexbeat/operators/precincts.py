@@ -22,10 +22,8 @@ def precinct_rollup(incidents: DataFrame, bounds: Bounds = SERVICE_AREA) -> Data
     ``level`` adds 4 if precincts are summed over, 2 if years are and 1 if categories are. Days are held as bit
     masks of 64 days each. Masks merge like counts do, so subtotals come from the finest groups, not from the rows.
     """
-    day = F.unix_date("event_date")
-    finest = incidents.groupBy(
-        "precinct", F.year("event_date").alias("event_year"), "category", F.shiftright(day, 6).alias("block")
-    ).agg(
+    year, block = F.expr("year(event_date) AS event_year"), F.expr("shiftright(unix_date(event_date), 6) AS block")
+    finest = incidents.groupBy("precinct", year, "category", block).agg(
         incident_count(incidents).alias("n"),
         incident_count(incidents, bounds.holds()).alias("n_located"),
         F.expr("bit_or(shiftleft(1L, unix_date(event_date) & 63)) AS days"),
@@ -42,9 +40,8 @@ def precinct_rollup(incidents: DataFrame, bounds: Bounds = SERVICE_AREA) -> Data
 
 def zone_precinct_overlay(zones: DataFrame, precincts: DataFrame) -> DataFrame:
     """A crosswalk between the two layers: the share of each zone's area, and so of its residents, in each precinct."""
-    overlaps = common_areas(
-        zones.selectExpr("zone_id AS id", "polygons"), precincts.selectExpr("precinct AS id", "polygons")
-    ).toDF("zone_id", "precinct", "overlap_area")
+    layers = zones.selectExpr("zone_id AS id", "polygons"), precincts.selectExpr("precinct AS id", "polygons")
+    overlaps = common_areas(*layers).toDF("zone_id", "precinct", "overlap_area")
     share = F.col("overlap_area") / F.col("area")
     return (
         overlaps.join(area_and_centre(zones, "zone_id"), "zone_id")

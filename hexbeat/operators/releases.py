@@ -106,11 +106,10 @@ def release_diff(downloads: Downloads) -> DataFrame:
             {"previous_id": F.lag("file_id").over(in_order), "next_id": F.lead("file_id").over(in_order)}
         )
     )
-    roles = releases.selectExpr(
-        "file_id", "stack(2, next_id, true, IF(previous_id IS NULL, NULL, file_id), false) AS (later_id, is_before)"
-    ).where("later_id IS NOT NULL")
+    as_earlier = releases.where("next_id IS NOT NULL").selectExpr("file_id", "next_id AS later_id", "true AS is_before")
+    as_later = releases.where("previous_id IS NOT NULL").selectExpr("file_id", "file_id AS later_id", "false")
     return (
-        lookup_join(downloads.incidents, roles, ["file_id"])
+        lookup_join(downloads.incidents, as_earlier.union(as_later), ["file_id"])
         .groupBy("later_id", *INCIDENT_VALUES)
         .agg(F.expr("count_if(is_before) AS n_before"), F.expr("count_if(NOT is_before) AS n_after"))
         .where("n_before != n_after")

@@ -46,25 +46,23 @@ def near_repeats(located_incidents: DataFrame, radius_m: float = 200.0, max_days
     incidents = located_incidents.dropna(subset=["category", "event_date"]).selectExpr(
         "seq", "xxhash64(category) AS kind", "lon", "lat", "unix_date(event_date) AS day"
     )
-    occasions = condense(incidents, *occasion)
     histories = (
-        forerunners(occasions, occasions, radius_m, max_days, keys=["kind"])
+        _with_forerunners(condense(incidents, *occasion), radius_m, max_days)
         .groupBy(*occasion)
         .agg(F.sum(f"other_{WEIGHT}").alias("n_before"), F.min(F.col("day") - F.col("other_day")).alias("days_since"))
     )
-    return lookup_join(incidents, histories, occasion, "left").select(
-        "seq", count_or_zero("n_before").alias("n_before"), "days_since"
-    )
+    answered = lookup_join(incidents, histories, occasion, "left")
+    return answered.select("seq", count_or_zero("n_before").alias("n_before"), "days_since")
 
 
-def forerunners(later: DataFrame, earlier: DataFrame, radius_m: float, max_days: int, keys: list[str]) -> DataFrame:
-    """``within_radius`` for rows with a ``day`` number, keeping the pairs that lie 1 to ``max_days`` days apart."""
+def _with_forerunners(occasions: DataFrame, radius_m: float, max_days: int) -> DataFrame:
+    """Pair each occasion with those of its kind that lie within the radius and 1 to ``max_days`` days earlier."""
     length = 2 * max_days
     reach = f"sequence(floor((day + 1) / {length}), floor((day + {max_days}) / {length}))"
     return within_radius(
-        later.selectExpr("*", f"floor(day / {length}) AS stretch"),
-        earlier.selectExpr("*", f"explode({reach}) AS stretch"),
+        occasions.selectExpr("*", f"floor(day / {length}) AS stretch"),
+        occasions.selectExpr("*", f"explode({reach}) AS stretch"),
         radius_m,
-        [*keys, "stretch"],
+        ["kind", "stretch"],
         F.expr(f"day > other_day AND day <= other_day + {max_days}"),
     )

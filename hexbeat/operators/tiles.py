@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,10 +13,13 @@ from pyspark.sql.types import StructType
 
 from hexbeat.functions.grids import mercator_x, mercator_y
 from hexbeat.plans.lineage import materialize
-from hexbeat.plans.tasks import spread
+from hexbeat.plans.tasks import ship_with_tasks, spread
 from hexbeat.spatial.tile_format import BUFFER, EXTENT, encode_geometry, encode_tile
 from hexbeat.vocabulary import Vocabulary
 
+ship_with_tasks(__name__)
+
+ADDRESS = ["zoom", "tile_x", "tile_y"]
 TILES_SCHEMA = (
     "lang string, zoom int, tile_x int, tile_y int, part int, n_features int, n_incidents bigint, tile binary"
 )
@@ -33,37 +36,44 @@ def vector_tiles(
     A tile with more than ``max_features`` zones is encoded in several parts, by different tasks. The parts are
     layers named ``zones``, ``zones_1`` and so on, and their bytes in a row make up the tile.
     """
-    address = ["zoom", "tile_x", "tile_y"]
     labels = {lang: vocabulary.labels("category", lang) for lang in vocabulary.languages}
-    schema = StructType.fromDDL(TILES_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
-
-    def encode(key: tuple, members: pa.Table) -> pa.Table:
-        place = {name: value.as_py() for name, value in zip([*address, "part"], key)}
-        layer = f"{LAYER}_{place['part']}" if place["part"] else LAYER
-        rows = members.select(["zone_id", "polygons", "counts"]).sort_by("zone_id").to_pylist()
-        shown = [(row, geometry) for row in rows if (geometry := encode_geometry(row["polygons"]))]
-        tiles = []
-        for lang, label_of in labels.items():
-            features = [(row["zone_id"], geometry, Counter()) for row, geometry in shown]
-            for (row, _), (_, _, properties) in zip(shown, features):
-                for count in row["counts"] or []:
-                    properties[label_of.get(count["category"], count["category"])] += count["n"]
-            sizes = {"n_features": len(features), "n_incidents": sum(counted.total() for _, _, counted in features)}
-            tiles.append({"lang": lang, **place, **sizes, "tile": encode_tile(layer, features)})
-        return pa.Table.from_pylist(tiles if shown else [], arrow_schema)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(TILES_SCHEMA))
+
+    def encode(members: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_encode_part(members.sort_by("zone_id"), labels)), arrow_schema)
 
     per_zone = counts.groupBy("zone_id").agg(F.expr("sort_array(collect_list(struct(category, n))) AS counts"))
     members = _tile_members(materialize(_projected(zones).join(per_zone, "zone_id", "left")), zooms)
-    parts = members.groupBy(*address).agg(F.ceil(F.count("*") / max_features).alias("n_parts"))
+    parts = members.groupBy(*ADDRESS).agg(F.ceil(F.count("*") / max_features).alias("n_parts"))
     return (
-        members.join(parts, address)
+        members.join(parts, ADDRESS)
         .withColumn("part", F.pmod(F.xxhash64("zone_id"), "n_parts").cast("int"))
-        .groupBy(*address, "part")
-        .applyInArrow(encode, schema)
+        .groupBy(*ADDRESS, "part")
+        .applyInArrow(encode, TILES_SCHEMA)
     )
 
 
+def _encode_part(members: pa.Table, labels: dict[str, dict[str, str]]) -> Iterator[dict]:
+    """One row per language for a part of a tile, or none if no zone shows in it. Geometry is encoded only once."""
+    place = {name: members[name][0].as_py() for name in (*ADDRESS, "part")}
+    layer = f"{LAYER}_{place['part']}" if place["part"] else LAYER
+    zones = members.select(["zone_id", "polygons", "counts"]).to_pylist()
+    shown = [(zone, geometry) for zone in zones if (geometry := encode_geometry(zone["polygons"]))]
+    if not shown:
+        return
+    for lang, label_of in labels.items():
+        features = [(zone["zone_id"], geometry, _by_label(zone["counts"], label_of)) for zone, geometry in shown]
+        sizes = {"n_features": len(features), "n_incidents": sum(counted.total() for _, _, counted in features)}
+        yield {"lang": lang, **place, **sizes, "tile": encode_tile(layer, features)}
+
+
+def _by_label(counts: list[dict] | None, label_of: dict[str, str]) -> Counter:
+    properties = Counter()
+    for count in counts or []:
+        properties[label_of.get(count["category"], count["category"])] += count["n"]
+    return properties
+
+
 def _projected(zones: DataFrame) -> DataFrame:
     """The drawn zones with their ``polygons`` on the unit square of Web Mercator."""
 

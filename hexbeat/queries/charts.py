@@ -101,10 +101,10 @@ FORMAT_DATES_SQL = "SELECT seq, strftime(event_date, '%Y-%m-%d') AS iso_date FRO
 def localized_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date with incidents, written out in each language."""
     days = read_incidents(spark, data_dir).where("event_date IS NOT NULL").groupBy("event_date").count()
-    return days.withColumn("lang", read_vocabulary(spark, data_dir).each_language()).select(
-        "lang", "event_date", localized_date(
-            F.col("event_date"), F.col("lang")
-        ).alias("local_date"), F.col("count").alias("n")
+    return (
+        days.withColumn("lang", read_vocabulary(spark, data_dir).each_language())
+        .withColumn("local_date", localized_date(F.col("event_date"), F.col("lang")))
+        .selectExpr("lang", "event_date", "local_date", "count AS n")
     )
 
 

@@ -148,12 +148,10 @@ SHARE_PAYLOAD_SQL = f"""
 def summary_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's supporting document in each language."""
     incidents, zones = read_incidents(spark, data_dir), read_zones(spark, data_dir)
-    documents = payloads.summary_payload(
-        incidents, inputs.counts(spark, data_dir), zones, read_vocabulary(spark, data_dir)
-    )
-    return exports.read_summary(
-        spark, exports.publish_text(documents, scratch_folder(spark, "summary"))
-    ).drop("category")
+    counts, vocabulary = inputs.counts(spark, data_dir), read_vocabulary(spark, data_dir)
+    documents = payloads.summary_payload(incidents, counts, zones, vocabulary)
+    folder = exports.publish_text(documents, scratch_folder(spark, "summary"))
+    return exports.read_summary(spark, folder).drop("category")
 
 
 SUMMARY_PAYLOAD_SQL = f"""

@@ -80,12 +80,9 @@ def zone_layer_scan(layer_files: DataFrame, chunk_records: int = 500) -> tuple[D
 def zone_ids(records: DataFrame) -> DataFrame:
     """Number the records from 0 without gaps, by layer and then in file order, and tag their coordinate system."""
     sizes = records.groupBy("layer").agg(F.count("*").alias("size"))
-    offsets = with_preceding(sizes, ["layer"], "sum", "size", "offset")
-    return records.join(offsets, "layer").select(
-        (
-            F.col("offset") + F.col("record_no")
-        ).alias("zone_id"), *records.columns, F.lit(f"EPSG:{WGS84_SRID}").alias("crs")
-    )
+    offsets = with_preceding(sizes, ["layer"], "sum", "size", "first_id")
+    numbered = records.join(offsets, "layer")
+    return numbered.selectExpr("first_id + record_no AS zone_id", *records.columns, f"'EPSG:{WGS84_SRID}' AS crs")
 
 
 def _decode_chunk(chunk: dict) -> Iterator[dict]:

@@ -22,8 +22,9 @@ CELL_RADII = 4
 
 
 def square_cell(side_m: float) -> Column:
-    """Key of the row's cell on a grid of squares with this side."""
-    return F.expr(f"xxhash64({_band('lat', side_m)}, {_column('lon', _band('lat', side_m), side_m)})")
+    """A number that only the row's cell has, on a grid of squares with this side."""
+    band = _band("lat", side_m)
+    return _cell_number(band, _column("lon", band, side_m))
 
 
 def within_radius(
@@ -47,7 +48,7 @@ def within_radius(
         placed.selectExpr("*", f"explode({bands}) AS _band")
         .selectExpr("*", f"explode({columns}) AS _column")
         .select(
-            F.xxhash64(F.xxhash64("_band", "_column"), *keys).alias("_cell"),
+            F.xxhash64(_cell_number("_band", "_column"), *keys).alias("_cell"),
             *[F.col(name).alias(f"other_{name}") for name in carried],
         )
     )
@@ -61,6 +62,10 @@ def within_radius(
     ).drop("_cell")
 
 
+def _cell_number(band: str, column: str) -> Column:
+    return F.expr(f"shiftleft({band}, 32) + {column}")
+
+
 def _band(lat: str, side_m: float) -> str:
     return f"floor(({lat}) * {METRES_PER_DEGREE / side_m}D)"
 

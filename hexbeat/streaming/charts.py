@@ -14,9 +14,12 @@ from hexbeat.plans.lineage import materialize
 from hexbeat.sources.downloads import Downloads, list_downloads_with_size
 from hexbeat.storage.store import Commit, Store, Table
 from hexbeat.streaming.feeds import download_feed
-from hexbeat.streaming.sink import advance_date, start_into_store
+from hexbeat.streaming.sink import advance_date, start_into_store, state_partitions
 from hexbeat.vocabulary import SHIFTS
 
+# Months by categories stay few however many incidents there are, and so need few partitions.
+MONTH_STATE_PARTITIONS = 8
+
 COMPLETE_MONTHS = Table(
     "complete_months",
     "month_end date, category string, n bigint, " + ", ".join(f"n_{shift} bigint" for shift in SHIFTS),
@@ -53,7 +56,8 @@ def start_chart_counts(incidents: DataFrame, store_dir: str, interval: str | Non
         commit.upsert(COMPLETE_MONTHS, rows.where(complete))
         commit.replace(OPEN_MONTH, rows.where(~complete))
 
-    return start_into_store(months, store_dir, publish_batch, interval, output_mode="update")
+    with state_partitions(months, MONTH_STATE_PARTITIONS):
+        return start_into_store(months, store_dir, publish_batch, interval, output_mode="update")
 
 
 def start_release_series(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -42,6 +43,18 @@ def start_into_store(
     return writer.option("checkpointLocation", f"{store_dir}/_stream").start()
 
 
+@contextmanager
+def state_partitions(stream: DataFrame, at_most: int) -> Iterator[None]:
+    """Limit the partitions of a stream that is started in the block. Each one costs a state file in every batch."""
+    conf, setting = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(setting)
+    conf.set(setting, min(int(usual), at_most))
+    try:
+        yield
+    finally:
+        conf.set(setting, usual)
+
+
 def advance_date(store: Store, commit: Commit, seen: date | None) -> tuple[date | None, date | None]:
     """Move the stream's latest date forward to ``seen``, never back. Returns that date before and after the batch."""
     noted = store.note(LATEST_DATE)

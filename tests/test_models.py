@@ -184,10 +184,8 @@ def test_risk_is_raised_around_recent_incidents_only(spark):
 def test_next_weeks_risk_matches_a_held_out_week(spark, medium_dir):
     located, layer = inputs.mappable(spark, medium_dir), read_zones(spark, medium_dir)
     risks = contagion.contagion_model(located.where("event_date <= '2024-03-17'"), layer)
-    actual = inputs.zoned(spark, medium_dir).where(
-        "event_date BETWEEN '2024-03-18' AND '2024-03-24'"
-    ).groupBy("zone_id").count()
-    both = risks.join(actual, "zone_id", "left").fillna(0)
+    week = inputs.zoned(spark, medium_dir).where("event_date BETWEEN '2024-03-18' AND '2024-03-24'")
+    both = risks.join(week.groupBy("zone_id").count(), "zone_id", "left").fillna(0)
     expected, observed, correlation = both.agg(F.sum("expected"), F.sum("count"), F.corr("expected", "count")).first()
     assert expected == pytest.approx(observed, rel=0.2)
     assert correlation > 0.8
