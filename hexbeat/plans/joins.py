@@ -15,30 +15,21 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from hexbeat.plans.lineage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.hexbeat.broadcastLimitBytes"
-# Without that setting, a broadcast may take this many bytes, and at most this share of an executor's heap.
-DEFAULT_BROADCAST_LIMIT = 192 * 2**20
-BROADCAST_HEAP_SHARE = 1 / 32
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-# Share of the rows that is inspected to find hot keys. It steers the salting only; every row is joined.
-HOT_KEY_SAMPLE = 0.01
+# Share of the rows that is inspected to plan a shuffle. It steers the plan only; every row is joined.
+SAMPLED_SHARE = 0.01
 # Salts land in partitions by hash, so a hot key is cut finer than its size alone would ask, to even out collisions.
 SALTS_PER_PART = 8
+# A lookup this many times larger than the keys of all rows is cut down to those keys before it is shuffled.
+NARROWING_RATIO = 20
 
 
-def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+def fits_broadcast(spark: SparkSession, size_bytes: float) -> bool:
     """Whether a table of this size may be broadcast. Never true where the session has switched broadcasts off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    if limit := spark.conf.get(BROADCAST_LIMIT_SETTING, None):
-        return size_bytes <= int(limit)
-    return size_bytes <= min(DEFAULT_BROADCAST_LIMIT, BROADCAST_HEAP_SHARE * _heap_bytes(spark))
-
-
-def _heap_bytes(spark: SparkSession) -> int:
-    """The smallest heap that a broadcast has to pass through."""
-    own = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    context = spark.sparkContext._jsc.sc()
-    return own if context.isLocal() else min(own, context.executorMemory() * 2**20)
+    return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def fixed_row_bytes(frame: DataFrame) -> int:
@@ -80,11 +71,10 @@ def lookup_join(
         lookup = materialize(lookup)
         lookup_bytes = measure_bytes(lookup)
 
-    strategy = "broadcast"
+    strategy, keys = "broadcast", list(keys)
     if not fits_broadcast(rows.sparkSession, lookup_bytes):
-        strategy = "merge"
-        rows, lookup = _salt_hot_keys(rows, lookup, keys)
-        keys = [*keys, "_salt"]
+        rows, lookup = _prepare_shuffle(rows, lookup, keys, lookup_bytes)
+        strategy, keys = "merge", [*keys, "_salt"]
 
     renamed = {key: f"_lookup_{key}" for key in keys}
     tests = [F.col(key) == F.col(other) for key, other in renamed.items()]
@@ -94,16 +84,21 @@ def lookup_join(
     return joined.drop("_salt", *renamed.values())
 
 
-def _salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _prepare_shuffle(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], lookup_bytes: int
+) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both sides: a hot key's rows take one of its salts each, its lookup rows take them all."""
     # Both sides must hash equal keys alike, so they are hashed in the types that ``rows`` has.
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
-    cases = [
-        f"WHEN {key_hash} IN ({', '.join(map(str, hashes))}) THEN {count}"
-        for count, hashes in _hot_keys_by_salts(rows, key_hash).items()
-    ]
-    n_salts = f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1"
+    sampled = materialize(rows.sample(SAMPLED_SHARE, seed=0).groupBy(F.expr(key_hash)).count())
+    n_sampled = sampled.agg(F.sum("count")).first()[0] or 0
+
+    key_bytes = n_sampled / SAMPLED_SHARE * fixed_row_bytes(rows.select(keys))
+    if key_bytes * NARROWING_RATIO < lookup_bytes and fits_broadcast(rows.sparkSession, key_bytes):
+        lookup = _narrowed(lookup, rows.select(keys))
+
+    n_salts = _salts_per_key(sampled, n_sampled, key_hash)
     # Unlike a random salt, a hash of the row is the same when a lost task runs again, and lets filters pass below it.
     identity = "seq" if "seq" in rows.columns else "*"
     return (
@@ -112,13 +107,21 @@ def _salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> t
     )
 
 
-def _hot_keys_by_salts(rows: DataFrame, key_hash: str) -> dict[int, list[int]]:
-    """The keys that would fill over half of an average shuffle partition, by the power of two of salts they need."""
-    n_parts = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = materialize(rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.expr(key_hash)).count())
-    part_size = max((sizes.agg(F.sum("count")).first()[0] or 0) / n_parts, 1)
+def _narrowed(lookup: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the lookup rows that no key asks for, so that a small batch does not shuffle a whole large table."""
+    wanted = materialize(keys.distinct())
+    if not fits_broadcast(keys.sparkSession, measure_bytes(wanted)):
+        return lookup
+    return lookup.join(F.broadcast(wanted), keys.columns, "left_semi")
+
+
+def _salts_per_key(sampled: DataFrame, n_sampled: int, key_hash: str) -> str:
+    """SQL for a key's number of salts: a power of two if it would fill over half a shuffle partition, else 1."""
+    n_parts = 2 * int(sampled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part_size = max(n_sampled / n_parts, 1)
     hot = defaultdict(list)
     # Fewer than n_parts keys can exceed part_size.
-    for key, size in sizes.where(F.col("count") > part_size).collect():
-        hot[2 ** math.ceil(math.log2(SALTS_PER_PART * size / part_size))].append(key)
-    return hot
+    for key, size in sampled.where(F.col("count") > part_size).collect():
+        hot[2 ** math.ceil(math.log2(SALTS_PER_PART * size / part_size))].append(str(key))
+    cases = [f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {salts}" for salts, hashes in hot.items()]
+    return f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1"

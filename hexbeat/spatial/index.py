@@ -5,14 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import accumulate, product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexbeat.plans.joins import fits_broadcast, fixed_row_bytes, lookup_join
+from hexbeat.plans.joins import fixed_row_bytes, lookup_join
 from hexbeat.plans.lineage import materialize
 from hexbeat.spatial.trapezoids import CONTAINS_POINT, trapezoids
 
@@ -134,15 +133,9 @@ class BoxIndex:
             return self.matches(points).unionByName(self.unmatched(points), allowMissingColumns=True)
         return self._join(points, self.grid.cell("lon", "lat", 0), "left")
 
-    @cached_property
-    def _size_bytes(self) -> int:
-        """An upper bound on the index's size. The entries are counted only if the grid's own bound is too large."""
-        row_bytes = fixed_row_bytes(self._entries)
-        bound = self.grid.max_entries * row_bytes
-        return bound if fits_broadcast(self._entries.sparkSession, bound) else self._entries.count() * row_bytes
-
     def _join(self, points: DataFrame, cell: str, how: str) -> DataFrame:
-        keyed, size = points.selectExpr("*", f"{cell} AS _cell"), self._size_bytes
+        keyed = points.selectExpr("*", f"{cell} AS _cell")
+        size = self.grid.max_entries * fixed_row_bytes(self._entries)
         joined = lookup_join(keyed, self._entries, ["_cell"], how, condition=self._condition, lookup_bytes=size)
         return joined.drop(*[name for name in self._entries.columns if name != self._key])
 

@@ -15,6 +15,9 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
+        # With so few rows, clearing large memory pages and describing plans would cost more than the work itself.
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "2",

@@ -33,15 +33,26 @@ def test_a_hot_key_is_spread_over_tasks(sharded):
     assert max(load for _, load in loads.collect()) < 40_000 / 3
 
 
-def test_the_measured_size_decides_on_a_broadcast(spark):
+@pytest.fixture
+def frugal(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_SETTING, "5000")
-    rows = session.range(10)
-    short, long = (session.range(10).withColumn("text", F.lit("x" * size)) for size in (10, 1_000))
+    return session
+
+
+def test_the_measured_size_decides_on_a_broadcast(frugal):
+    rows = frugal.range(10_000)
+    short, long = (frugal.range(10).withColumn("text", F.lit("x" * size)) for size in (10, 1_000))
     assert "BroadcastHashJoin" in physical_plan(lookup_join(rows, short, ["id"]))
     assert "Broadcast" not in physical_plan(lookup_join(rows, long, ["id"]))
 
 
+def test_a_small_batch_narrows_a_large_lookup_before_the_shuffle(frugal):
+    joined = lookup_join(frugal.range(-2, 3), frugal.range(100_000).selectExpr("id", "-id AS tag"), ["id"], "left")
+    assert "LeftSemi, BuildRight" in physical_plan(joined)
+    assert rows_of(joined) == [(-2, None), (-1, None), (0, 0), (1, -1), (2, -2)]
+
+
 def test_row_numbers_span_slices(sharded):
     values = random.Random(1).sample(range(10_000), 500)
     numbered = with_row_number(frame(sharded, "value bigint", zip(values)), [F.desc("value")], "place")

@@ -1,11 +1,12 @@
 import random
+import re
 from itertools import combinations, product
 
 import pytest
 
 from hexbeat.operators.zones import point_in_zone
 from hexbeat.queries import quality
-from hexbeat.sources.tables import read_zones
+from hexbeat.sources.tables import read_incidents, read_zones
 from hexbeat.spatial.index import ShapeIndex
 from hexbeat.spatial.overlay import common_areas
 from hexbeat.spatial.shapes import area_and_centre
@@ -75,7 +76,7 @@ def test_a_huge_shape_among_small_ones_is_filed_on_a_coarser_level(spark):
 
 
 def test_the_join_is_a_compiled_hash_join_on_a_pruned_scan(spark, small_dir):
-    zoned = point_in_zone(spark.read.parquet(f"{small_dir}/incidents.parquet"), read_zones(spark, small_dir))
+    zoned = point_in_zone(read_incidents(spark, small_dir), read_zones(spark, small_dir))
     counts = zoned.groupBy("zone_id").count()
     counts.collect()
     plan = physical_plan(counts)
@@ -83,6 +84,13 @@ def test_the_join_is_a_compiled_hash_join_on_a_pruned_scan(spark, small_dir):
     assert "ReadSchema: struct<lon:double,lat:double>" in plan
 
 
+def test_later_filters_reach_the_scan_through_the_salted_join(sharded, small_dir):
+    zoned = point_in_zone(read_incidents(sharded, small_dir), read_zones(sharded, small_dir))
+    plan = physical_plan(zoned.where("shift = 'nuit'"))
+    assert "SortMergeJoin" in plan
+    assert re.search(r"PushedFilters: .*IsNotNull\(shift\)", plan)
+
+
 def test_common_areas_match_exact_clipping(sharded):
     chance = random.Random(5)
     shapes = TOUCHING_SHAPES + [lattice_star(chance, chance.randrange(12), chance.randrange(12)) for _ in range(7)]
