@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexbeat.functions.numbers import count_or_zero
+from hexbeat.functions.positions import chord
 from hexbeat.operators.counting import WEIGHT, condense, incident_count
 from hexbeat.plans.joins import lookup_join
-from hexbeat.spatial.proximity import within_radius
+from hexbeat.plans.lineage import materialize
+from hexbeat.plans.tasks import ship_with_tasks
+from hexbeat.spatial.proximity import in_own_cell, in_reached_cells, within_radius
+from hexbeat.spatial.strips import Strips
+
+ship_with_tasks(__name__)
+
+_OCCASION = ["kind", "lon", "lat", "day"]
+_GROUP = ["kind", "stretch"]
+_CENTRES_AT_A_TIME = 2_000
 
 
 def repeat_locations(located_incidents: DataFrame, quick_days: int = 30) -> DataFrame:
@@ -36,33 +49,78 @@ def repeat_locations(located_incidents: DataFrame, quick_days: int = 30) -> Data
     )
 
 
-def near_repeats(located_incidents: DataFrame, radius_m: float = 200.0, max_days: int = 14) -> DataFrame:
+def near_repeats(
+    located_incidents: DataFrame,
+    radius_m: float = 200.0,
+    max_days: int = 14,
+    crowded_from: int = 1_000,
+    rows_per_task: int = 200_000,
+) -> DataFrame:
     """For each incident, ``n_before``, those of its category nearby in the days before, and ``days_since`` the last.
 
-    Incidents of one spot, category and day are handled as one. They meet their forerunners in a join on category,
-    map cell and stretch of days, so a busy place is divided among tasks by time as well.
+    Incidents of one spot, category and day are handled as one occasion. Occasions meet their forerunners in a join on
+    category, map cell and stretch of days. Where such a group has ``crowded_from`` occasions or more, they are
+    counted without pairing them, about ``rows_per_task`` at a time. Those two numbers only tune speed.
     """
-    occasion = ["kind", "lon", "lat", "day"]
     incidents = located_incidents.dropna(subset=["category", "event_date"]).selectExpr(
         "seq", "xxhash64(category) AS kind", "lon", "lat", "unix_date(event_date) AS day"
     )
-    histories = (
-        _with_forerunners(condense(incidents, *occasion), radius_m, max_days)
-        .groupBy(*occasion)
-        .agg(F.sum(f"other_{WEIGHT}").alias("n_before"), F.min(F.col("day") - F.col("other_day")).alias("days_since"))
-    )
-    answered = lookup_join(incidents, histories, occasion, "left")
+    occasions, length = condense(incidents, *_OCCASION), 2 * max_days
+    reach = f"sequence(floor((day + 1) / {length}), floor((day + {max_days}) / {length}))"
+    later = in_own_cell(occasions.selectExpr("*", f"floor(day / {length}) AS stretch"), radius_m, _GROUP)
+    earlier = occasions.selectExpr("*", f"explode({reach}) AS stretch")
+
+    crowded = materialize(later.groupBy("_cell").count().where(F.col("count") >= crowded_from))
+    if crowded.isEmpty():
+        histories = _by_pairing(later, earlier, radius_m, max_days)
+    else:
+        ordinary = _by_pairing(lookup_join(later, crowded, ["_cell"], "left_anti"), earlier, radius_m, max_days)
+        sides = later, in_reached_cells(earlier, radius_m, _GROUP)
+        crowds = (lookup_join(side, crowded, ["_cell"], "left_semi") for side in sides)
+        histories = ordinary.unionByName(_by_counting(*crowds, chord(radius_m), max_days, rows_per_task))
+    answered = lookup_join(incidents, histories, _OCCASION, "left")
     return answered.select("seq", count_or_zero("n_before").alias("n_before"), "days_since")
 
 
-def _with_forerunners(occasions: DataFrame, radius_m: float, max_days: int) -> DataFrame:
-    """Pair each occasion with those of its kind that lie within the radius and 1 to ``max_days`` days earlier."""
-    length = 2 * max_days
-    reach = f"sequence(floor((day + 1) / {length}), floor((day + {max_days}) / {length}))"
-    return within_radius(
-        occasions.selectExpr("*", f"floor(day / {length}) AS stretch"),
-        occasions.selectExpr("*", f"explode({reach}) AS stretch"),
-        radius_m,
-        ["kind", "stretch"],
-        F.expr(f"day > other_day AND day <= other_day + {max_days}"),
+def _by_pairing(later: DataFrame, earlier: DataFrame, radius_m: float, max_days: int) -> DataFrame:
+    in_time = F.expr(f"day > other_day AND day <= other_day + {max_days}")
+    pairs = within_radius(later, earlier, radius_m, _GROUP, in_time)
+    return _per_occasion(pairs.selectExpr("*", f"other_{WEIGHT} AS n_before", "day - other_day AS days_since"))
+
+
+def _by_counting(later: DataFrame, earlier: DataFrame, chord_m: float, max_days: int, rows_per_task: int) -> DataFrame:
+    """Deal both sides of each cell into parts, and let each part of one meet each part of the other in a task."""
+    both = materialize(later.withColumn("asks", F.lit(True)).unionByName(earlier.withColumn("asks", F.lit(False))))
+    parts = both.groupBy("_cell").agg(F.ceil(F.count("*") / rows_per_task).alias("n_parts"))
+
+    def count_part(part: pa.Table) -> pa.Table:
+        return _forerunner_counts(part.filter(part["asks"]), part.filter(pc.invert(part["asks"])), chord_m, max_days)
+
+    return materialize(
+        lookup_join(both, parts, ["_cell"])
+        .selectExpr("*", "pmod(hash(lon, lat, day), n_parts) AS own", "explode(sequence(0, n_parts - 1)) AS met")
+        .withColumn("meeting", F.expr("IF(asks, own * n_parts + met, met * n_parts + own)"))
+        .groupBy("_cell", "meeting")
+        .applyInArrow(count_part, "kind bigint, lon double, lat double, day int, n_before bigint, days_since int")
+        .transform(_per_occasion)
     )
+
+
+def _per_occasion(findings: DataFrame) -> DataFrame:
+    return findings.groupBy(*_OCCASION).agg(
+        F.sum("n_before").alias("n_before"), F.min("days_since").alias("days_since")
+    )
+
+
+def _forerunner_counts(later: pa.Table, earlier: pa.Table, chord_m: float, max_days: int) -> pa.Table:
+    n_before, days_since = np.zeros(len(later), dtype=np.int64), np.zeros(len(later), dtype=np.int32)
+    if len(earlier):
+        centres, points = (np.column_stack([table[axis] for axis in "xyz"]) for table in (later, earlier))
+        days, day_no = np.unique(earlier["day"], return_inverse=True)
+        strips = Strips(points, day_no, earlier[WEIGHT].to_numpy(), chord_m)
+        for rows in np.array_split(np.arange(len(later)), len(later) // _CENTRES_AT_A_TIME + 1):
+            delays = later["day"].to_numpy()[rows, None] - days
+            counts = strips.weights_near(centres[rows]) * ((delays >= 1) & (delays <= max_days))
+            n_before[rows], days_since[rows] = counts.sum(axis=1), np.where(counts, delays, max_days).min(axis=1)
+    answers = {name: later[name] for name in _OCCASION} | {"n_before": n_before, "days_since": days_since}
+    return pa.table(answers).filter(n_before > 0)

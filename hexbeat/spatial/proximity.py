@@ -36,30 +36,37 @@ def within_radius(
     the result straight away, so that the pairs only stream through the join and are never stored or shuffled.
     Both inputs are read more than once, so they should be cheap to compute.
     """
+    reached = in_reached_cells(others, radius_m, keys).drop("lon", "lat", *keys)
+    near = F.expr(f"{SQUARED_CHORD} <= {chord(radius_m) ** 2}D")
+    pairs = lookup_join(
+        in_own_cell(points, radius_m, keys),
+        reached.withColumnsRenamed({name: f"other_{name}" for name in reached.columns if name != "_cell"}),
+        ["_cell"],
+        condition=near if condition is None else condition & near,
+        lookup_bytes=4 * measure_bytes(in_own_cell(others, radius_m, keys)),
+    )
+    return pairs.drop("_cell")
+
+
+def in_own_cell(points: DataFrame, radius_m: float, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``x``, ``y``, ``z``, and ``_cell``, which stands for the point's cell together with its ``keys``."""
+    return points.withColumns({**sphere_coordinates(), "_cell": F.xxhash64(square_cell(CELL_RADII * radius_m), *keys)})
+
+
+def in_reached_cells(points: DataFrame, radius_m: float, keys: Sequence[str] = ()) -> DataFrame:
+    """Like ``in_own_cell``, but with a row for every cell that lies within the radius of the point."""
     side_m = CELL_RADII * radius_m
     rise = f"{radius_m / METRES_PER_DEGREE}D"
     run = f"degrees(asin(least(1, {math.sin(radius_m / EARTH_RADIUS_M)}D / cos(radians(lat)))))"
     bands = f"sequence({_band(f'lat - {rise}', side_m)}, {_band(f'lat + {rise}', side_m)})"
     columns = f"sequence({_column(f'lon - {run}', '_band', side_m)}, {_column(f'lon + {run}', '_band', side_m)})"
-
-    placed = others.withColumns(sphere_coordinates())
-    carried = [name for name in placed.columns if name not in ("lon", "lat", *keys)]
-    reached = (
-        placed.selectExpr("*", f"explode({bands}) AS _band")
+    return (
+        points.withColumns(sphere_coordinates())
+        .selectExpr("*", f"explode({bands}) AS _band")
         .selectExpr("*", f"explode({columns}) AS _column")
-        .select(
-            F.xxhash64(_cell_number("_band", "_column"), *keys).alias("_cell"),
-            *[F.col(name).alias(f"other_{name}") for name in carried],
-        )
+        .withColumn("_cell", F.xxhash64(_cell_number("_band", "_column"), *keys))
+        .drop("_band", "_column")
     )
-    near = F.expr(f"{SQUARED_CHORD} <= {chord(radius_m) ** 2}D")
-    return lookup_join(
-        points.withColumns({**sphere_coordinates(), "_cell": F.xxhash64(square_cell(side_m), *keys)}),
-        reached,
-        ["_cell"],
-        condition=near if condition is None else condition & near,
-        lookup_bytes=4 * measure_bytes(placed),
-    ).drop("_cell")
 
 
 def _cell_number(band: str, column: str) -> Column:

@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hexbeat.operators import centres, clusters, sketches
+from hexbeat.operators import centres, clusters, repeats, sketches
 from hexbeat.queries import inputs, locations
+from hexbeat.spatial.strips import Strips
 from tests.builders import incident, incidents, rows_of, write_data_folder
 from tests.comparison import assert_same_table, physical_plan, run_sql
 
@@ -45,10 +46,22 @@ def test_cells_linked_by_a_single_pair_form_one_cluster(spark):
     assert rows_of(found.groupBy("cluster_id").count()) == [(0, 80), (80, 40)]
 
 
-def test_near_repeats_in_dense_patches(sharded, dense_dir):
-    assert_same_table(
-        locations.near_repeats(sharded, dense_dir).toArrow(), run_sql(locations.NEAR_REPEATS_SQL, dense_dir)
-    )
+@pytest.mark.parametrize(("crowded_from", "rows_per_task"), [(10_000, 10_000), (1, 10_000), (40, 150)])
+def test_near_repeats_are_the_same_paired_or_counted(sharded, dense_dir, crowded_from, rows_per_task):
+    table = inputs.mappable(sharded, dense_dir)
+    found = repeats.near_repeats(table, crowded_from=crowded_from, rows_per_task=rows_per_task)
+    assert_same_table(found.toArrow(), run_sql(locations.NEAR_REPEATS_SQL, dense_dir))
+
+
+@pytest.mark.parametrize(("n_points", "spread_m", "chord_m"), [(1, 300, 200), (3_000, 300, 200), (900, 4e5, 3e5)])
+def test_strips_count_like_all_pairs(n_points, spread_m, chord_m):
+    chance = np.random.default_rng(n_points)
+    places = np.array([1.2e6, -4.2e6, 4.6e6]) + chance.normal(0, spread_m, size=(n_points + 500, 3))
+    points, middles = np.split(places * 6_371_000 / np.linalg.norm(places, axis=1, keepdims=True), [n_points])
+    bins, weights = chance.integers(0, 3, size=n_points), chance.integers(1, 9, size=n_points)
+    near = np.linalg.norm(middles[:, None] - points, axis=2) <= chord_m
+    expected = near @ (np.eye(bins.max() + 1, dtype=int)[bins] * weights[:, None])
+    assert (Strips(points, bins, weights, chord_m).weights_near(middles) == expected).all()
 
 
 def least_mean_distance(points):

@@ -67,6 +67,13 @@ def test_a_misnamed_download_is_an_error(spark, tmp_path):
         read_downloads(spark, str(tmp_path))
 
 
+def test_a_repeated_file_id_is_an_error(spark, tmp_path):
+    for publisher in "ab":
+        (tmp_path / f"1_2024-04-01_{publisher}.csv").write_bytes(csv_file(HEADER))
+    with pytest.raises(ValueError, match="same file id"):
+        read_downloads(spark, str(tmp_path))
+
+
 def test_a_polygon_record_written_out_by_hand():
     zero, one, two = "0000000000000000", "000000000000f03f", "0000000000000040"
     bounds, points = zero + zero + two + one, zero + zero + zero + one + two + zero + zero + zero

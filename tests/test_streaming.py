@@ -15,6 +15,7 @@ from hexbeat.spatial.index import ShapeIndex
 from hexbeat.storage.store import Store
 from hexbeat.streaming import charts, updates, zones
 from hexbeat.streaming.feeds import table_feed
+from hexbeat.streaming.sink import LAST_BATCH
 from tests.awkward import write_awkward_folder
 from tests.builders import incident, incidents, rows_of, square_grid
 from tests.comparison import assert_same_table, run_sql
@@ -138,3 +139,19 @@ def test_a_month_is_published_once_any_incident_completes_it(after_batch):
     assert after_batch(start, charts.COMPLETE_MONTHS, [incident(None, "2024-03-31")]) == [
         (date(2024, 3, 31), 1, 1, 0, 0)
     ]
+
+
+def test_a_running_stream_picks_up_files_one_batch_at_a_time(spark, tmp_path):
+    feed_dir, store_dir = str(tmp_path / "feed"), str(tmp_path / "store")
+    one_file = incidents(spark, [incident()]).coalesce(1).write.mode("append")
+    one_file.parquet(feed_dir)
+    feed = table_feed(spark, "incidents", feed_dir, files_per_batch=1)
+    query = zones.start_zone_counts(feed, ShapeIndex(square_grid(spark, 1)), store_dir, interval="100 milliseconds")
+    try:
+        one_file.parquet(feed_dir)
+        one_file.parquet(feed_dir)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    store = Store(spark, store_dir)
+    assert (store.note(LAST_BATCH), rows_of(store.read(zones.LIVE_COUNTS), "n")) == (2, [(3,)])
