@@ -76,7 +76,7 @@ def run_tiles(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the counted zones as vector tile files for a static web server."""
     layer, vocabulary = read_zones(spark, args.data), read_vocabulary(spark, args.data)
     tiles = vector_tiles(inputs.counts(spark, args.data), layer, vocabulary, args.zooms)
-    print(exports.publish_tile_files(tiles, args.output))
+    print(exports.publish_tileset(tiles, args.output))
 
 
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -15,6 +15,7 @@ from hexbeat.functions.dates import date_literal
 from hexbeat.functions.geojson import parse_polygons
 from hexbeat.operators.payloads import SERIES_SCHEMA, SHARES_SCHEMA, SUMMARY_SCHEMA
 from hexbeat.operators.periods import sort_by_date
+from hexbeat.plans.lineage import materialize
 from hexbeat.sources.tables import INCIDENT_VALUES_SCHEMA
 from hexbeat.spatial.shapes import vertex_count
 from hexbeat.storage.blobs import write_files
@@ -43,17 +44,25 @@ def publish_table(table: DataFrame, output_dir: str, *split_by: str) -> str:
     return folder
 
 
-def publish_tile_files(tiles: DataFrame, output_dir: str) -> str:
+def publish_tileset(tiles: DataFrame, output_dir: str) -> str:
     """Write vector tiles as ``<lang>/<zoom>/<x>/<y>.pbf``, the layout that a static web server can serve as it is.
 
-    The further parts of a crowded tile go to ``<y>.<part>.pbf`` beside it.
+    The further parts of a crowded tile go to ``<y>.<part>.pbf`` beside it. The Parquet table ``index`` lists all
+    files, which spares readers a walk through the folders.
     """
     name = "concat(concat_ws('/', lang, zoom, tile_x, concat_ws('.', tile_y, nullif(part, 0))), '.pbf') AS name"
+    tiles = materialize(tiles.selectExpr("*", "length(tile) AS n_bytes", name))
     with publishing(tiles.sparkSession, output_dir) as folder:
-        write_files(tiles.selectExpr(name, "tile AS content"), folder)
+        write_files(tiles.withColumnRenamed("tile", "content"), folder)
+        tiles.drop("tile").write.parquet(f"{folder}/index")
     return folder
 
 
+def read_tile_index(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per tile file, with what it holds, its size and its ``name`` within the folder."""
+    return spark.read.parquet(f"{folder}/index")
+
+
 def publish_archive(incidents: DataFrame, output_dir: str) -> str:
     """Write the incidents in date order, in a subfolder per year. Each file holds one stretch of dates."""
     ordered = sort_by_date(incidents).withColumn("event_year", F.year("event_date"))

@@ -24,7 +24,7 @@ DIFFUSION_TOLERANCE = 1e-8
 
 
 def neighbour_links(zones: DataFrame, *within: str) -> DataFrame:
-    """``zone_id``, ``neighbour_id`` and ``n_shared`` vertices, both ways round, for zones that agree on ``within``."""
+    """``zone_id``, ``neighbour_id`` and ``n_shared`` vertices, each way, for zones that agree on ``within``."""
     corners = vertices(zones, "zone_id", *within).distinct()
     return (
         corners.join(corners.withColumnRenamed("zone_id", "neighbour_id").hint("merge"), [*within, "lon", "lat"])

@@ -66,18 +66,27 @@ def simplified_boundaries(shapes: DataFrame, key: str = "precinct", tolerance: f
 
 
 def _ring_points(shapes: DataFrame, ring: list[str]) -> DataFrame:
-    """Every point of every ring. ``passage`` identifies the two positions next to it, in either direction."""
-    before = "concat(slice(ring, -2, 1), slice(ring, 1, size(ring) - 1))"
-    after = "concat(slice(ring, 2, size(ring)), slice(ring, 2, 1))"
+    """The points of every ring, without immediate repeats.
+
+    ``passage`` identifies the two positions next to a point, in either direction.
+    """
+    # Of a run of equal points the last stands for all, so that the closing point stays. The first is renumbered.
+    last_of_runs = "filter(sequence(0, size(ring) - 1), at -> NOT ring[at] <=> get(ring, at + 1))"
     return (
         rings(shapes, ring[0])
-        .selectExpr("*", f"{before} AS before", f"{after} AS after")
-        .selectExpr(*ring, "posexplode(arrays_zip(ring, before, after)) AS (vertex_no, at)")
+        .selectExpr("*", f"{last_of_runs} AS places")
+        .selectExpr(*ring, "places", "transform(places, at -> ring[at]) AS here")
+        .selectExpr(
+            "*",
+            "concat(slice(here, -2, 1), slice(here, 1, size(here) - 1)) AS before",
+            "concat(slice(here, 2, size(here)), slice(here, 2, 1)) AS after",
+        )
+        .selectExpr(*ring, "posexplode(arrays_zip(places, here, before, after)) AS (number, at)")
         .selectExpr(
             *ring,
-            "vertex_no",
-            "at.ring[0] AS lon",
-            "at.ring[1] AS lat",
+            "IF(number = 0, 0, at.places) AS vertex_no",
+            "at.here[0] AS lon",
+            "at.here[1] AS lat",
             "xxhash64(least(at.before, at.after), greatest(at.before, at.after)) AS passage",
         )
     )

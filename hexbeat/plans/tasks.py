@@ -7,7 +7,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 TASK_BYTES = 128 * 2**20
 
@@ -17,7 +17,7 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal a modest input out evenly to all cores by ``keys``. One that can give each core a full task stays put.
 
     A few files would otherwise leave most cores idle, and many tiny ones would cost a task each in every step.

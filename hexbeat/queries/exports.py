@@ -189,9 +189,7 @@ MAP_TILE_COUNTS_SQL = f"""
 
 
 def vector_tileset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counted zone layer as vector tiles per language and zoom: one row per stored tile, with its size."""
+    """The counted zone layer as vector tile files per language and zoom: one row per file, with its size."""
     zones, vocabulary = read_zones(spark, data_dir), read_vocabulary(spark, data_dir)
     tileset = tiles.vector_tiles(inputs.counts(spark, data_dir), zones, vocabulary, TILESET_ZOOMS)
-    folder = exports.publish_table(tileset, scratch_folder(spark, "tileset"), "lang", "zoom")
-    stored = spark.read.schema(tiles.TILES_SCHEMA).parquet(folder)
-    return stored.selectExpr(*tileset.drop("tile").columns, "length(tile) AS n_bytes")
+    return exports.read_tile_index(spark, exports.publish_tileset(tileset, scratch_folder(spark, "tileset")))

@@ -29,6 +29,9 @@ HEADERS = {
     "lat": "LAT",
 }
 
+# Lines are dealt out to the cores in runs of this many, so that a long file is shared like many short ones.
+LINES_PER_RUN = 1_024
+
 # A field is quoted, with quotes doubled inside, or has no quote at all. A backslash is an ordinary character.
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
@@ -55,7 +58,7 @@ def text_records(lines: DataFrame) -> DataFrame:
         .withColumn("raw", F.expr(r"IF(endswith(raw, '\r'), left(raw, length(raw) - 1), raw)"))
         .withColumn("line_id", F.monotonically_increasing_id())
     )
-    lines = materialize(spread(lines, "file", "split"))
+    lines = materialize(spread(lines, F.expr(f"line_id DIV {LINES_PER_RUN}")))
 
     # Within a split, ids are consecutive. One row per split then turns them into record numbers without a sort.
     in_file = Window.partitionBy("file").orderBy("split")

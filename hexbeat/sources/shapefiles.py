@@ -109,8 +109,7 @@ def _expand(frame: DataFrame, expand: Callable[[dict], Iterator[dict]], fields:
                     results = list(expand(row))
                 except DECODING_ERRORS as error:
                     results = [{"status": "bad_file", "reason": str(error)}]
-                yield pa.RecordBatch.from_pylist(
-                    [{"layer": row["layer"], **result} for result in results], arrow_schema
-                )
+                labelled = [{"layer": row["layer"], **result} for result in results]
+                yield pa.RecordBatch.from_pylist(labelled, arrow_schema)
 
     return frame.mapInArrow(expand_batches, schema)

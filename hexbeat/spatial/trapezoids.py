@@ -65,7 +65,12 @@ def _vertices(shapes: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
         np.repeat(np.arange(len(lists)), lists.value_lengths()) for lists in (shapes, polygons, rings)
     )
     coordinates, first = points.values.to_numpy(), points.offsets.to_numpy()[:-1]
-    return shape_of_polygon[polygon_of_ring][ring], ring, coordinates[first], coordinates[first + 1]
+    x, y = coordinates[first], coordinates[first + 1]
+    opening, closing = np.diff(ring, prepend=-1) != 0, np.diff(ring, append=-1) != 0
+    # One open ring would turn inside and outside around for every shape after it.
+    if (x[opening] != x[closing]).any() or (y[opening] != y[closing]).any():
+        raise ValueError("Every ring must end on its first vertex")
+    return shape_of_polygon[polygon_of_ring][ring], ring, x, y
 
 
 def _cut(

@@ -116,7 +116,7 @@ class Store:
 
 
 class Commit:
-    """The writes of one version. They run when it ends, and until then the store reads as before."""
+    """The writes of one version, one per table. They run when it ends, and until then the store reads as before."""
 
     def __init__(self, store: Store, version: Version) -> None:
         self._store = store

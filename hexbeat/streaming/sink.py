@@ -17,6 +17,9 @@ BatchStep = Callable[[DataFrame, Store, Commit], None]
 LAST_BATCH = "last_stream_batch"
 LATEST_DATE = "latest_date"
 
+# A stream compacts its store after this many batches, so that folders and replaced rows do not pile up for ever.
+COMPACTION_BATCHES = 500
+
 
 def start_into_store(
     stream: DataFrame, store_dir: str, step: BatchStep, interval: str | None = None, output_mode: str = "append"
@@ -37,6 +40,8 @@ def start_into_store(
         with store.commit() as commit:
             step(batch, store, commit)
             commit.note(LAST_BATCH, batch_id)
+        if (batch_id + 1) % COMPACTION_BATCHES == 0:
+            store.compact()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch).trigger(**trigger)

@@ -1,6 +1,6 @@
 import math
 from collections import defaultdict
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 from hexbeat.operators.boundaries import simplified_boundaries
 from hexbeat.sources.tables import read_table
@@ -33,7 +33,8 @@ def assert_sound_simplification(precincts):
     for key, points in rings.items():
         assert len(kept[key]) >= 4
         assert (kept[key][0], kept[key][-1]) == (0, len(points) - 1)
-        assert kept[key] == [vertex_no for vertex_no, point in enumerate(points) if point in kept_anywhere]
+        in_turn = [point for point, _ in groupby(points) if point in kept_anywhere]
+        assert [points[vertex_no] for vertex_no in kept[key]] == in_turn
         for start, stop in pairwise(kept[key]):
             assert all(
                 distance_to_segment(point, points[start], points[stop]) <= TOLERANCE for point in points[start:stop]
@@ -45,13 +46,14 @@ def test_sample_borders(spark, medium_dir):
     assert_sound_simplification(read_table(spark, medium_dir, "precincts"))
 
 
-def test_a_shared_wavy_border_and_a_tiny_enclave(sharded):
+def test_a_shared_wavy_border_a_tiny_enclave_and_doubled_points(sharded):
     wave = [(4 + 0.1 * round(math.sin(step / 3), 1), step / 20) for step in range(81)]
     enclave = [(2 + 0.01 * math.cos(step), 2 + 0.01 * math.sin(step)) for step in range(6)]
     shapes = [
         [[ring((0, 0), *wave, (0, 4)), ring(*enclave)[::-1]]],
         [[ring(*wave[40::-1], (8, 0), (8, 4), *wave[:40:-1])], [box(20, 20, 20.001, 20.001)]],
         [[ring(*enclave[2:], *enclave[:2])]],
+        [[ring(*[(x + 30, y) for x, y in [(0, 0), *wave, (0, 4), (0, 0)] for _ in range(2)])]],
         None,
     ]
     assert_sound_simplification(

@@ -110,6 +110,7 @@ def test_layers_are_numbered_described_or_refused(spark, tmp_path):
         ("cut", shp[:-8], shx, dbf, WGS84, None),
         ("empty", b"", b"", b"", None, None),
         ("no records", *shapefile([]), None, None),
+        ("open", *shapefile([([box(0, 0, 1, 1)[:0:-1]], "", "")]), None, None),
         ("other datum", shp, shx, dbf, WGS84.replace('DATUM["WGS_1984"', 'DATUM["NAD83"'), None),
         ("projected and cut", shp[:-8], shx, dbf, f'PROJCS["Grid",{WGS84}]', None),
     ]
@@ -118,7 +119,7 @@ def test_layers_are_numbered_described_or_refused(spark, tmp_path):
         ("Z", 0, "ok", 0, None, "Quai", 1, 0, 5, UNIT**2, UNIT**2),
         ("_z a/b%.", 0, "ok", 1, None, None, 0, 0, 0, 0.0, 0.0),
         ("_z a/b%.", 1, "ok", 2, *described),
-        *[(layer, -1, "bad_file", *[None] * 8) for layer in ("cut", "empty")],
+        *[(layer, -1, "bad_file", *[None] * 8) for layer in ("cut", "empty", "open")],
         *[(layer, -1, "bad_crs", *[None] * 8) for layer in ("other datum", "projected and cut")],
         ("é", 0, "ok", 3, *described),
     ]

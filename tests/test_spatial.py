@@ -63,6 +63,11 @@ def test_containment_matches_brute_force_on_a_lattice(request, session):
     assert zones_of_points(request.getfixturevalue(session), shapes, points) == brute_force(shapes, points)
 
 
+def test_an_open_ring_is_an_error_rather_than_a_wrong_count(spark):
+    with pytest.raises(Exception, match="must end on its first vertex"):
+        ShapeIndex(zones(spark, [[[box(0, 0, 1, 1)[:-1]]]]))
+
+
 def layer_of_mixed_sizes():
     return [[[box(x, 0, x + 1, 1)]] for x in range(2_000)] + [[[ring((-900, -200), (900, -200), (0, 5_000))]]]
 

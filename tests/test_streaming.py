@@ -141,7 +141,8 @@ def test_a_month_is_published_once_any_incident_completes_it(after_batch):
     ]
 
 
-def test_a_running_stream_picks_up_files_one_batch_at_a_time(spark, tmp_path):
+def test_a_running_stream_picks_up_files_and_compacts_its_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hexbeat.streaming.sink.COMPACTION_BATCHES", 3)
     feed_dir, store_dir = str(tmp_path / "feed"), str(tmp_path / "store")
     one_file = incidents(spark, [incident()]).coalesce(1).write.mode("append")
     one_file.parquet(feed_dir)
@@ -155,3 +156,4 @@ def test_a_running_stream_picks_up_files_one_batch_at_a_time(spark, tmp_path):
         query.stop()
     store = Store(spark, store_dir)
     assert (store.note(LAST_BATCH), rows_of(store.read(zones.LIVE_COUNTS), "n")) == (2, [(3,)])
+    assert len(store.live_folders()) == 1

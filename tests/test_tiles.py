@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from hexbeat.jobs.exports import publish_tile_files
+from hexbeat.jobs.exports import publish_tileset, read_tile_index
 from hexbeat.operators.tiles import vector_tiles
 from hexbeat.spatial.tile_format import BUFFER, EXTENT, encode_geometry
-from tests.builders import VOCABULARY, at, box, frame, square_grid, zones
+from tests.builders import VOCABULARY, at, box, frame, rows_of, square_grid, zones
 from tests.geometry import strictly_inside
 
 COUNTS = "zone_id bigint, category string, n bigint"
@@ -66,7 +66,9 @@ def test_every_place_shows_its_zone_and_counts_at_every_zoom(spark, tmp_path):
     shapes = [[[box(0, 0, 9, 9), box(2, 2, 7, 7)[::-1]]], [[box(9, 0, 12, 3)], [box(4, 4, 5, 5)]], None]
     counts = frame(spark, COUNTS, [(0, "Dégradation", 300), (0, "Damage", 1), (0, "Autre", 1)])
     tiles = vector_tiles(counts, zones(spark, shapes), VOCABULARY, zooms=(8, 12, 15))
-    folder = publish_tile_files(tiles, str(tmp_path))
+    folder = publish_tileset(tiles, str(tmp_path))
+    files = sorted((str(path.relative_to(folder)), path.stat().st_size) for path in Path(folder).rglob("*.pbf"))
+    assert rows_of(read_tile_index(spark, folder), "name", "n_bytes") == files
 
     for lon, lat in (at(x + 0.5, y + 0.5) for x in range(12) for y in range(9)):
         expected = [zone_id for zone_id, shape in enumerate(shapes[:2]) if strictly_inside(shape, (lon, lat))]
