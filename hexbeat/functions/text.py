@@ -17,7 +17,9 @@ _DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 def field_name(label: Column) -> Column:
     """Turn a label into a field name: ``Vol dans / sur véhicule`` becomes ``vol_dans_sur_vehicule``."""
-    without_slashes = F.replace(F.lower(label), F.lit("/"), F.lit(""))
+    # The root collation lower-cases alike whatever locale the JVM runs in.
+    lowered = F.collate(F.lower(F.collate(label, "UNICODE")), "UTF8_BINARY")
+    without_slashes = F.replace(lowered, F.lit("/"), F.lit(""))
     return F.translate(F.replace(without_slashes, F.lit("  "), F.lit(" ")), LABEL_CHARACTERS, FIELD_CHARACTERS)
 
 

@@ -71,6 +71,7 @@ def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.normalize_names(read_incidents(spark, data_dir))
 
 
+# DuckDB lower-cases letter by letter, so this differs from Unicode's full rules on a dotted I and a final sigma.
 NORMALIZE_NAMES_SQL = f"""
     SELECT category, translate(replace(replace(lower(category), '/', ''), '  ', ' '), ' àé', '_ae') AS field_name,
         total AS n, count(*) OVER (PARTITION BY field_name) AS n_labels

@@ -36,6 +36,7 @@ def test_field_names(spark):
         "Vol dans / sur véhicule à moteur": "vol_dans_sur_vehicule_a_moteur",
         "DÉPÔT": "depôt",
         " a   b ": "_a__b_",
+        "Iİ ΟΔΟΣ": "ii\u0307_οδος",
         "": "",
     }
     assert applied(spark, field_name, "string", expected) == expected
