@@ -59,15 +59,20 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(batches, BATCHES_PER_CONTRACTION)):
         links = pa.Table.from_batches(chunk)
         nodes, ends = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
-        a, b = np.split(ends, 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
+        root = merged_roots(np.arange(len(nodes)), *np.split(ends, 2))
         yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
 
+def merged_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add the links ``a``, ``b`` to a forest in which every node points at the least node connected to it."""
+    root = root.copy()
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def settle(
     nodes: DataFrame, links: DataFrame, blocks: DataFrame, solve: BlockSolver, tolerance: float = 0
 ) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from hexbeat.plans.lineage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.hexbeat.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+# Spark holds its own threshold against compressed file sizes. Sizes in memory may be this many times larger.
+IN_MEMORY_RATIO = 6.4
 
 # Share of the rows that is inspected to plan a shuffle. It steers the plan only; every row is joined.
 SAMPLED_SHARE = 0.01
@@ -26,10 +27,14 @@ NARROWING_RATIO = 20
 
 
 def fits_broadcast(spark: SparkSession, size_bytes: float) -> bool:
-    """Whether a table of this size may be broadcast. Never true where the session has switched broadcasts off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    """Whether a table of this size in memory may be broadcast.
+
+    Unless it is set, the limit follows Spark's own threshold and is 64 MB at Spark's default. Nothing fits where the
+    session has switched broadcasts off.
+    """
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = spark.conf.get(BROADCAST_LIMIT_SETTING, None) or threshold * IN_MEMORY_RATIO
+    return threshold >= 0 and size_bytes <= int(limit)
 
 
 def fixed_row_bytes(frame: DataFrame) -> int:
