@@ -8,11 +8,10 @@ the text around each join is encoded again, ever wider, until its two ends agree
 from __future__ import annotations
 
 import os
-import re
-from array import array
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,23 +24,17 @@ from tokenizers import Tokenizer
 
 from hexbeat.llm.batches import bound_batches, mixed, text_bytes
 from hexbeat.llm.budgets import most_used
+from hexbeat.llm.word_encoder import WordEncoder, word_bounds
 from hexbeat.plans.lineage import materialize
 from hexbeat.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 MIN_CHUNK_BYTES = 64
-# Characters on each side of a join that the first attempt at repair looks at.
-FIRST_REACH = 24
-MAX_CACHED_WORDS = 300_000
-MAX_CACHED_CHARACTERS = 2**22
+# Words on each side of a join, counting the parts of a cut one, that the first attempt at repair looks at.
+FIRST_REACH = 2
 
 _GEAR = mixed(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
-# Unicode's White_Space characters.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# No token reaches from a word into the white space, full stop or comma that follows it.
-_WORD = re.compile(rf"[{_SPACE}]*+(?:[a-zA-Z]++(?=[.,])|[^{_SPACE}]++)|[{_SPACE}]++")
-_PROBE = "It's  a Test,\n\n of 12.5 cafés... e\u0301 \u0301x\xa0 y. 日本 語 "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -61,14 +54,14 @@ def encode(documents: DataFrame, tokenizer_path: str, chunk_bytes: int = 1024, s
     context = documents.sparkSession.sparkContext
     bound_batches(documents.sparkSession)
     definition = context.broadcast(Path(tokenizer_path).read_text("utf-8"))
-    _Encoder(definition.value).check()
+    WordEncoder(definition.value).check()
     shared = context.broadcast(_shared_chunks(documents.select("text"), definition, chunk_bytes, shared_bytes))
 
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(definition.value)
+        encoder = WordEncoder(definition.value)
         for texts in batches:
-            yield encoder.documents(content_chunks(texts, chunk_bytes), shared.value)
+            yield _joined_ids(Chunks.of(texts, chunk_bytes), encoder, shared.value)
 
     return documents.withColumn("ids", ids_of.asNondeterministic()("text"))
 
@@ -96,20 +89,30 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.withColumn("decoded", text_of("ids"))
 
 
-def content_chunks(texts: pa.Array, chunk_bytes: int) -> list[list[bytes]]:
-    """Cut each text, between characters, where a gear hash of the last 16 bytes is small."""
-    data, offsets = text_bytes(texts)
-    rolling = _GEAR.take(data)
-    for step in (1, 2, 4, 8):
-        rolling[step:] += rolling[:-step] << step
-    hits = np.flatnonzero(rolling[:-1] <= 2**16 // chunk_bytes) + 1
-    cuts = np.union1d(hits[data[hits] & 0xC0 != 0x80], offsets)
-    # A chunk must hold the end of a word, or one very long word would be encoded again at every cut inside it.
-    ends_before = np.searchsorted(np.flatnonzero((data[:-1] > 32) & (data[1:] <= 32)), cuts)
-    cuts = np.union1d(cuts[1:][(np.diff(cuts) >= MIN_CHUNK_BYTES) & (np.diff(ends_before) > 0)], offsets)
-    whole = data.tobytes()
-    chunks = [whole[start:end] for start, end in pairwise(cuts.tolist())]
-    return [chunks[first:end] for first, end in pairwise(np.searchsorted(cuts, offsets).tolist())]
+class Chunks(NamedTuple):
+    """A batch's bytes, the ``offsets`` between its texts, and the ``cuts`` between its chunks, which include those."""
+
+    data: np.ndarray
+    offsets: np.ndarray
+    cuts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, chunk_bytes: int) -> Chunks:
+        """Cut each text, between characters, where a gear hash of the last 16 bytes is small."""
+        data, offsets = text_bytes(texts)
+        rolling = _GEAR.take(data)
+        for step in (1, 2, 4, 8):
+            rolling[step:] += rolling[:-step] << step
+        hits = np.flatnonzero(rolling[:-1] <= 2**16 // chunk_bytes) + 1
+        cuts = np.union1d(hits[data[hits] & 0xC0 != 0x80], offsets)
+        # A chunk must hold the end of a word, or one very long word would be encoded again at every cut inside it.
+        ends_before = np.searchsorted(word_bounds(data, offsets), cuts)
+        kept = cuts[1:][(np.diff(cuts) >= MIN_CHUNK_BYTES) & (np.diff(ends_before) > 0)]
+        return cls(data, offsets, np.union1d(kept, offsets))
+
+    def contents(self) -> list[bytes]:
+        whole = self.data.tobytes()
+        return [whole[start:end] for start, end in pairwise(self.cuts.tolist())]
 
 
 def _shared_chunks(texts: DataFrame, definition: Broadcast, chunk_bytes: int, budget: int) -> dict[bytes, bytes]:
@@ -117,7 +120,7 @@ def _shared_chunks(texts: DataFrame, definition: Broadcast, chunk_bytes: int, bu
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if chunks := list(chain.from_iterable(content_chunks(batch["text"], chunk_bytes))):
+            if chunks := Chunks.of(batch["text"], chunk_bytes).contents():
                 yield pa.record_batch({"digest": list(map(_digest, chunks)), "size": list(map(len, chunks))})
 
     sizes = texts.mapInArrow(count, "digest binary, size long").where(F.col("size") >= MIN_CHUNK_BYTES)
@@ -127,15 +130,15 @@ def _shared_chunks(texts: DataFrame, definition: Broadcast, chunk_bytes: int, bu
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunks = chain.from_iterable(content_chunks(batch["text"], chunk_bytes))
+            chunks = Chunks.of(batch["text"], chunk_bytes).contents()
             found = [chunk for chunk in chunks if _digest(chunk) in wanted.value]
             yield pa.record_batch({"chunk": pa.array(found, pa.binary())})
 
     def encode_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition.value)
+        encoder = WordEncoder(definition.value)
         for batch in batches:
-            chunks = batch["chunk"].to_pylist()
-            yield pa.record_batch({"digest": list(map(_digest, chunks)), "ids": encoder.chunks(chunks)})
+            digests = list(map(_digest, batch["chunk"].to_pylist()))
+            yield pa.record_batch({"digest": digests, "ids": encoder.texts(batch["chunk"])})
 
     if not wanted.value:
         return {}
@@ -147,70 +150,46 @@ def _digest(chunk: bytes) -> bytes:
     return xxhash.xxh3_128_digest(chunk)
 
 
-class _Encoder:
-    """A task's tokenizer, with a bounded memory of the words that it has met. Ids are kept packed in bytes."""
-
-    def __init__(self, definition: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._id_type = "H" if self._tokenizer.get_vocab_size() <= 2**16 else "I"
-        self._words: dict[str, bytes] = {}
-        self._n_characters = 0
-
-    def check(self) -> None:
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([_PROBE, *added, _PROBE])
-        if self.chunks([probe.encode()]) != self._directly([probe]):
-            raise ValueError("This tokenizer does not encode words independently, so chunks cannot be joined exactly")
-
-    def documents(self, documents: list[list[bytes]], shared: dict[bytes, bytes]) -> pa.Array:
-        ids = {chunk: shared.get(_digest(chunk)) for chunk in chain.from_iterable(documents)}
-        fresh = [chunk for chunk, known in ids.items() if known is None]
-        ids.update(zip(fresh, self.chunks(fresh)))
-        packed = [self._joined(chunks, ids) for chunks in documents]
-        values = np.frombuffer(b"".join(packed), self._id_type)
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, packed)]) // values.itemsize, values.astype(np.int32))
-
-    def chunks(self, chunks: list[bytes]) -> list[bytes]:
-        if len(self._words) > MAX_CACHED_WORDS or self._n_characters > MAX_CACHED_CHARACTERS:
-            self._words, self._n_characters = {}, 0
-        words = [_WORD.findall(chunk.decode()) for chunk in chunks]
-        self._learn(set(chain.from_iterable(words)))
-        return [b"".join(map(self._words.__getitem__, own)) for own in words]
-
-    def _learn(self, words: set[str]) -> None:
-        if unseen := list(words.difference(self._words)):
-            self._words.update(zip(unseen, self._directly(unseen)))
-            self._n_characters += sum(map(len, unseen))
-
-    def _directly(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array(self._id_type, encoding.ids).tobytes() for encoding in encodings]
-
-    def _joined(self, chunks: list[bytes], ids_of: dict[bytes, bytes]) -> bytearray:
-        pieces = [chunk.decode() for chunk in chunks]
-        text, cut, ids = "".join(pieces), 0, bytearray()
-        for chunk, piece in zip(chunks, pieces):
-            n_before, seam, n_after = self._seam(text, cut, cut + len(piece)) if cut else (0, b"", 0)
-            ids[len(ids) - n_before :] = seam + ids_of[chunk][n_after:]
-            cut += len(piece)
-        return ids
-
-    def _seam(self, text: str, cut: int, end: int) -> tuple[int, bytes, int]:
-        """The ids around the join of ``text[:cut]`` and ``text[cut:end]``, and how much of each side they replace."""
-        reach = FIRST_REACH
-        while True:
-            start, stop = max(cut - reach, 0), min(cut + reach, end)
-            reach *= 2
-            # The outermost words may be incomplete, unless their side ends there.
-            before = _WORD.findall(text, start, cut)[1 if start else 0 :]
-            after = _WORD.findall(text, cut, stop)[: -1 if stop < end else None]
-            if not (before and after):
-                continue
-            self._learn({*before, *after})
-            left, right = [self._words[word] for word in before], [self._words[word] for word in after]
-            [seam] = self._directly(["".join(before + after)])
-            if (not start or seam.startswith(left[0])) and (stop == end or seam.endswith(right[-1])):
-                return sum(map(len, left)), seam, sum(map(len, right))
+def _joined_ids(chunks: Chunks, encoder: WordEncoder, shared: dict[bytes, bytes]) -> pa.Array:
+    """Take each chunk's ids from ``shared`` or encode it, and splice a text's chunks together over their seams."""
+    data, offsets, cuts = chunks
+    bounds = word_bounds(data, offsets)
+    ids = [shared.get(_digest(chunk)) for chunk in chunks.contents()]
+    fresh = np.flatnonzero([known is None for known in ids])
+    for number, own in zip(fresh.tolist(), encoder.spans(data, bounds, cuts[fresh], cuts[fresh + 1])):
+        ids[number] = own
+
+    seams, packed, ends = _seams(chunks, bounds, encoder), bytearray(), [0]
+    for number, own in enumerate(ids):
+        n_before, seam, n_after = seams.get(number, (0, b"", 0))
+        packed[len(packed) - n_before :] = seam + own[n_after:]
+        ends.append(len(packed))
+    values = np.frombuffer(packed, encoder.id_type)
+    text_ends = np.take(ends, np.searchsorted(cuts, offsets)) // values.itemsize
+    return pa.ListArray.from_arrays(text_ends, values.astype(np.int32))
+
+
+def _seams(chunks: Chunks, bounds: np.ndarray, encoder: WordEncoder) -> dict[int, tuple[int, bytes, int]]:
+    """For each chunk that continues a text: the ids around the join, and how much of either side they replace.
+
+    A seam is accepted once it starts and ends with the ids that its outermost words have on their own, or has reached
+    the start of the text or the end of the chunk.
+    """
+    data, offsets, cuts = chunks
+    pending, reach, seams = np.flatnonzero(~np.isin(cuts, offsets)), FIRST_REACH, {}
+    while len(pending):
+        cut, chunk_end = cuts[pending], cuts[pending + 1]
+        text_start = offsets[np.searchsorted(offsets, cut) - 1]
+        first, last = np.searchsorted(bounds, cut) - reach, np.searchsorted(bounds, cut, "right") + reach - 1
+        start, first_end = (np.clip(bounds.take(at, mode="clip"), text_start, cut) for at in (first, first + 1))
+        last_start, end = (np.clip(bounds.take(at, mode="clip"), cut, chunk_end) for at in (last - 1, last))
+        first_end, last_start = np.where(start > text_start, first_end, start), np.where(end < chunk_end, last_start, end)
+
+        spans = [(start, cut), (cut, end), (start, first_end), (last_start, end)]
+        apart = [encoder.spans(data, bounds, *span) for span in spans]
+        together = encoder.directly([data[a:b].tobytes() for a, b in zip(start.tolist(), end.tolist())])
+        for number, seam, before, after, first_word, last_word in zip(pending.tolist(), together, *apart):
+            if seam.startswith(first_word) and seam.endswith(last_word):
+                seams[number] = len(before), seam, len(after)
+        pending, reach = pending[~np.isin(pending, list(seams))], 2 * reach
+    return seams
