@@ -113,10 +113,17 @@ def _prior_strength(members: DataFrame, parents: Sequence[str]) -> float:
 
 
 def _lower_bound(mean: Column, weight: Column, confidence: float) -> Column:
-    """A beta distribution's lower quantile, by Wilson's score approximation, which stays between 0 and the mean."""
-    z = NormalDist().inv_cdf(confidence)
-    pull = z**2 / (weight + 1)
-    return (mean + pull / 2 - z * F.sqrt((mean * (1 - mean) + pull / 4) / (weight + 1))) / (1 + pull)
+    """A beta distribution's lower quantile, from the first three cumulants of its log-odds (Cornish and Fisher)."""
+
+    def cumulants(count: Column) -> tuple[Column, Column, Column]:
+        """Those of the logarithm of a gamma variable: close approximations of the first three polygamma functions."""
+        count, shifted = F.greatest(count, F.lit(1e-9)), count + 0.5
+        return F.log(shifted) - 1 / count, 1 / shifted + 1 / count**2, -1 / shifted**2 - 2 / count**3
+
+    z, bad, good = NormalDist().inv_cdf(confidence), cumulants(mean * weight), cumulants((1 - mean) * weight)
+    variance = bad[1] + good[1]
+    log_odds = bad[0] - good[0] - z * F.sqrt(variance) + (z**2 - 1) / 6 * (bad[2] - good[2]) / variance
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _with_levels(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
