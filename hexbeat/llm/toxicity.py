@@ -1,4 +1,4 @@
-"""Grading the toxicity of documents by ordinal regression on their words."""
+"""Grading the toxicity of documents by ordinal regression on their words and word stems."""
 
 from __future__ import annotations
 
@@ -20,8 +20,12 @@ from hexbeat.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The likelihood-ratio statistic that a word needs to become a feature: one in a thousand by chance, for two grades.
+# The likelihood-ratio statistic that a term needs to become a feature: one in a thousand by chance, for two grades.
 MIN_ASSOCIATION = 10.83
+# A word's first letters are a term too, so that forms of an insult that no example has are recognised.
+STEM_LETTERS = 5
+# In a text of more than about this many words, each occurrence counts for a little less.
+SHORT_TEXT_WORDS = 100
 
 _WORD_BYTES = np.array([value > 127 or chr(value).isalnum() for value in range(256)])
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
@@ -29,7 +33,7 @@ _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Rising ``grades``, the ``thresholds`` between them, and the weight of each word's log(1 + count)."""
+    """Rising ``grades``, the ``thresholds`` between them, and the weight of each word, or stem ending in ``-``."""
 
     grades: tuple[int, ...]
     thresholds: tuple[float, ...]
@@ -47,7 +51,7 @@ def fit_severity(
 ) -> SeverityModel:
     """Learn from the documents whose ``doc_id`` has a ``grade`` on a short scale of integers.
 
-    At most ``max_examples`` of them are used, chosen by a hash of the id. Their words are screened on the cluster, and
+    At most ``max_examples`` of them are used, chosen by a hash of the id. Their terms are screened on the cluster, and
     only the counts of the ``max_features`` most telling ones are collected.
 
     Null ids and grades are ignored. An id or a text that is labelled repeatedly counts once, with its highest grade.
@@ -59,7 +63,7 @@ def fit_severity(
     if len(sizes) < 2:
         return SeverityModel(tuple(sizes) or (0,), (), {})
 
-    vocabulary = _telling_words(examples, sizes, max_features)
+    vocabulary = _telling_terms(examples, sizes, max_features)
 
     @F.arrow_udf("columns array<int>, values array<float>")
     def features(texts: pa.Array) -> pa.Array:
@@ -81,7 +85,7 @@ def with_severity(documents: DataFrame, model: SeverityModel, min_probability: f
     """Add ``severity``, the expected grade, ``toxic_probability``, that of a grade above 0, and the flag ``toxic``.
 
     They replace any columns of those names. Every row is scored on its own, on its whole text, without a shuffle.
-    A null or empty text scores as one without any known word.
+    A null or empty text scores as one without any known term.
     """
     bound_batches(documents.sparkSession)
     vocabulary, weights = list(model.weights), np.array(list(model.weights.values()))
@@ -114,31 +118,44 @@ def _examples(documents: DataFrame, grades: DataFrame, max_examples: int) -> Dat
     return materialize(by_text.agg(F.max("grade").alias("grade"), F.max("text").alias("text")))
 
 
-def _telling_words(examples: DataFrame, sizes: dict[int, int], max_features: int) -> list[str]:
-    """The words whose documents differ most in their grades from the examples as a whole."""
+def _telling_terms(examples: DataFrame, sizes: dict[int, int], max_features: int) -> list[str]:
+    """The terms whose documents differ most in their grades from the examples as a whole."""
 
     @F.arrow_udf("array<string>")
-    def words_of(texts: pa.Array) -> pa.Array:
-        words = _words(texts)
-        return pa.ListArray.from_arrays(words.firsts, words.strings().cast(pa.string()))
+    def terms_of(texts: pa.Array) -> pa.Array:
+        n_words, word_at, terms = _terms(texts)
+        owner, word = np.divmod(pc.unique(owners(n_words) * len(terms) + word_at).to_numpy(), len(terms))
+        both = np.column_stack([word, word + len(terms) // 2]).ravel()
+        return pa.ListArray.from_arrays(2 * np.searchsorted(owner, np.arange(len(texts) + 1)), terms.take(both))
 
     def evidence(grade: int) -> Column:
         seen = F.count_if(F.col("grade") == grade)
         return F.zeroifnull(2 * seen * F.log(seen / F.count("*") * sum(sizes.values()) / sizes[grade]))
 
-    occurrences = examples.select("grade", F.explode(F.array_distinct(words_of("text"))).alias("word"))
-    tested = occurrences.groupBy("word").agg(sum(map(evidence, sizes)).alias("association"))
-    best = tested.where(F.col("association") >= MIN_ASSOCIATION).orderBy(F.desc("association"), "word")
-    return [row.word for row in materialize(best.limit(max_features)).collect()]
+    occurrences = examples.select("grade", F.explode(F.array_distinct(terms_of("text"))).alias("term"))
+    tested = occurrences.groupBy("term").agg(sum(map(evidence, sizes)).alias("association"))
+    best = tested.where(F.col("association") >= MIN_ASSOCIATION).orderBy(F.desc("association"), "term")
+    return [row.term for row in materialize(best.limit(max_features)).collect()]
 
 
-def _words(texts: pa.Array) -> Words:
-    """Runs of letters and digits, in lower case."""
-    return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _WORD_BYTES)
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each text's number of words, each word's place among the distinct ones, and those followed by their stems.
+
+    Words are runs of letters and digits, in lower case.
+    """
+    words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _WORD_BYTES)
+    encoded = words.strings().dictionary_encode()
+    distinct = encoded.dictionary.cast(pa.string())
+    stems = pc.utf8_replace_slice(distinct, STEM_LETTERS, len(words.data) + STEM_LETTERS, "-")
+    return words.counts, encoded.indices.to_numpy(), pa.concat_arrays([distinct, stems])
 
 
 def _features(texts: pa.Array, vocabulary: list[str]) -> SparseRows:
-    words, width = _words(texts), max(len(vocabulary), 1)
-    column = pc.index_in(words.strings(), pa.array(vocabulary, pa.large_binary())).fill_null(-1).to_numpy()
-    cells, counts = np.unique((owners(words.counts) * width + column)[column >= 0], return_counts=True)
-    return SparseRows(*np.divmod(cells, width), np.log1p(counts).astype(np.float32), (len(texts), len(vocabulary)))
+    """The logarithm of one more than each term's count, damped by the length of the text."""
+    n_words, word_at, terms = _terms(texts)
+    known = pc.index_in(terms, pa.array(vocabulary, pa.string())).fill_null(-1).to_numpy()
+    columns, width = known.reshape(2, -1)[:, word_at], max(len(vocabulary), 1)
+    cells, counts = np.unique((owners(n_words) * width + columns)[columns >= 0], return_counts=True)
+    row, column = np.divmod(cells, width)
+    values = np.log1p(counts) / np.log(np.e + n_words[row] / SHORT_TEXT_WORDS)
+    return SparseRows(row, column, values.astype(np.float32), (len(texts), len(vocabulary)))
