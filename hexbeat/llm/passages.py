@@ -8,7 +8,9 @@ nowhere else cannot hold a repeat.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
+from itertools import batched, chain, groupby, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from hexbeat.llm.batches import Words, mixed, ranges, slice_hashes, sliding_min
 from hexbeat.plans.joins import lookup_join
@@ -27,8 +30,11 @@ ship_with_tasks(__name__)
 ANCHOR_WORDS = 8
 # Periodic text keeps one anchor for as long as it goes on. It is divided into passages of this many windows.
 MAX_PASSAGE_WINDOWS = 256
-# The passages of one anchor stay together while they fill no more than this share of a shard.
-MAX_ANCHOR_SHARE = 0.1
+MAX_REMEMBERED_WINDOWS = 200_000
+PIECES_PER_BATCH = 2048
+
+_MEMBER = pa.struct(dict.fromkeys(("anchor", "digest", "start", "words"), pa.int64()))
+_PIECE = pa.struct({"shard": pa.int64(), "copies": pa.int64(), "text": pa.binary(), "members": pa.list_(_MEMBER)})
 
 
 class Passages(NamedTuple):
@@ -100,41 +106,91 @@ def distinct_passages(candidates: DataFrame) -> DataFrame:
 
 
 def reference_shards(texts: DataFrame, passages: DataFrame, window: int, shard_words: int, few: bool) -> DataFrame:
-    """The ``text`` of some distinct passages, dealt into shards of about ``shard_words`` words.
+    """The windows of some distinct passages as pieces of ``text``, dealt into shards of about ``shard_words`` words.
 
-    An anchor with too many different passages, as at the edge of a very common one, is not kept together. Its windows
-    are dealt out singly by their own hash, each with its ``offset`` in its passage. ``few`` says that the caller has
-    bounded the passages, so that they can be sent to the documents.
+    ``members`` lists the passages that a piece stands for, each with where it starts relative to the piece. ``few``
+    says that the caller has bounded the passages, so that they can be sent to the documents.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cutter = _Cutter(window, n_shards, shard_words)
         for batch in batches:
-            pieces = []
-            for text, wanted in zip(batch["text"].cast(pa.large_binary()).to_pylist(), batch["wanted"].to_pylist()):
-                words = text.split()
-                for start, length, anchor, digest, copies, crowded in map(dict.values, wanted):
-                    piece_words = window if crowded else length
-                    for offset in range(length - piece_words + 1):
-                        piece = b" ".join(words[start + offset : start + offset + piece_words])
-                        shard = (xxhash.xxh3_64_intdigest(piece) if crowded else anchor) % n_shards
-                        pieces.append((shard, anchor, digest, offset, copies, piece))
-            yield pa.record_batch(list(map(list, zip(*pieces))), names)
-
-    names = ["shard", "anchor", "digest", "offset", "copies", "text"]
-    crowded = F.col("anchor_words") > MAX_ANCHOR_SHARE * shard_words
-    n_words = passages.agg(F.sum(stored_words(window, shard_words))).first()[0] or 1
-    n_shards = math.ceil(n_words / shard_words)
-    wanted = passages.groupBy("key").agg(
-        F.collect_list(F.struct("start", "words", "anchor", "digest", "copies", crowded)).alias("wanted")
-    )
-    pieces = texts.join(F.broadcast(wanted) if few else wanted, "key").mapInArrow(
-        cut, "shard long, anchor long, digest long, offset long, copies long, text binary"
-    )
+            documents = zip(batch["text"].cast(pa.large_binary()).to_pylist(), batch["wanted"].to_pylist())
+            for pieces in batched(chain.from_iterable(starmap(cutter.pieces, documents)), PIECES_PER_BATCH):
+                yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
+
+    n_shards = math.ceil((passages.agg(F.sum(stored_words(window, shard_words))).first()[0] or 1) / shard_words)
+    wanted = passages.groupBy("key").agg(F.sort_array(F.collect_list(F.array(*_Wanted._fields))).alias("wanted"))
+    pieces = texts.join(F.broadcast(wanted) if few else wanted, "key").mapInArrow(cut, from_arrow_type(_PIECE))
     # A shard takes far longer to index than its bytes suggest, so its partitions must not be merged by size.
     return pieces.repartition(min(n_shards, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "shard")
 
 
 def stored_words(window: int, shard_words: int) -> Column:
-    """The words that a distinct passage adds to the shards."""
+    """The most words that a distinct passage can add to the shards."""
     singly = (F.col("words") - window + 1) * window
-    return F.when(F.col("anchor_words") > MAX_ANCHOR_SHARE * shard_words, singly).otherwise(F.col("words"))
+    return F.when(F.col("anchor_words") > shard_words, singly).otherwise(F.col("words"))
+
+
+class _Wanted(NamedTuple):
+    start: int
+    words: int
+    anchor: int
+    digest: int
+    copies: int
+    anchor_words: int
+
+    @property
+    def end(self) -> int:
+        return self.start + self.words
+
+    @property
+    def is_unrivalled(self) -> bool:
+        """Whether it has copies, and its anchor no other passage. Then any shard will do."""
+        return self.copies > 1 and self.anchor_words == self.words
+
+
+class _Cutter:
+    """Cuts the wanted passages out of one task's documents."""
+
+    def __init__(self, window: int, n_shards: int, shard_words: int) -> None:
+        self._window, self._n_shards, self._shard_words = window, n_shards, shard_words
+        self._sent = Counter()
+
+    def pieces(self, text: bytes, wanted: list[list[int]]) -> Iterator[tuple]:
+        words = text.split()
+        for key, copies, start, end, members in self._stretches(words, list(starmap(_Wanted, wanted))):
+            places = [(member.anchor, member.digest, member.start - start, member.words) for member in members]
+            yield key % self._n_shards, copies, b" ".join(words[start:end]), places
+
+    def _stretches(self, words: list[bytes], wanted: list[_Wanted]) -> Iterator[tuple]:
+        """A passage goes to its anchor's shard. Unrivalled ones that follow each other go together, stored once."""
+        runs = []
+        for passage in wanted:
+            follows = runs and runs[-1][-1].is_unrivalled and runs[-1][-1].end == passage.start + self._window - 1
+            if passage.anchor_words > self._shard_words:
+                yield from self._windows(words, passage)
+            elif follows and passage.is_unrivalled and passage.end - runs[-1][0].start <= self._shard_words:
+                runs[-1].append(passage)
+            else:
+                runs.append([passage])
+        yield from ((run[0].anchor, run[0].copies, run[0].start, run[-1].end, run) for run in runs)
+
+    def _windows(self, words: list[bytes], passage: _Wanted) -> Iterator[tuple]:
+        """An anchor with more passages than a shard holds is split up: each window goes by its own hash.
+
+        Two occurrences prove a repeat, so no task sends more to a window's shard. It deals the others out by passage.
+        """
+        if len(self._sent) > MAX_REMEMBERED_WINDOWS:
+            self._sent.clear()
+        proven = []
+        for start in range(passage.start, passage.end - self._window + 1):
+            key = xxhash.xxh3_128_intdigest(b" ".join(words[start : start + self._window]))
+            if self._sent[key] > 1:
+                proven.append(start)
+            else:
+                self._sent[key] += passage.copies
+                yield key, passage.copies, start, start + self._window, [passage]
+        for _, run in groupby(enumerate(proven), lambda numbered: numbered[1] - numbered[0]):
+            starts = [start for _, start in run]
+            yield passage.digest, 2, starts[0], starts[-1] + self._window, [passage]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexbeat.llm.automaton import SuffixAutomaton
-from hexbeat.llm.batches import Words, bound_batches
+from hexbeat.llm.batches import Words, bound_batches, owners
 from hexbeat.llm.budgets import most_used
 from hexbeat.llm.corpus import document_key, unused_name, with_fields
 from hexbeat.llm.passages import Passages, candidate_passages, distinct_passages, reference_shards, stored_words
@@ -96,7 +96,8 @@ def _broadcast_automata(shards: DataFrame) -> Broadcast:
 
     def build(shard: pa.Table) -> pa.Table:
         automaton, _ = _indexed(shard)
-        return pa.table({"packed": [pickle.dumps((shard["anchor"].unique().to_pylist(), tuple(automaton)))]})
+        anchors = shard["members"].combine_chunks().flatten().field("anchor").unique().to_pylist()
+        return pa.table({"packed": [pickle.dumps((anchors, tuple(automaton)))]})
 
     built = shards.groupBy("shard").applyInArrow(build, "packed binary").collect()
     return shards.sparkSession.sparkContext.broadcast([pickle.loads(row.packed) for row in built])
@@ -106,12 +107,14 @@ def _spans_by_document(candidates: DataFrame, shards: DataFrame, min_words: int,
     """Match each shard's own passages against it. Passages of ``n_words`` words have no more spans than that."""
 
     def match(shard: pa.Table) -> pa.Table:
-        automaton, passages = _indexed(shard)
-        places = zip(passages, *(shard[name].to_pylist() for name in ("anchor", "digest", "offset")))
+        automaton, pieces = _indexed(shard)
+        repeats = [automaton.repeated_spans(piece, min_words) for piece in pieces]
+        members = shard["members"].combine_chunks()
+        columns = owners(members.value_lengths().to_numpy()), *map(np.asarray, members.flatten().flatten())
         found = [
-            (anchor, digest, *span)
-            for words, anchor, digest, offset in places
-            for span in automaton.repeated_spans(words, min_words, offset)
+            (anchor, digest, max(first - start, 0), min(end - start, words))
+            for piece, anchor, digest, start, words in np.column_stack(columns).tolist()
+            for first, end in repeats[piece]
         ]
         return pa.table(list(np.array(found, np.int64).reshape(-1, 4).T), _SPAN_SCHEMA)
 
