@@ -22,7 +22,7 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Keep Arrow batches small, unless the session has chosen a size. Working arrays take many times a batch's bytes."""
+    """Keep Arrow batches small, unless the session has chosen a size. Working arrays are many times as large."""
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 

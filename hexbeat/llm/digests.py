@@ -1,8 +1,8 @@
 """Similarity digests from statistically improbable features (Roussev, 2010).
 
 Every 64-byte window of a text is ranked by how rare its entropy is in the corpus. A window becomes a feature if it is
-the rarest in enough of the neighbourhoods that hold it, which depends on nearby text only. Features fill a chain of small
-Bloom filters, and two digests are alike as far as their filters share more bits than chance would give.
+the rarest in enough of the neighbourhoods that hold it, which depends on nearby text only. Features fill a chain of
+small Bloom filters, and two digests are alike as far as their filters share more bits than chance would give.
 """
 
 from __future__ import annotations

@@ -17,17 +17,18 @@ FURNITURE_MARK = "!"
 
 # Tags that neither start a line nor give a page structure.
 _INLINE = frozenset(
-    "a abbr b bdi bdo big body cite code data del dfn em font head html i ins kbd label mark nobr picture q rp rt ruby s "
-    "samp small span strike strong sub sup time tt u var".split()
+    "a abbr b bdi bdo big body cite code data del dfn em font head html i ins kbd label mark nobr picture q rp rt ruby "
+    "s samp small span strike strong sub sup time tt u var".split()
 )
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 _BREAKS = frozenset({"br", "hr"})
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe "
+    "toolbar widget".split()
 )
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
@@ -50,6 +51,8 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to convert thousands of digits, and no character needs more than seven.
+_OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}")
 
 
@@ -101,7 +104,7 @@ class _TreeBuilder:
         self._pieces, self._link_chars, self._in_link = [], 0, False
 
     def text(self, text: str) -> None:
-        self._pieces.append(html.unescape(text))
+        self._pieces.append(html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
         if self._in_link:
             self._link_chars += len(text)
 

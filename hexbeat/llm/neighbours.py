@@ -58,7 +58,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int, recall
 
 
 def build_index(embeddings: DataFrame, max_sample: int = 10_000, shard_rows: int = 8000) -> VectorIndex:
-    """Give every usable vector a code. The rotation is learned on ``max_sample`` of them, chosen by a hash of the id."""
+    """Give every usable vector a code. The rotation is learned on ``max_sample`` of them, chosen by hash."""
     vectors = materialize(_usable(embeddings))
     norm = F.expr("aggregate(embedding, 0D, (total, x) -> total + double(x) * x, total -> sqrt(total))")
     n_rows, width, max_norm = vectors.agg(F.count("*"), F.max(F.size("embedding")), F.max(norm)).first()

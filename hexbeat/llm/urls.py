@@ -2,7 +2,8 @@
 
 A host's share of bad pages has a beta prior centred on its registered domain's estimate, which has one centred on the
 public suffix's, which has one centred on the overall share. The strength of each level's prior is estimated from how
-much its members really differ. So a host with few labels is judged mostly by its neighbours, and one with many by its own.
+much its members really differ. So a host with few labels is judged mostly by its neighbours, and one with many by
+its own.
 """
 
 from __future__ import annotations
@@ -78,17 +79,16 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, confidence: float, su
 
     n, n_bad = counts.agg(F.zeroifnull(F.sum("n")), F.zeroifnull(F.sum("n_bad"))).first()
     estimates = None
-    for depth, level in enumerate(LEVELS):
+    for depth in range(len(LEVELS)):
         members = counts.groupBy(*LEVELS[: depth + 1]).agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"))
         if estimates is None:
             members = members.withColumn("prior", F.lit((n_bad + 1) / (n + 2)))
         else:
-            parent = LEVELS[depth - 1]
-            members = lookup_join(members, estimates.select(parent, F.col("bad_share").alias("prior")), [parent])
+            members = lookup_join(members, estimates.selectExpr(*LEVELS[:depth], "bad_share AS prior"), LEVELS[:depth])
         strength = _prior_strength(members, LEVELS[:depth])
         weight = F.col("n") + strength
         mean = (F.col("n_bad") + strength * F.col("prior")) / weight
-        estimates = members.select(level, mean.alias("bad_share"), weight.alias("weight"))
+        estimates = members.select(*LEVELS[: depth + 1], mean.alias("bad_share"), weight.alias("weight"))
 
     bound = _lower_bound(F.col("bad_share"), F.col("weight"), confidence).alias("bad_share_bound")
     return counts.where("asked").join(estimates, "site").select("host", "bad_share", bound)

@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from itertools import repeat
 
 from hexbeat.llm.markup import Element, Line
 from hexbeat.plans.tasks import ship_with_tasks
@@ -156,7 +157,7 @@ def _aligned(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Ter
     pairs = []
     for kind, start, end, other_start, other_end in SequenceMatcher(None, _labels(left), _labels(right)).get_opcodes():
         own, new = left[start:end], right[other_start:other_end]
-        pairs += zip(own, new) if kind == "equal" else [*((term, None) for term in own), *((None, term) for term in new)]
+        pairs += zip(own, new) if kind == "equal" else [*zip(own, repeat(None)), *zip(repeat(None), new)]
     return pairs
 
 
