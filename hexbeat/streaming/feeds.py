@@ -9,6 +9,9 @@ from hexbeat.sources.csv_records import text_lines
 from hexbeat.sources.downloads import download_lines
 from hexbeat.sources.tables import SCHEMAS
 
+# A moved file keeps its old modification time, and by default Spark skips files a week older than the newest one.
+ANY_AGE = "365000d"
+
 
 def table_feed(spark: SparkSession, name: str, feed_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Rows of the table ``incidents`` or ``incident_updates``, from Parquet files."""
@@ -24,4 +27,5 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
     # Spark looks up a batch's files with one task per file. A copy of the session lowers that for this stream alone.
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
-    return session.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else session.readStream
+    reader = session.readStream.option("maxFileAge", ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -1,6 +1,9 @@
 """Each stream gets awkward data in a scrambled order, is stopped on both sides of a commit, and must end up right."""
 
+import os
+import time
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,10 +30,16 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
 
 
-def deliver_with_stops(table, land, start):
-    """Land three scrambled batches. The second is stopped before its commit and the third after it."""
+def deliver_with_stops(table, folder, land, start):
+    """Land three scrambled batches, each with files a year older than the last.
+
+    The second is stopped before its commit and the third after it.
+    """
     for number in range(3):
+        before, written = set(Path(folder).glob("*")), time.time() - number * 365 * 86_400
         land(table.where(F.pmod(F.xxhash64(*table.columns, F.monotonically_increasing_id()), F.lit(3)) == number))
+        for path in set(Path(folder).glob("*")) - before:
+            os.utime(path, (written, written))
         if number:
             with stopped_at_commit(after=number == 2):
                 start().awaitTermination()
@@ -43,6 +52,7 @@ def replayed(spark, awkward_dir, tmp_path):
         feed_dir, store_dir = str(tmp_path / "feed"), str(tmp_path / "store")
         deliver_with_stops(
             read_table(spark, awkward_dir, name),
+            feed_dir,
             lambda batch: batch.write.mode("append").parquet(feed_dir),
             lambda: start(table_feed(spark, name, feed_dir), store_dir),
         )
@@ -88,6 +98,7 @@ def test_release_series_and_its_quarantine(spark, awkward_dir, tmp_path):
     landing, store_dir = str(tmp_path / "landing"), str(tmp_path / "store")
     deliver_with_stops(
         read_table(spark, awkward_dir, "incident_files"),
+        landing,
         lambda files: land_downloads(files, landing),
         lambda: charts.start_release_series(spark, landing, store_dir),
     )
