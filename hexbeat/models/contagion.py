@@ -1,17 +1,19 @@
 """How one incident raises the risk of others nearby: a self-exciting (Hawkes) process on a raster of cells and days.
 
-A cell's expected count on a day is its own background rate, plus what recent incidents around it trigger. The
-triggering kernel is a free table by distance and delay, which suits positions that are snapped to street corners
-better than a smooth curve does. Spark joins every incident to its forerunners once. Each of the few steps after that
-is a single scan, which re-estimates every cell's background and takes a Newton step on the kernel.
+The triggering kernel is a free table by distance and delay. It is fitted on when each cell's incidents happen, given
+how many it has, so neither busy places nor positions snapped to street corners pass for contagion. An incident's day is
+either drawn evenly from the span, or follows a forerunner in one of the bins; the share of incidents that each bin
+explains gives its offspring. Bins that are not significant are left out.
+
+Spark counts every incident's forerunners once, and each Newton step after that is a single scan. While the outermost
+ring or the longest delay has offspring, the kernel is doubled in that direction and fitted again.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,41 +21,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexbeat.functions.dates import DateSpan, date_literal
+from hexbeat.models.contagion_kernel import (
+    BLOCK,
+    CELLS_PER_DEGREE,
+    Kernel,
+    forerunner_counts,
+    in_blocks,
+    ring_cells,
+    ring_counts,
+    ring_distance,
+    to_blocks_around,
+)
 from hexbeat.operators.counting import WEIGHT, condense
 from hexbeat.operators.periods import date_span
+from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
 from hexbeat.plans.tasks import ship_with_tasks
 from hexbeat.spatial.index import ShapeIndex
+from hexbeat.spatial.shapes import area_and_centre
 
 ship_with_tasks(__name__)
 
-CELLS_PER_DEGREE = 1000
-# Influence reaches this many cells in every direction. Ring r holds the cells r steps away.
-RINGS = range(3)
-OFFSETS = list(product(range(-RINGS[-1], RINGS[-1] + 1), repeat=2))
-# Bins of the delay in days.
-DELAYS = (range(1, 3), range(3, 8), range(8, 15), range(15, 29))
-KERNEL_BINS = list(product(RINGS, DELAYS))
-MAX_DELAY = DELAYS[-1][-1]
-
-MAX_STEPS = 25
-DECLUSTERING_SWEEPS = 8
-# Fitting stops when no weight moves by more than this.
-PRECISION = 1e-3
-
-_RING_CELLS = Counter(max(abs(across), abs(up)) for across, up in OFFSETS)
+MAX_STEPS = 100
+FIRST_ODDS = 0.003
+# Fitting stops when a step adds less than this to the log-likelihood.
+MIN_GAIN = 0.5
+# A bin is kept if its odds are this many standard errors above zero.
+MIN_SCORE = 3.5
+# The kernel is wide or long enough when its last ring or delay has fewer offspring per incident than this.
+NEGLIGIBLE = 0.02
 
 
 @dataclass(frozen=True)
 class Contagion:
     """A fitted model.
 
-    ``background`` is the share of incidents that need no trigger. ``offspring`` gives, for each of ``KERNEL_BINS``,
+    ``background`` is the share of incidents that need no trigger. ``offspring`` gives, for each bin of the ``kernel``,
     how many incidents one incident is expected to trigger there.
     """
 
     background: float
     offspring: tuple[float, ...]
+    kernel: Kernel = Kernel()
 
     @property
     def branching_ratio(self) -> float:
@@ -62,26 +71,25 @@ class Contagion:
 
     @property
     def reach_deg(self) -> float:
-        """How far: the mean ring of a triggered incident, in degrees."""
-        return self._mean([ring / CELLS_PER_DEGREE for ring, _ in KERNEL_BINS])
+        """How far: the mean distance of a triggered incident, in degrees."""
+        return self._mean([ring_distance(ring) / CELLS_PER_DEGREE for ring, _ in self.kernel.bins])
 
     @property
     def delay_days(self) -> float:
         """How long: the mean delay of a triggered incident."""
-        return self._mean([(delays[0] + delays[-1]) / 2 for _, delays in KERNEL_BINS])
+        return self._mean([(delays[0] + delays[-1]) / 2 for _, delays in self.kernel.bins])
 
-    def daily_offspring(self, ring: int, delay: int) -> float:
-        bins = zip(KERNEL_BINS, self.offspring)
-        return sum(weight / len(delays) for (at, delays), weight in bins if at == ring and delay in delays)
+    def daily_offspring(self, n_days: int) -> np.ndarray:
+        """Offspring by ring and by delay, for the delays of 1 to ``n_days``."""
+        by_bin = np.reshape(self.offspring, (self.kernel.n_rings, -1))
+        lengths = [len(delays) for delays in self.kernel.delays]
+        return np.pad(np.repeat(by_bin / lengths, lengths, axis=1), [(0, 0), (0, n_days)])[:, :n_days]
 
-    def cascades(self, horizon: int) -> list[float]:
+    def cascades(self, horizon: int) -> np.ndarray:
         """For each coming day, what one incident on it amounts to by the horizon, with all that it sets off."""
-        sizes = []
-        for _ in range(horizon):
-            later = sum(
-                self.daily_offspring(ring, delay) * size for ring in RINGS for delay, size in enumerate(sizes, 1)
-            )
-            sizes.insert(0, 1 + later)
+        by_delay, sizes = self.daily_offspring(horizon).sum(axis=0), np.ones(horizon)
+        for day in reversed(range(horizon)):
+            sizes[day] += sizes[day + 1 :] @ by_delay[: horizon - day - 1]
         return sizes
 
     def _mean(self, values: list[float]) -> float:
@@ -98,137 +106,143 @@ def contagion_model(located_incidents: DataFrame, zones: DataFrame, horizon_days
     )
 
 
-def fit_contagion(incidents: DataFrame, span: DateSpan) -> Contagion:
-    """The maximum likelihood model of dated, located incidents that were observed throughout ``span``."""
-    occasions = incidents.select(
-        F.floor(F.col("lon") * CELLS_PER_DEGREE).cast("int").alias("x"),
-        F.floor(F.col("lat") * CELLS_PER_DEGREE).cast("int").alias("y"),
-        F.datediff("event_date", date_literal(span.first)).alias("day"),
-    )
-    occasions = condense(occasions, "x", "y", "day")
+def fit_contagion(incidents: DataFrame, span: DateSpan, kernel: Kernel = Kernel()) -> Contagion:
+    """The maximum likelihood model of dated, located incidents that were observed throughout ``span``.
+
+    ``kernel`` is only the smallest that is tried. It grows no longer than a quarter of the span, beyond which an effect
+    cannot be told from the background. Raises ``RuntimeError`` if a fit does not converge.
+    """
+    dated = _in_cells(incidents, "lon", "lat").withColumn("day", F.datediff("event_date", date_literal(span.first)))
+    occasions = condense(dated, "x", "y", "day")
+    while True:
+        model = _fit_kernel(occasions, span.n_days, kernel)
+        offspring = np.reshape(model.offspring, (kernel.n_rings, kernel.n_delays))
+        wider = int(offspring[-1].sum() > NEGLIGIBLE)
+        longer = int(offspring[:, -1].sum() > NEGLIGIBLE and 2 * kernel.delays[-1][-1] <= span.n_days / 4)
+        if not (wider or longer):
+            return model
+        kernel = Kernel(kernel.n_rings + wider, kernel.n_delays + longer)
+
+
+def _fit_kernel(occasions: DataFrame, n_days: int, kernel: Kernel) -> Contagion:
     # A parent near the end of the span has had only part of each bin in which to trigger.
     observed = [
-        f"sum({WEIGHT} * least(greatest({span.n_days} - day - {delays.start}, 0) / {len(delays)}, 1))"
-        for _, delays in KERNEL_BINS
+        f"sum({WEIGHT} * least(greatest({n_days} - day - {delays.start}, 0) / {len(delays)}, 1))"
+        for delays in kernel.delays
     ]
     total, *exposure = (value or 0.0 for value in occasions.selectExpr(f"sum({WEIGHT})", *observed).first())
-    exposure, cells = np.array(exposure), materialize(_cell_histories(occasions))
+    seen_share = np.tile(exposure, kernel.n_rings) / max(total, 1)
+    days = materialize(forerunner_counts(occasions, kernel))
 
-    weights = 0.1 / len(KERNEL_BINS) * (exposure > 0)
-    for _ in range(MAX_STEPS):
-        previous, weights = weights, _newton_step(cells, weights, exposure, span.n_days)
-        if np.abs(weights - previous).max() < PRECISION:
-            break
-    return Contagion(max(1 - float(weights @ exposure) / max(total, 1), 0.0), tuple(weights.tolist()))
+    def evaluate(odds: np.ndarray) -> _Fit:
+        return _evaluate(days, kernel, odds, seen_share, n_days)
+
+    fit = _maximize(evaluate, np.full(len(kernel.bins) + 1, FIRST_ODDS))
+    significant = fit.odds * np.sqrt(np.diag(fit.curvature)) > MIN_SCORE
+    fit = _maximize(evaluate, fit.odds * np.append(significant[:-1], True))
+    shares = fit.explained[:-1] / max(total, 1)
+    offspring = np.divide(shares, seen_share, out=np.zeros(len(shares)), where=seen_share > 0)
+    return Contagion(1 - float(shares.sum()), tuple(offspring.tolist()), kernel)
 
 
 def zone_risk(incidents: DataFrame, zones: DataFrame, span: DateSpan, model: Contagion, horizon_days: int) -> DataFrame:
     """Per zone, the coming days' ``expected`` incidents: its ``background`` plus what the last days ``triggered``.
 
-    Later generations within the horizon are counted where their first ancestor falls.
+    Later generations within the horizon are counted where their first ancestor falls. Offspring in the two inner rings
+    are placed cell by cell. The wider rings give each zone its area times their density at its centre.
     """
-    cascades = model.cascades(horizon_days)
-    by_ring_and_age = [
-        sum(model.daily_offspring(ring, age + day) * size for day, size in enumerate(cascades, 1)) / _RING_CELLS[ring]
-        for ring, age in product(RINGS, range(MAX_DELAY))
-    ]
-    per_incident = model.background * sum(cascades) / max(span.n_days, 1)
+    cascades, max_age = model.cascades(horizon_days), model.kernel.delays[-1][-1]
+    daily = model.daily_offspring(max_age + horizon_days - 1)
+    per_cell = np.array([np.correlate(by_delay, cascades) / ring_cells(ring) for ring, by_delay in enumerate(daily)])
+    aged = incidents.withColumn("age", F.datediff(date_literal(span.last), "event_date"))
+    recent = materialize(aged.where(F.col("age") < max_age).select("seq", "lon", "lat", "age"))
+
+    per_incident = model.background * cascades.sum() / max(span.n_days, 1)
     steady = incidents.selectExpr("seq", "lon", "lat", f"{per_incident}D AS background", "0D AS triggered")
-    steps = f"explode(sequence({-RINGS[-1]}, {RINGS[-1]}))"
-    excited = (
-        incidents.withColumn("age", F.datediff(date_literal(span.last), "event_date"))
-        .where(F.col("age") < MAX_DELAY)
-        .selectExpr("*", f"{steps} AS across")
-        .selectExpr("*", f"{steps} AS up")
-        .select(
-            "seq",
-            F.expr(f"lon + across / {CELLS_PER_DEGREE} AS lon"),
-            F.expr(f"lat + up / {CELLS_PER_DEGREE} AS lat"),
-            F.lit(0.0).alias("background"),
-            F.lit(by_ring_and_age)[F.expr(f"greatest(abs(across), abs(up)) * {MAX_DELAY} + age")].alias("triggered"),
-        )
+    close = recent.selectExpr("*", "explode(sequence(0, 8)) AS move").select(
+        "seq",
+        F.expr(f"lon + (move % 3 - 1) / {CELLS_PER_DEGREE} AS lon"),
+        F.expr(f"lat + (move DIV 3 - 1) / {CELLS_PER_DEGREE} AS lat"),
+        F.lit(0.0).alias("background"),
+        F.lit(per_cell.ravel())[F.expr(f"IF(move = 4, 0, {max_age}) + age")].alias("triggered"),
     )
-    risks = ShapeIndex(zones).matches(steady.unionByName(excited)).groupBy("zone_id")
-    risks = risks.agg(F.sum("background").alias("background"), F.sum("triggered").alias("triggered"))
+    shares = ShapeIndex(zones).matches(steady.unionByName(close)).select("zone_id", "background", "triggered")
+    shares = shares.unionByName(_distant_risk(recent, zones, model.kernel, per_cell), allowMissingColumns=True)
+    risks = shares.groupBy("zone_id").agg(*[F.sum(name).alias(name) for name in ("background", "triggered")])
     every_zone = zones.select("zone_id").join(risks, "zone_id", "left").fillna(0.0)
     return every_zone.selectExpr("*", "background + triggered AS expected")
 
 
-def _cell_histories(occasions: DataFrame) -> DataFrame:
-    """Per cell, its ``days`` with incidents: their weight, and the ``rates`` that a unit in each kernel bin gives them.
+def _distant_risk(recent: DataFrame, zones: DataFrame, kernel: Kernel, per_cell: np.ndarray) -> DataFrame:
+    """Blocks cover a ring and all inside it, so each adds only what its ring's density has over the next one's."""
+    distant = per_cell * (np.arange(kernel.n_rings) > 1)[:, None]
+    excess = F.lit(-np.diff(distant, axis=0, append=0).ravel())[F.col("ring") * per_cell.shape[1] + F.col("age")]
+    sources = in_blocks(_in_cells(recent, "lon", "lat"), kernel).where("ring > 0")
+    densities = to_blocks_around(sources.groupBy(*BLOCK).agg(F.sum(excess).alias("density")))
+    densities = densities.groupBy(*BLOCK).agg(F.sum("density").alias("density"))
+    centres = in_blocks(_in_cells(area_and_centre(zones, "zone_id"), "centre_lon", "centre_lat"), kernel)
+    triggered = F.expr(f"greatest(sum(density * area), 0) * {CELLS_PER_DEGREE**2} AS triggered")
+    return lookup_join(centres, densities, BLOCK).groupBy("zone_id").agg(triggered)
 
-    A block of the join holds a fixed number of cells and days, so no place is ever a hot key. An occasion is its own
-    partner too, which keeps those without forerunners in the result.
-    """
-    block_cells, block_days = 8 * RINGS[-1], 2 * MAX_DELAY
-
-    def blocks(axis: str, low: int, high: int, size: int) -> str:
-        return f"explode(sequence(floor((parent_{axis} + {low}) / {size}), floor((parent_{axis} + {high}) / {size})))"
 
-    parents = (
-        occasions.toDF(*[f"parent_{name}" for name in occasions.columns])
-        .selectExpr("*", f"{blocks('x', -RINGS[-1], RINGS[-1], block_cells)} AS across")
-        .selectExpr("*", f"{blocks('y', -RINGS[-1], RINGS[-1], block_cells)} AS up")
-        .selectExpr("*", f"{blocks('day', 0, MAX_DELAY, block_days)} AS stretch")
-        .selectExpr("*", "xxhash64(across, up, stretch) AS block")
-    )
-    block = f"xxhash64(floor(x / {block_cells}), floor(y / {block_cells}), floor(day / {block_days})) AS block"
-    delay_bin = " + ".join(f"int(day - parent_day > {delays[-1]})" for delays in DELAYS[:-1])
-    rates = [
-        f"sum(IF(bin = {number}, parent_{WEIGHT}, 0)) / {_RING_CELLS[ring] * len(delays)}"
-        for number, (ring, delays) in enumerate(KERNEL_BINS)
-    ]
-    return (
-        occasions.selectExpr("*", block)
-        .join(parents.hint("merge"), "block")
-        .selectExpr("*", "greatest(abs(x - parent_x), abs(y - parent_y)) AS ring")
-        .where(f"day - parent_day BETWEEN 0 AND {MAX_DELAY} AND ring <= {RINGS[-1]}")
-        .selectExpr("*", f"IF(day = parent_day, -1, ring * {len(DELAYS)} + {delay_bin}) AS bin")
-        .groupBy("x", "y", "day", WEIGHT)
-        .agg(F.expr(f"array({', '.join(rates)}) AS rates"))
-        .repartition("x", "y")
-        .groupBy("x", "y")
-        .agg(F.collect_list(F.struct(WEIGHT, "rates")).alias("days"))
-        .select("days")
-    )
+def _in_cells(points: DataFrame, lon: str, lat: str) -> DataFrame:
+    cell = {axis: F.floor(F.col(name) * CELLS_PER_DEGREE).cast("int") for axis, name in zip("xy", (lon, lat))}
+    return points.withColumns(cell)
 
 
-def _newton_step(cells: DataFrame, weights: np.ndarray, exposure: np.ndarray, n_days: int) -> np.ndarray:
-    """Maximise the quadratic approximation of the log-likelihood, keeping every weight positive."""
-    size = len(weights)
+class _Fit(NamedTuple):
+    """The likelihood and its derivatives at some odds, and the number of incidents that each of them explains."""
 
-    def sum_derivatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((_derivatives(batch["days"], weights, n_days) for batch in batches), np.zeros((size + 1, size)))
-        yield pa.record_batch({"place": np.arange(total.size), "value": total.ravel()})
+    odds: np.ndarray
+    log_likelihood: float
+    explained: np.ndarray
+    slope: np.ndarray
+    curvature: np.ndarray
 
-    sums = np.zeros((size + 1, size))
-    partial_sums = cells.mapInArrow(sum_derivatives, "place long, value double")
-    for place, value in partial_sums.groupBy("place").sum("value").collect():
-        sums.flat[place] = value
-    slope, curvature = sums[0] - exposure, sums[1:] + 1e-9 * np.eye(size)
 
-    step = np.zeros(size)
-    for axis in list(range(size)) * 100:
-        step[axis] += (slope[axis] - curvature[axis] @ step) / curvature[axis, axis]
-        step[axis] = max(step[axis], -0.8 * weights[axis])
-    return weights + step
-
-
-def _derivatives(histories: pa.ListArray, weights: np.ndarray, n_days: int) -> np.ndarray:
-    """These cells' part of the log-likelihood's slope, in the first row, and of its curvature.
-
-    A cell's background counts each of its incidents by the chance that nothing triggered it. The day in question is
-    left out, or every lone incident would explain itself perfectly.
+def _maximize(evaluate: Callable[[np.ndarray], _Fit], odds: np.ndarray) -> _Fit:
+    """Newton steps that keep positive odds positive and the others zero. A step that does not help is halved."""
+    fit, length = evaluate(odds), 1.0
+    for _ in range(MAX_STEPS):
+        step = np.zeros(len(odds))
+        for axis in np.tile(np.flatnonzero(odds), 30):
+            step[axis] += (fit.slope[axis] - fit.curvature[axis] @ step) / (fit.curvature[axis, axis] + 1e-9)
+            step[axis] = max(step[axis], -0.8 * fit.odds[axis])
+        trial = evaluate(fit.odds + length * step)
+        gain = trial.log_likelihood - fit.log_likelihood
+        if abs(gain) < MIN_GAIN:
+            return trial
+        fit, length = (trial, 1.0) if gain > 0 else (fit, length / 2)
+    raise RuntimeError(f"The contagion model did not converge in {MAX_STEPS} steps")
+
+
+def _evaluate(days: DataFrame, kernel: Kernel, odds: np.ndarray, seen_share: np.ndarray, n_days: int) -> _Fit:
+    sums = np.zeros(1 + len(odds) * (len(odds) + 2))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((_likelihood_terms(batch, kernel, odds, seen_share, n_days) for batch in batches), sums)
+        yield pa.record_batch({"place": np.arange(len(total)), "value": total})
+
+    for place, value in days.mapInArrow(add_up, "place long, value double").groupBy("place").sum("value").collect():
+        sums[place] = value
+    explained, slope, *curvature = sums[1:].reshape(-1, len(odds))
+    return _Fit(odds, sums[0], explained, slope, np.array(curvature))
+
+
+def _likelihood_terms(
+    days: pa.RecordBatch, kernel: Kernel, odds: np.ndarray, seen_share: np.ndarray, n_days: int
+) -> np.ndarray:
+    """These days' part of a ``_Fit``, flattened.
+
+    A bin's odds count for more the more incidents its ring has beside the cell's own. The last odds are those of an
+    evenly drawn day, for each other incident of the cell: a busy cell has a background of its own.
     """
-    days = histories.flatten()
-    cell = np.repeat(np.arange(len(histories)), histories.value_lengths())
-    count = days.field(WEIGHT).to_numpy()
-    rates = days.field("rates").flatten().to_numpy().reshape(len(days), -1)
-    triggered, untriggered = rates @ weights, count
-    for _ in range(DECLUSTERING_SWEEPS):
-        background = np.maximum(np.bincount(cell, untriggered)[cell] - untriggered, 0.5) / n_days
-        untriggered = count * background / (background + triggered)
-
-    relative = rates / (background + triggered)[:, None]
-    counted = count[:, None] * relative
-    return np.vstack([counted.sum(axis=0), counted.T @ relative])
+    forerunners, around = ring_counts(days, kernel)
+    count, own = days[WEIGHT].to_numpy(), around[:, :1]
+    others = (around - (np.arange(around.shape[1]) < kernel.n_delays)) * seen_share
+    daily = forerunners / [len(delays) for _, delays in kernel.bins]
+    that_day, any_day = (np.hstack([rates / (others + own), own - 1]) for rates in (daily * n_days, others))
+    actual, usual = 1 + that_day @ odds, 1 + any_day @ odds
+    scores = that_day / actual[:, None] - any_day / usual[:, None]
+    derivatives = [odds * (count / usual @ any_day), count @ scores, (count * scores.T @ scores).ravel()]
+    return np.concatenate([[count @ np.log(actual / usual)], *derivatives])

@@ -1,127 +1,189 @@
 """Searching all areas and periods for unusual concentrations: a space-time permutation scan.
 
-An area is a zone together with the zones up to a few steps away, and a period is a run of months. An area is expected
-to spread its incidents of a category over time as its whole layer does, so neither places that are always busy nor
-months that are busy everywhere stand out; only their combination does.
+A period is any run of months up to half the span; a longer one stands out only because the rest is quiet. A small area
+is a zone with those up to two steps away. Larger areas, up to the size of the layer, are five by five cells on grids
+whose cells double in size, so each doubling has a quarter as many areas and no area has many members.
+
+An area is expected to spread its incidents of a category over time as its whole layer does, so neither places that are
+always busy nor months that are busy everywhere stand out; only their combination does.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexbeat.functions import dates
 from hexbeat.operators.adjacency import neighbour_links
 from hexbeat.operators.counting import categorised
 from hexbeat.operators.zone_series import monthly_counts
+from hexbeat.plans.joins import lookup_join, measure_bytes
 from hexbeat.plans.lineage import materialize
 from hexbeat.plans.tasks import ship_with_tasks
+from hexbeat.spatial.shapes import area_and_centre
 
 ship_with_tasks(__name__)
 
 # Centres are scanned in slices of at most this many centre-months, which bounds a task's memory.
 SLICE_CELLS = 10_000
+# An area reaches up to this many units from its centre. Units are zones on level 0, and grid cells above it.
+MAX_STEPS = 2
 
-_CENTRE = ["layer", "category", "centre_zone"]
+_AREA = ["level", "centre_zone", "steps"]
+_CENTRE = ["layer", "category", "level", "centre_zone"]
 _CLUSTERS_SCHEMA = (
-    "layer string, category string, centre_zone bigint, radius bigint, start bigint, stop bigint, "
+    "layer string, category string, level int, centre_zone bigint, steps bigint, start bigint, stop bigint, "
     "observed bigint, expected double, log_likelihood double, p_value double"
 )
 
 
 def space_time_scan(
-    zoned_incidents: DataFrame,
-    zones: DataFrame,
-    months: range,
-    max_radius: int = 2,
-    max_months: int = 12,
-    significance: float = 0.05,
+    zoned_incidents: DataFrame, zones: DataFrame, months: range, significance: float = 0.05
 ) -> DataFrame:
-    """The significant clusters of each layer and category. Of those that share a zone, only the strongest is kept.
+    """The significant clusters of each layer and category, with their ``radius`` in zones.
 
-    ``p_value`` allows for the whole search of the layer and category: it is the Chernoff bound
+    They are accepted from the strongest down. One is left out only if it shares both a zone and a month with one that
+    was accepted. ``p_value`` allows for the whole search of the layer and category: it is the Chernoff bound
     ``exp(-log_likelihood)`` on one area and period, times the number of them. It needs no simulation and errs on
     the safe side.
     """
-    lengths = range(1, min(max_months, len(months) // 2) + 1)
-    searches_per_zone = (max_radius + 1) * sum(len(months) - length + 1 for length in lengths)
-    monthly = materialize(
-        monthly_counts(categorised(zoned_incidents), months, "category")
-        .withColumn("month", F.col("month") - months.start)
-        .join(zones.select("zone_id", "layer"), "zone_id")
+    units = _units(zones)
+    members = materialize(_zone_surroundings(zones).unionByName(_cell_surroundings(units)))
+    candidates = _candidates(zoned_incidents, units, members, months, significance)
+    covered = materialize(
+        candidates.select(*_AREA)
+        .distinct()
+        .join(members.withColumnRenamed("steps", "member_steps"), ["level", "centre_zone"])
+        .where("member_steps <= steps")
+        .join(units, ["level", "unit"])
+        .select(*_AREA, "zone_id")
     )
-    baselines = (
-        monthly.groupBy("layer", "category", "month")
-        .agg(F.sum("n").alias("n"))
-        .transform(_histories, len(months), "layer", "category")
-        .withColumnRenamed("history", "baseline")
-        .join(zones.groupBy("layer").agg((F.count("*") * searches_per_zone).alias("n_searches")), "layer")
+    return _strongest_first(candidates, covered).select(
+        "layer",
+        "category",
+        "centre_zone",
+        F.expr("int(shiftleft(steps, level)) AS radius"),
+        "n_zones",
+        F.trunc(dates.month_end(F.col("start").cast("int") + months.start), "month").alias("first_date"),
+        dates.month_end(F.col("stop").cast("int") + months.start - 1).alias("last_date"),
+        "observed",
+        "expected",
+        (F.col("observed") / F.col("expected")).alias("relative_risk"),
+        "log_likelihood",
+        "p_value",
     )
-    members = _surroundings(zones, max_radius)
+
+
+def _candidates(
+    zoned_incidents: DataFrame, units: DataFrame, members: DataFrame, months: range, significance: float
+) -> DataFrame:
+    """Every area and period that is significant, overlapping or not."""
+    n_months, lengths = len(months), range(1, len(months) // 2 + 1)
+    n_periods = sum(n_months - length + 1 for length in lengths)
+    monthly = materialize(monthly_counts(categorised(zoned_incidents), months, "category"))
+    placed = monthly.withColumn("month", F.col("month") - months.start).join(units, "zone_id")
+    searches = (
+        units.where("unit = zone_id")
+        .groupBy("layer")
+        .agg(F.expr(f"sum(IF(level = 0, {MAX_STEPS + 1}, 1)) * {n_periods} AS n_searches"))
+    )
+    layers = _histories(placed.where("level = 0"), n_months, "layer", "category")
+    baselines = materialize(layers.withColumnRenamed("history", "baseline").join(searches, "layer"))
+    baseline_bytes = measure_bytes(baselines.withColumn("baseline", F.repeat(F.lit("x" * 8), F.size("baseline"))))
     centres = (
-        _histories(monthly, len(months), "layer", "category", "zone_id")
-        .join(members, "zone_id")
+        _histories(placed, n_months, "layer", "category", "level", "unit")
+        .join(members, ["level", "unit"])
         .repartition("centre_zone")
         .groupBy(*_CENTRE)
         .agg(F.collect_list(F.struct("steps", "history")).alias("members"))
-        .join(baselines, ["layer", "category"])
     )
 
     def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pa.table(batch).to_batches(max(SLICE_CELLS // len(months), 1)):
-                yield from _significant_clusters(part, len(months), max_radius + 1, lengths, significance)
+            for part in pa.table(batch).to_batches(max(SLICE_CELLS // n_months, 1)):
+                yield from _significant_clusters(part, n_months, MAX_STEPS + 1, lengths, significance)
 
-    clusters = materialize(centres.mapInArrow(scan_batches, _CLUSTERS_SCHEMA))
-    return _strongest(clusters, members).select(
-        *_CENTRE,
-        F.col("radius").cast("int"),
-        "n_zones",
-        F.trunc(dates.month_end(F.col("start").cast("int") + months.start), "month").alias("first_date"),
-        dates.month_end(F.col("stop").cast("int") + months.start - 1).alias("last_date"),
-        "observed",
-        "expected",
-        (F.col("observed") / F.col("expected")).alias("relative_risk"),
-        "log_likelihood",
-        "p_value",
-    )
+    scanned = lookup_join(centres, baselines, ["layer", "category"], lookup_bytes=baseline_bytes)
+    return materialize(scanned.mapInArrow(scan_batches, _CLUSTERS_SCHEMA))
 
 
 def _histories(monthly: DataFrame, n_months: int, *keys: str) -> DataFrame:
-    """Gather monthly counts into a ``history`` that holds ``n * n_months + month`` for each month with incidents."""
-    return monthly.groupBy(*keys).agg(F.collect_list(F.col("n") * n_months + F.col("month")).alias("history"))
-
-
-def _surroundings(zones: DataFrame, max_radius: int) -> DataFrame:
-    """``centre_zone``, and every ``zone_id`` of its layer within ``max_radius`` with its fewest ``steps`` from it."""
-    links = materialize(neighbour_links(zones, "layer").select("zone_id", "neighbour_id"))
-    reached = zones.selectExpr("zone_id AS centre_zone", "zone_id", "0 AS steps")
-    for _ in range(max_radius):
-        onward = reached.join(links, "zone_id").selectExpr("centre_zone", "neighbour_id", "steps + 1")
-        reached = materialize(
-            reached.union(onward).groupBy("centre_zone", "zone_id").agg(F.min("steps").alias("steps"))
+    """Add up monthly counts into a ``history`` that holds ``n * n_months + month`` for each month with incidents."""
+    totals = monthly.groupBy(*keys, "month").agg((F.sum("n") * n_months + F.col("month")).alias("entry"))
+    return totals.groupBy(*keys).agg(F.collect_list("entry").alias("history"))
+
+
+def _units(zones: DataFrame) -> DataFrame:
+    """Each zone's ``unit`` on every ``level``: itself, or a cell at ``x``, ``y`` that is named after its least zone."""
+    centred = materialize(area_and_centre(zones, "zone_id").join(zones.select("zone_id", "layer"), "zone_id"))
+    frames = centred.groupBy("layer").agg(
+        F.expr("sqrt(avg(area)) AS spacing"),
+        F.min("centre_lon").alias("west"),
+        F.min("centre_lat").alias("south"),
+        F.expr("greatest(max(centre_lon) - min(centre_lon), max(centre_lat) - min(centre_lat)) AS extent"),
+    )
+    gridded = (
+        lookup_join(centred, frames.where("extent >= 4 * spacing"), ["layer"])
+        .selectExpr("*", "explode(sequence(1, int(log2(extent / spacing)) - 1)) AS level")
+        .selectExpr(
+            "layer",
+            "zone_id",
+            "level",
+            "shiftright(floor((centre_lon - west) / spacing + 0.5), level) AS x",
+            "shiftright(floor((centre_lat - south) / spacing + 0.5), level) AS y",
         )
-    return reached
-
-
-def _strongest(clusters: DataFrame, members: DataFrame) -> DataFrame:
-    """The clusters that are the strongest of their category in every one of their zones, with ``n_zones``."""
-    strength = [F.desc("log_likelihood"), "radius", "centre_zone", F.desc("start"), "stop"]
-    best_of_area = F.row_number().over(Window.partitionBy(*_CENTRE, "radius").orderBy(*strength))
-    return (
-        clusters.withColumn("place", best_of_area)
-        .where("place = 1")
-        .join(members, "centre_zone")
-        .where("steps <= radius")
-        .withColumn("place", F.row_number().over(Window.partitionBy("category", "zone_id").orderBy(*strength)))
-        .groupBy(*clusters.columns)
-        .agg(F.count("*").alias("n_zones"), F.max("place").alias("worst_place"))
-        .where("worst_place = 1")
     )
+    cell = ["layer", "level", "x", "y"]
+    named = lookup_join(gridded, gridded.groupBy(*cell).agg(F.min("zone_id").alias("unit")), cell)
+    alone = zones.selectExpr("layer", "zone_id", "0 AS level", "zone_id AS unit")
+    return materialize(named.unionByName(alone, allowMissingColumns=True))
+
+
+def _zone_surroundings(zones: DataFrame) -> DataFrame:
+    """``centre_zone``, and every ``unit`` of its layer within ``MAX_STEPS`` with its fewest ``steps`` from it."""
+    links = materialize(neighbour_links(zones, "layer").selectExpr("zone_id AS unit", "neighbour_id"))
+    reached = zones.selectExpr("zone_id AS centre_zone", "zone_id AS unit", "0 AS steps")
+    for _ in range(MAX_STEPS):
+        onward = reached.join(links, "unit").selectExpr("centre_zone", "neighbour_id", "steps + 1")
+        reached = reached.union(onward).groupBy("centre_zone", "unit").agg(F.min("steps").alias("steps"))
+    return reached.withColumn("level", F.lit(0))
+
+
+def _cell_surroundings(units: DataFrame) -> DataFrame:
+    """The same for cells. All count as ``MAX_STEPS`` away, as the level below has the smaller areas."""
+    cells = units.where("level > 0 AND unit = zone_id")
+    reached = cells.selectExpr("layer", "level", "x", "y", "unit AS centre_zone")
+    for axis in "xy":
+        reached = reached.withColumn(axis, F.explode(F.sequence(F.col(axis) - MAX_STEPS, F.col(axis) + MAX_STEPS)))
+    found = reached.join(cells, ["layer", "level", "x", "y"])
+    return found.select("level", "centre_zone", "unit", F.lit(MAX_STEPS).alias("steps"))
+
+
+def _strongest_first(candidates: DataFrame, covered: DataFrame) -> DataFrame:
+    """Greedy selection in passes: accept all that beat every rival they overlap, and drop what overlaps those."""
+    sizes = covered.groupBy(*_AREA).agg(F.count("*").alias("n_zones"))
+    rank = F.expr("struct(-log_likelihood AS weakness, level, steps, centre_zone, -start AS age, stop)")
+    waiting = candidates.join(sizes, _AREA).withColumn("rank", rank)
+    accepted = [waiting.limit(0)]
+
+    def claims(clusters: DataFrame) -> DataFrame:
+        monthly = clusters.withColumn("month", F.explode(F.sequence("start", F.col("stop") - 1)))
+        return monthly.groupBy("category", *_AREA, "month").agg(F.min("rank").alias("rank")).join(covered, _AREA)
+
+    while not waiting.isEmpty():
+        best = claims(waiting).groupBy("category", "zone_id", "month").agg(F.min("rank").alias("rank"))
+        contested = waiting.join(best.groupBy("category", "rank").count(), ["category", "rank"])
+        accepted.append(materialize(contested.where("count = n_zones * (stop - start)").drop("count")))
+        taken = claims(accepted[-1]).select("category", "zone_id", "month").join(covered, "zone_id")
+        blocked = taken.groupBy("category", *_AREA).agg(F.collect_set("month").alias("blocked"))
+        free = "NOT exists(coalesce(blocked, array()), month -> month >= start AND month < stop)"
+        waiting = materialize(waiting.join(blocked, ["category", *_AREA], "left").where(free).drop("blocked"))
+    return reduce(DataFrame.unionByName, accepted)
 
 
 def _significant_clusters(

@@ -17,7 +17,6 @@ def zone_typology(
     n_types: int = 4,
     min_incidents: int = 20,
     n_starts: int = 6,
-    max_passes: int = 20,
     min_gain: float = 0.005,
 ) -> DataFrame:
     """``type_no`` and ``distance`` to the type's mean profile, for zones with enough incidents of listed categories.
@@ -35,7 +34,7 @@ def zone_typology(
         .selectExpr("zone_id", "n", *[f"n_{place} / n AS share_{place}" for place in places])
     )
     starts, least_cost = _spread_starts(profiles, shares, n_types, n_starts), np.inf
-    for _ in range(max_passes):
+    while True:
         means, costs = _move_centres(profiles, shares, starts)
         centres, type_means = starts[costs.argmin()], means[costs.argmin()]
         if costs.min() >= least_cost * (1 - min_gain):
@@ -53,16 +52,18 @@ def zone_typology(
 
 
 def _spread_starts(profiles: DataFrame, shares: list[str], n_types: int, n_starts: int) -> np.ndarray:
-    """Starting centres by k-means++, drawn from a fixed number of candidates that Spark picks by hash."""
-    picked = profiles.orderBy(F.xxhash64("zone_id")).select(*shares).take(16 * n_types)
-    candidates = np.array(picked or [[0.0] * len(shares)])
-    random = np.random.default_rng(0)
-    starts = np.empty((n_starts, n_types, len(shares)))
-    for centres in starts:
-        odds = np.full(len(candidates), 2.0)
-        for number in range(n_types):
-            centres[number] = random.choice(candidates, p=odds / odds.sum())
-            odds = np.minimum(odds, ((candidates - centres[number]) ** 2).sum(axis=1) + 1e-12)
+    """Starting centres by k-means++: each pass draws one more from all zones, with odds by squared distance.
+
+    The draw is a race in which each zone's time is exponential, seeded by its id, with its odds as the rate.
+    """
+    starts = np.zeros((n_starts, n_types, len(shares)))
+    for number in range(n_types):
+        distances = ", ".join(["2D", *(_squared_distance(shares, f"centres[{chosen}]") for chosen in range(number))])
+        time = f"-ln((shiftrightunsigned(xxhash64(zone_id, start, {number}), 12) + 0.5D) / pow(2, 52))"
+        winner = f"max_by(array({', '.join(shares)}), struct(array_min(array({distances})) / {time}, zone_id))"
+        racing = profiles.select("*", F.posexplode(_literal(starts)).alias("start", "centres"))
+        for start, centre in racing.groupBy("start").agg(F.expr(winner)).collect():
+            starts[start, number] = centre
     return starts
 
 

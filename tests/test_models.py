@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hexbeat.functions.dates import DateSpan, first_day, month_of
 from hexbeat.models import contagion, imputation, scan, trends, typology
+from hexbeat.models.contagion_kernel import Kernel
 from hexbeat.queries import inputs, maps, models
 from hexbeat.sources.tables import read_incidents, read_vocabulary, read_zones
 from hexbeat.vocabulary import SHIFTS
@@ -95,6 +96,12 @@ def test_equal_profiles_share_a_type(spark):
     assert rows_of(typology.zone_typology(counts, VOCABULARY)) == [(zone, 19 + zone, 1, 0.0) for zone in (1, 2, 3)]
 
 
+def test_rare_profiles_get_types_of_their_own(spark):
+    rows = [(zone, VOCABULARY.terms()[min(zone, 3)], 20) for zone in range(2_000)]
+    found = typology.zone_typology(frame(spark, "zone_id bigint, category string, n bigint", rows), VOCABULARY)
+    assert sorted(n for _, n in rows_of(found.groupBy("type_no").count())) == [1, 1, 1, 1_997]
+
+
 def assert_beats_the_shares(found, cases, target, terms, ratio):
     cases = cases.dropna(subset="event_date")
     held_out, known = cases.event_date > date(2024, 4, 1) - timedelta(days=180), cases[target].isin(terms)
@@ -139,22 +146,22 @@ def test_imputation_learns_nothing_from_held_out_days(spark):
 EVERY_DIRECTION = [(across, up) for across in (-1, 0, 1) for up in (-1, 0, 1) if across or up]
 
 
-def simulated_contagion(spark, branching, directions=EVERY_DIRECTION):
-    """Incidents at fixed corners of unequal risk. Each triggers others one raster cell away, 3 to 7 days later."""
+def simulated_contagion(spark, branching, directions=EVERY_DIRECTION, cells=1, days=5, kernel=Kernel()):
+    """Incidents at fixed corners of unequal risk. Each triggers others so many raster cells away and days later."""
     random = np.random.default_rng(12)
     corners = random.integers(0, 400, size=(1_500, 2))
     chosen = np.repeat(corners, random.poisson(random.gamma(2, 6, size=len(corners))), axis=0)
     generations = [np.column_stack([chosen, random.integers(0, 1_000, size=len(chosen))])]
     while len(parents := generations[-1]):
         children = np.repeat(parents, random.poisson(branching, size=len(parents)), axis=0)
-        children[:, :2] += random.choice(directions, size=len(children))
-        children[:, 2] += random.integers(3, 8, size=len(children))
+        children[:, :2] += cells * random.choice(directions, size=len(children))
+        children[:, 2] += random.integers(days - 2, days + 3, size=len(children))
         generations.append(children[children[:, 2] < 1_000])
     rows = [
         incident(day=START + timedelta(days=day), place=(-74 + (x + 0.5) / 1000, 46 + (y + 0.5) / 1000))
         for x, y, day in np.concatenate(generations).tolist()
     ]
-    return contagion.fit_contagion(incidents(spark, rows), DateSpan(START, START + timedelta(days=999)))
+    return contagion.fit_contagion(incidents(spark, rows), DateSpan(START, START + timedelta(days=999)), kernel)
 
 
 def test_contagion_is_recovered_from_a_simulation(spark):
@@ -164,6 +171,34 @@ def test_contagion_is_recovered_from_a_simulation(spark):
     assert model.delay_days == pytest.approx(5, abs=0.5)
 
 
+@pytest.mark.parametrize(("cells", "days"), [(3, 5), (8, 5), (1, 45)])
+def test_distant_and_late_offspring_are_recovered_to_the_width_of_their_bins(spark, cells, days):
+    model = simulated_contagion(spark, 0.3, cells=cells, days=days)
+    assert model.branching_ratio == pytest.approx(0.3, abs=0.05)
+    assert model.reach_deg == pytest.approx(cells / 1000, rel=0.3)
+    assert model.delay_days == pytest.approx(days, rel=0.2)
+
+
+def test_the_kernel_grows_until_its_edge_is_empty(spark):
+    model = simulated_contagion(spark, 0.3, kernel=Kernel(n_rings=2, n_delays=2))
+    assert model.kernel == Kernel(n_rings=3, n_delays=3)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(contagion, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="converge"):
+        simulated_contagion(spark, 0.3, kernel=Kernel(n_rings=2, n_delays=2))
+
+
+def test_all_offspring_of_a_wide_ring_land_in_the_zones_around(spark):
+    offspring = tuple(0.4 * ((ring, delays.start) == (5, 1)) for ring, delays in Kernel().bins)
+    table, span = incidents(spark, [incident(day=START, place=at(10.5, 10.5))]), DateSpan(START, START)
+    risks = contagion.zone_risk(table, square_grid(spark, 21, 21), span, contagion.Contagion(0, offspring), 1)
+    triggered = dict(rows_of(risks, "zone_id", "triggered"))
+    assert triggered[10 * 21 + 10] == pytest.approx(0)
+    assert sum(triggered.values()) == pytest.approx(0.2, rel=0.2)
+
+
 def test_cells_that_are_only_ever_triggered_get_no_background(spark):
     assert simulated_contagion(spark, 0.3, directions=[(1, 0)]).branching_ratio == pytest.approx(0.3, abs=0.05)
 
@@ -173,7 +208,7 @@ def test_busy_corners_alone_are_not_taken_for_contagion(spark):
 
 
 def test_risk_is_raised_around_recent_incidents_only(spark):
-    offspring = [0.4 if (ring, delays.start) == (0, 1) else 0 for ring, delays in contagion.KERNEL_BINS]
+    offspring = [0.4 if (ring, delays.start) == (0, 1) else 0 for ring, delays in Kernel().bins]
     table = incidents(spark, [incident(day="2024-01-01"), incident(day="2024-04-09", place=at(1.5, 0.5))])
     span, model = DateSpan(date(2024, 1, 1), date(2024, 4, 9)), contagion.Contagion(0.5, tuple(offspring))
     risks = rows_of(contagion.zone_risk(table, square_grid(spark, 3), span, model, horizon_days=2))
@@ -204,3 +239,27 @@ def test_the_scan_finds_a_planted_cluster_and_nothing_else(spark):
     assert cluster.observed == area[:, 9:12].sum()
     assert cluster.expected == pytest.approx(area.sum() * histories[:, 9:12].sum() / histories.sum())
     assert cluster.p_value < 1e-6
+
+
+def planted_clusters(spark, side, n_months, *outbreaks):
+    """Scan a square of even rates with outbreaks, each given by its rows and columns, its months and its factor."""
+    rates = np.full((side, side, n_months), 5)
+    for places, period, factor in outbreaks:
+        rates[places, places, period] *= factor
+    counts = zoned_counts(spark, rates.reshape(side**2, -1))
+    found = scan.space_time_scan(counts, square_grid(spark, side, side), months(n_months))
+    strongest_first = found.orderBy(F.desc("log_likelihood")).collect()
+    return [(row.radius, row.n_zones, row.first_date, row.last_date) for row in strongest_first]
+
+
+def test_the_scan_finds_a_long_and_a_later_outbreak_in_one_place(sharded):
+    assert planted_clusters(sharded, 12, 40, (slice(3, 6), slice(0, 18), 3), (slice(3, 6), slice(36, 37), 4))[:2] == [
+        (1, 9, date(2021, 1, 1), date(2022, 6, 30)),
+        (1, 9, date(2024, 1, 1), date(2024, 1, 31)),
+    ]
+
+
+def test_the_scan_finds_a_wide_outbreak_as_one_cluster(spark):
+    assert planted_clusters(spark, 24, 12, (slice(6, 16), slice(3, 5), 2))[0] == (
+        4, 100, date(2021, 4, 1), date(2021, 5, 31)
+    )
