@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,57 +15,58 @@ from pyspark.sql.types import StructType
 from hexbeat.functions.grids import mercator_x, mercator_y
 from hexbeat.plans.lineage import materialize
 from hexbeat.plans.tasks import ship_with_tasks, spread
-from hexbeat.spatial.tile_format import BUFFER, EXTENT, encode_geometry, encode_tile
+from hexbeat.spatial.tile_format import BUFFER, EXTENT, encode_geometries, encode_square, encode_tile
 from hexbeat.vocabulary import Vocabulary
 
 ship_with_tasks(__name__)
 
 ADDRESS = ["zoom", "tile_x", "tile_y"]
 TILES_SCHEMA = (
-    "lang string, zoom int, tile_x int, tile_y int, part int, n_features int, n_incidents bigint, tile binary"
+    "lang string, zoom int, tile_x int, tile_y int, n_features int, n_zones bigint, n_incidents bigint, tile binary"
 )
 LAYER = "zones"
 # Web Mercator ends at this latitude, north and south.
 MAX_LATITUDE = 85.0511
+# Tile units per screen pixel, as a tile is shown 256 pixels wide.
+PIXEL = EXTENT // 256
 
 
-def vector_tiles(
-    counts: DataFrame, zones: DataFrame, vocabulary: Vocabulary, zooms: Sequence[int], max_features: int = 20_000
-) -> DataFrame:
+def vector_tiles(counts: DataFrame, zones: DataFrame, vocabulary: Vocabulary, zooms: Sequence[int]) -> DataFrame:
     """``TILES_SCHEMA``: per language and tile, the zones that show in it, each with its positive counts by label.
 
-    A tile with more than ``max_features`` zones is encoded in several parts, by different tasks. The parts are
-    layers named ``zones``, ``zones_1`` and so on, and their bytes in a row make up the tile.
+    Zones smaller than a pixel are merged into one square per pixel, which has their summed counts and their least id.
+    That bounds the tiles of low zooms, and loses no count. A larger zone that rounds to no area is drawn as a pixel
+    too. Shapes are clipped and encoded before they are shuffled to their tiles.
     """
     labels = {lang: vocabulary.labels("category", lang) for lang in vocabulary.languages}
     arrow_schema = to_arrow_schema(StructType.fromDDL(TILES_SCHEMA))
 
     def encode(members: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_encode_part(members.sort_by("zone_id"), labels)), arrow_schema)
+        return pa.Table.from_pylist(list(_encode_tile(members.sort_by("zone_id").to_pylist(), labels)), arrow_schema)
 
     per_zone = counts.groupBy("zone_id").agg(F.expr("sort_array(collect_list(struct(category, n))) AS counts"))
-    members = _tile_members(materialize(_projected(zones).join(per_zone, "zone_id", "left")), zooms)
-    parts = members.groupBy(*ADDRESS).agg(F.ceil(F.count("*") / max_features).alias("n_parts"))
-    return (
-        members.join(parts, ADDRESS)
-        .withColumn("part", F.pmod(F.xxhash64("zone_id"), "n_parts").cast("int"))
-        .groupBy(*ADDRESS, "part")
-        .applyInArrow(encode, TILES_SCHEMA)
+    zoomed = (
+        materialize(_projected(zones).join(per_zone, "zone_id", "left"))
+        .withColumn("zoom", F.explode(F.lit(list(zooms))))
+        .selectExpr("*", f"shiftleft({EXTENT}L, zoom) AS scale")
+        .selectExpr("*", *[f"{_number(f'{axis} * scale', PIXEL)} * {PIXEL} AS pixel_{axis}" for axis in "xy"])
     )
-
-
-def _encode_part(members: pa.Table, labels: dict[str, dict[str, str]]) -> Iterator[dict]:
-    """One row per language for a part of a tile, or none if no zone shows in it. Geometry is encoded only once."""
-    place = {name: members[name][0].as_py() for name in (*ADDRESS, "part")}
-    layer = f"{LAYER}_{place['part']}" if place["part"] else LAYER
-    zones = members.select(["zone_id", "polygons", "counts"]).to_pylist()
-    shown = [(zone, geometry) for zone in zones if (geometry := encode_geometry(zone["polygons"]))]
-    if not shown:
-        return
+    small = F.expr(f"greatest(max_x - min_x, max_y - min_y) * scale < {PIXEL}")
+    members = _drawn(zoomed.where(~small)).unionByName(_merged(zoomed.where(small)), allowMissingColumns=True)
+    return members.groupBy(*ADDRESS).applyInArrow(encode, TILES_SCHEMA)
+
+
+def _encode_tile(members: list[dict], labels: dict[str, dict[str, str]]) -> Iterator[dict]:
+    """One row per language for a tile."""
+    place = {name: members[0][name] for name in ADDRESS}
+    shapes = [
+        row["geometry"] or encode_square(row["pixel_x"] % EXTENT, row["pixel_y"] % EXTENT, PIXEL) for row in members
+    ]
+    sizes = {"n_features": len(members), "n_zones": sum(row["n_zones"] for row in members)}
     for lang, label_of in labels.items():
-        features = [(zone["zone_id"], geometry, _by_label(zone["counts"], label_of)) for zone, geometry in shown]
-        sizes = {"n_features": len(features), "n_incidents": sum(counted.total() for _, _, counted in features)}
-        yield {"lang": lang, **place, **sizes, "tile": encode_tile(layer, features)}
+        features = [(row["zone_id"], shape, _by_label(row["counts"], label_of)) for row, shape in zip(members, shapes)]
+        n_incidents = sum(counted.total() for _, _, counted in features)
+        yield {"lang": lang, **place, **sizes, "n_incidents": n_incidents, "tile": encode_tile(LAYER, features)}
 
 
 def _by_label(counts: list[dict] | None, label_of: dict[str, str]) -> Counter:
@@ -75,41 +77,59 @@ def _by_label(counts: list[dict] | None, label_of: dict[str, str]) -> Counter:
 
 
 def _projected(zones: DataFrame) -> DataFrame:
-    """The drawn zones with their ``polygons`` on the unit square of Web Mercator."""
+    """The drawn zones on the unit square of Web Mercator: ``polygons``, bounds, and first point ``x``, ``y``."""
 
     def project(point: Column) -> Column:
         return F.array(mercator_x(point[0]), mercator_y(F.least(F.greatest(point[1], -limit), limit)))
 
     limit = F.lit(MAX_LATITUDE)
     polygons = F.transform("polygons", lambda polygon: F.transform(polygon, lambda ring: F.transform(ring, project)))
-    return spread(zones.where("polygons IS NOT NULL"), "zone_id").select("zone_id", polygons.alias("polygons"))
+    projected = spread(zones.where("polygons IS NOT NULL"), "zone_id").select("zone_id", polygons.alias("polygons"))
+    for number, axis in enumerate("xy"):
+        places = f"transform(flatten(flatten(polygons)), point -> point[{number}])"
+        bounds = [f"array_{end}({places}) AS {end}_{axis}" for end in ("min", "max")]
+        projected = projected.selectExpr("*", f"polygons[0][0][0][{number}] AS {axis}", *bounds)
+    return projected
 
 
-def _tile_members(projected: DataFrame, zooms: Sequence[int]) -> DataFrame:
-    """Repeat each zone for the tiles that its bounding box touches, with ``polygons`` in that tile's units."""
+def _number(units: str, size: int) -> str:
+    """SQL for the number of the pixel or tile of this size that holds a place, which is kept inside the world."""
+    return f"(least(greatest(floor({units}), 0), scale - 1) DIV {size})"
 
-    def tiles_along(places: str) -> str:
-        first = f"least(greatest(floor(array_min({places}) * side - {BUFFER / EXTENT}D), 0), side - 1)"
-        last = f"least(greatest(floor(array_max({places}) * side + {BUFFER / EXTENT}D), 0), side - 1)"
-        return f"explode(sequence(int({first}), int({last})))"
 
-    in_tile = f"point -> array((point[0] * side - tile_x) * {EXTENT}, (point[1] * side - tile_y) * {EXTENT})"
+def _merged(zoomed: DataFrame) -> DataFrame:
+    """One member per pixel. Counts are summed per category first, so no row ever holds a pixel's zones."""
+    pixel = ["zoom", "pixel_x", "pixel_y"]
     return (
-        projected.selectExpr(
-            "*",
-            "transform(flatten(flatten(polygons)), point -> point[0]) AS xs",
-            "transform(flatten(flatten(polygons)), point -> point[1]) AS ys",
+        zoomed.selectExpr(*pixel, "zone_id", "posexplode_outer(counts) AS (place, entry)")
+        .groupBy(*pixel, "entry.category")
+        .agg(
+            F.min("zone_id").alias("first"),
+            F.expr("count_if(zeroifnull(place) = 0) AS own"),
+            F.sum("entry.n").alias("n"),
         )
-        .withColumn("zoom", F.explode(F.lit(list(zooms))))
-        .selectExpr("*", "shiftleft(1L, zoom) AS side")
-        .selectExpr("*", f"{tiles_along('xs')} AS tile_x")
-        .selectExpr("*", f"{tiles_along('ys')} AS tile_y")
-        .selectExpr(
-            "zoom",
-            "tile_x",
-            "tile_y",
-            "zone_id",
-            "counts",
-            f"transform(polygons, polygon -> transform(polygon, ring -> transform(ring, {in_tile}))) AS polygons",
+        .groupBy(*pixel)
+        .agg(
+            F.min("first").alias("zone_id"),
+            F.sum("own").alias("n_zones"),
+            F.expr("sort_array(collect_list(IF(n IS NULL, NULL, struct(category, n)))) AS counts"),
         )
+        .selectExpr("*", *[f"int(pixel_{axis} DIV {EXTENT}) AS tile_{axis}" for axis in "xy"])
+    )
+
+
+def _drawn(zoomed: DataFrame) -> DataFrame:
+    """One member per zone and tile in which it shows, as it always does in that of its first point."""
+
+    @F.arrow_udf("binary")
+    def geometry(polygons: pa.Array, scale: pa.Array, tile_x: pa.Array, tile_y: pa.Array) -> pa.Array:
+        return encode_geometries(polygons, scale.to_numpy(), np.column_stack([tile_x, tile_y]) * float(EXTENT))
+
+    for axis in "xy":
+        ends = _number(f"min_{axis} * scale - {BUFFER}", EXTENT), _number(f"max_{axis} * scale + {BUFFER}", EXTENT)
+        zoomed = zoomed.selectExpr("*", f"explode(sequence(int{ends[0]}, int{ends[1]})) AS tile_{axis}")
+    return (
+        zoomed.withColumn("geometry", geometry.asNondeterministic()("polygons", "scale", "tile_x", "tile_y"))
+        .where(f"length(geometry) > 0 OR (pixel_x DIV {EXTENT} = tile_x AND pixel_y DIV {EXTENT} = tile_y)")
+        .selectExpr(*ADDRESS, "pixel_x", "pixel_y", "zone_id", "1L AS n_zones", "counts", "geometry")
     )

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
+
+import numpy as np
+import pyarrow as pa
 
 from hexbeat.plans.tasks import ship_with_tasks
 
@@ -20,31 +23,39 @@ VALUE_UNSIGNED = 5
 POLYGON = 3
 MOVE_TO, LINE_TO, CLOSE_PATH = 1, 2, 7
 
-Ring = Sequence[Sequence[float]]
-
-
-def encode_geometry(polygons: Sequence[Sequence[Ring]]) -> bytes:
-    """Drawing commands for the part of a shape, given in tile units, that shows in the tile. Empty if none does."""
-    numbers, x, y = [], 0, 0
-    for polygon in polygons:
-        for ring_no, ring in enumerate(polygon):
-            # Tiles count y downward and want outlines clockwise, so every ring is reversed.
-            points = _snap(_clip(ring[:0:-1]))
-            area = sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(points, points[1:] + points[:1]))
-            if ring_no == 0 and area <= 0:
-                break
-            if ring_no > 0 and area >= 0:
-                continue
-            steps = []
-            for next_x, next_y in points:
-                steps += [_zigzag(next_x - x), _zigzag(next_y - y)]
-                x, y = next_x, next_y
-            numbers += [1 << 3 | MOVE_TO, *steps[:2], len(points) - 1 << 3 | LINE_TO, *steps[2:], 1 << 3 | CLOSE_PATH]
-    return _varints(numbers)
+
+def encode_geometries(shapes: pa.Array, scale: np.ndarray, origin: np.ndarray) -> pa.Array:
+    """Drawing commands for the part of each shape that shows in its tile; empty if none does.
+
+    A shape's points are in tile units after they are multiplied by its ``scale`` and its ``origin`` is taken off.
+    """
+    polygons = shapes.flatten()
+    rings = polygons.flatten()
+    shape_of, polygon_of, ring = (np.repeat(np.arange(len(x)), x.value_lengths()) for x in (shapes, polygons, rings))
+    owner = shape_of[polygon_of[ring]]
+    points = rings.flatten().flatten().to_numpy().reshape(-1, 2) * scale[owner, None] - origin[owner]
+    # Tiles count y downward and want outlines clockwise, so every ring is reversed. Its repeated point is left out.
+    order = np.lexsort((-np.arange(len(ring)), ring))[~_is_last(ring)]
+    points, ring = _clip(points[order], ring[order])
+    points = np.rint(points).astype(np.int64)
+    moved = (points != points[_previous(ring)]).any(axis=1)
+    points, ring = points[moved], ring[moved]
+
+    before = points[_previous(ring)]
+    areas = np.bincount(ring, before[:, 0] * points[:, 1] - points[:, 0] * before[:, 1], len(rings))
+    outline = np.searchsorted(polygon_of, polygon_of)
+    shown = ((areas[outline] > 0) & ((outline == np.arange(len(rings))) | (areas < 0)))[ring]
+    return _commands(points[shown], ring[shown], shape_of[polygon_of[ring[shown]]], len(shapes))
+
+
+def encode_square(x: int, y: int, side: int) -> bytes:
+    """Drawing commands for the square with this north-western corner."""
+    steps = [_zigzag(step) for step in (x, y, side, 0, 0, side, -side, 0)]
+    return _varints([1 << 3 | MOVE_TO, *steps[:2], 3 << 3 | LINE_TO, *steps[2:], 1 << 3 | CLOSE_PATH])
 
 
 def encode_tile(layer: str, features: Iterable[tuple[int, bytes, Mapping[str, int]]]) -> bytes:
-    """A tile of one layer, from each feature's id, geometry and counts. Concatenated tiles are a tile too."""
+    """A tile of one layer, from each feature's id, geometry and counts."""
     keys, values, parts = {}, {}, [_number(LAYER_VERSION, 2), _block(LAYER_NAME, layer.encode())]
     for feature_id, geometry, counts in features:
         tags = []
@@ -57,29 +68,51 @@ def encode_tile(layer: str, features: Iterable[tuple[int, bytes, Mapping[str, in
     return _block(TILE_LAYER, b"".join(parts) + _number(LAYER_EXTENT, EXTENT))
 
 
-def _clip(points: Ring) -> Ring:
-    """Sutherland-Hodgman: cut an open ring by each side of the buffered tile in turn."""
+def _is_first(group: np.ndarray) -> np.ndarray:
+    return np.diff(group, prepend=-1) != 0
+
+
+def _is_last(group: np.ndarray) -> np.ndarray:
+    return np.diff(group, append=-1) != 0
+
+
+def _previous(ring: np.ndarray) -> np.ndarray:
+    """For each point of some open rings, the position of the point before it."""
+    previous = np.arange(len(ring)) - 1
+    previous[_is_first(ring)] = np.flatnonzero(_is_last(ring))
+    return previous
+
+
+def _clip(points: np.ndarray, ring: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sutherland-Hodgman: cut open rings by each side of the buffered tile in turn."""
     for axis, limit, sign in ((0, -BUFFER, 1), (1, -BUFFER, 1), (0, EXTENT + BUFFER, -1), (1, EXTENT + BUFFER, -1)):
-        depths = [sign * (point[axis] - limit) for point in points]
-        if min(depths, default=0) < 0:
-            kept = []
-            for at, (point, depth) in enumerate(zip(points, depths)):
-                if depth * depths[at - 1] < 0:
-                    along = depth / (depth - depths[at - 1])
-                    kept.append([here + along * (there - here) for here, there in zip(point, points[at - 1])])
-                if depth >= 0:
-                    kept.append(point)
-            points = kept
-    return points
-
-
-def _snap(points: Ring) -> list[tuple[int, int]]:
-    snapped = [(round(x), round(y)) for x, y in points]
-    return [point for at, point in enumerate(snapped) if point != snapped[at - 1]]
-
-
-def _zigzag(number: int) -> int:
-    return 2 * number if number >= 0 else -2 * number - 1
+        previous, depth = _previous(ring), sign * (points[:, axis] - limit)
+        crosses = depth * depth[previous] < 0
+        along = np.divide(depth, depth - depth[previous], out=np.zeros(len(depth)), where=crosses)
+        kept = np.column_stack([crosses, depth >= 0])
+        points = np.stack([points + along[:, None] * (points[previous] - points), points], axis=1)[kept]
+        ring = np.repeat(ring, kept.sum(axis=1))
+    return points, ring
+
+
+def _commands(points: np.ndarray, ring: np.ndarray, shape: np.ndarray, n_shapes: int) -> pa.Array:
+    """Each point gives up to four numbers: a command, its two steps, and the closing of its ring."""
+    steps = points - np.where(_is_first(shape)[:, None], 0, np.roll(points, 1, axis=0))
+    first, always = _is_first(ring), np.ones(len(ring), bool)
+    command = np.where(first, 1 << 3 | MOVE_TO, np.bincount(ring)[ring] - 1 << 3 | LINE_TO)
+    used = np.column_stack([first | np.roll(first, 1), always, always, _is_last(ring)])
+    numbers = np.column_stack([command, _zigzag(steps), np.full(len(ring), 1 << 3 | CLOSE_PATH)])[used]
+
+    rest = numbers[:, None] >> np.arange(0, 35, 7)
+    written = (rest > 0) | (np.arange(5) == 0)
+    content = (rest & 0x7F | (rest > 0x7F) << 7)[written].astype(np.uint8)
+    sizes = np.bincount(np.repeat(shape, used.sum(axis=1)), written.sum(axis=1), n_shapes)
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), n_shapes, [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+
+
+def _zigzag[Number: (int, np.ndarray)](number: Number) -> Number:
+    return number << 1 ^ number >> 63
 
 
 def _varints(numbers: Iterable[int]) -> bytes:

@@ -1,14 +1,15 @@
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import islice
 from pathlib import Path
 
-import pytest
+import numpy as np
+import pyarrow as pa
 
 from hexbeat.jobs.exports import publish_tileset, read_tile_index
 from hexbeat.operators.tiles import vector_tiles
-from hexbeat.spatial.tile_format import BUFFER, EXTENT, encode_geometry
-from tests.builders import VOCABULARY, at, box, frame, rows_of, square_grid, zones
+from hexbeat.spatial.tile_format import BUFFER, EXTENT, encode_geometries
+from tests.builders import VOCABULARY, at, box, frame, ring, rows_of, zones
 from tests.geometry import strictly_inside
 
 COUNTS = "zone_id bigint, category string, n bigint"
@@ -48,18 +49,18 @@ def drawn_rings(geometry):
 
 def decode(tile):
     """Properties and rings by feature id."""
-    features = {}
-    for layer in map(message, message(tile)[3]):
-        assert (layer[15], layer[5]) == ([2], [EXTENT])
-        for feature in map(message, layer[2]):
-            tags = varints(feature[2][0])
-            properties = {layer[3][key].decode(): message(layer[4][value])[5][0] for key, value in zip(tags, tags)}
-            features[feature[1][0]] = properties, drawn_rings(feature[4][0])
+    [layer], features = map(message, message(tile)[3]), {}
+    assert (layer[1], layer[15], layer[5]) == ([b"zones"], [2], [EXTENT])
+    for feature in map(message, layer[2]):
+        tags = varints(feature[2][0])
+        properties = {layer[3][key].decode(): message(layer[4][value])[5][0] for key, value in zip(tags, tags)}
+        features[feature[1][0]] = properties, drawn_rings(feature[4][0])
     return features
 
 
 def test_the_polygon_example_of_the_specification():
-    assert list(encode_geometry([[[[3, 6], [20, 34], [8, 12], [3, 6]]]])) == [9, 6, 12, 18, 10, 12, 24, 44, 15]
+    [geometry] = encode_geometries(pa.array([[[[[3.0, 6], [20, 34], [8, 12], [3, 6]]]]]), np.ones(1), np.zeros((1, 2)))
+    assert list(geometry.as_py()) == [9, 6, 12, 18, 10, 12, 24, 44, 15]
 
 
 def test_every_place_shows_its_zone_and_counts_at_every_zoom(spark, tmp_path):
@@ -83,9 +84,17 @@ def test_every_place_shows_its_zone_and_counts_at_every_zoom(spark, tmp_path):
                 assert all(-BUFFER <= value <= EXTENT + BUFFER for ring in rings for point in ring for value in point)
 
 
-@pytest.mark.parametrize("max_features", [10, 100])
-def test_the_parts_of_a_crowded_tile_hold_every_zone(spark, max_features):
-    tiles = vector_tiles(frame(spark, COUNTS, []), square_grid(spark, 6, 6), VOCABULARY, [7], max_features)
-    parts = tiles.where("lang = 'fr'").collect()
-    assert len(parts) == math.ceil(36 / max_features)
-    assert sorted(decode(b"".join(part.tile for part in parts))) == list(range(36))
+def test_one_file_accounts_for_every_count_of_its_tile_from_the_whole_world_down(sharded, tmp_path):
+    sliver = [[ring((0, 7), (6, 7), (6, 7.00001))]]
+    layer = zones(sharded, [*([[box(x, y, x + 1, y + 1)]] for x in range(6) for y in range(6)), sliver])
+    counts = [(zone, name, zone) for zone in range(1, 37) for name in ("Autre", "Effraction")[: 1 + zone % 2]]
+    folder = publish_tileset(vector_tiles(frame(sharded, COUNTS, counts), layer, VOCABULARY, range(10)), str(tmp_path))
+    assert rows_of(read_tile_index(sharded, folder).where("lang = 'fr'"), "zoom", "n_zones") == [
+        (zoom, 37) for zoom in range(10)
+    ]
+    for zoom in range(10):
+        [path] = Path(folder, f"fr/{zoom}").rglob("*.pbf")
+        features = decode(path.read_bytes()).values()
+        assert all(rings for _, rings in features)
+        assert sum((Counter(counted) for counted, _ in features), Counter()) == {"Autre": 666, "Effraction": 324}
+        assert len(features) == {0: 1, 9: 37}.get(zoom, len(features))
