@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, product
 from typing import NamedTuple
@@ -20,6 +20,9 @@ LEVEL_BITS = 5
 # Cells are doubled, at most MAX_DOUBLINGS times each way, until the average box touches no more than COPIES_PER_BOX.
 COPIES_PER_BOX = 2.25
 MAX_DOUBLINGS = 10
+# A cell with more boxes than this is divided into strips of latitude, which have about BOXES_PER_STRIP each.
+FULL_CELL = 128
+BOXES_PER_STRIP = 16
 
 _WIDTH_BITS = "int(ceil(log2(greatest(east - west, 1e-9))))"
 _HEIGHT_BITS = "int(ceil(log2(greatest(north - south, 1e-9))))"
@@ -81,7 +84,7 @@ class Grid:
         return f"xxhash64({level}, {self._number(0, lon, level)}, {self._number(1, lat, level)})"
 
     def cover(self, boxes: DataFrame, level: str) -> DataFrame:
-        """Repeat each box for every cell of ``level`` that it touches, with the cell's key as ``_cell``."""
+        """Repeat each box for every cell of ``level`` that it touches, with the cell's key, ``_cell``, and ``_row``."""
 
         def span(axis: int, low: str, high: str) -> str:
             return f"explode(sequence({self._number(axis, low, level)}, {self._number(axis, high, level)}))"
@@ -89,11 +92,15 @@ class Grid:
         return (
             boxes.selectExpr("*", f"{span(0, 'west', 'east')} AS _column")
             .selectExpr("*", f"{span(1, 'south', 'north')} AS _row")
-            .selectExpr(*boxes.columns, f"xxhash64({level}, _column, _row) AS _cell")
+            .selectExpr(*boxes.columns, "_row", f"xxhash64({level}, _column, _row) AS _cell")
         )
 
+    def in_cells(self, axis: int, degrees: str, level: str | int) -> str:
+        """A longitude (axis 0) or latitude (axis 1) in cells of ``level``. Scaling by a power of two is exact."""
+        return f"({degrees} * pow(2, {-self.cell_size[axis]} - {LEVEL_BITS} * {level}))"
+
     def _number(self, axis: int, degrees: str, level: str | int) -> str:
-        return f"floor({degrees} * pow(2, {-self.cell_size[axis]} - {LEVEL_BITS} * {level}))"
+        return f"floor{self.in_cells(axis, degrees, level)}"
 
 
 def _weighted_median(weighted: list[tuple[int, int]]) -> int:
@@ -109,35 +116,57 @@ class BoxIndex:
     A point and a box meet in at most one cell, so matches need no de-duplication.
     """
 
-    def __init__(self, boxes: DataFrame, key: str, condition: Column) -> None:
+    def __init__(self, boxes: DataFrame, keys: Sequence[str], condition: Column) -> None:
         boxes = materialize(boxes)
         self.grid = Grid.fit(boxes)
-        self._entries = self.grid.cover(boxes, self.grid.box_level())
-        self._key = key
-        self._condition = condition
+        self._keys, self._condition = keys, condition
+        level = self.grid.box_level()
+        # Where a box begins and ends within a cell, from 0 at its southern edge to 1 at its northern.
+        bottom = f"greatest({self.grid.in_cells(1, 'south', level)} - _row, 0)"
+        top = f"least({self.grid.in_cells(1, 'north', level)} - _row, 1)"
+        entries = self.grid.cover(boxes, level)
+        cells = entries.groupBy("_cell").agg(F.count("*").alias("n"), F.expr(f"sum({top} - {bottom}) AS height"))
+        # Strips are no thinner than the cell's average box, so dividing a cell at most triples its entries.
+        sizes = cells.selectExpr(f"zeroifnull(sum(IF(n > {FULL_CELL}, 3 * n, n)))", f"count_if(n > {FULL_CELL})")
+        self.n_entries, self._n_full = sizes.first()
+        if self._n_full:
+            n_strips = f"floor(n / greatest(height, {BOXES_PER_STRIP})) AS _strips"
+            self._full = materialize(cells.where(F.col("n") > FULL_CELL).selectExpr("_cell", n_strips))
+            entries = self._in_strips(entries, f"explode(sequence(floor({bottom} * _strips), floor({top} * _strips)))")
+        self.entries = entries.drop("_row")
 
     def matches(self, points: DataFrame) -> DataFrame:
-        """One row per point and matching box: the point's columns and the box's ``key``."""
-        cells = [self.grid.cell("lon", "lat", level) for level in self.grid.levels]
-        return self._join(points, cells[0] if len(cells) == 1 else f"explode(array({', '.join(cells)}))", "inner")
+        """One row per point and matching box: the point's columns and the box's ``keys``."""
+        return self._join(points, self.grid.levels, "inner")
 
     def unmatched(self, points: DataFrame) -> DataFrame:
         """The points that match no box."""
         for level in self.grid.levels:
-            points = self._join(points, self.grid.cell("lon", "lat", level), "left_anti")
+            points = self._join(points, [level], "left_anti")
         return points
 
     def matches_or_null(self, points: DataFrame) -> DataFrame:
         """``matches``, and one row with nulls for each point that has none."""
         if len(self.grid.levels) > 1:
             return self.matches(points).unionByName(self.unmatched(points), allowMissingColumns=True)
-        return self._join(points, self.grid.cell("lon", "lat", 0), "left")
-
-    def _join(self, points: DataFrame, cell: str, how: str) -> DataFrame:
-        keyed = points.selectExpr("*", f"{cell} AS _cell")
-        size = self.grid.max_entries * fixed_row_bytes(self._entries)
-        joined = lookup_join(keyed, self._entries, ["_cell"], how, condition=self._condition, lookup_bytes=size)
-        return joined.drop(*[name for name in self._entries.columns if name != self._key])
+        return self._join(points, self.grid.levels, "left")
+
+    def _join(self, points: DataFrame, levels: Sequence[int], how: str) -> DataFrame:
+        level = F.explode(F.lit(list(levels))) if len(levels) > 1 else F.lit(levels[0])
+        keyed = points.withColumn("_level", level).withColumn("_cell", F.expr(self.grid.cell("lon", "lat", "_level")))
+        if self._n_full:
+            height = self.grid.in_cells(1, "lat", "_level")
+            keyed = self._in_strips(keyed, f"floor(({height} - floor{height}) * _strips)")
+        size = self.n_entries * fixed_row_bytes(self.entries)
+        joined = lookup_join(keyed, self.entries, ["_cell"], how, condition=self._condition, lookup_bytes=size)
+        return joined.drop("_level", *[name for name in self.entries.columns if name not in self._keys])
+
+    def _in_strips(self, rows: DataFrame, strip: str) -> DataFrame:
+        """Make ``_cell`` the key of a strip. A cell that is not full is one strip."""
+        size = self._n_full * fixed_row_bytes(self._full)
+        divided = lookup_join(rows, self._full, ["_cell"], "left", lookup_bytes=size).fillna({"_strips": 0})
+        numbered = divided.withColumn("_strip", F.expr(strip))
+        return numbered.withColumn("_cell", F.xxhash64("_cell", "_strip")).drop("_strips", "_strip")
 
 
 class ShapeIndex(BoxIndex):
@@ -147,4 +176,4 @@ class ShapeIndex(BoxIndex):
     """
 
     def __init__(self, shapes: DataFrame, key: str = "zone_id") -> None:
-        super().__init__(trapezoids(shapes, key), key, F.expr(CONTAINS_POINT))
+        super().__init__(trapezoids(shapes, key), [key], F.expr(CONTAINS_POINT))

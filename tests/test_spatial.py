@@ -140,3 +140,17 @@ def test_zone_precinct_overlay(spark, overlapping_dir):
         (0, 8, 1.5 * UNIT**2, 0.75, 6.0),
         (1, 8, 2 * UNIT**2, 1.0, None),
     ]
+
+
+def test_a_hot_spot_beside_a_long_coast_meets_few_candidates(sharded):
+    shore = [(1 + step % 2 / 8, step / 2_500) for step in range(2_501)]
+    shapes = [[[ring((0, 0), *shore, (0, 1))]], *([[box(x, y, x + 1, y + 1)]] for x in range(2, 62) for y in range(60))]
+    index = ShapeIndex(zones(sharded, shapes))
+    sizes = [n for _, n in index.entries.groupBy("_cell").count().collect()]
+    assert max(sizes) <= 32
+    assert sum(sizes) <= index.n_entries <= 3 * sum(sizes)
+
+    chance = random.Random(3)
+    places = [at(chance.uniform(0.9, 1.2), chance.random()) for _ in range(200)]
+    found = point_in_zone(incidents(sharded, [incident(place=place) for place in places]), index)
+    assert rows_of(found, "seq") == [(seq,) for seq, place in enumerate(places) if strictly_inside(shapes[0], place)]
