@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexbeat.operators.zones import populated
+from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
 
 
@@ -31,7 +32,7 @@ def smoothed_zone_rates(totals: DataFrame) -> DataFrame:
     )
     weight = "IF(variance = 0, 0, variance / (variance + prior_rate / population)) AS weight"
     return (
-        rates.join(priors, "layer")
+        lookup_join(rates, priors, ["layer"])
         .selectExpr("zone_id", "n", "raw_rate", "prior_rate", weight)
         .selectExpr("*", "prior_rate + weight * (raw_rate - prior_rate) AS smoothed_rate")
     )

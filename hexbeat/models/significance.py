@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexbeat.operators.changes import Comparison
+from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
 from hexbeat.plans.ordering import with_preceding
 from hexbeat.plans.tasks import ship_with_tasks
@@ -37,7 +38,8 @@ def tested_changes(counts: DataFrame, comparison: Comparison, min_total: int = 1
     ranked = with_preceding(outcomes, order, "sum", "count", "n_lower")
     scaled = ranked.withColumn("scaled", F.col("p_value") * tests.count() / (F.col("n_lower") + F.col("count")))
     adjusted = with_preceding(scaled, [F.desc(name) for name in order], "min", "scaled", "least_above")
-    return tests.join(adjusted, pair).selectExpr(*counts.columns, "p_value", "least(scaled, least_above, 1) AS q_value")
+    judged = lookup_join(tests, adjusted, pair)
+    return judged.selectExpr(*counts.columns, "p_value", "least(scaled, least_above, 1) AS q_value")
 
 
 def binomial_p_value(hits: int, trials: int, chance: float) -> float:

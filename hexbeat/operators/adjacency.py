@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hexbeat.functions.numbers import count_or_zero
 from hexbeat.plans.graphs import BlockSolver, Columns, connected_components, settle
+from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
 from hexbeat.plans.tasks import ship_with_tasks
 from hexbeat.spatial.blocks import map_blocks
@@ -61,10 +62,10 @@ def hot_spot_scores(totals: DataFrame, zones: DataFrame) -> DataFrame:
     )
     score = "IF(k < n_zones, (n_local - k * mean) / spread / sqrt(k * (n_zones - k) / (n_zones - 1)), NULL) AS score"
     return (
-        totals.join(around, "zone_id", "left")
+        lookup_join(totals, layers, ["layer"])
+        .join(around, "zone_id", "left")
         .withColumn("k", (count_or_zero("n_neighbours") + 1).cast("int"))
         .withColumn("n_local", count_or_zero("n_around") + F.col("n"))
-        .join(layers, "layer")
         .selectExpr("zone_id", "n", "k", "n_local", score)
     )
 
@@ -124,7 +125,7 @@ def hot_zone_clusters(totals: DataFrame, zones: DataFrame) -> DataFrame:
     links = corners.join(lowest, ["lon", "lat"]).selectExpr("zone_id AS a", "b").distinct()
     members = materialize(hot.join(connected_components(links).toDF("zone_id", "cluster_id"), "zone_id"))
     clusters = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_zones"), F.sum("n").alias("cluster_n"))
-    return members.join(clusters, "cluster_id").select("zone_id", "n", "cluster_id", "cluster_zones", "cluster_n")
+    return lookup_join(members, clusters, ["cluster_id"])
 
 
 def hops_to_hot_zone(

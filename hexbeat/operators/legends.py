@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
 from hexbeat.plans.tasks import ship_with_tasks
 
@@ -36,7 +37,9 @@ def legend_classes(counts: DataFrame, classes: int = 5) -> DataFrame:
         .withColumn("class_no", F.expr(f"CAST(smaller * {classes} DIV all_zones + 1 AS INT)"))
         .withColumn("class_max", F.max("n").over(Window.partitionBy("category", "class_no")))
     )
-    return counts.join(classified, ["category", "n"]).select("zone_id", "category", "n", "class_no", "class_max")
+    return lookup_join(counts, classified, ["category", "n"]).select(
+        "zone_id", "category", "n", "class_no", "class_max"
+    )
 
 
 def incident_concentration(counts: DataFrame, zones: DataFrame, percents: Sequence[int] = (25, 50, 80)) -> DataFrame:

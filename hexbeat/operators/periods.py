@@ -16,10 +16,13 @@ from hexbeat.functions.dates import DateSpan
 from hexbeat.functions.numbers import count_or_zero, round_half_even
 from hexbeat.operators.categories import category_totals
 from hexbeat.operators.counting import WEIGHT, categorised, condense, incident_count
+from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
-from hexbeat.plans.ordering import with_row_number
+from hexbeat.plans.ordering import with_preceding
 
 PERIODS = ("day", "week", "month")
+# For sorting, a date is divided into this many ranges of ``seq``, so that a very common one is shared by many tasks.
+SEQ_RANGES = 1024
 
 
 def date_span(incidents: DataFrame) -> DateSpan:
@@ -33,8 +36,25 @@ def latest_date(incidents: DataFrame, order_by: str | None = None) -> DataFrame:
 
 
 def sort_by_date(incidents: DataFrame) -> DataFrame:
-    """The incidents in date order, undated ones last, with their place in that order as ``sort_pos``."""
-    return with_row_number(incidents, [F.col("event_date").asc_nulls_last(), F.col("seq")], "sort_pos")
+    """Add ``sort_pos``, the place by date and ``seq`` with undated incidents last, and ``event_year``.
+
+    Each partition holds one stretch of places, in order within each year. Where the stretches begin is worked out from
+    counts alone, so the incidents are shuffled and sorted only once.
+    """
+    n_rows, low, high = incidents.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
+    seq_range = f"seq DIV {(high - low) // SEQ_RANGES + 1 if n_rows else 1} AS _range"
+    keyed = incidents.selectExpr("*", f"coalesce(unix_date(event_date), {2**31 - 1}) AS _day", seq_range)
+    block = ["_day", "_range"]
+    offsets = with_preceding(keyed.groupBy(*block).count(), block, "sum", "count", "_before").drop("count")
+
+    n_parts = int(incidents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = lookup_join(keyed, offsets, block).selectExpr(
+        "*", f"int(_before DIV {n_rows // n_parts + 1}) AS _part", "year(event_date) AS event_year"
+    )
+    within = F.row_number().over(Window.partitionBy("event_year", "_part", "_before").orderBy("seq"))
+    return placed.repartitionById(n_parts, "_part").select(
+        *incidents.columns, (F.col("_before") + within).alias("sort_pos"), "event_year"
+    )
 
 
 def complete_months(incidents: DataFrame, as_of: date | None = None) -> DataFrame:

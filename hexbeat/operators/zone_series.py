@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hexbeat.functions import dates
 from hexbeat.functions.numbers import count_or_zero
 from hexbeat.operators.counting import incident_count
+from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
 
 
@@ -61,8 +62,7 @@ def top_zones(zoned_incidents: DataFrame, places: int = 10) -> DataFrame:
     leaders = materialize(leaders.join(year_before.withColumnRenamed("n", "prior_n"), [*group, "zone_id"], "left"))
 
     prior_places = (
-        year_before.withColumnsRenamed({"zone_id": "rival_id", "n": "rival_n"})
-        .join(leaders, group)
+        lookup_join(year_before.withColumnsRenamed({"zone_id": "rival_id", "n": "rival_n"}), leaders, group)
         .where("rival_n > prior_n OR (rival_n = prior_n AND rival_id <= zone_id)")
         .groupBy(*group, "zone_id")
         .agg(F.count("*").alias("prior_place"))
