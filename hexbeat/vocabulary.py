@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 # Day, evening and night, as the sources spell them.
 SHIFTS = ("jour", "soir", "nuit")
 
-# A vocabulary is edited by hand and is compiled into plans as constants. A larger table is not a vocabulary.
-MAX_ENTRIES = 2_000
-
 
 class Entry(NamedTuple):
     kind: str
@@ -31,10 +28,8 @@ class Vocabulary:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Vocabulary:
-        rows = table.select(*Entry._fields).take(MAX_ENTRIES + 1)
-        if len(rows) > MAX_ENTRIES:
-            raise ValueError(f"A vocabulary holds at most {MAX_ENTRIES} entries")
-        return cls(rows)
+        """Load it whole. It is configuration, edited by hand, and does not grow with the data."""
+        return cls(table.select(*Entry._fields).collect())
 
     @property
     def languages(self) -> list[str]:

@@ -9,7 +9,7 @@ from hexbeat.functions.numbers import percent_change, round_half_even
 from hexbeat.functions.positions import SERVICE_AREA, Bounds
 from hexbeat.functions.text import field_name, parse_integer, parse_number
 from hexbeat.operators.labels import normalize_columns, translate_columns
-from hexbeat.vocabulary import MAX_ENTRIES, Vocabulary
+from hexbeat.vocabulary import Vocabulary
 from tests.builders import VOCABULARY, frame
 
 
@@ -96,7 +96,6 @@ def test_columns_are_translated_and_normalized(spark):
         translate_columns(wide.toDF("zone_id", "Dégradation", "Damage"), VOCABULARY, "en")
 
 
-def test_an_oversized_vocabulary_is_refused(spark):
-    entries = [("category", str(place), "fr", str(place), place) for place in range(MAX_ENTRIES + 1)]
-    with pytest.raises(ValueError, match="at most"):
-        Vocabulary.from_table(frame(spark, "vocabulary", entries))
+def test_a_large_vocabulary_is_loaded_whole(spark):
+    entries = [("category", str(place), "fr", str(place), place) for place in range(3_000)]
+    assert Vocabulary.from_table(frame(spark, "vocabulary", entries)).terms() == [term for _, term, *_ in entries]
