@@ -20,8 +20,11 @@ REVISIONS = Table(
     "revisions",
     f"seq bigint, {INCIDENT_VALUES_SCHEMA}, update_id bigint, issued_at timestamp_ntz, withdrawn boolean",
     key=("seq",),
+    ranged_by="seq",
+)
+ZONE_COUNTS = Table(
+    "zone_counts", "zone_id bigint, category string, n bigint", key=("zone_id", "category"), ranged_by="zone_id"
 )
-ZONE_COUNTS = Table("zone_counts", "zone_id bigint, category string, n bigint", key=("zone_id", "category"))
 
 
 def load_incidents(store: Store, incidents: DataFrame, zones: ShapeIndex | None = None) -> None:
@@ -31,7 +34,7 @@ def load_incidents(store: Store, incidents: DataFrame, zones: ShapeIndex | None
     with store.commit() as commit:
         commit.replace(REVISIONS, as_revisions(incidents))
         if zones is not None:
-            commit.replace(ZONE_COUNTS, zone_category_counts(point_in_zone(incidents, zones)))
+            commit.replace(ZONE_COUNTS, materialize(zone_category_counts(point_in_zone(incidents, zones))))
 
 
 def apply_updates(store: Store, updates: DataFrame, zones: ShapeIndex | None = None) -> None:
@@ -46,7 +49,7 @@ def apply_updates(store: Store, updates: DataFrame, zones: ShapeIndex | None = N
 
 def merge_updates(store: Store, commit: Commit, updates: DataFrame) -> DataFrame:
     """Write the updates that win to ``REVISIONS``, and return their net changes as weighted incidents."""
-    revisions = store.read(REVISIONS)
+    revisions = store.read(REVISIONS, touched_by=updates)
     winners = materialize(winning_updates(updates, revisions))
     commit.upsert(REVISIONS, winners)
     return net_changes(winners, revisions)

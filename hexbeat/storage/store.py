@@ -1,26 +1,32 @@
 """Parquet tables that a job changes together, batch by batch.
 
 A table is a list of Parquet folders in the manifest of a versioned folder. An upsert writes only the changed
-rows, however many are stored; reading lays the changes over the base rows.
+rows, however many are stored; reading lays the changes over the base rows. A large table is stored in sorted ranges of
+a column, so that a batch reads only the ranges that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.tasks import side_by_side
+from hexbeat.storage.files import Folder
 from hexbeat.storage.versions import Version, VersionedFolder
 
 # A table with this many folders of changes has them merged into one, which keeps read plans small.
 MAX_CHANGE_FOLDERS = 8
+ROWS_PER_RANGE = 2_000_000
+# Within the ranges that a batch touches, up to this many intervals of its values are used to skip row groups and pages.
+MAX_INTERVALS = 32
 
 
 @dataclass(frozen=True)
@@ -28,12 +34,15 @@ class Table:
     """A stored table. An upsert replaces all rows that share its non-null ``key``.
 
     ``large_groups`` says that one key may own a large part of the rows, so that joins on it need care.
+    ``ranged_by`` names an integer column, of the key if there is one, by which the table is partitioned and sorted
+    whenever it is written whole.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     large_groups: bool = False
+    ranged_by: str | None = None
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Just the table's columns, in its order and types."""
@@ -52,7 +61,7 @@ class Store:
     def tables(self) -> dict[str, Table]:
         """The tables that were ever written, by name."""
         return {
-            name: Table(name, entry["schema"], tuple(entry["key"]), entry["large_groups"])
+            name: Table(name, entry["schema"], tuple(entry["key"]), entry["large_groups"], entry.get("ranged_by"))
             for name, entry in self._entries().items()
         }
 
@@ -63,22 +72,29 @@ class Store:
         """A small value that an earlier commit stored with ``Commit.note``."""
         return self._version.state.get("notes", {}).get(name, default)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows; none if it was never written."""
-        folders = self._entries().get(table.name, {})
-        parts = [self._scan(folders["base"], table.schema)] if folders.get("base") else []
-        if folders.get("changes"):
-            changes, newest = self.newest_changes(table)
+    def read(self, table: Table, touched_by: DataFrame | None = None) -> DataFrame:
+        """The table's current rows; none if it was never written.
+
+        With ``touched_by``, only the stretches of the table that hold its values of ``ranged_by`` are read.
+        """
+        entry = self._entries().get(table.name, {"base": [], "changes": []})
+        width = entry.get("range_width")
+        ranges, wanted = _touched(table, width, touched_by) if width and touched_by else (F.lit(True), F.lit(True))
+        ranged, plain = (entry["base"][:1], entry["base"][1:]) if width else ([], entry["base"])
+        parts = [self._scan(ranged, f"{table.schema}, _range bigint").where(ranges & wanted)] if ranged else []
+        parts += [self._scan(plain, table.schema).where(wanted)] if plain else []
+        if entry["changes"]:
+            changes, newest = self.newest_changes(table, wanted)
             parts = [self._join(table, base, newest.drop("_version"), "left_anti") for base in parts]
             parts.append(changes.where(~F.col("_removed")))
         if not parts:
             return self.spark.createDataFrame([], table.schema).limit(0)
         return reduce(DataFrame.unionByName, map(table.conform, parts))
 
-    def newest_changes(self, table: Table) -> tuple[DataFrame, DataFrame]:
+    def newest_changes(self, table: Table, wanted: Column | str = "true") -> tuple[DataFrame, DataFrame]:
         """For an upserted table, the rows of each key's latest change, and the changed keys with its version."""
         folders = self._entries()[table.name]["changes"]
-        changes = self._scan(folders, f"{table.schema}, _version bigint, _removed boolean")
+        changes = self._scan(folders, f"{table.schema}, _version bigint, _removed boolean").where(wanted)
         newest = changes.groupBy(*table.key).agg(F.max("_version").alias("_version"))
         return (changes if len(folders) == 1 else self._join(table, changes, newest, "left_semi")), newest
 
@@ -115,8 +131,18 @@ class Store:
         return lookup_join(rows, keys, keys.columns, how) if table.large_groups else rows.join(keys, keys.columns, how)
 
 
+def _touched(table: Table, width: int, keys: DataFrame) -> tuple[Column, Column]:
+    """Tests for the ranges in which some keys fall, and for the stretch of values that they span in each."""
+    value = F.col(table.ranged_by)
+    spans = keys.groupBy(F.expr(f"{table.ranged_by} DIV {width}")).agg(F.min(value), F.max(value)).dropna()
+    spans = sorted(spans.collect())
+    step = len(spans) // MAX_INTERVALS + 1
+    intervals = [value.between(spans[at][1], spans[: at + step][-1][2]) for at in range(0, len(spans), step)]
+    return F.col("_range").isin([number for number, _, _ in spans]), reduce(or_, intervals, F.lit(False))
+
+
 class Commit:
-    """The writes of one version, one per table. They run when it ends, and until then the store reads as before."""
+    """The writes of one version. They run when it ends, and until then the store reads as before."""
 
     def __init__(self, store: Store, version: Version) -> None:
         self._store = store
@@ -128,7 +154,14 @@ class Commit:
         self._version.state.setdefault("notes", {})[name] = value
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._entry(table).update(base=[self._write(table.name, table.conform(rows))], changes=[])
+        """Write the table whole. The rows of a ranged table are measured first, so they should be cheap to compute."""
+        rows, width = table.conform(rows), None
+        if column := table.ranged_by:
+            n_rows, low, high = rows.agg(F.count("*"), F.min(column), F.max(column)).first()
+            width = (high - low) // (n_rows // ROWS_PER_RANGE + 1) + 1 if n_rows else 1
+            ranged = rows.selectExpr("*", f"{column} DIV {width} AS _range")
+            rows = ranged.hint("rebalance", "_range").sortWithinPartitions("_range", column)
+        self._entry(table).update(base=[self._write(table.name, rows)], changes=[], range_width=width)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table that is never upserted."""
@@ -141,13 +174,40 @@ class Commit:
             return
         changes = table.conform(rows).withColumn("_removed", F.lit(False))
         if cleared is not None:
-            removals = cleared.select(*table.key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
+            changes = changes.unionByName(_removals(table, cleared), allowMissingColumns=True)
+        self._add_changes(table, self._write(table.name, self._stamped(changes)))
+
+    def clear(self, table: Table, keys: DataFrame) -> None:
+        """Remove the rows with these keys that earlier versions stored."""
+        if self._store.has(table):
+            self._add_changes(table, self._write(f"{table.name}-cleared", self._stamped(_removals(table, keys))))
+
+    def divide(self, rows: DataFrame, table_name: Column, tables: Sequence[Table]) -> None:
+        """Compute ``rows`` once, and add each to the table that it names: as an upsert if that has a key."""
+        root, folder = self._store.root, f"{self._version.folder}/divided"
+        marked = self._stamped(rows.withColumns({"_table": table_name, "_removed": F.lit(False)}))
+
+        def write() -> None:
+            marked.write.partitionBy("_table").parquet(f"{root}/{folder}")
+            for table in tables:
+                Folder(self._store.spark, f"{root}/{folder}/_table={table.name}").make()
+
+        self.writes.append(write)
+        for table in tables:
+            if table.key and self._store.has(table):
+                self._add_changes(table, f"{folder}/_table={table.name}")
+            else:
+                self._entry(table)["base"].append(f"{folder}/_table={table.name}")
+
+    def _stamped(self, changes: DataFrame) -> DataFrame:
+        return changes.selectExpr("*", f"{self._version.number}L AS _version")
+
+    def _add_changes(self, table: Table, folder: str) -> None:
         folders = self._entry(table)["changes"]
         if len(folders) >= MAX_CHANGE_FOLDERS:
             merged, _ = self._store.newest_changes(table)
             folders[:] = [self._write(f"{table.name}-merged", merged)]
-        folders.append(self._write(table.name, changes.selectExpr("*", f"{self._version.number}L AS _version")))
+        folders.append(folder)
 
     def _entry(self, table: Table) -> dict:
         """The table's part of the manifest: its definition, its ``base`` folders and its folders of ``changes``."""
@@ -156,5 +216,10 @@ class Commit:
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{self._version.folder}/{name}"
-        self.writes.append(lambda: rows.write.parquet(f"{self._store.root}/{folder}"))
+        writer = rows.write.partitionBy("_range") if "_range" in rows.columns else rows.write
+        self.writes.append(lambda: writer.parquet(f"{self._store.root}/{folder}"))
         return folder
+
+
+def _removals(table: Table, keys: DataFrame) -> DataFrame:
+    return keys.select(*table.key, F.lit(True).alias("_removed"))

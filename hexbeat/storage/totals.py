@@ -21,10 +21,9 @@ def add_to_totals(
     The columns named in ``maxima`` keep their greatest value; the others are summed. A row whose sums all reach
     zero is removed.
     """
-    totals = increments
+    totals = increments = materialize(increments)
     if store.has(table):
-        increments = materialize(increments)
-        totals = store.read(table).join(increments, list(table.key), "left_semi").unionByName(increments)
+        totals = store.read(table, increments).join(increments, list(table.key), "left_semi").unionByName(increments)
     sums = [name for name in increments.columns if name not in (*table.key, *maxima)]
     measures = [F.sum(name).alias(name) for name in sums] + [F.max(name).alias(name) for name in maxima]
     totals = totals.groupBy(*table.key).agg(*measures)

@@ -1,8 +1,8 @@
 """Zone tables that follow a stream of incidents.
 
 An incident counts however late it is, so no watermark could ever release state. The running results therefore live
-in the stored tables rather than on the executors, and each batch rewrites only the rows that it touches. The
-spatial join runs per batch, against an index that is built once.
+in the stored tables rather than on the executors, and each batch reads and rewrites only the zones that it touches.
+The spatial join runs per batch, against an index that is built once.
 """
 
 from __future__ import annotations
@@ -26,10 +26,12 @@ from hexbeat.streaming.sink import advance_date, start_into_store
 PAIR = ("zone_id", "category")
 _PAIR_SCHEMA = "zone_id bigint, category string"
 
-LIVE_COUNTS = Table("live_counts", f"{_PAIR_SCHEMA}, n bigint, latest_date date", PAIR)
-RECENT_DAYS = Table("recent_days", f"{_PAIR_SCHEMA}, event_date date, {WEIGHT} bigint")
+LIVE_COUNTS = Table("live_counts", f"{_PAIR_SCHEMA}, n bigint, latest_date date", PAIR, ranged_by="zone_id")
+RECENT_DAYS = Table("recent_days", f"{_PAIR_SCHEMA}, event_date date, {WEIGHT} bigint", ranged_by="zone_id")
 ALERTS = Table("alerts", f"{_PAIR_SCHEMA}, n_current bigint, n_prior bigint, pct_change double", PAIR)
-RUNS = Table("runs", f"{_PAIR_SCHEMA}, first_date date, last_date date, n bigint", (*PAIR, "first_date"))
+RUNS = Table(
+    "runs", f"{_PAIR_SCHEMA}, first_date date, last_date date, n bigint", (*PAIR, "first_date"), ranged_by="zone_id"
+)
 EPISODES = Table("episodes", RUNS.schema, RUNS.key)
 
 
@@ -67,8 +69,10 @@ def start_change_alerts(
         comparison = Comparison.ending(anchor, months)
         in_reach = F.col("event_date") >= date_literal(comparison.prior.start)
         arrived = condense(categorised(point_in_zone(batch.where(in_reach), zones)), *PAIR, "event_date")
-        days, standing = store.read(RECENT_DAYS).where(in_reach).unionByName(arrived), store.read(ALERTS)
-        if comparison.prior == Comparison.ending(before, months).prior:
+        windows_stand = comparison.prior == Comparison.ending(before, months).prior
+        stored = store.read(RECENT_DAYS, arrived if windows_stand else None)
+        days, standing = stored.where(in_reach).unionByName(arrived), store.read(ALERTS)
+        if windows_stand:
             commit.append(RECENT_DAYS, arrived)
             touched = arrived.select(*PAIR).distinct()
             days, standing = (rows.join(touched, list(PAIR), "left_semi") for rows in (days, standing))
@@ -95,7 +99,7 @@ def start_zone_episodes(
 
     def merge_batch(batch: DataFrame, store: Store, commit: Commit) -> None:
         arrived = materialize(daily_runs(point_in_zone(batch, zones)))
-        reached = materialize(runs_within_reach(store.read(RUNS), arrived, max_gap_days))
+        reached = materialize(runs_within_reach(store.read(RUNS, arrived), arrived, max_gap_days))
         runs = materialize(merge_runs(arrived.unionByName(reached), max_gap_days))
         is_episode = F.col("n") >= min_incidents
         commit.upsert(RUNS, runs, cleared=reached)

@@ -63,6 +63,26 @@ def test_totals_that_reach_zero_disappear(spark, tmp_path):
     assert rows_of(store.read(SCORES)) == [("b", 2), ("c", 5)]
 
 
+def test_a_small_batch_reads_only_the_ranges_that_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hexbeat.storage.store.ROWS_PER_RANGE", 101)
+    table, store = Table("totals", "id bigint, n bigint", key=("id",), ranged_by="id"), Store(spark, str(tmp_path))
+    with store.commit() as commit:
+        add_to_totals(store, commit, table, spark.range(1_000).selectExpr("id", "1L AS n"))
+    assert len(list(tmp_path.rglob("_range=*"))) == 10
+
+    # The other ranges are corrupted on purpose, so that reading any of them would fail.
+    others = {path: path.read_bytes() for path in tmp_path.rglob("_range=[!27]/*.parquet")}
+    for path in others:
+        path.write_bytes(b"unreadable")
+    touched = [*range(200, 205), *range(795, 800)]
+    for _ in range(2):
+        with store.commit() as commit:
+            add_to_totals(store, commit, table, frame(spark, table.schema, [(key, 5) for key in touched]))
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert rows_of(store.read(table)) == [(key, 11 if key in touched else 1) for key in range(1_000)]
+
+
 def test_nothing_published_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         published(spark, str(tmp_path))
