@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hexbeat.operators.releases import superseding_releases
-from hexbeat.plans.joins import lookup_join
+from hexbeat.plans.joins import lookup_join, measure_bytes
 from hexbeat.sources.downloads import FILES_SCHEMA, Downloads, read_downloads
 from hexbeat.sources.shapefiles import read_layer_files, zone_ids, zone_layer_scan
 from hexbeat.sources.tables import INCIDENT_VALUES, INCIDENT_VALUES_SCHEMA, POLYGONS_TYPE
 from hexbeat.storage.store import Commit, Store, Table
 
 LOADED_FILES = Table("files", f"{FILES_SCHEMA}, readable boolean")
+QUARANTINED_FILES = Table("misnamed_files", "name string, reason string")
 QUARANTINED_RECORDS = Table("quarantine", "file_id bigint, record_no bigint, status string, raw string")
 RECORDS = Table("records", f"file_id bigint, record_no bigint, {INCIDENT_VALUES_SCHEMA}")
 CURRENT_RECORDS = Table(
@@ -34,7 +36,7 @@ def ingest_downloads(spark: SparkSession, landing_dir: str, store_dir: str) -> S
     store = Store(spark, store_dir)
     downloads = _new_downloads(store, landing_dir)
     with store.commit() as commit:
-        commit.append(RECORDS, downloads.incidents)
+        _store_or_quarantine(commit, downloads.records.drop("publisher", "released_on"), RECORDS)
         record_arrival(commit, downloads)
     return store
 
@@ -47,21 +49,30 @@ def refresh_releases(spark: SparkSession, landing_dir: str, store_dir: str) -> S
     store = Store(spark, store_dir)
     downloads = _new_downloads(store, landing_dir)
     newer = superseding_releases(downloads.files, store.read(LOADED_FILES))
+    current = newer.selectExpr("file_id", "true AS is_current")
+    records = lookup_join(downloads.records, current, ["file_id"], "left", lookup_bytes=measure_bytes(current))
     with store.commit() as commit:
-        commit.upsert(CURRENT_RECORDS, lookup_join(downloads.incidents, newer, ["file_id"]), cleared=newer)
+        commit.clear(CURRENT_RECORDS, newer)
+        _store_or_quarantine(commit, records.where("is_current OR status != 'ok'").drop("is_current"), CURRENT_RECORDS)
         record_arrival(commit, downloads)
     return store
 
 
 def record_arrival(commit: Commit, downloads: Downloads) -> None:
-    """Mark files as loaded and quarantine their rejected lines, in the commit that stores what came of them."""
+    """Mark files as loaded, in the commit that stores what came of them, and list those that are still misnamed."""
     commit.append(LOADED_FILES, downloads.files)
-    commit.append(QUARANTINED_RECORDS, downloads.rejected)
+    commit.replace(QUARANTINED_FILES, downloads.misnamed)
 
 
-def as_incidents(records: DataFrame) -> DataFrame:
+def _store_or_quarantine(commit: Commit, records: DataFrame, table: Table) -> None:
+    destination = F.when(F.col("status") == "ok", table.name).otherwise(QUARANTINED_RECORDS.name)
+    commit.divide(records, destination, [table, QUARANTINED_RECORDS])
+
+
+def as_incidents(records: DataFrame, *keep: str) -> DataFrame:
     """Stored records as an incident table whose ``seq`` orders them by file, then by record."""
-    return records.selectExpr("CAST(file_id AS DECIMAL(19)) * 1000000000000000 + record_no AS seq", *INCIDENT_VALUES)
+    seq = "CAST(file_id AS DECIMAL(19)) * 1000000000000000 + record_no AS seq"
+    return records.selectExpr(*keep, seq, *INCIDENT_VALUES)
 
 
 def ingest_layers(spark: SparkSession, landing_dir: str, store_dir: str) -> Store:

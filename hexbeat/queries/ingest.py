@@ -71,7 +71,7 @@ INCIDENT_CSV_SCAN_SQL = f"SELECT * FROM {SOUND_RECORDS}"
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text in the files' date column, the date that it is read as, or null, and how often it occurs."""
     lines = download_lines(csv_records.text_lines(spark.read, inputs.landed_downloads(spark, data_dir)))
-    records = csv_records.text_records(lines).where("readable AND well_formed AND record_no > 0")
+    records = csv_records.text_records(lines, csv_records.file_splits(lines)).where("readable AND well_formed")
     texts = records.groupBy(F.col("event_date").alias("date_text")).agg(F.count("*").alias("n"))
     return texts.select("date_text", parse_date(F.col("date_text"), strict=False).alias("event_date"), "n")
 

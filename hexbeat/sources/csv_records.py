@@ -2,7 +2,8 @@
 
 Spark's CSV reader binds one column order to all files and cannot number records, while these files each have their
 own order. They are therefore read as lines, which still splits a large file among tasks, and parsed with built-in
-expressions against their own header.
+expressions against their own header. A first scan takes only the header and the number of lines of each split. The
+second parses, and nothing is stored in between.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ from pyspark.sql.streaming import DataStreamReader
 from hexbeat.functions.dates import parse_date
 from hexbeat.functions.text import parse_integer, parse_number
 from hexbeat.plans.joins import lookup_join
-from hexbeat.plans.lineage import materialize
-from hexbeat.plans.tasks import spread
 from hexbeat.sources.tables import INCIDENT_VALUES
 
 ENCODING = "ISO-8859-1"
@@ -29,9 +28,6 @@ HEADERS = {
     "lat": "LAT",
 }
 
-# Lines are dealt out to the cores in runs of this many, so that a long file is shared like many short ones.
-LINES_PER_RUN = 1_024
-
 # A field is quoted, with quotes doubled inside, or has no quote at all. A backslash is an ordinary character.
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
@@ -46,44 +42,50 @@ def keyed_lines(lines: DataFrame, file_key: Column) -> DataFrame:
     return lines.select(file_key.alias("file"), F.col("_metadata.file_block_start").alias("split"), "value")
 
 
-def text_records(lines: DataFrame) -> DataFrame:
-    """Number ``keyed_lines`` within their file and pick out their fields by header name, still as text.
+def file_splits(lines: DataFrame) -> DataFrame:
+    """Per ``file`` and ``split`` of ``keyed_lines``: how to number its lines, and where each field stands.
 
-    Empty lines are skipped, and the header is ``record_no`` 0. ``readable`` says that the file has all the
-    headers, and ``well_formed`` that the line has sound quoting and as many fields as its header.
+    ``readable`` says that the file has all the headers, and ``is_first`` that this split holds them.
     """
-    lines = (
-        lines.where(~F.col("value").isin("", "\r"))
-        .selectExpr("file", "split", f"decode(binary(value), '{ENCODING}') AS raw")
-        .withColumn("raw", F.expr(r"IF(endswith(raw, '\r'), left(raw, length(raw) - 1), raw)"))
-        .withColumn("line_id", F.monotonically_increasing_id())
-    )
-    lines = materialize(spread(lines, F.expr(f"line_id DIV {LINES_PER_RUN}")))
-
-    # Within a split, ids are consecutive. One row per split then turns them into record numbers without a sort.
     in_file = Window.partitionBy("file").orderBy("split")
-    splits = (
-        lines.groupBy("file", "split")
-        .agg(F.count("*").alias("size"), F.min("line_id").alias("first_id"), F.min_by("raw", "line_id").alias("first"))
-        .withColumn("shift_by", F.sum("size").over(in_file) - F.col("size") - F.col("first_id"))
-        .withColumn("header", _fields(F.first("first").over(in_file)))
+    places = [f"int(array_position(header, '{header}')) AS {name}_at" for name, header in HEADERS.items()]
+    return (
+        _identified(lines)
+        .groupBy("file", "split")
+        .agg(F.expr("count(*) AS size"), F.expr("min(line_id) AS first_id"), F.expr("min_by(value, line_id) AS first"))
+        .withColumn("before", F.sum("size").over(in_file) - F.col("size"))
+        .withColumn("first", F.first("first").over(in_file))
+        .withColumn("header", _fields(_decoded("first")))
         .withColumn("header", F.expr(f"transform(header, name -> {_unquoted('name')})"))
         .selectExpr(
             "file",
             "split",
-            "shift_by",
+            "before = 0 AS is_first",
+            "before - first_id AS shift_by",
             "array_size(header) AS n_fields",
-            *[f"int(array_position(header, '{header}')) AS {name}_at" for name, header in HEADERS.items()],
+            *places,
         )
+        .selectExpr("*", f"(least({', '.join(f'{name}_at' for name in HEADERS)}) > 0) IS TRUE AS readable")
     )
+
+
+def text_records(lines: DataFrame, splits: DataFrame, *keep: str) -> DataFrame:
+    """Number the ``keyed_lines`` of some ``file_splits``, and pick out their fields by header name, still as text.
+
+    Empty lines are skipped. The first line is ``record_no`` 0, and is left out if it is a ``readable`` header.
+    ``well_formed`` says that a line has sound quoting and as many fields as its header.
+    """
     return (
-        lookup_join(lines, splits, ["file", "split"])
+        lookup_join(_identified(lines), splits, ["file", "split"])
+        .withColumn("record_no", F.col("line_id") + F.col("shift_by"))
+        .where("record_no > 0 OR NOT readable")
+        .withColumn("raw", _decoded("value"))
         .withColumn("fields", _fields(F.col("raw")))
         .selectExpr(
-            "file",
-            "line_id + shift_by AS record_no",
+            *keep,
+            "record_no",
             "raw",
-            f"(least({', '.join(f'{name}_at' for name in HEADERS)}) > 0) IS TRUE AS readable",
+            "readable",
             "(array_size(fields) = n_fields) IS TRUE AS well_formed",
             *[f"get(fields, {name}_at - 1) AS {name}" for name in HEADERS],
         )
@@ -91,17 +93,16 @@ def text_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_records(lines: DataFrame) -> DataFrame:
-    """``file``, ``record_no``, ``status``, and either the typed values or the ``raw`` text of each record.
+def typed_records(lines: DataFrame, splits: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep``, ``record_no``, ``status``, and either the typed values or the ``raw`` text of each record.
 
     ``status`` is ``ok``, ``bad_fields`` or ``bad_date``. A precinct or coordinate that is no number only becomes
-    null. A readable file's header has the status ``header``; every line of any other file has ``bad_file``.
+    null. Every line of a file that is not readable has ``bad_file``.
     """
-    records = text_records(lines).withColumn("day", parse_date(F.col("event_date"), strict=False))
+    records = text_records(lines, splits, *keep).withColumn("day", parse_date(F.col("event_date"), strict=False))
     status = """
         CASE
             WHEN NOT readable THEN 'bad_file'
-            WHEN record_no = 0 THEN 'header'
             WHEN NOT well_formed THEN 'bad_fields'
             WHEN event_date IS NOT NULL AND day IS NULL THEN 'bad_date'
             ELSE 'ok'
@@ -116,8 +117,9 @@ def typed_records(lines: DataFrame) -> DataFrame:
         "lat": parse_number(F.col("lat")),
     }
     ok = F.col("status") == "ok"
-    return records.withColumn("status", F.expr(status)).select(
-        "file",
+    # The generator holds back filters on the status, which would be pushed down with copies of all the parsing.
+    return records.withColumn("status", F.explode(F.array(F.expr(status)))).select(
+        *keep,
         "record_no",
         "status",
         F.when(~ok, F.col("raw")).alias("raw"),
@@ -127,10 +129,21 @@ def typed_records(lines: DataFrame) -> DataFrame:
 
 def incident_csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """The sound records of one CSV file or a folder of them, as incidents. ``seq`` is the file and record number."""
-    records = materialize(typed_records(keyed_lines(text_lines(spark.read, path), F.col("_metadata.file_path"))))
+    lines = keyed_lines(text_lines(spark.read, path), F.col("_metadata.file_path"))
+    records = typed_records(lines, file_splits(lines), "file")
     return records.where("status = 'ok'").select(F.struct("file", "record_no").alias("seq"), *INCIDENT_VALUES)
 
 
+def _identified(lines: DataFrame) -> DataFrame:
+    """The lines that are not empty. Their ids are consecutive within a split, and the same in every scan."""
+    return lines.where(~F.col("value").isin("", "\r")).withColumn("line_id", F.monotonically_increasing_id())
+
+
+def _decoded(line: str) -> Column:
+    length = rf"octet_length({line}) - int(endswith({line}, '\r'))"
+    return F.expr(f"decode(substr(binary({line}), 1, {length}), '{ENCODING}')")
+
+
 def _fields(line: Column) -> Column:
     """A line's fields with their quotes still on, or null if its quoting is broken."""
     return F.when(~line.contains('"'), F.split(line, ",")).when(

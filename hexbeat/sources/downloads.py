@@ -2,45 +2,48 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hexbeat.functions.dates import parse_date
 from hexbeat.plans.lineage import materialize
-from hexbeat.sources.csv_records import keyed_lines, text_lines, typed_records
-from hexbeat.sources.landing import binary_files, listed_names, listing_table
+from hexbeat.sources.csv_records import file_splits, keyed_lines, text_lines, typed_records
+from hexbeat.sources.landing import binary_files, listed_files, unescaped, with_stem_text
 from hexbeat.sources.tables import INCIDENT_VALUES
 
 FILES_SCHEMA = "file_id bigint, publisher string, released_on date"
+RELEASE = ["file_id", "publisher", "released_on"]
+# To skip loaded files without listing ids, the new ones are summed up as their remainders by this number.
+ID_SLOTS = 4096
 
-_NAME = re.compile(r"(-?\d+)_(\d{4}-\d\d-\d\d)_(.*)\.csv", re.DOTALL)
-_FILE_ID = "CAST(substring_index(_metadata.file_name, '_', 1) AS BIGINT)"
+_NAME = r"\A(-?\d+)_(\d{4}-\d\d-\d\d)_(.*)\.csv\z"
 
 
 @dataclass(frozen=True)
 class Downloads:
-    """Parsed downloads.
+    """Downloads whose headers have been read. Their records are parsed when they are used.
 
-    ``files`` has one row per file: ``FILES_SCHEMA`` and ``readable``. ``records`` has ``file_id`` and the rest of
-    ``csv_records.typed_records``, without the headers; an empty file has one ``bad_file`` row.
+    ``files`` has one row per file: ``FILES_SCHEMA`` and ``readable``. ``records`` has ``FILES_SCHEMA`` and the rest of
+    ``csv_records.typed_records``, without the headers; an empty file has one ``bad_file`` row. ``misnamed`` has the
+    ``name`` of every landed file that cannot be loaded under it, and the ``reason``.
     """
 
     files: DataFrame
     records: DataFrame
+    misnamed: DataFrame
 
     @classmethod
     def parse(cls, lines: DataFrame, listing: DataFrame) -> Downloads:
-        """Parse ``download_lines``. ``listing`` describes the same files, and any empty ones that belong with them."""
-        records = materialize(typed_records(lines).withColumnRenamed("file", "file_id"))
-        files = materialize(listing.join(records.where("record_no = 0").select("file_id", "status"), "file_id", "left"))
-        empty = files.where("status IS NULL").selectExpr("file_id", "0L AS record_no", "'bad_file' AS status")
-        return cls(
-            files.withColumn("readable", F.col("status").eqNullSafe("header")).drop("status"),
-            records.where("status != 'header'").unionByName(empty, allowMissingColumns=True),
-        )
+        """Parse the ``download_lines`` of the files in ``listing``, a part of ``list_downloads``, and no others."""
+        named = listing.where("fault IS NULL").select("file", *RELEASE)
+        splits = materialize(named.join(file_splits(lines), "file", "left"))
+        files = splits.where("is_first IS NOT FALSE").selectExpr(*RELEASE, "readable IS TRUE AS readable")
+        empty = splits.where("split IS NULL").selectExpr(*RELEASE, "0L AS record_no", "'bad_file' AS status")
+        records = typed_records(lines, splits, *RELEASE).unionByName(empty, allowMissingColumns=True)
+        misnamed = listing.where("fault IS NOT NULL").select(unescaped(F.col("file_name")), "fault")
+        return cls(files, records, misnamed.toDF("name", "reason"))
 
     @property
     def incidents(self) -> DataFrame:
@@ -54,36 +57,48 @@ class Downloads:
 
 
 def download_lines(lines: DataFrame) -> DataFrame:
-    """``csv_records.keyed_lines`` with the file id as the key."""
-    return keyed_lines(lines, F.expr(_FILE_ID))
+    """``csv_records.keyed_lines`` with a hash of the file name as the key."""
+    return keyed_lines(lines, F.xxhash64("_metadata.file_name"))
 
 
-def list_downloads(scan: DataFrame) -> DataFrame:
-    """``FILES_SCHEMA`` for every file of a scan of the landing folder. A misnamed file is an error."""
-    rows = []
-    for name in listed_names(scan).values():
-        if not (parts := _NAME.fullmatch(name)):
-            raise ValueError(f"{name!r} is not named <file id>_<yyyy-MM-dd>_<publisher>.csv")
-        rows.append({"file_id": int(parts[1]), "released_on": date.fromisoformat(parts[2]), "publisher": parts[3]})
-    if len({row["file_id"] for row in rows}) < len(rows):
-        raise ValueError("Two landed downloads have the same file id")
-    return listing_table(scan.sparkSession, rows, FILES_SCHEMA)
+def list_downloads(scan: DataFrame, landing_dir: str, known: DataFrame | None = None) -> DataFrame:
+    """The scanned files that are not among the ``known``: ``file_name``, its hash ``file``, and ``FILES_SCHEMA``.
+
+    ``fault`` says what is wrong with a name, if anything. Of several files with one id, only one that was loaded
+    before the others landed counts.
+    """
+    parts = [F.regexp_extract("file_name", _NAME, group) for group in (1, 2, 3)]
+    files = listed_files(scan).select(
+        "file_name",
+        F.xxhash64("file_name").alias("file"),
+        parts[0].try_cast("long").alias("file_id"),
+        parse_date(parts[1], strict=False).alias("released_on"),
+        parts[2].alias("stem"),
+    )
+    files = with_stem_text(files, landing_dir, "publisher")
+    if known is not None:
+        files = files.join(known.selectExpr(*RELEASE, "true AS loaded"), RELEASE, "full")
+    sound = F.expr("file_id IS NOT NULL AND released_on IS NOT NULL")
+    n_with_id = F.count("*").over(Window.partitionBy(F.when(sound, F.col("file_id")).otherwise(F.col("file"))))
+    fault = F.when(~sound, "not named <file id>_<yyyy-MM-dd>_<publisher>.csv").when(n_with_id > 1, "repeated file id")
+    judged = files.withColumn("fault", fault)
+    return judged if known is None else judged.where("loaded IS NULL").drop("loaded")
 
 
-def list_downloads_with_size(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """``list_downloads`` with each file's ``length`` in bytes. No file is opened."""
-    scan = binary_files(spark, landing_dir, "*.csv")
-    lengths = scan.select(F.expr(_FILE_ID).alias("file_id"), "length")
-    return list_downloads(scan).join(lengths, "file_id", "left").fillna({"length": 0})
+def filled_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A scan with the ``file`` key of each download that is not empty. No file is opened."""
+    return binary_files(spark, landing_dir, "csv").select(F.xxhash64("_metadata.file_name").alias("file"))
 
 
 def read_downloads(spark: SparkSession, landing_dir: str, known: DataFrame | None = None) -> Downloads:
-    """Parse the files of a landing folder. Those whose ``file_id`` is in ``known`` are not even opened."""
+    """The files of a landing folder, but for those in ``known``, most of which are not even opened."""
     lines = text_lines(spark.read, landing_dir)
-    listing = list_downloads(lines)
+    listing = list_downloads(lines, landing_dir, known)
     if known is not None:
-        listing = materialize(listing.join(known, "file_id", "left_anti"))
-        # Only a literal list prunes files. It is no longer than the file listing that Spark already holds.
-        new_ids = ", ".join(str(row.file_id) for row in listing.select("file_id").collect())
-        lines = lines.where(f"{_FILE_ID} IN ({new_ids or 'NULL'})")
+        listing = materialize(listing)
+        summary = F.min("file_id"), F.max("file_id"), F.collect_set(F.col("file_id") % ID_SLOTS)
+        lowest, highest, slots = listing.where("fault IS NULL").agg(*summary).first()
+        file_id = "try_cast(substring_index(_metadata.file_name, '_', 1) AS BIGINT)"
+        lines = lines.where(F.expr(file_id).between(lowest, highest))
+        lines = lines.where(f"{file_id} % {ID_SLOTS} IN ({', '.join(map(str, slots)) or 'NULL'})")
     return Downloads.parse(download_lines(lines), listing)

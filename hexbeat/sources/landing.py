@@ -1,40 +1,54 @@
-"""File names in landing folders. A name carries what is known about the file, percent-encoded where it must be."""
+"""File names in landing folders. A name carries what is known about the file, percent-encoded where it must be.
 
-from __future__ import annotations
-
-from urllib.parse import quote, unquote
+A text that cannot start a file name, being empty, hidden or too long, goes by an alias that starts with ``@``. The
+sidecar file ``<alias>.name`` holds the text itself in UTF-8, and must land first.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from __future__ import annotations
 
-from hexbeat.plans.tasks import ship_with_tasks
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-ship_with_tasks(__name__)
+SIDECAR = "name"
+MAX_STEM_LENGTH = 150
 
 
-def binary_files(spark: SparkSession, landing_dir: str, pattern: str) -> DataFrame:
-    """A scan with one row per non-empty file whose name matches a glob pattern."""
+def binary_files(spark: SparkSession, landing_dir: str, *extensions: str) -> DataFrame:
+    """A scan with one row per non-empty file that has one of the extensions."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return spark.read.load(landing_dir, "binaryFile", schema, pathGlobFilter=pattern)
-
+    return spark.read.load(landing_dir, "binaryFile", schema, pathGlobFilter=f"*.{{{','.join(extensions)}}}")
 
-def encode_name(text: str) -> str:
-    """Any text as part of a file name. A leading dot or underscore is encoded too, or Spark would skip the file."""
-    encoded = quote(text, safe="")
-    return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded.startswith((".", "_")) else encoded
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark listed for a scan, and its ``file_name`` as in ``_metadata``.
 
-def listed_names(scan: DataFrame) -> dict[str, str]:
-    """The files that Spark listed for a scan: each one's ``_metadata.file_name``, and its decoded name.
-
-    This is the only way to see empty files, as they give a scan no rows.
+    This is the only way to see empty files, as they give a scan no rows. The listing never leaves the JVM.
     """
-    names = (uri.rsplit("/", 1)[1] for uri in scan.inputFiles())
-    return {name: unquote(unquote(name)) for name in names}
-
-
-def listing_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    """What the file names say, as a table."""
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema))))
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(listed, spark).selectExpr("value AS uri", "substring_index(value, '/', -1) AS file_name")
+
+
+def file_stem(text: Column) -> Column:
+    """Any text as part of a file name."""
+    encoded = F.replace(F.replace(F.url_encode(text), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
+    usable = encoded.rlike("^[^._]") & (F.length(encoded) <= MAX_STEM_LENGTH)
+    return F.when(usable, encoded).otherwise(F.concat(F.lit("@"), F.sha2(text, 256)))
+
+
+def with_stem_text(files: DataFrame, landing_dir: str, name: str) -> DataFrame:
+    """Turn ``stem``, a part of a ``file_name``, into the column ``name`` with the text that it stands for."""
+    sidecars = binary_files(files.sparkSession, landing_dir, SIDECAR)
+    named = files.withColumn(name, unescaped(unescaped(F.col("stem"))))
+    if not len(sidecars._jdf.inputFiles()):
+        return named.drop("stem")
+    contents = sidecars.selectExpr("_metadata.file_name", "string(content) AS aliased")
+    aliases = listed_files(sidecars).join(contents, "file_name", "left")
+    aliases = aliases.selectExpr("substring_index(file_name, '.', 1) AS stem", "coalesce(aliased, '') AS aliased")
+    return named.join(aliases, "stem", "left").withColumn(name, F.coalesce("aliased", name)).drop("stem", "aliased")
+
+
+def unescaped(text: Column) -> Column:
+    """Undo one layer of percent-encoding, or leave a text as it is if it is not properly encoded."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

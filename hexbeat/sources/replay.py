@@ -7,22 +7,29 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexbeat.sources.landing import encode_name
+from hexbeat.sources.landing import SIDECAR, file_stem
 from hexbeat.sources.shapefiles import EXTENSIONS
 from hexbeat.storage.blobs import write_files
 
 
 def land_downloads(incident_files: DataFrame, landing_dir: str) -> None:
     """Unpack rows of the ``incident_files`` table into a landing folder, byte for byte."""
-    name = "concat(file_id, '_', released_on, '_', publisher, '.csv') AS name"
-    write_files(incident_files.selectExpr(name, "content"), landing_dir, encode_name)
+    name = "concat(file_id, '_', released_on, '_', stem, '.csv')"
+    _land(incident_files, "publisher", {name: "coalesce(content, X'')"}, landing_dir)
 
 
 def land_layers(zone_files: DataFrame, landing_dir: str) -> None:
     """Unpack rows of the ``zone_files`` table into a landing folder, byte for byte."""
-    parts = ", ".join(f"concat(layer, '.{kind}'), binary({kind})" for kind in EXTENSIONS)
-    files = zone_files.selectExpr(f"stack({len(EXTENSIONS)}, {parts}) AS (name, content)")
-    write_files(files.where("content IS NOT NULL"), landing_dir, encode_name)
+    _land(zone_files, "layer", {f"concat(stem, '.{kind}')": kind for kind in EXTENSIONS}, landing_dir)
+
+
+def _land(archive: DataFrame, named_after: str, contents: dict[str, str], landing_dir: str) -> None:
+    """Write each row's files, given as SQL for their names and contents, after the sidecar that their stem may need."""
+    contents = {f"concat(stem, '.{SIDECAR}')": f"IF(stem LIKE '@%', {named_after}, NULL)"} | contents
+    parts = ", ".join(f"{name}, binary({content})" for name, content in contents.items())
+    named = archive.withColumn("stem", file_stem(F.col(named_after)))
+    files = named.selectExpr(f"stack({len(contents)}, {parts}) AS (name, content)")
+    write_files(files.where("content IS NOT NULL"), landing_dir)
 
 
 def successive_batches(table: DataFrame, arrival: str, n_batches: int) -> list[DataFrame]:

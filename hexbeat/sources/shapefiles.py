@@ -1,11 +1,12 @@
 """Zone layers: polygon shapefiles that land as ``<layer>.shp``, ``.shx``, ``.dbf`` and optionally ``.prj``, ``.cpg``.
 
-A file, which the format limits to 2 GB, is only cut up where it is read. The pieces are shuffled before they are
-decoded, so one large layer is shared by all cores.
+Only addresses and ranges of record numbers are shuffled. Each task reads the bytes of its own records, so one large
+layer is shared by all cores and no file is ever held whole.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -16,12 +17,20 @@ from pyspark.sql.types import StructType
 
 from hexbeat.functions.positions import WGS84_SRID
 from hexbeat.functions.text import parse_number
+from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
 from hexbeat.plans.ordering import with_preceding
 from hexbeat.plans.tasks import ship_with_tasks
-from hexbeat.sources.landing import binary_files, listed_names, listing_table
-from hexbeat.sources.shapefile_format import DECODING_ERRORS, attribute_column, cut_into_chunks, decode_polygons
+from hexbeat.sources.landing import binary_files, listed_files, with_stem_text
+from hexbeat.sources.shapefile_format import (
+    DECODING_ERRORS,
+    attribute_column,
+    count_records,
+    decode_polygons,
+    read_records,
+)
 from hexbeat.sources.tables import POLYGONS_TYPE
+from hexbeat.storage.blobs import open_file
 
 ship_with_tasks(__name__)
 
@@ -29,24 +38,19 @@ EXTENSIONS = ("shp", "shx", "dbf", "prj", "cpg")
 # The attributes that hold a zone's residents and its name.
 POPULATION_ATTRIBUTE = "POP"
 NAME_ATTRIBUTE = "NOM"
+CHUNKS_PER_TASK = 200
 
-_GEOGRAPHIC_WGS84 = (
+_GEOGRAPHIC_WGS84 = re.compile(
     r'(?is)\A\W*GEOGC(S|RS)\s*\[.*?\b(DATUM|ENSEMBLE)\s*\[\s*"(D_)?(WGS|World.Geodetic.System).?(19)?84'
 )
 
 
 def read_layer_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """One row per ``layer`` of a landing folder, with one column per file extension; null where a file is missing."""
-    scan = binary_files(spark, landing_dir, f"*.{{{','.join(EXTENSIONS)}}}")
-    names = [{"file": file, "layer": name[:-4], "extension": name[-3:]} for file, name in listed_names(scan).items()]
-    contents = scan.selectExpr("_metadata.file_name AS file", "content")
-    return (
-        listing_table(spark, names, "file string, layer string, extension string")
-        .join(contents.hint("merge"), "file", "left")
-        .groupBy("layer")
-        .agg(*[F.expr(f"max(IF(extension = '{kind}', coalesce(content, X''), NULL)) AS {kind}") for kind in EXTENSIONS])
-        .withColumns({kind: F.decode(kind, "ISO-8859-1") for kind in ("prj", "cpg")})
-    )
+    """One row per ``layer`` of a landing folder, with each file's address under its extension, or null."""
+    files = listed_files(binary_files(spark, landing_dir, *EXTENSIONS))
+    stemmed = files.selectExpr("uri", "left(file_name, length(file_name) - 4) AS stem")
+    addresses = [F.max(F.when(F.col("uri").endswith(kind), F.col("uri"))).alias(kind) for kind in EXTENSIONS]
+    return with_stem_text(stemmed, landing_dir, "layer").groupBy("layer").agg(*addresses)
 
 
 def zone_layer_scan(layer_files: DataFrame, chunk_records: int = 500) -> tuple[DataFrame, DataFrame]:
@@ -56,19 +60,14 @@ def zone_layer_scan(layer_files: DataFrame, chunk_records: int = 500) -> tuple[D
     whole, with a ``status`` and a ``reason``: ``bad_crs`` if it declares a coordinate system other than geographic
     WGS 84, ``bad_file`` if any part of it cannot be decoded.
     """
-
-    def cut(layer: dict) -> Iterator[dict]:
-        if layer["foreign"]:
-            yield {"status": "bad_crs", "reason": "the coordinate system is not geographic WGS 84"}
-            return
-        for chunk in cut_into_chunks(*(layer[kind] or b"" for kind in ("shp", "shx", "dbf")), chunk_records):
-            yield {**chunk, "cpg": layer["cpg"]}
-
-    checked = layer_files.withColumn("foreign", ~F.col("prj").rlike(_GEOGRAPHIC_WGS84))
-    chunks = _expand(checked, cut, "record_no bigint, shapes array<binary>, table binary, cpg string")
     cores = layer_files.sparkSession.sparkContext.defaultParallelism
+    chunk_schema = "record_no bigint, n_records bigint, shp string, shx string, dbf string, cpg string"
+    chunks = materialize(
+        _expand(layer_files.repartition(cores, "layer"), lambda layer: _chunks(layer, chunk_records), chunk_schema)
+    )
+    dealt = chunks.repartition(max(cores, chunks.count() // CHUNKS_PER_TASK), "layer", "record_no")
     record_schema = f"record_no bigint, population string, name string, polygons {POLYGONS_TYPE}"
-    decoded = materialize(_expand(chunks.repartition(cores, "layer", "record_no"), _decode_chunk, record_schema))
+    decoded = materialize(_expand(dealt, _decode_chunk, record_schema))
 
     refused = decoded.where("status IS NOT NULL").groupBy("layer", "status").agg(F.min("reason").alias("reason"))
     records = decoded.join(refused, "layer", "left_anti").select(
@@ -81,18 +80,36 @@ def zone_ids(records: DataFrame) -> DataFrame:
     """Number the records from 0 without gaps, by layer and then in file order, and tag their coordinate system."""
     sizes = records.groupBy("layer").agg(F.count("*").alias("size"))
     offsets = with_preceding(sizes, ["layer"], "sum", "size", "first_id")
-    numbered = records.join(offsets, "layer")
+    numbered = lookup_join(records, offsets, ["layer"])
     return numbered.selectExpr("first_id + record_no AS zone_id", *records.columns, f"'EPSG:{WGS84_SRID}' AS crs")
 
 
+def _chunks(layer: dict, chunk_records: int) -> Iterator[dict]:
+    if layer["prj"] and not _GEOGRAPHIC_WGS84.match(_read_text(layer["prj"])):
+        yield {"status": "bad_crs", "reason": "the coordinate system is not geographic WGS 84"}
+        return
+    if missing := [kind for kind in ("shp", "shx", "dbf") if not layer[kind]]:
+        raise ValueError(f"{missing[0]} is missing")
+    with open_file(layer["shp"]) as shp, open_file(layer["shx"]) as shx, open_file(layer["dbf"]) as dbf:
+        n_records = count_records(shp, shx, dbf)
+    code_page = layer["cpg"] and _read_text(layer["cpg"])
+    for first in range(0, n_records, chunk_records):
+        yield layer | {"record_no": first, "n_records": min(chunk_records, n_records - first), "cpg": code_page}
+
+
+def _read_text(uri: str) -> str:
+    with open_file(uri) as file:
+        return file.read().decode("ascii", "ignore")
+
+
 def _decode_chunk(chunk: dict) -> Iterator[dict]:
     if chunk["status"]:
         yield chunk
         return
-    attributes = (
-        attribute_column(chunk["table"], name, chunk["cpg"]) for name in (POPULATION_ATTRIBUTE, NAME_ATTRIBUTE)
-    )
-    for number, (shape, population, name) in enumerate(zip(chunk["shapes"], *attributes), chunk["record_no"]):
+    with open_file(chunk["shp"]) as shp, open_file(chunk["shx"]) as shx, open_file(chunk["dbf"]) as dbf:
+        shapes, table = read_records(shp, shx, dbf, chunk["record_no"], chunk["n_records"])
+    attributes = (attribute_column(table, name, chunk["cpg"]) for name in (POPULATION_ATTRIBUTE, NAME_ATTRIBUTE))
+    for number, (shape, population, name) in enumerate(zip(shapes, *attributes), chunk["record_no"]):
         yield {"record_no": number, "population": population, "name": name, "polygons": decode_polygons(shape)}
 
 

@@ -1,10 +1,10 @@
-"""Writing one file per row, from the executors."""
+"""Reading parts of files and writing one file per row, on the executors."""
 
 from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,21 +16,27 @@ from hexbeat.storage.files import Folder
 ship_with_tasks(__name__)
 
 
-def write_files(files: DataFrame, folder: str, encode: Callable[[str], str] = str) -> None:
-    """Write each row's binary ``content`` to ``folder/encode(name)``. Null content makes an empty file.
+def open_file(uri: str) -> pa.NativeFile:
+    """Open a file that Spark listed, for reading at any offset."""
+    system, path = _located(uri)
+    return system.open_input_file(path)
+
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each row's binary ``content`` to ``folder/name``. Null content makes an empty file.
 
     A file is written under a hidden name and then moved into place, so that readers never see a part of it and a
     task that runs twice does no harm.
     """
     target = Folder(files.sparkSession, folder)
     target.make()
-    uri = target.uri.replace("s3a://", "s3://", 1)
+    uri = target.uri
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
+        system, root = _located(uri)
         for batch in batches:
             for name, content in zip(batch["name"], batch["content"]):
-                path, draft = f"{root}/{encode(name.as_py())}", f"{root}/.{uuid.uuid4().hex}.draft"
+                path, draft = f"{root}/{name.as_py()}", f"{root}/.{uuid.uuid4().hex}.draft"
                 with system.open_output_stream(draft) as stream:
                     stream.write(content.as_py() or b"")
                 system.create_dir(posixpath.dirname(path))
@@ -38,3 +44,7 @@ def write_files(files: DataFrame, folder: str, encode: Callable[[str], str] = st
             yield batch.select(["name"])
 
     files.select("name", "content").mapInArrow(write_batches, "name string").write.format("noop").mode("append").save()
+
+
+def _located(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hexbeat.functions.dates import date_literal
-from hexbeat.jobs.ingest import LOADED_FILES, record_arrival
+from hexbeat.jobs.ingest import LOADED_FILES, QUARANTINED_RECORDS, record_arrival
 from hexbeat.operators.counting import categorised
 from hexbeat.operators.releases import monthly_release_counts, superseding_releases
 from hexbeat.plans.lineage import materialize
-from hexbeat.sources.downloads import Downloads, list_downloads_with_size
+from hexbeat.sources.downloads import Downloads, filled_files, list_downloads
 from hexbeat.storage.store import Commit, Store, Table
 from hexbeat.streaming.feeds import download_feed
 from hexbeat.streaming.sink import advance_date, start_into_store, state_partitions
@@ -70,20 +70,16 @@ def start_release_series(
     """Keep ``RELEASE_SERIES``, the monthly counts of each publisher's newest readable release, as downloads land."""
 
     def load_batch(lines: DataFrame, store: Store, commit: Commit) -> None:
-        lines, known = materialize(lines), store.read(LOADED_FILES)
-        in_batch = lines.selectExpr("file AS file_id", "true AS in_batch").distinct()
+        known, filled = store.read(LOADED_FILES), filled_files(store.spark, landing_dir)
         # An empty download gives the stream no line, so it is taken up by whichever batch first lists it.
-        listing = (
-            list_downloads_with_size(store.spark, landing_dir)
-            .join(known, "file_id", "left_anti")
-            .join(in_batch, "file_id", "left")
-            .where("in_batch OR length = 0")
-            .drop("in_batch", "length")
-        )
-        downloads = Downloads.parse(lines, listing)
+        elsewhere = filled.join(lines.select("file").distinct(), "file", "left_anti")
+        waits = F.expr("file = other AND fault IS NULL")
+        listing = list_downloads(filled, landing_dir, known).join(elsewhere.toDF("other"), waits, "left_anti")
+        downloads = Downloads.parse(lines, materialize(listing))
         newer = superseding_releases(downloads.files, known)
         series = categorised(monthly_release_counts(downloads.incidents)).join(newer, "file_id")
         commit.upsert(RELEASE_SERIES, series, cleared=newer)
+        commit.append(QUARANTINED_RECORDS, downloads.rejected)
         record_arrival(commit, downloads)
 
     return start_into_store(download_feed(spark, landing_dir, files_per_batch), store_dir, load_batch, interval)

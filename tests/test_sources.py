@@ -61,17 +61,40 @@ def test_rejected_lines_keep_their_text_and_reason(spark, tmp_path):
     ]
 
 
-def test_a_misnamed_download_is_an_error(spark, tmp_path):
-    (tmp_path / "latest.csv").write_bytes(csv_file(HEADER))
-    with pytest.raises(ValueError, match="latest.csv"):
-        read_downloads(spark, str(tmp_path))
-
-
-def test_a_repeated_file_id_is_an_error(spark, tmp_path):
-    for publisher in "ab":
-        (tmp_path / f"1_2024-04-01_{publisher}.csv").write_bytes(csv_file(HEADER))
-    with pytest.raises(ValueError, match="same file id"):
-        read_downloads(spark, str(tmp_path))
+def test_misnamed_downloads_are_quarantined_and_stop_no_other(spark, tmp_path):
+    def ingest_after(*names):
+        for name in names:
+            (tmp_path / name).write_bytes(csv_file(HEADER, "x,,,,,"))
+        store = ingest.ingest_downloads(spark, str(tmp_path), str(tmp_path / "_store"))
+        assert rows_of(store.read(ingest.RECORDS), "file_id") == rows_of(store.read(ingest.LOADED_FILES), "file_id")
+        refused = dict(store.read(ingest.QUARANTINED_FILES).collect())
+        return rows_of(store.read(ingest.LOADED_FILES), "publisher"), refused
+
+    misnamed = ["latest copy.csv", "1_a.csv", "1_2024-02-30_a.csv", "9" * 30 + "_2024-04-01_a.csv"]
+    twins = ["2_2024-04-01_b.csv", "2_2024-04-01_c.csv"]
+    loaded, refused = ingest_after("1_2024-04-01_a+100%.csv", *misnamed, *twins)
+    assert (loaded, refused.keys()) == ([("a+100%",)], {*misnamed, *twins})
+    loaded, refused = ingest_after("1_2024-07-01_d.csv", "3_2024-04-01_e.csv")
+    assert loaded == [("a+100%",), ("e",)]
+    assert {name for name, reason in refused.items() if reason == "repeated file id"} == {*twins, "1_2024-07-01_d.csv"}
+
+
+def test_names_that_no_file_could_have_survive_landing(spark, tmp_path):
+    names = sorted(["", ".", "_a", "@b", "*c+ d", "é" * 45, "x" * 1_000])
+    files = [(number, name, date(2024, 4, 1), csv_file(HEADER, "x,,,,,")) for number, name in enumerate(names)]
+    layers = [(name, *shapefile([SQUARE]), None, None) for name in names]
+    data_dir = write_data_folder(tmp_path, incident_files=files, zone_files=layers)
+    assert rows_of(queries.release_refresh(spark, data_dir), "file_id", "publisher") == list(enumerate(names))
+    assert rows_of(queries.zone_layer_ingest(spark, data_dir), "zone_id", "layer") == list(enumerate(names))
+
+
+@pytest.fixture
+def landed(spark, tmp_path):
+    def land(*layers):
+        land_layers(frame(spark, "zone_files", layers), str(tmp_path))
+        return shapefiles.read_layer_files(spark, str(tmp_path))
+
+    return land
 
 
 def test_a_polygon_record_written_out_by_hand():
@@ -81,20 +104,20 @@ def test_a_polygon_record_written_out_by_hand():
     assert decode_polygons(record) == [[[[0, 0], [2, 0], [0, 1], [0, 0]]]]
 
 
-def test_holes_go_to_the_smallest_outline_around_them(spark):
+def test_holes_go_to_the_smallest_outline_around_them(landed):
     island, lake, islet, pond, rock = box(0, 0, 9, 9), box(1, 1, 8, 8), box(2, 2, 7, 7), box(3, 3, 4, 4), box(
         20, 0, 21, 1
     )
     files = shapefile([([pond, rock[::-1], island[::-1], islet[::-1], lake], "", "")])
-    records, _ = shapefiles.zone_layer_scan(frame(spark, "zone_files", [("a", *files, None, None)]))
+    records, _ = shapefiles.zone_layer_scan(landed(("a", *files, None, None)))
     assert records.first().polygons == [[rock], [island, lake[::-1]], [islet, pond[::-1]]]
 
 
-def test_one_damaged_chunk_refuses_the_whole_layer(spark):
+def test_one_damaged_chunk_refuses_the_whole_layer(landed):
     shp, shx, dbf = shapefile([SQUARE] * 7)
     # The last record is corrupted on purpose, into a line.
     damaged = shp[:-128] + b"\x03" + shp[-127:]
-    layers = frame(spark, "zone_files", [("good", shp, shx, dbf, None, None), ("bad", damaged, shx, dbf, None, None)])
+    layers = landed(("good", shp, shx, dbf, None, None), ("bad", damaged, shx, dbf, None, None))
     records, refused = shapefiles.zone_layer_scan(layers, chunk_records=2)
     assert rows_of(records, "layer", "record_no") == [("good", number) for number in range(7)]
     assert rows_of(refused) == [("bad", "bad_file", "shape type 3 is not a polygon")]
