@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hexbeat.jobs import corrections, exports, ingest, report
+from hexbeat.jobs import corrections, exports, ingest, report, town_reports
 from hexbeat.operators.tiles import vector_tiles
 from hexbeat.queries import inputs
 from hexbeat.queries.catalog import catalog
@@ -43,6 +43,12 @@ def run_report(spark: SparkSession, args: argparse.Namespace) -> None:
     print(report.run_report(spark, args.downloads, args.layers, read_vocabulary(spark, args.data), args.output))
 
 
+def run_town_reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load landed files and publish each town's own report."""
+    vocabulary = read_vocabulary(spark, args.data)
+    print(town_reports.run_town_reports(spark, args.downloads, args.layers, vocabulary, args.output))
+
+
 def run_ingest_downloads(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the records of new CSV downloads to a store."""
     ingest.ingest_downloads(spark, args.downloads, args.store)
@@ -122,6 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add("report", run_report, "downloads", "layers", "data", "output")
+    add("town-reports", run_town_reports, "downloads", "layers", "data", "output")
     add("ingest-downloads", run_ingest_downloads, "downloads", "store")
     add("refresh", run_refresh, "downloads", "store")
     add("ingest-layers", run_ingest_layers, "layers", "store")

@@ -1,11 +1,13 @@
 """Publishing results as files, and reading them back as flat tables.
 
 Every ``publish`` function replaces what was published under ``output_dir`` before, all at once, and returns the
-folder that now holds the files. The ``read`` functions take that folder.
+folder that now holds the files. The ``read`` functions take that folder, and ``by``, the columns that it is
+split by above ``lang``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from hexbeat.functions.geojson import parse_polygons
 from hexbeat.operators.payloads import SERIES_SCHEMA, SHARES_SCHEMA, SUMMARY_SCHEMA
 from hexbeat.operators.periods import sort_by_date
 from hexbeat.plans.lineage import materialize
+from hexbeat.sources.landing import file_stem
 from hexbeat.sources.tables import INCIDENT_VALUES_SCHEMA
 from hexbeat.spatial.shapes import vertex_count
 from hexbeat.storage.blobs import write_files
@@ -24,16 +27,15 @@ from hexbeat.storage.versions import publishing
 _ZONE_FEATURE = "id string, properties map<string, bigint>, geometry struct<type string, coordinates string>"
 
 
-def write_text(documents: DataFrame, folder: str, file_per_row: bool = False) -> None:
+def write_text(documents: DataFrame, folder: str) -> None:
     """Write ``text`` as UTF-8, one row per line, in a subfolder per value of the other columns, such as ``lang``."""
-    writer = documents.write.option("maxRecordsPerFile", 1) if file_per_row else documents.write
-    writer.partitionBy(*documents.drop("text").columns).text(folder)
+    documents.write.partitionBy(*documents.drop("text").columns).text(folder)
 
 
-def publish_text(documents: DataFrame, output_dir: str, file_per_row: bool = False) -> str:
+def publish_text(documents: DataFrame, output_dir: str) -> str:
     """Publish documents as ``write_text`` lays them out."""
     with publishing(documents.sparkSession, output_dir) as folder:
-        write_text(documents, folder, file_per_row)
+        write_text(documents, folder)
     return folder
 
 
@@ -47,17 +49,26 @@ def publish_table(table: DataFrame, output_dir: str, *split_by: str) -> str:
 def publish_tileset(tiles: DataFrame, output_dir: str) -> str:
     """Write vector tiles as ``<lang>/<zoom>/<x>/<y>.pbf``, the layout that a static web server can serve as it is.
 
-    The further parts of a crowded tile go to ``<y>.<part>.pbf`` beside it. The Parquet table ``index`` lists all
-    files, which spares readers a walk through the folders.
+    The Parquet table ``index`` lists all files, which spares readers a walk through the folders.
     """
-    name = "concat(concat_ws('/', lang, zoom, tile_x, concat_ws('.', tile_y, nullif(part, 0))), '.pbf') AS name"
+    name = "concat(concat_ws('/', lang, zoom, tile_x, tile_y), '.pbf') AS name"
     tiles = materialize(tiles.selectExpr("*", "length(tile) AS n_bytes", name))
-    with publishing(tiles.sparkSession, output_dir) as folder:
+    with publishing(tiles.sparkSession, output_dir, list_files=False) as folder:
         write_files(tiles.withColumnRenamed("tile", "content"), folder)
         tiles.drop("tile").write.parquet(f"{folder}/index")
     return folder
 
 
+def publish_collections(pages: DataFrame, output_dir: str) -> str:
+    """Write FeatureCollections as ``pages/lang=<lang>/<layer>.<page>.geojson``, and list them as JSON in ``index``."""
+    name = F.format_string("lang=%s/%s.%s.geojson", "lang", file_stem(F.col("layer")), "page")
+    pages = materialize(pages.withColumn("name", name))
+    with publishing(pages.sparkSession, output_dir) as folder:
+        write_files(pages.selectExpr("name", "binary(text) AS content"), f"{folder}/pages")
+        pages.drop("text").write.json(f"{folder}/index")
+    return folder
+
+
 def read_tile_index(spark: SparkSession, folder: str) -> DataFrame:
     """One row per tile file, with what it holds, its size and its ``name`` within the folder."""
     return spark.read.parquet(f"{folder}/index")
@@ -65,8 +76,7 @@ def read_tile_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_archive(incidents: DataFrame, output_dir: str) -> str:
     """Write the incidents in date order, in a subfolder per year. Each file holds one stretch of dates."""
-    ordered = sort_by_date(incidents).withColumn("event_year", F.year("event_date"))
-    return publish_table(ordered.sortWithinPartitions("event_year", "sort_pos"), output_dir, "event_year")
+    return publish_table(sort_by_date(incidents), output_dir, "event_year")
 
 
 def read_archive(spark: SparkSession, folder: str, first: date | None = None, last: date | None = None) -> DataFrame:
@@ -80,26 +90,26 @@ def read_archive(spark: SparkSession, folder: str, first: date | None = None, la
     return archive.drop("event_year")
 
 
-def read_zone_map(spark: SparkSession, folder: str) -> DataFrame:
+def read_zone_map(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per language, Feature and property, with the number of points in the Feature's geometry."""
-    return _zone_properties(_read_json(spark, folder, _ZONE_FEATURE))
+    return _zone_properties(_read_json(spark, folder, _ZONE_FEATURE, by), by)
 
 
 def read_zone_collections(spark: SparkSession, folder: str) -> DataFrame:
     """``read_zone_map`` for a map that was published as FeatureCollections."""
-    collections = _read_json(spark, folder, f"features array<struct<{_ZONE_FEATURE}>>")
+    collections = _read_json(spark, f"{folder}/pages", f"features array<struct<{_ZONE_FEATURE}>>")
     return _zone_properties(collections.selectExpr("lang", "inline(features)"))
 
 
-def _zone_properties(features: DataFrame) -> DataFrame:
+def _zone_properties(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     measured = features.withColumn("n_vertices", vertex_count(parse_polygons(F.col("geometry"))))
-    return measured.selectExpr("lang", "id AS feature_id", "explode(properties) AS (label, n)", "n_vertices")
+    return measured.selectExpr(*by, "lang", "id AS feature_id", "explode(properties) AS (label, n)", "n_vertices")
 
 
 def read_change_map(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per Feature and category."""
+    """One row per language, Feature and category. ``lang`` is null for a map that is not translated."""
     features = _read_json(spark, folder, "id string, properties map<string, double>")
-    return features.selectExpr("id AS feature_id", "explode(properties) AS (category, pct_change)")
+    return features.selectExpr("lang", "id AS feature_id", "explode(properties) AS (category, pct_change)")
 
 
 def read_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,15 +121,16 @@ def read_points(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_graphs(spark: SparkSession, folder: str, schema: str = SERIES_SCHEMA) -> DataFrame:
+def read_graphs(spark: SparkSession, folder: str, schema: str = SERIES_SCHEMA, by: Sequence[str] = ()) -> DataFrame:
     """One row per language and graph of a chart document, with the document's ``labels`` and ``graph_pos`` from 1."""
-    graphs = _read_json(spark, folder, schema).selectExpr("lang", "labels", "posexplode(graphs) AS (place, graph)")
-    return graphs.selectExpr("lang", "labels", "place + 1 AS graph_pos", "graph.*")
+    graphs = _read_json(spark, folder, schema, by).selectExpr("*", "posexplode(graphs) AS (place, graph)")
+    return graphs.selectExpr(*by, "lang", "labels", "place + 1 AS graph_pos", "graph.*")
 
 
-def read_series(spark: SparkSession, folder: str, period: str = "month") -> DataFrame:
+def read_series(spark: SparkSession, folder: str, period: str = "month", by: Sequence[str] = ()) -> DataFrame:
     """One row per language, graph and month or week."""
-    return read_graphs(spark, folder).selectExpr(
+    return read_graphs(spark, folder, by=by).selectExpr(
+        *by,
         "lang",
         "graph_pos",
         "title",
@@ -129,25 +140,26 @@ def read_series(spark: SparkSession, folder: str, period: str = "month") -> Data
     )
 
 
-def read_shares(spark: SparkSession, folder: str) -> DataFrame:
+def read_shares(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per language, graph and shift."""
-    slices = read_graphs(spark, folder, SHARES_SCHEMA).selectExpr("*", "posexplode(data) AS (place, share)")
+    slices = read_graphs(spark, folder, SHARES_SCHEMA, by).selectExpr("*", "posexplode(data) AS (place, share)")
     return slices.selectExpr(
-        "lang", "graph_pos", "place + 1 AS shift_pos", "title", "labels[place] AS shift_label", "share"
+        *by, "lang", "graph_pos", "place + 1 AS shift_pos", "title", "labels[place] AS shift_label", "share"
     )
 
 
-def read_summary_documents(spark: SparkSession, folder: str) -> DataFrame:
+def read_summary_documents(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per language, with the document's fields."""
-    return _read_json(spark, folder, SUMMARY_SCHEMA)
+    return _read_json(spark, folder, SUMMARY_SCHEMA, by)
 
 
-def read_summary(spark: SparkSession, folder: str) -> DataFrame:
+def read_summary(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per language and category."""
     return (
-        read_summary_documents(spark, folder)
+        read_summary_documents(spark, folder, by)
         .selectExpr("*", "posexplode(arrays_zip(crime_categories, category_details)) AS (place, entry)")
         .selectExpr(
+            *by,
             "lang",
             "place + 1 AS list_pos",
             "entry.crime_categories AS label",
@@ -159,5 +171,5 @@ def read_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _read_json(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    return spark.read.json(folder, f"{schema}, lang string", mode="FAILFAST")
+def _read_json(spark: SparkSession, folder: str, schema: str, by: Sequence[str] = ()) -> DataFrame:
+    return spark.read.json(folder, ", ".join([schema, *(f"{name} string" for name in (*by, "lang"))]), mode="FAILFAST")

@@ -1,26 +1,37 @@
 """The whole report: from landed CSV releases and shapefiles to map, chart and summary data in every language.
 
 Under the output folder, ``incidents`` and ``zones`` are stores with the loaded and the quarantined input, and
-``report`` is the publication, with ``map``, ``series``, ``shares`` and ``summary`` in a subfolder per language.
+``report`` is the publication, with ``map``, ``changes``, ``series``, ``shares`` and ``summary`` in a subfolder per
+language. ``report/current.json`` always names the files of the last whole run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hexbeat.functions.positions import SERVICE_AREA, Bounds
 from hexbeat.jobs import exports, ingest
 from hexbeat.operators import payloads
-from hexbeat.operators.counting import condense
-from hexbeat.operators.features import zone_features
-from hexbeat.operators.zones import point_in_zone, zone_category_counts
+from hexbeat.operators.changes import Comparison, significant_changes
+from hexbeat.operators.counting import categorised, condense, incident_count
+from hexbeat.operators.features import change_features, zone_features
+from hexbeat.operators.labels import translate_labels
+from hexbeat.operators.zones import point_in_zone
 from hexbeat.plans.lineage import materialize
 from hexbeat.plans.tasks import side_by_side
-from hexbeat.storage.versions import publishing
+from hexbeat.spatial.index import ShapeIndex
+from hexbeat.storage.versions import published, publishing
 from hexbeat.vocabulary import Vocabulary
 
+FACT_KEY = ["lang", "measure", "label", "item"]
+CORRECTIONS_SCHEMA = (
+    "lang string, measure string, label string, item string, change string, value_before double, value_after double"
+)
+
 
 def run_report(
     spark: SparkSession,
@@ -31,40 +42,104 @@ def run_report(
     bounds: Bounds = SERVICE_AREA,
 ) -> str:
     """Load what has landed, publish the report, and return the folder that holds it."""
+    records, zones = load_landed(spark, downloads_dir, layers_dir, output_dir)
+    return publish_report(ingest.as_incidents(records), zones, vocabulary, f"{output_dir}/report", bounds)
+
+
+def load_landed(
+    spark: SparkSession, downloads_dir: str, layers_dir: str, output_dir: str
+) -> tuple[DataFrame, DataFrame]:
+    """Bring both stores up to date, and return the current records and zones."""
     releases, layers = side_by_side(
         spark,
         lambda: ingest.refresh_releases(spark, downloads_dir, f"{output_dir}/incidents"),
         lambda: ingest.ingest_layers(spark, layers_dir, f"{output_dir}/zones"),
     )
-    incidents = ingest.as_incidents(releases.read(ingest.CURRENT_RECORDS))
-    return publish_report(incidents, layers.read(ingest.ZONES), vocabulary, f"{output_dir}/report", bounds)
+    return releases.read(ingest.CURRENT_RECORDS), layers.read(ingest.ZONES)
 
 
 def publish_report(
     incidents: DataFrame, zones: DataFrame, vocabulary: Vocabulary, report_dir: str, bounds: Bounds = SERVICE_AREA
 ) -> str:
-    """Publish all artifacts in all languages as one version. The map and the charts take one scan each."""
+    """Publish all artifacts in all languages as one version. Both maps come from one spatial join."""
     spark = incidents.sparkSession
-    counts = materialize(zone_category_counts(point_in_zone(incidents, zones, bounds)))
-    daily = condense(incidents, "category", "event_date", "shift", keep_first="seq")
+    index, comparison, daily = side_by_side(
+        spark,
+        lambda: ShapeIndex(zones),
+        lambda: Comparison.latest(incidents, bounds=bounds),
+        lambda: condense(incidents, "category", "event_date", "shift", keep_first="seq"),
+    )
+    periods = {"n": None, "n_current": comparison.current.holds(), "n_prior": comparison.prior.holds()}
+    pairs = categorised(point_in_zone(incidents, index, bounds)).groupBy("zone_id", "category")
+    counts = materialize(pairs.agg(*[incident_count(incidents, test).alias(name) for name, test in periods.items()]))
     with publishing(spark, report_dir) as folder:
         side_by_side(
             spark,
-            lambda: exports.write_text(zone_features(counts, zones, vocabulary), f"{folder}/map"),
-            lambda: exports.write_text(payloads.series_payload(daily, vocabulary), f"{folder}/series"),
-            lambda: exports.write_text(payloads.share_payload(daily, vocabulary), f"{folder}/shares"),
-            lambda: exports.write_text(payloads.summary_payload(daily, counts, zones, vocabulary), f"{folder}/summary"),
+            lambda: write_artifacts(daily, counts, zones, vocabulary, folder),
+            lambda: exports.write_text(change_features(_flags(counts, vocabulary), zones), f"{folder}/changes"),
         )
     return folder
 
 
-def read_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every number of a published report as ``lang``, ``measure``, category ``label``, ``item`` and ``value``."""
-    zone_map = exports.read_zone_map(spark, f"{folder}/map")
-    graphs, series = (read(spark, f"{folder}/series") for read in (exports.read_graphs, exports.read_series))
-    shares = exports.read_shares(spark, f"{folder}/shares")
+def write_artifacts(
+    daily: DataFrame, counts: DataFrame, zones: DataFrame, vocabulary: Vocabulary, folder: str, by: Sequence[str] = ()
+) -> None:
+    """Write the count map, the charts and the summary. Each ``folder_key`` of ``by`` gets a subfolder."""
+
+    def write(documents: DataFrame, name: str) -> None:
+        if by:
+            documents = documents.withColumns({key: folder_key(key) for key in by}).hint("rebalance", *by, "lang")
+        exports.write_text(documents, f"{folder}/{name}")
+
+    side_by_side(
+        daily.sparkSession,
+        lambda: write(zone_features(counts, zones, vocabulary, by), "map"),
+        lambda: write(payloads.series_payload(daily, vocabulary, by=by), "series"),
+        lambda: write(payloads.share_payload(daily, vocabulary, by), "shares"),
+        lambda: write(payloads.summary_payload(daily, counts, zones, vocabulary, by), "summary"),
+    )
+
+
+def folder_key(name: str) -> Column:
+    """What stands for a text in a folder's name, whatever its length and characters: the start of its SHA-256."""
+    return F.sha2(name, 256).substr(1, 32)
+
+
+def _flags(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The sharp changes per language, with labels for categories. Those that share a label count as one."""
+    labelled = translate_labels(counts.where("n_current > 0 OR n_prior > 0"), vocabulary)
+    pairs = labelled.groupBy("lang", "zone_id", F.col("category_label").alias("category"))
+    return significant_changes(pairs.agg(F.sum("n_current").alias("n_current"), F.sum("n_prior").alias("n_prior")))
+
+
+def read_site(spark: SparkSession, report_dir: str) -> DataFrame:
+    """Each count of the map that is published now, beside its change, if that is mapped, and the latest date."""
+    folder = published(spark, report_dir)
+    changes = exports.read_change_map(spark, f"{folder}/changes").withColumnRenamed("category", "label")
+    summaries = exports.read_summary_documents(spark, f"{folder}/summary")
+    dates = summaries.agg(F.map_from_entries(F.collect_list(F.struct("lang", "latest_date")))).scalar()
+    counts = exports.read_zone_map(spark, f"{folder}/map").drop("n_vertices")
+    return counts.join(changes, ["lang", "feature_id", "label"], "left").withColumn("latest_date", dates[F.col("lang")])
+
+
+def changed_facts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``CORRECTIONS_SCHEMA``: the facts of two reports that were ``added``, ``removed`` or ``changed``."""
+    both = before.withColumn("later", F.lit(False)).unionByName(after.withColumn("later", F.lit(True)))
+    paired = both.groupBy(*FACT_KEY).agg(
+        F.expr("CASE WHEN every(later) THEN 'added' WHEN some(later) THEN 'changed' ELSE 'removed' END AS change"),
+        F.expr("max(value) FILTER (WHERE NOT later) AS value_before"),
+        F.expr("max(value) FILTER (WHERE later) AS value_after"),
+    )
+    return paired.where("change != 'changed' OR value_before IS DISTINCT FROM value_after")
+
+
+def read_facts(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
+    """Every number of the count map, charts and summary as ``lang``, ``measure``, ``label``, ``item`` and ``value``."""
+    zone_map = exports.read_zone_map(spark, f"{folder}/map", by)
+    graphs, series = (read(spark, f"{folder}/series", by=by) for read in (exports.read_graphs, exports.read_series))
+    shares = exports.read_shares(spark, f"{folder}/shares", by)
     summary, listed = (
-        read(spark, f"{folder}/summary") for read in (exports.read_summary_documents, exports.read_summary)
+        read(spark, f"{folder}/summary", by) for read in (exports.read_summary_documents, exports.read_summary)
     )
     # Per measure: where it is published, and the SQL for its label, item and value.
     measures = {
@@ -81,7 +156,7 @@ def read_facts(spark: SparkSession, folder: str) -> DataFrame:
     }
     facts = [
         source.selectExpr(
-            "lang", f"'{name}' AS measure", f"{label} AS label", f"{item} AS item", f"double({value}) AS value"
+            *by, "lang", f"'{name}' AS measure", f"{label} AS label", f"{item} AS item", f"double({value}) AS value"
         )
         for name, (source, label, item, value) in measures.items()
     ]

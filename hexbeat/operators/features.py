@@ -2,58 +2,79 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexbeat.functions import geojson
 from hexbeat.functions.dates import iso_date, localized_date
 from hexbeat.operators.labels import translate_labels
-from hexbeat.plans.joins import measure_bytes
+from hexbeat.plans.joins import lookup_join, measure_bytes
 from hexbeat.plans.lineage import materialize
 from hexbeat.plans.tasks import spread
 from hexbeat.vocabulary import Vocabulary
 
+# Nested lists of texts take at most this many times more bytes in memory than as JSON.
+JSON_TO_MEMORY = 4
+
 
-def zone_features(counts: DataFrame, zones: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def zone_features(
+    counts: DataFrame, zones: DataFrame, vocabulary: Vocabulary, by: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
     """A Feature per ``lang`` and zone, with one count per category on the map, named by its label.
 
     Absent counts are 0, and categories that share a label add up. Geometry joins the counts once, after they are
-    gathered per zone and before they are repeated per language.
+    gathered per zone and before they are repeated per language. Each value of the columns ``by`` has a map of its own.
+    They and the zones' columns ``keep`` are returned too.
     """
     counts = materialize(counts)
     # Every Feature names every label, so a language's layout is no larger than one line of the output.
     layouts = (
-        translate_labels(counts.select("category").distinct(), vocabulary)
-        .groupBy("lang", F.col("category_label").alias("label"))
+        translate_labels(counts.select(*by, "category").distinct(), vocabulary)
+        .repartition(*by, "lang")
+        .groupBy(*by, "lang", F.col("category_label").alias("label"))
         .agg(F.collect_list("category").alias("categories"))
-        .groupBy("lang")
+        .groupBy(*by, "lang")
         .agg(F.expr("sort_array(collect_list(struct(label, categories))) AS layout"))
-        .agg(F.expr("map_from_entries(collect_list(struct(lang, layout)))"))
+        .groupBy(*by)
+        .agg(F.expr("map_from_entries(collect_list(struct(lang, layout))) AS layouts"))
     )
+    if by:
+        layouts = materialize(layouts)
+        size = JSON_TO_MEMORY * measure_bytes(layouts.withColumn("layouts", F.to_json("layouts")))
+        laid_out = lookup_join(spread(zones, *by, "zone_id"), layouts, by, "left", lookup_bytes=size)
+    else:
+        laid_out = spread(zones, "zone_id")
+    layout = (F.col("layouts") if by else layouts.scalar())[F.col("lang")]
     values = "transform(layout, entry -> aggregate(entry.categories, 0L, (sum, key) -> sum + zeroifnull(values[key])))"
     properties = F.expr(f"coalesce(map_from_arrays(layout.label, {values}), map())")
     return (
-        spread(zones, "zone_id")
-        .join(_values_per_zone(counts, "n"), "zone_id", "left")
+        laid_out.join(_values_per_zone(counts, "n", *by), [*by, "zone_id"], "left")
         .withColumn("geometry", geojson.shape_geometry(F.col("polygons")))
         .withColumn("lang", vocabulary.each_language())
-        .withColumn("layout", layouts.scalar()[F.col("lang")])
-        .select("lang", geojson.feature(F.col("zone_id"), properties, F.col("geometry")).alias("text"))
+        .withColumn("layout", layout)
+        .select(*by, *keep, "lang", geojson.feature(F.col("zone_id"), properties, F.col("geometry")).alias("text"))
     )
 
 
 def change_features(changes: DataFrame, zones: DataFrame) -> DataFrame:
-    """A Feature per flagged zone, with one percentage per category that is flagged anywhere; 0 where it is not."""
-    changes = materialize(changes)
-    categories = changes.agg(F.sort_array(F.collect_set("category")))
+    """A Feature per flagged zone, with one percentage per category that is flagged anywhere; 0 where it is not.
+
+    If the changes have a ``lang``, each language has a map of its own.
+    """
+    changes, languages = materialize(changes), {"lang"} & set(changes.columns)
+    own_map = F.col("lang") if languages else F.lit("")
+    names = changes.groupBy(own_map.alias("map")).agg(F.sort_array(F.collect_set("category")).alias("categories"))
+    categories = names.agg(F.map_from_entries(F.collect_list(F.struct("map", "categories")))).scalar()[own_map]
     properties = F.expr("map_from_arrays(categories, transform(categories, key -> zeroifnull(values[key])))")
     text = geojson.feature(F.col("zone_id"), properties, geojson.shape_geometry(F.col("polygons")))
-    flagged = zones.join(_values_per_zone(changes, "pct_change"), "zone_id")
-    return flagged.withColumn("categories", categories.scalar()).select(text.alias("text"))
+    flagged = zones.join(_values_per_zone(changes, "pct_change", *languages), "zone_id")
+    return flagged.withColumn("categories", categories).select(*languages, text.alias("text"))
 
 
-def _values_per_zone(measures: DataFrame, value: str) -> DataFrame:
-    return measures.groupBy("zone_id").agg(
+def _values_per_zone(measures: DataFrame, value: str, *by: str) -> DataFrame:
+    return measures.groupBy(*by, "zone_id").agg(
         F.map_from_entries(F.collect_list(F.struct("category", value))).alias("values")
     )
 
@@ -79,14 +100,13 @@ def point_features(located_incidents: DataFrame, vocabulary: Vocabulary) -> Data
     return translate_labels(placed, vocabulary).select("lang", text.alias("text"))
 
 
-def feature_collections(features: DataFrame, page_bytes: int = 8 * 2**20) -> DataFrame:
-    """Gather Features into FeatureCollections, apart for each value of their other columns, such as ``lang``.
+def feature_collections(features: DataFrame, ids_per_page: int = 10_000) -> DataFrame:
+    """Gather the Features of each ``lang`` and ``layer`` into FeatureCollections, one per ``page`` of ``zone_id``.
 
-    This is for clients that cannot read one Feature per line. A small layer becomes a single collection; a larger
-    one is dealt out to as many as it takes to keep each at about ``page_bytes`` or less.
+    This is for clients that cannot read one Feature per line. A zone's page depends on nothing but its id, so it is the
+    same in every language and in every run. ``n_features`` counts a page's zones.
     """
-    features, keys = materialize(features), features.drop("text").columns
-    page = F.pmod(F.xxhash64("text"), F.lit(measure_bytes(features) // page_bytes + 1))
-    members = F.concat_ws(",", F.sort_array(F.collect_list("text")))
+    page = F.expr(f"(zone_id - pmod(zone_id, {ids_per_page})) DIV {ids_per_page} AS page")
+    members = F.concat_ws(",", F.sort_array(F.collect_list(F.struct("zone_id", "text")))["text"])
     text = F.concat(F.lit('{"type":"FeatureCollection","features":['), members, F.lit("]}"))
-    return features.groupBy(*keys, page).agg(text.alias("text")).select(*keys, "text")
+    return features.groupBy("lang", "layer", page).agg(F.count("*").alias("n_features"), text.alias("text"))

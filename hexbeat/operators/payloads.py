@@ -1,20 +1,24 @@
-"""The JSON documents behind the charts and the legend: one row per ``lang``, with the document as ``text``."""
+"""The JSON documents behind the charts and the legend: one row per ``lang``, with the document as ``text``.
+
+Each is a chain of ever smaller aggregations without a join. With the columns ``by``, such as a publisher, every group
+gets its own documents, with its own calendar.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hexbeat.functions.dates import iso_date, localized_date
+from hexbeat.functions import dates
 from hexbeat.functions.geojson import json_text
-from hexbeat.operators import periods
-from hexbeat.operators.categories import category_list, display_order
-from hexbeat.operators.counting import WEIGHT, condense, weight_of
+from hexbeat.functions.numbers import count_or_zero, round_half_even
+from hexbeat.operators.counting import incident_count
 from hexbeat.operators.labels import translate_labels
-from hexbeat.operators.shifts import shift_shares
-from hexbeat.operators.zones import legend_range, zone_means
+from hexbeat.operators.shifts import shift_percentage
 from hexbeat.plans.lineage import materialize
 from hexbeat.vocabulary import SHIFTS, Vocabulary
 
@@ -30,91 +34,140 @@ SUMMARY_SCHEMA = (
     "category_details array<struct<category string, mean_per_hex double>>"
 )
 
-_SERIES = {"month": periods.monthly_series, "week": periods.weekly_series}
+_PERIODS = {"month": (dates.month_index, dates.month_end), "week": (dates.week_index, dates.week_end)}
+
 
+def series_payload(
+    incidents: DataFrame, vocabulary: Vocabulary, period: str = "month", by: Sequence[str] = ()
+) -> DataFrame:
+    """Line charts: the listed categories' counts per month or week, with their weekly and monthly averages.
 
-def series_payload(incidents: DataFrame, vocabulary: Vocabulary, period: str = "month") -> DataFrame:
-    """Line charts: the listed categories' counts per month or week, with their weekly and monthly averages."""
-    if period not in _SERIES:
-        raise ValueError(f"period must be one of {tuple(_SERIES)}, not {period!r}")
-    listing = vocabulary.listing(incidents.sparkSession)
+    An unfinished last month is left out. Weeks may be partial, and count only the incidents with a shift.
+    """
+    if period not in _PERIODS:
+        raise ValueError(f"period must be one of {tuple(_PERIODS)}, not {period!r}")
+    index_of, end_of = _PERIODS[period]
+    counted = F.col("shift").isNotNull() if period == "week" else None
+    span = F.min("first").alias("first"), F.max("last").alias("last")
     # Unlisted categories get no graph but still stretch the calendar. Listed ones get a graph even without incidents.
-    listed = incidents.withColumn("category", F.when(F.col("category").isin(vocabulary.terms()), F.col("category")))
-    listed = listed.withColumn(WEIGHT, weight_of(listed)).unionByName(
-        listing.select("category", F.lit(0).alias(WEIGHT)), allowMissingColumns=True
+    gathered = (
+        incidents.withColumns({"first": F.col("event_date"), "last": F.col("event_date")})
+        .groupBy(*by, _listed(vocabulary), index_of("event_date").alias("period"))
+        .agg(incident_count(incidents, counted).alias("n"), incident_count(incidents).alias("total"), *span)
+        .groupBy(*by, "category")
+        .agg(_gathered("period", F.col("n")).alias("counts"), F.sum("total").alias("total"), *span)
+        .groupBy(*by)
+        .agg(_gathered("category", F.struct("counts", "total")).alias("categories"), *span)
     )
-    daily = condense(listed, "category", "event_date", *(["shift"] if period == "week" else []))
-
-    point = F.struct(iso_date(f"{period}_end").alias("label"), "n")
-    series = _SERIES[period](daily).groupBy("category").agg(_ordered_list(f"{period}_end", point).alias("points"))
-    graphs = periods.period_averages(daily).join(series, "category", "left").join(listing, "category")
-    graph = F.struct(
-        F.col("category_label").alias("title"),
-        F.coalesce("points.n", F.array()).alias("data"),
-        F.col("per_week").alias("averageWeek"),
-        F.col("per_month").alias("averageMonth"),
-    )
-    return _chart(translate_labels(graphs, vocabulary), F.coalesce("points.label", F.array()), graph)
+    first = index_of("first")
+    last = index_of("last") if period == "week" else index_of(F.date_add("last", 1)) - 1
+    periods = F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+
+    def graph(term: Column) -> Column:
+        own = F.col("categories")[term]
+        averages = {
+            name: round_half_even(count_or_zero(own["total"]) / (index("last") - index("first") + 1), 1)
+            for name, (index, _) in _PERIODS.items()
+        }
+        return F.struct(
+            vocabulary.label("category", term, F.col("lang")).alias("title"),
+            F.transform(periods, lambda number: count_or_zero(own["counts"][number])).alias("data"),
+            averages["week"].alias("averageWeek"),
+            averages["month"].alias("averageMonth"),
+        )
 
+    labels = F.transform(periods, lambda number: dates.iso_date(end_of(number)))
+    return _chart(gathered, vocabulary, by, labels, F.transform(F.lit(vocabulary.terms()), graph))
 
-def share_payload(incidents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+
+def share_payload(incidents: DataFrame, vocabulary: Vocabulary, by: Sequence[str] = ()) -> DataFrame:
     """Pie charts: each listed category's percentages by shift, null where a shift has no incident."""
-    graphs = translate_labels(display_order(shift_shares(incidents), vocabulary), vocabulary)
+    counts = [incident_count(incidents, F.col("shift") == shift) for shift in SHIFTS]
+    gathered = (
+        incidents.groupBy(*by, _listed(vocabulary))
+        .agg(F.array(*[shift_percentage(count, sum(counts)) for count in counts]).alias("data"))
+        .groupBy(*by)
+        .agg(_gathered("category", F.col("data")).alias("categories"))
+    )
+
+    def graph(term: Column) -> Column:
+        title = vocabulary.label("category", term, F.col("lang"))
+        return F.struct(title.alias("title"), F.coalesce(F.col("categories")[term], missing).alias("data"))
+
+    missing = F.array_repeat(F.lit(None), len(SHIFTS))
     labels = F.transform(F.lit(list(SHIFTS)), lambda shift: vocabulary.label("shift", shift, F.col("lang")))
-    return _chart(graphs, labels, F.struct(F.col("category_label").alias("title"), F.array(*SHIFTS).alias("data")))
+    return _chart(gathered, vocabulary, by, labels, F.transform(F.lit(vocabulary.terms()), graph))
 
 
-def _chart(graphs: DataFrame, labels: Column, graph: Column) -> DataFrame:
-    document = F.struct(F.first(labels).alias("labels"), _ordered_list("display_pos", graph).alias("graphs"))
-    return graphs.groupBy("lang").agg(json_text(document).alias("text"))
+def _listed(vocabulary: Vocabulary) -> Column:
+    return F.when(F.col("category").isin(vocabulary.terms()), F.col("category")).alias("category")
 
 
-def summary_payload(incidents: DataFrame, counts: DataFrame, zones: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _gathered(key: str, value: Column) -> Column:
+    """The aggregate that maps each key but null to its value."""
+    return F.map_from_entries(F.collect_list(F.when(F.col(key).isNotNull(), F.struct(key, value))))
+
+
+def _chart(gathered: DataFrame, vocabulary: Vocabulary, by: Sequence[str], labels: Column, graphs: Column) -> DataFrame:
+    text = json_text(F.struct(labels.alias("labels"), graphs.alias("graphs"))).alias("text")
+    return gathered.withColumn("lang", vocabulary.each_language()).select(*by, "lang", text)
+
+
+def summary_payload(
+    incidents: DataFrame, counts: DataFrame, zones: DataFrame, vocabulary: Vocabulary, by: Sequence[str] = ()
+) -> DataFrame:
     """The map's supporting data: category list, means per zone, legend range and the latest date in words.
 
     ``mean_per_hex`` is keyed like the map's properties, so categories that share a label add up in it.
-    ``category_details`` runs parallel to the list and keeps them apart. A warning is logged if more categories
+    ``category_details`` runs parallel to the list and keeps them apart. A warning is logged wherever more categories
     occur than the vocabulary lists.
     """
-    counts = materialize(counts)
-    daily = condense(incidents, "category", "event_date", keep_first="seq")
-    categories = category_list(daily)
-    n_categories, n_listed = categories.count(), len(vocabulary.terms())
-    if n_categories > n_listed:
-        logger.warning("The incidents have %d categories, but the vocabulary lists only %d", n_categories, n_listed)
-
-    lists = (
-        translate_labels(categories.join(zone_means(counts, zones), "category", "left"), vocabulary)
-        .groupBy("lang")
-        .agg(
-            _ordered_list("list_pos", F.col("category_label")).alias("labels"),
-            _ordered_list("list_pos", F.struct("category", "mean_per_hex")).alias("details"),
-        )
-    )
-    totals = translate_labels(counts.groupBy("category").agg(F.sum("n").alias("n")), vocabulary)
-    by_label = totals.groupBy("lang", "category_label").agg(F.min("category").alias("category"), F.sum("n").alias("n"))
-    means = (
-        zone_means(by_label, zones, ["lang", "category", "category_label"])
-        .groupBy("lang")
-        .agg(F.map_from_entries(_ordered_list("category", F.struct("category_label", "mean_per_hex"))).alias("means"))
-    )
+    facts = materialize(_category_facts(incidents, counts, zones, by))
+    n_listed = len(vocabulary.terms())
+    drifted = facts.groupBy(*by).agg(F.count("category").alias("n")).where(F.col("n") > n_listed)
+    for *group, n_categories in drifted.toLocalIterator():
+        whose = "".join(f" of {name!r}" for name in group)
+        logger.warning("The incidents%s have %d categories, but only %d are listed", whose, n_categories, n_listed)
+
+    whole, label = Window.partitionBy(*by, "lang"), Window.partitionBy(*by, "lang", "category_label")
+    means = {
+        name: round_half_even(total / F.max("n_zones").over(whole), 1)
+        for name, total in (("mean_per_hex", F.col("total")), ("label_mean", F.sum("total").over(label)))
+    }
+    first_of_label = F.min(F.when(F.col("total").isNotNull(), F.col("category"))).over(label)
+    listed, names_label = F.col("category").isNotNull(), F.col("category") == F.col("first_of_label")
+    label_means = _ordered_list("category", F.struct("category_label", "label_mean"), names_label)
     document = F.struct(
-        F.coalesce("labels", F.array()).alias("crime_categories"),
-        F.coalesce("means", F.create_map()).alias("mean_per_hex"),
-        F.col("legend_max").alias("max"),
-        F.col("legend_min").alias("min"),
-        localized_date(F.col("latest_date"), F.col("lang")).alias("latest_date"),
-        F.coalesce("details", F.array()).alias("category_details"),
+        _ordered_list("place", F.col("category_label"), listed).alias("crime_categories"),
+        F.map_from_entries(label_means).alias("mean_per_hex"),
+        count_or_zero(F.max("most")).alias("max"),
+        F.min("least").alias("min"),
+        dates.localized_date(F.max("latest"), F.col("lang")).alias("latest_date"),
+        _ordered_list("place", F.struct("category", "mean_per_hex"), listed).alias("category_details"),
     )
     return (
-        legend_range(counts)
-        .withColumn("latest_date", periods.latest_date(daily).scalar())
-        .withColumn("lang", vocabulary.each_language())
-        .join(lists, "lang", "left")
-        .join(means, "lang", "left")
-        .select("lang", json_text(document).alias("text"))
+        translate_labels(facts, vocabulary)
+        .repartition(*by, "lang")
+        .withColumns(means | {"first_of_label": first_of_label, "place": F.struct("first_seen", "category")})
+        .groupBy(*by, "lang")
+        .agg(json_text(document).alias("text"))
     )
 
 
-def _ordered_list(order: str, value: Column) -> Column:
-    return F.sort_array(F.collect_list(F.struct(F.col(order).alias("place"), value.alias("value"))))["value"]
+def _category_facts(incidents: DataFrame, counts: DataFrame, zones: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What the three tables say about each category. The number of zones goes with the null category."""
+    sources = [
+        incidents.groupBy(*by, "category").agg(F.min("seq").alias("first_seen"), F.max("event_date").alias("latest")),
+        counts.where("n > 0")
+        .groupBy(*by, "category")
+        .agg(F.sum("n").alias("total"), F.max("n").alias("most"), F.min("n").alias("least")),
+        zones.groupBy(*by).agg(F.count("*").alias("n_zones")),
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
+    measures = stacked.drop(*by, "category").columns
+    return stacked.groupBy(*by, "category").agg(*[F.max(name).alias(name) for name in measures])
+
+
+def _ordered_list(order: str, value: Column, wanted: Column) -> Column:
+    entry = F.struct(F.col(order).alias("place"), value.alias("value"))
+    return F.sort_array(F.collect_list(F.when(wanted, entry)))["value"]

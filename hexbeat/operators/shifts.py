@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexbeat.functions.numbers import round_half_even
@@ -25,9 +25,14 @@ def shift_crosstab(incidents: DataFrame) -> DataFrame:
 
 
 def shift_shares(incidents: DataFrame) -> DataFrame:
-    """Per category, one percentage column per shift. The ratio is rounded to three decimals before it is scaled."""
-    shares = [(round_half_even(F.col(shift) / F.col("total"), 3) * 100).alias(shift) for shift in SHIFTS]
-    return shift_crosstab(incidents).select("category", *shares)
+    """Per category, one percentage column per shift."""
+    shares = [shift_percentage(F.col(shift), F.col("total")).alias(shift) for shift in SHIFTS]
+    return shift_counts(incidents).select("category", *shares)
+
+
+def shift_percentage(count: Column, total: Column) -> Column:
+    """Null without incidents. The ratio is rounded to three decimals before it is scaled."""
+    return round_half_even(F.try_divide(F.when(count != 0, count), total), 3) * 100
 
 
 def zone_shift_shares(zoned_incidents: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hexbeat.models import significance
 from hexbeat.operators import changes
 from hexbeat.operators.changes import Comparison
+from hexbeat.plans.lineage import materialize
 from hexbeat.queries import inputs
 from hexbeat.queries.inputs import FULL_MONTHS, LISTED, LOCATED, ZONED, zoned_sql
 from hexbeat.sources.tables import INCIDENT_VALUES, read_incidents, read_vocabulary
@@ -90,14 +92,19 @@ SIGNIFICANT_CHANGES_SQL = f"""
 
 
 def change_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per flagged zone, with the change of each listed category in display order; null if not flagged."""
-    terms = read_vocabulary(spark, data_dir).terms()
-    matrix = changes.change_matrix(significant_changes(spark, data_dir), terms)
-    return matrix.toDF("zone_id", *[f"pct_{place}" for place in range(1, len(terms) + 1)])
+    """One row per flagged zone: each listed category's change in display order, then the unlisted ones' by name."""
+    terms, flags = read_vocabulary(spark, data_dir).terms(), materialize(significant_changes(spark, data_dir))
+    names = [f"pct_{place}" for place in range(1, len(terms) + 1)]
+    unlisted = flags.where(~F.col("category").isin(terms)).groupBy("zone_id")
+    others = unlisted.agg(F.expr("to_json(map_from_entries(sort_array(collect_list(struct(category, pct_change)))))"))
+    matrix = changes.change_matrix(flags, terms).toDF("zone_id", *names)
+    return matrix.join(others.toDF("zone_id", "pct_unlisted"), "zone_id", "left")
 
 
 CHANGE_MATRIX_SQL = f"""
-    SELECT zone_id, {", ".join(f"max(pct_change) FILTER (display_pos = {at}) AS pct_{at}" for at in range(1, 7))}
+    SELECT zone_id, {", ".join(f"max(pct_change) FILTER (display_pos = {at}) AS pct_{at}" for at in range(1, 7))},
+        '{{' || string_agg(to_json(category) || ':' || pct_change, ',' ORDER BY category) FILTER (display_pos IS NULL)
+            || '}}' AS pct_unlisted
     FROM ({SIGNIFICANT_CHANGES_SQL}) LEFT JOIN {LISTED} USING (category) GROUP BY 1
 """
 

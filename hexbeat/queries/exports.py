@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hexbeat.jobs import exports, report
-from hexbeat.operators import features, payloads, rasters, tiles
+from hexbeat.functions.dates import date_literal
+from hexbeat.jobs import exports, ingest, report, town_reports, zone_tables
+from hexbeat.operators import features, hexagons, payloads, rasters, tiles
 from hexbeat.plans.lineage import scratch_folder
 from hexbeat.queries import inputs
 from hexbeat.queries.changes import SIGNIFICANT_CHANGES_SQL, significant_changes
@@ -27,10 +29,12 @@ from hexbeat.queries.inputs import (
     local_date_sql,
 )
 from hexbeat.queries.maps import LEGEND_RANGE_SQL, ZONE_MEANS_SQL
-from hexbeat.sources.tables import read_incidents, read_vocabulary, read_zones
+from hexbeat.sources.replay import land_downloads
+from hexbeat.sources.tables import read_incidents, read_table, read_vocabulary, read_zones
+from hexbeat.storage.store import Store
 
-# From a whole town on the screen down to a few streets.
-TILESET_ZOOMS = range(10, 15)
+# From the whole world on the screen down to a few streets.
+TILESET_ZOOMS = range(15)
 
 
 def localized_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +44,57 @@ def localized_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.read_facts(spark, folder)
 
 
-def _zone_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every number of each town's own report, made from its own releases and layer."""
+    landed = inputs.landed_downloads(spark, data_dir), inputs.landed_layers(spark, data_dir)
+    vocabulary, output_dir = read_vocabulary(spark, data_dir), scratch_folder(spark, "towns")
+    return town_reports.read_town_facts(spark, town_reports.run_town_reports(spark, *landed, vocabulary, output_dir))
+
+
+def report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published numbers that the releases of the last release date changed, for a corrections notice."""
+    files, vocabulary = read_table(spark, data_dir, "incident_files"), read_vocabulary(spark, data_dir)
+    is_newest = F.col("released_on") == date_literal(files.agg(F.max("released_on")).first()[0])
+    landing_dir, output_dir = scratch_folder(spark, "downloads"), scratch_folder(spark, "report")
+    layers_dir, runs = inputs.landed_layers(spark, data_dir), []
+    for arrived in (files.where(~is_newest), files.where(is_newest)):
+        land_downloads(arrived, landing_dir)
+        facts = report.read_facts(spark, report.run_report(spark, landing_dir, layers_dir, vocabulary, output_dir))
+        is_blank = Store(spark, f"{output_dir}/incidents").read(ingest.CURRENT_RECORDS).isEmpty()
+        runs.append(facts.limit(0) if is_blank else facts)
+    changes = report.changed_facts(*runs)
+    folder = exports.publish_table(changes, f"{output_dir}/corrections", "lang")
+    return spark.read.schema(report.CORRECTIONS_SCHEMA).parquet(folder).select(*changes.columns)
+
+
+def site_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts and changes that one fixed address serves, after the site was republished as each batch landed."""
+    landing_dir, output_dir = scratch_folder(spark, "downloads"), scratch_folder(spark, "site")
+    layers_dir, vocabulary = inputs.landed_layers(spark, data_dir), read_vocabulary(spark, data_dir)
+    for files in inputs.batches(spark, data_dir, "incident_files"):
+        land_downloads(files, landing_dir)
+        report.run_report(spark, landing_dir, layers_dir, vocabulary, output_dir)
+    return report.read_site(spark, f"{output_dir}/report")
+
+
+def zone_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone counts and sharp changes as wide tables in each language, with a named column for every category."""
+    measures = inputs.counts(spark, data_dir), significant_changes(spark, data_dir)
+    zones, vocabulary = read_zones(spark, data_dir), read_vocabulary(spark, data_dir)
+    folder = zone_tables.publish_zone_tables(*measures, zones, vocabulary, scratch_folder(spark, "tables"))
+    return zone_tables.read_zone_tables(spark, folder)
+
+
+def hex_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new layer of hexagons that cover the precincts, with their residents shared out by area."""
+    layer = hexagons.hexagon_layer(read_table(spark, data_dir, "precincts"))
+    written = spark.read.parquet(exports.publish_table(layer, scratch_folder(spark, "hexagons")))
+    return written.select("zone_id", "q", "r", "n_precincts", "land_area", "population")
+
+
+def _zone_features(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     zones, vocabulary = read_zones(spark, data_dir), read_vocabulary(spark, data_dir)
-    return features.zone_features(inputs.counts(spark, data_dir), zones, vocabulary)
+    return features.zone_features(inputs.counts(spark, data_dir), zones, vocabulary, keep=keep)
 
 
 def zone_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +118,8 @@ ZONE_MAP_EXPORT_SQL = f"""
 
 def zone_map_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same map as FeatureCollection files, for tools that cannot read one Feature per line."""
-    collections = features.feature_collections(_zone_features(spark, data_dir))
-    folder = exports.publish_text(collections, scratch_folder(spark, "map"), file_per_row=True)
+    collections = features.feature_collections(_zone_features(spark, data_dir, "layer", "zone_id"))
+    folder = exports.publish_collections(collections, scratch_folder(spark, "map"))
     return exports.read_zone_collections(spark, folder)
 
 
@@ -77,7 +129,8 @@ ZONE_MAP_COLLECTIONS_SQL = ZONE_MAP_EXPORT_SQL
 def change_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """A GeoJSON map of the zones where a category rose or fell sharply."""
     change_map = features.change_features(significant_changes(spark, data_dir), read_zones(spark, data_dir))
-    return exports.read_change_map(spark, exports.publish_text(change_map, scratch_folder(spark, "changes")))
+    folder = exports.publish_text(change_map, scratch_folder(spark, "changes"))
+    return exports.read_change_map(spark, folder).drop("lang")
 
 
 CHANGE_MAP_EXPORT_SQL = f"""

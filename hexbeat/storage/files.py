@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +12,8 @@ class Folder:
     """A folder reached through Hadoop's ``FileSystem``, so that every URI Spark can read works here too."""
 
     def __init__(self, spark: SparkSession, uri: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark, self._hadoop = spark, spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._root = self._path(uri)
         self._system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -37,11 +39,23 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear with all its text at once. An existing file is an error and is left as it is."""
-        draft, target = self._path(self._root, f".{name}.{uuid.uuid4().hex}.draft"), self._path(self._root, name)
+        target = self._path(self._root, name)
+        if self._system.exists(target) or not self._system.rename(self._draft(name, text), target):
+            raise FileExistsError(target.toString())
+
+    def replace_text(self, name: str, text: str) -> None:
+        """Make a file appear with all its text at once, in place of any earlier one."""
+        rename = self._hadoop.Options.Rename
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(self._draft(name, text), self._path(self._root, name), options)
+
+    def _draft(self, name: str, text: str) -> JavaObject:
+        draft = self._path(self._root, f".{name}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(target.toString())
+        return draft

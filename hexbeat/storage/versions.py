@@ -4,9 +4,11 @@ Every run writes into a new subfolder and then records it in one small, numbered
 
     root/_versions/00000002.json     the greatest number is the current version
     root/00000002-5f1c9a2e/...       what that run wrote
+    root/current.json                for a publication: its current folder and files
 
 Readers follow the manifest, so they see all of a run's output or none of it. A run that stops half-way leaves
-only a subfolder that nothing points to. Nothing is overwritten or deleted; one writer at a time is assumed.
+only a subfolder that nothing points to. A web page, which cannot list a folder, starts from ``current.json``.
+That pointer is the only file that is ever replaced, and none is deleted. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from pyspark.sql import SparkSession
 
 from hexbeat.storage.files import Folder
 
+POINTER = "current.json"
+
 
 @dataclass
 class Version:
@@ -52,17 +56,24 @@ class VersionedFolder:
 
 
 @contextmanager
-def publishing(spark: SparkSession, root: str) -> Iterator[str]:
-    """Give an empty folder to write to. When the block ends, it replaces what was published under ``root``."""
+def publishing(spark: SparkSession, root: str, list_files: bool = True) -> Iterator[str]:
+    """Give an empty folder to write to. When the block ends, it replaces what was published under ``root``.
+
+    The pointer gives the folder and, unless their names follow from a convention, its files, as URLs relative to it.
+    """
     versions = VersionedFolder(spark, root)
     with versions.next_version() as version:
         yield f"{versions.root}/{version.folder}"
+    pointer = {"version": version.number, "folder": version.folder}
+    if list_files:
+        scan = spark.read.load(f"{versions.root}/{version.folder}", "binaryFile", recursiveFileLookup=True)
+        pointer["files"] = sorted(uri[uri.index(version.folder) :] for uri in scan.inputFiles())
+    Folder(spark, root).replace_text(POINTER, json.dumps(pointer, indent=1))
 
 
 def published(spark: SparkSession, root: str) -> str:
     """The folder that holds what is currently published under ``root``."""
-    versions = VersionedFolder(spark, root)
-    version = versions.current()
-    if not version.number:
+    folder = Folder(spark, root)
+    if not folder.last_name(POINTER):
         raise FileNotFoundError(f"Nothing is published under {root}")
-    return f"{versions.root}/{version.folder}"
+    return f"{root.rstrip('/')}/{json.loads(folder.read_text(POINTER))['folder']}"

@@ -1,6 +1,7 @@
 import json
 from datetime import date
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -166,6 +167,9 @@ def test_the_report_from_raw_files_to_published_documents(spark, land, tmp_path,
 
     folder = run()
     assert published(spark, str(tmp_path / "out/report")) == folder
+    pointer = json.loads((tmp_path / "out/report/current.json").read_text())
+    served = {tmp_path / "out/report" / unquote(url) for url in pointer["files"]}
+    assert served == set(Path(folder).rglob("part-*"))
     assert "8 categories" in caplog.text
     assert rows_of(Store(spark, str(tmp_path / "out/incidents")).read(ingest.QUARANTINED_RECORDS)) == [
         (10, 4, "bad_fields", "?")

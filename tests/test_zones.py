@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from hexbeat.operators import features, legends, zones
 from hexbeat.queries import maps
 from hexbeat.sources.tables import read_zones
-from tests.builders import box, frame, rows_of, square_grid
+from tests.builders import VOCABULARY, box, frame, rows_of, square_grid
 
 COUNTS = "zone_id bigint, category string, n bigint"
 
@@ -51,12 +51,14 @@ def test_every_zone_keeps_its_exact_shape_and_counts(spark, medium_dir):
         assert tuple(feature["properties"].values()) == attached[zone_id][1:-1] == counts[zone_id]
 
 
-@pytest.mark.parametrize(("page_bytes", "n_pages"), [(10**6, 1), (4_000, 3)])
-def test_a_layer_becomes_as_many_collections_as_its_size_asks(spark, page_bytes, n_pages):
-    lines = features.geojson_features(square_grid(spark, 40)).drop("zone_id")
-    pages = [json.loads(row.text) for row in features.feature_collections(lines, page_bytes).collect()]
-    assert [page["type"] for page in pages] == ["FeatureCollection"] * n_pages
-    assert sorted(int(feature["id"]) for page in pages for feature in page["features"]) == list(range(40))
+def test_pages_of_collections_hold_the_same_zones_in_every_language(spark):
+    counts = frame(spark, "zone_id bigint, category string, n bigint", [(3, "Effraction", 1)])
+    lines = features.zone_features(counts, square_grid(spark, 40), VOCABULARY, keep=["layer", "zone_id"])
+    pages = {row[:3]: json.loads(row.text) for row in features.feature_collections(lines, ids_per_page=15).collect()}
+    assert {page["type"] for page in pages.values()} == {"FeatureCollection"}
+    assert {key: [int(feature["id"]) for feature in page["features"]] for key, page in pages.items()} == {
+        (lang, "town", page): list(range(40))[15 * page :][:15] for lang in ("en", "fr") for page in range(3)
+    }
 
 
 def deviation(values, weights, starts):
