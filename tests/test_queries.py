@@ -1,4 +1,7 @@
-"""Every named query runs on sample, awkward and empty data, and returns what its SQL states."""
+"""Every named query runs on sample, awkward and empty data, and returns what its SQL states.
+
+The ``shuffled`` case is the awkward data without broadcasts, as on a cluster whose lookups are too large for them.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,8 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from hexbeat.queries.catalog import catalog
 from tests.awkward import write_awkward_folder
@@ -13,23 +18,44 @@ from tests.builders import write_data_folder
 from tests.comparison import assert_same_table, physical_plan, run_sql
 
 QUERIES = catalog()
+FORBIDDEN = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
 def folders(small_dir, tmp_path_factory):
+    awkward = write_awkward_folder(tmp_path_factory.mktemp("awkward"))
     return {
         "sample": small_dir,
-        "awkward": write_awkward_folder(tmp_path_factory.mktemp("awkward")),
+        "awkward": awkward,
+        "shuffled": awkward,
         "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
     }
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, folders, request):
+def checked_steps():
+    """Hold every checkpoint and write to the rules for plans, as a query's last plan shows none of them."""
+
+    def checked(method, frame_of):
+        def step(self, *args, **options):
+            assert not FORBIDDEN.search(physical_plan(frame_of(self)))
+            return method(self, *args, **options)
+
+        return step
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", checked(DataFrame.checkpoint, lambda frame: frame))
+        for name in ("parquet", "text", "json", "save"):
+            patch.setattr(DataFrameWriter, name, checked(getattr(DataFrameWriter, name), lambda writer: writer._df))
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, sharded, folders, checked_steps, request):
     """The selected cases, started side by side: on so few rows, one query at a time would leave most cores idle."""
 
     def run(name, data):
-        result = QUERIES[name].run(spark, folders[data])
+        result = QUERIES[name].run(sharded if data == "shuffled" else spark, folders[data])
         return physical_plan(result), result.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
@@ -38,11 +64,11 @@ def outcomes(spark, folders, request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("data", ["sample", "awkward", "shuffled", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(name, data, outcomes, folders):
     plan, result = outcomes[name, data].result()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not FORBIDDEN.search(plan)
     assert data != "awkward" or result.num_rows, "the awkward data is made to give every query rows"
     if QUERIES[name].sql:
         assert_same_table(result, run_sql(QUERIES[name].sql, folders[data]))
