@@ -13,15 +13,22 @@ from hexbeat.functions.positions import chord
 from hexbeat.operators.counting import WEIGHT, condense, incident_count
 from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
+from hexbeat.plans.ordering import with_row_number
 from hexbeat.plans.tasks import ship_with_tasks
 from hexbeat.spatial.proximity import in_own_cell, in_reached_cells, within_radius
-from hexbeat.spatial.strips import Strips
+from hexbeat.spatial.strips import RIM_MARGIN_M, Strips
 
 ship_with_tasks(__name__)
 
 _OCCASION = ["kind", "lon", "lat", "day"]
 _GROUP = ["kind", "stretch"]
 _CENTRES_AT_A_TIME = 2_000
+# The place on a Z-order curve with steps of about a centimetre: the bits of both coordinates, interleaved.
+_CURVE = " + ".join(
+    f"shiftleft(floor({axis} * {2**23}) & {2**bit}, {bit + shift})"
+    for shift, axis in enumerate(("lon", "lat"))
+    for bit in range(20)
+)
 
 
 def repeat_locations(located_incidents: DataFrame, quick_days: int = 30) -> DataFrame:
@@ -89,20 +96,50 @@ def _by_pairing(later: DataFrame, earlier: DataFrame, radius_m: float, max_days:
 
 
 def _by_counting(later: DataFrame, earlier: DataFrame, chord_m: float, max_days: int, rows_per_task: int) -> DataFrame:
-    """Deal both sides of each cell into parts, and let each part of one meet each part of the other in a task."""
-    both = materialize(later.withColumn("asks", F.lit(True)).unionByName(earlier.withColumn("asks", F.lit(False))))
-    parts = both.groupBy("_cell").agg(F.ceil(F.count("*") / rows_per_task).alias("n_parts"))
+    """Cut both sides of each cell into compact parts. Two parts meet in a task only if the circle's rim divides them.
+
+    A part that lies wholly within reach of another gives it just its daily totals.
+    """
+    sides = later.withColumn("asks", F.lit(True)).unionByName(earlier.withColumn("asks", F.lit(False)))
+    order = ["_cell", "asks", "curve", "lon", "lat", "day"]
+    both = with_row_number(materialize(sides.withColumn("curve", F.expr(_CURVE))), order, "part")
+    both = both.withColumn("part", F.expr(f"part DIV {rows_per_task}")).drop("curve")
+    pairs = materialize(_parts_in_reach(both, chord_m))
 
     def count_part(part: pa.Table) -> pa.Table:
         return _forerunner_counts(part.filter(part["asks"]), part.filter(pc.invert(part["asks"])), chord_m, max_days)
 
-    return materialize(
-        lookup_join(both, parts, ["_cell"])
-        .selectExpr("*", "pmod(hash(lon, lat, day), n_parts) AS own", "explode(sequence(0, n_parts - 1)) AS met")
-        .withColumn("meeting", F.expr("IF(asks, own * n_parts + met, met * n_parts + own)"))
-        .groupBy("_cell", "meeting")
+    meetings = pairs.where("NOT wholly").selectExpr("*", "stack(2, true, asking, false, asked) AS (asks, part)")
+    on_rim = (
+        lookup_join(both, meetings, ["_cell", "asks", "part"])
+        .groupBy("_cell", "asking", "asked")
         .applyInArrow(count_part, "kind bigint, lon double, lat double, day int, n_before bigint, days_since int")
-        .transform(_per_occasion)
+    )
+    daily = both.where("NOT asks").groupBy("_cell", F.col("part").alias("asked"), F.col("day").alias("other_day"))
+    totals = (
+        daily.agg(F.sum(WEIGHT).alias("n"))
+        .join(pairs.where("wholly"), ["_cell", "asked"])
+        .groupBy("_cell", F.col("asking").alias("part"), "other_day")
+        .agg(F.sum("n").alias("n_before"))
+    )
+    in_time = F.expr(f"day - other_day BETWEEN 1 AND {max_days}")
+    inside = lookup_join(both.where("asks"), totals, ["_cell", "part"], condition=in_time)
+    return materialize(_per_occasion(on_rim.union(inside.selectExpr(*_OCCASION, "n_before", "day - other_day"))))
+
+
+def _parts_in_reach(rows: DataFrame, chord_m: float) -> DataFrame:
+    """The ``asking`` and ``asked`` parts of a cell whose bounding boxes are within reach, ``wholly`` or in part."""
+    bounds = [F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xyz"]
+    boxes = rows.groupBy("_cell", "asks", "part").agg(*bounds)
+    nearest = " + ".join(f"pow(greatest(a.min_{k} - b.max_{k}, b.min_{k} - a.max_{k}, 0), 2)" for k in "xyz")
+    farthest = " + ".join(f"pow(greatest(a.max_{k} - b.min_{k}, b.max_{k} - a.min_{k}), 2)" for k in "xyz")
+    return (
+        boxes.where("asks")
+        .alias("a")
+        .join(boxes.where("NOT asks").alias("b"), "_cell")
+        .where(F.expr(f"sqrt({nearest})") <= chord_m + RIM_MARGIN_M)
+        .select("_cell", "a.part", "b.part", F.expr(f"sqrt({farthest})") < chord_m - RIM_MARGIN_M)
+        .toDF("_cell", "asking", "asked", "wholly")
     )
 
 

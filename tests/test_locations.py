@@ -46,7 +46,7 @@ def test_cells_linked_by_a_single_pair_form_one_cluster(spark):
     assert rows_of(found.groupBy("cluster_id").count()) == [(0, 80), (80, 40)]
 
 
-@pytest.mark.parametrize(("crowded_from", "rows_per_task"), [(10_000, 10_000), (1, 10_000), (40, 150)])
+@pytest.mark.parametrize(("crowded_from", "rows_per_task"), [(10_000, 10_000), (1, 10_000), (40, 150), (40, 30)])
 def test_near_repeats_are_the_same_paired_or_counted(sharded, dense_dir, crowded_from, rows_per_task):
     table = inputs.mappable(sharded, dense_dir)
     found = repeats.near_repeats(table, crowded_from=crowded_from, rows_per_task=rows_per_task)
