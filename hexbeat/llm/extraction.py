@@ -29,8 +29,10 @@ LOTS_PER_HOST = 64
 LAYOUTS_IN_MEMORY = 500
 # A wrapper of this size takes in no new markup. Parts of a page that it lacks are judged on that page alone.
 MAX_WRAPPER_TERMS = 2000
-# A line is template if so many pages have it, on a site where at least this share of the text varies.
-MIN_TEMPLATE_PAGES, MIN_VARYING_SHARE = 3, 0.2
+# A line that all pages have is template if there are so many pages, or more where it stands among lines that vary.
+MIN_TEMPLATE_PAGES, MIN_PAGES_AMONG_PROSE = 3, 8
+# Where less than this share of the text varies, the pages are copies of one article rather than uses of a template.
+MIN_VARYING_SHARE = 0.2
 # A slot is navigation if this share of its text is links. A container is the article's if it has this share of prose.
 MAX_LINK_SHARE, ARTICLE_SHARE = 0.7, 0.6
 
@@ -79,8 +81,9 @@ def article_text(markup: str, wrapper: Term | None) -> str:
 
     slots = _slots(page)
     varying = sum(_prose(slot) for slot in slots if 2 * _template(slot) < _prose(slot))
+    only_copies = varying < MIN_VARYING_SHARE * sum(map(_prose, slots))
     for slot in slots:
-        if slot.pages < MIN_TEMPLATE_PAGES or varying < MIN_VARYING_SHARE * sum(map(_prose, slots)):
+        if only_copies or not _template(slot):
             slot.literals = set()
 
     body = [slot for slot in _slots(_article(page)) if slot.link_chars <= MAX_LINK_SHARE * slot.chars]
@@ -150,29 +153,51 @@ def _prose(slot: Term) -> float:
 
 
 def _template(slot: Term) -> int:
-    return slot.literal_chars if slot.pages >= MIN_TEMPLATE_PAGES else 0
+    """The characters of a slot's literals, if enough pages agree on them."""
+    needed = MIN_TEMPLATE_PAGES if slot.chars == slot.pages * slot.literal_chars else MIN_PAGES_AMONG_PROSE
+    return slot.literal_chars if slot.pages >= needed else 0
+
+
+def _varying_prose(term: Term) -> float:
+    return sum(max(_prose(slot) - _template(slot), 0) for slot in _slots(term))
+
+
+def _holds(term: Term, *tags: str) -> bool:
+    return any(_tag(inner) in tags for inner in term.walk())
 
 
 def _drop_furniture(term: Term, page_chars: int) -> None:
-    """Remove what is marked as furniture, unless it frames the page: it has the headline or ``main``, and most text."""
+    """Remove what is marked as furniture, unless it frames the page: it holds ``main``, or the headline and its text."""
 
     def frames_page(part: Term) -> bool:
-        inside = list(part.walk())
-        return 2 * sum(inner.chars for inner in inside) > page_chars and any(_tag(x) in ("h1", "main") for x in inside)
+        has_most_text = 2 * sum(inner.chars for inner in part.walk()) > page_chars
+        return _holds(part, "main") or _holds(part, "h1") and (has_most_text or _holds(part, "article"))
 
     term.parts = [part for part in term.parts if not part.label.startswith(FURNITURE_MARK) or frames_page(part)]
     for part in term.parts:
         _drop_furniture(part, page_chars)
 
 
-def _article(region: Term) -> Term:
-    """Descend for as long as one container has most of the varying prose, and no paragraph stands beside it."""
+def _article(page: Term) -> Term:
+    """Start from the element that is marked as the article, if it is a plausible one, or else from the whole page.
+
+    Then descend for as long as one container has most of the varying prose, and no paragraph stands beside it.
+    """
+    marked = [
+        (_holds(term, "h1"), _tag(term) == "article", _varying_prose(term), term)
+        for term in page.walk()
+        if _tag(term) in ("article", "main")
+    ]
+    plausible = [entry for entry in marked if entry[0] or entry[2] > (1 - ARTICLE_SHARE) * _varying_prose(page)]
+    region = max(plausible, key=itemgetter(0, 1, 2))[-1] if plausible else page
     while region.parts and _tag(region) != "article":
-        weights = [sum(max(_prose(slot) - _template(slot), 0) for slot in _slots(part)) for part in region.parts]
-        filled = [part for part, weight in zip(region.parts, weights) if weight]
+        weights = list(map(_varying_prose, region.parts))
         heaviest = region.parts[weights.index(max(weights))]
-        among_prose = any(_tag(part) == "p" for part in filled) and _tag(heaviest) not in ("article", "main")
-        if max(weights) <= ARTICLE_SHARE * sum(weights) or among_prose or _tag(heaviest) in {"", *_PROSE_TAGS}:
+        beside = {_tag(part) for part, weight in zip(region.parts, weights) if weight}
+        is_body = _tag(region) == "main" or "p" in beside or "h1" in beside and region is not page
+        if is_body and _tag(heaviest) != "article" or _tag(heaviest) in {"", *_PROSE_TAGS}:
+            break
+        if max(weights) <= ARTICLE_SHARE * sum(weights):
             break
         region = heaviest
     return region

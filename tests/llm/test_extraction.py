@@ -31,7 +31,7 @@ def links(number):
 def marked_page(number):
     return (
         f"<header><h1>Site {number}</h1></header><nav>{links(number)}</nav><div class='has-sidebar'><main>"
-        f"{article(number)[0]}<div class='ad-slot'>{prose(9, -number)}</div><form>Join {number}<button>Go</button></form>"
+        f"{article(number)[0]}<div class='ad-slot'>{prose(9, -number)}</div><form>Join {number}</form>"
         f"<section id=comments><article><p>{prose(300, -number)}</article></section></main>"
         f"<aside>{prose(50, -number)}</aside></div><div class=cookieNotice>{number}</div><footer>{number}</footer>"
     )
@@ -60,14 +60,19 @@ def test_mismatches_become_optional_and_repeated_groups_and_slots():
     ("markup", "text"),
     [
         ("<title>t</title><script>a='</p>'</script><style>p{}</style><!-- <p>x --><P>a <B>b</B>c\n\t d", "a bc d"),
-        ("<p>&lt;b&gt; &amp;amp; &#233;&#x1F600; &copy &nope; 1 < 2<p title='>'>x<br>y", "<b> &amp; é😀 © &nope; 1 < 2\nx\ny"),
+        ("&lt;b&gt; &amp;amp; &#233;&#x1F600; &copy &nope;", "<b> &amp; é😀 © &nope;"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}"),
+        ("<p>1 < 2<p title='>'>x<br>y", "1 < 2\nx\ny"),
         ("<article><header><h1>T</h1></header><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>e", "T\na\nb\nc\nd\ne"),
         ("<form><h1>T</h1><p>all of it</p></form></div></p><p hidden>x", "T\nall of it"),
+        ("<main><section id=a><p>a</section><section id=b><p>much longer</section></main>x", "a\nmuch longer"),
+        ("<article><h1>T</h1><p>a</article><div><p>a much longer remark by a reader</div>", "T\na"),
+        ("<article><p>teaser</article><div><h1>T</h1><p>the story as told</div>", "T\nthe story as told"),
         ("<nav>only a menu</nav>", ""),
         ("just text <a href='cut", "just text"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=range(7),
+    ids=range(12),
 )
 def test_a_page_without_a_wrapper(markup, text):
     assert extraction.article_text(markup, None) == text
@@ -76,13 +81,14 @@ def test_a_page_without_a_wrapper(markup, text):
 @pytest.mark.parametrize("max_terms", [2000, 1])
 def test_articles_are_found_with_and_without_telling_markup(sharded, monkeypatch, max_terms):
     monkeypatch.setattr(extraction, "MAX_WRAPPER_TERMS", max_terms)
-    rows = [(n, f"https://{make.__name__}.test/{n}", make(n)) for n in range(1, 30) for make in (marked_page, unmarked_page)]
+    rows = [(n, f"x://{make.__name__}/{n}", make(n)) for n in range(1, 30) for make in (marked_page, unmarked_page)]
     for row in extraction.extract_articles(frame(sharded, SCHEMAS["pages"], rows).repartition(3)).collect():
         assert row.text == article(row.page_id)[1], row.url
 
 
 def test_wrappers_do_not_depend_on_partitioning(spark):
-    pages = frame(spark, SCHEMAS["pages"], [(n, "x://a", (marked_page, unmarked_page)[n % 3 > 0](n)) for n in range(20)])
+    rows = [(n, "x://a", unmarked_page(n) if n % 3 else marked_page(n)) for n in range(20)]
+    pages = frame(spark, SCHEMAS["pages"], rows)
     assert extraction.infer_wrappers(pages).collect() == extraction.infer_wrappers(pages.repartition(7)).collect()
 
 
@@ -91,7 +97,8 @@ def test_odd_rows(spark):
     long = [prose(20, number) for number in range(5000)]
     cases = [(None, None, ""), ("no url", "", ""), ("x://long", "<p>".join(["", *long]), "\n".join(long))]
     cases += [("x://copies", f"<article>{copied}</article><div>{number % 3}</div>", text) for number in range(5)]
-    pages = with_clashes(frame(spark, SCHEMAS["pages"], [(None, *case[:2]) for case in cases]), "host", "wrapper", "Text")
+    pages = frame(spark, SCHEMAS["pages"], [(None, *case[:2]) for case in cases])
+    pages = with_clashes(pages, "host", "wrapper", "Text")
     result = extraction.extract_articles(pages)
     assert result.columns == [*pages.columns[:-1], "text"]
     assert Counter((row.url, row.html, row.text) for row in result.collect()) == Counter(cases)
