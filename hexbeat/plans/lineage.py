@@ -49,3 +49,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     stored = frame.checkpoint()
     _materialized.add(stored)
     return stored
+
+
+def with_fixed_partitions(scan: DataFrame) -> DataFrame:
+    """The same rows, divided in the same way whenever they are read. Nothing is stored.
+
+    Spark otherwise splits files anew for every query, by the number of cores that the cluster has at that moment.
+    """
+    spark, rows = scan.sparkSession, scan._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, scan._jdf.schema(), False), spark)

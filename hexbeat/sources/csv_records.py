@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from hexbeat.functions.dates import parse_date
 from hexbeat.functions.text import parse_integer, parse_number
 from hexbeat.plans.joins import lookup_join
+from hexbeat.plans.lineage import with_fixed_partitions
 from hexbeat.sources.tables import INCIDENT_VALUES
 
 ENCODING = "ISO-8859-1"
@@ -39,7 +40,8 @@ def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 
 def keyed_lines(lines: DataFrame, file_key: Column) -> DataFrame:
     """Tag ``text_lines`` with their ``file`` and with the place where their split of it starts."""
-    return lines.select(file_key.alias("file"), F.col("_metadata.file_block_start").alias("split"), "value")
+    keyed = lines.select(file_key.alias("file"), F.col("_metadata.file_block_start").alias("split"), "value")
+    return keyed if keyed.isStreaming else with_fixed_partitions(keyed)
 
 
 def file_splits(lines: DataFrame) -> DataFrame:

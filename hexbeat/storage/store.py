@@ -79,7 +79,9 @@ class Store:
         """
         entry = self._entries().get(table.name, {"base": [], "changes": []})
         width = entry.get("range_width")
-        ranges, wanted = _touched(table, width, touched_by) if width and touched_by else (F.lit(True), F.lit(True))
+        ranges = wanted = F.lit(True)
+        if width and touched_by is not None:
+            ranges, wanted = _touched(table, width, touched_by)
         ranged, plain = (entry["base"][:1], entry["base"][1:]) if width else ([], entry["base"])
         parts = [self._scan(ranged, f"{table.schema}, _range bigint").where(ranges & wanted)] if ranged else []
         parts += [self._scan(plain, table.schema).where(wanted)] if plain else []

@@ -37,7 +37,10 @@ def test_records_keep_their_numbers_when_a_file_is_split(sharded, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     lines = [f"Méfait,2024-03-01,jour,{number},-73.5,45.5" + "\n" * (number % 3) for number in range(1, 601)]
     (tmp_path / "long.csv").write_bytes(csv_file("\n" * 3_000, HEADER, *lines))
-    numbers = rows_of(incident_csv_scan(session, str(tmp_path)), "seq.record_no", "precinct")
+    scan = incident_csv_scan(session, str(tmp_path))
+    # Losing executors between the two scans would change the size of splits, too.
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    numbers = rows_of(scan, "seq.record_no", "precinct")
     assert numbers == [(number, number) for number in range(1, 601)]
 
 
