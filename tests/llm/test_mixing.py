@@ -33,8 +33,8 @@ def test_targets_are_capped_and_reshared_and_met(sharded):
         taken[sources[doc_id]] += words
     assert taken == targets
 
-    rearranged = table.repartition(5, "text")
-    assert sorted(plan_mix(rearranged, cyclic_weights(rearranged, (5, 2, 1)), RECIPE).usage().collect()) == sorted(usage)
+    moved = table.repartition(5, "text")
+    assert sorted(plan_mix(moved, cyclic_weights(moved, (5, 2, 1)), RECIPE).usage().collect()) == sorted(usage)
 
 
 def test_the_shards_hold_the_planned_documents_shuffled(spark):

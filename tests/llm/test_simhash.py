@@ -40,7 +40,7 @@ def clustered(count, seed, flips):
 def near_copies():
     base = words(400, 1)
     edited = [(number, " ".join(base[: 400 - 3 * number] + words(3 * number, 2))) for number in range(1, 30)]
-    return [*edited, (50, " \n".join(base).replace("k", "K")), *((number, prose(80, number)) for number in range(60, 70))]
+    return [*edited, (50, " \n".join(base).replace("k", "K")), *((n, prose(80, n)) for n in range(60, 70))]
 
 
 @pytest.mark.parametrize("radius", [0, 1, 3, 4, 7, 10])
@@ -48,8 +48,8 @@ def test_bit_slices_find_exactly_the_close_pairs_of_each_bucket(radius):
     sizes = np.array([1, 2, 63, 64, 65, 1, 200])
     values, bucket = clustered(sizes.sum(), radius, 4), np.repeat(range(len(sizes)), sizes)
     found = [pair for ends in close_pairs(np.array(values, np.uint64), sizes, radius) for pair in zip(*ends)]
-    pairs = combinations(range(len(values)), 2)
-    assert sorted(found) == [(i, j) for i, j in pairs if bucket[i] == bucket[j] and close([values[i], values[j]], radius)]
+    pairs = [(i, j) for i, j in combinations(range(len(values)), 2) if bucket[i] == bucket[j]]
+    assert sorted(found) == [(i, j) for i, j in pairs if close([values[i], values[j]], radius)]
 
 
 @pytest.mark.parametrize("n_fingerprints", [10, 10**9, 10**11])
@@ -80,7 +80,8 @@ def test_groups_match_brute_force(sharded):
 
 def test_one_whole_row_of_each_group_stays(spark):
     copies = [(number, prose(90, 1)) for number in (7, 3, 3, 5, None)]
-    table = with_clashes(documents(spark, [*copies, (3, prose(90, 2)), (8, None), (9, " ")]), "component", "fingerprint")
+    rows = [*copies, (3, prose(90, 2)), (8, None), (9, " ")]
+    table = with_clashes(documents(spark, rows), "component", "fingerprint")
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
     rows = kept.collect()

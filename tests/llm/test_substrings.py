@@ -22,8 +22,8 @@ def plain_removal(rows, window):
 
 
 def summary(cleaned):
-    rows = cleaned.collect()
-    return Counter((row.doc_id, row.n_words, row.n_removed, b" ".join((row.text or "").encode().split())) for row in rows)
+    rows = cleaned.select("doc_id", "n_words", "n_removed", "text").collect()
+    return Counter((*counts, b" ".join((text or "").encode().split())) for *counts, text in rows)
 
 
 @given(st.lists(st.tuples(SEQUENCES, st.integers(1, 2)), max_size=4), SEQUENCES)
@@ -39,8 +39,8 @@ def test_matching_statistics_are_the_longest_repeated_suffixes(passages, text):
 @pytest.mark.parametrize("broadcast_words", [0, 1500, 10**6])
 def test_removal_matches_brute_force_however_much_is_broadcast(sharded, broadcast_words):
     common = [(number, f"{prose(40, number)}\n{prose(60, 0)}  {prose(40, -number - 99)}") for number in range(1, 40)]
-    borderline = [(100 + 2 * n + copy, f"{n}{copy} {prose(n, 100 + n)} {copy}") for n in (34, 35, 36) for copy in (0, 1)]
-    periodic = [(200, "a " * 35), (201, "b " * 36), (202, "c d e " * 400), (203, f"{prose(35, 203)} x {prose(35, 203)}")]
+    borderline = [(100 + 2 * n + k, f"{n}{k} {prose(n, 100 + n)} {k}") for n in (34, 35, 36) for k in (0, 1)]
+    periodic = [(200, "a " * 35), (201, "b " * 36), (202, "c d e " * 400), (203, " x ".join([prose(35, 203)] * 2))]
     rows = common + borderline + periodic + ODD_TEXTS
     cleaned = remove_repeats(documents(sharded, rows), 35, shard_words=3000, broadcast_words=broadcast_words)
     assert summary(cleaned) == Counter(plain_removal(rows, 35))
