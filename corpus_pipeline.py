@@ -63,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _carrying_rows(docs: DataFrame) -> DataFrame:
-    """Set the columns aside in ``row``, where those that an operator adds cannot replace them. The text is held once."""
+    """Set all but the text aside in ``row``, where the columns that an operator adds cannot replace them."""
     return docs.select("doc_id", "text", "source", F.struct("*").withField("text", F.lit("")).alias("row"))
 
 
