@@ -22,6 +22,8 @@ ship_with_tasks(__name__)
 
 # The likelihood-ratio statistic that a term needs to become a feature: one in a thousand by chance, for two grades.
 MIN_ASSOCIATION = 10.83
+# It also needs this much per document that has it. Everyday words are significant in a large sample, but say little.
+MIN_ASSOCIATION_PER_DOCUMENT = 0.5
 # A word's first letters are a term too, so that forms of an insult that no example has are recognised.
 STEM_LETTERS = 5
 # In a text of more than about this many words, each occurrence counts for a little less.
@@ -133,8 +135,9 @@ def _telling_terms(examples: DataFrame, sizes: dict[int, int], max_features: int
         return F.zeroifnull(2 * seen * F.log(seen / F.count("*") * sum(sizes.values()) / sizes[grade]))
 
     occurrences = examples.select("grade", F.explode(F.array_distinct(terms_of("text"))).alias("term"))
-    tested = occurrences.groupBy("term").agg(sum(map(evidence, sizes)).alias("association"))
-    best = tested.where(F.col("association") >= MIN_ASSOCIATION).orderBy(F.desc("association"), "term")
+    tested = occurrences.groupBy("term").agg(sum(map(evidence, sizes)).alias("association"), F.count("*").alias("n"))
+    needed = F.greatest(F.lit(MIN_ASSOCIATION), F.col("n") * MIN_ASSOCIATION_PER_DOCUMENT)
+    best = tested.where(F.col("association") >= needed).orderBy(F.desc("association"), "term")
     return [row.term for row in materialize(best.limit(max_features)).collect()]
 
 
