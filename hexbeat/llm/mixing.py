@@ -64,7 +64,7 @@ class Mix(NamedTuple):
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """``source`` and ``weight``: the sources, by code point and with null last, take the weights of ``cycle`` in turn."""
+    """``source`` and ``weight``. By code point and with null last, sources take those of ``cycle`` in turn."""
     numbered = with_row_number(documents.select("source").distinct(), [F.asc_nulls_last("source")], "number")
     weight = F.get(F.lit([float(value) for value in cycle]), ((F.col("number") - 1) % len(cycle)).cast("int"))
     return numbered.select("source", weight.alias("weight"))
@@ -92,7 +92,9 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe) -> Mix:
     rows = lookup_join(sized, sources, ["source"])
     block_words = max(recipe.block_words, math.ceil(total / MAX_BLOCKS))
     quotas = sources.select("source", F.ceil(F.col("target") / block_words).alias("quota")).where("quota > 0")
-    draws = _lined_up(rows, block_words, recipe.seed).join(deal_blocks(quotas, recipe), ["source", "block"])
+    # The blocks grow with the corpus, but Spark would take them to be as few as the sources and broadcast them.
+    dealt = deal_blocks(quotas, recipe).hint("merge")
+    draws = _lined_up(rows, block_words, recipe.seed).join(dealt, ["source", "block"])
     position = F.xxhash64(F.lit(recipe.seed), "shard", "source", "offset").alias("position")
     return Mix(rows, draws.select("row_no", "key", "source", "size", "epoch", "block", "shard", position))
 
@@ -159,7 +161,8 @@ def _source_key() -> Column:
 
 def _source_targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:
     """``source``, ``source_size`` and ``target``, and the number of words that was to be shared."""
-    given = weights.where("weight > 0 AND NOT isnan(weight)").groupBy(_source_key()).agg(F.expr("sum(weight) AS weight"))
+    positive = weights.where("weight > 0 AND NOT isnan(weight)")
+    given = positive.groupBy(_source_key()).agg(F.sum("weight").alias("weight"))
     sources = materialize(
         sized.groupBy("source")
         .agg(F.sum("size").alias("source_size"))
