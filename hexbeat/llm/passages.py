@@ -89,7 +89,7 @@ def candidate_passages(texts: DataFrame, window: int) -> DataFrame:
 
     key_type = texts.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, start long, words long, anchor long, digest long, recurs boolean"
-    passages = texts.mapInArrow(divide, schema)
+    passages = materialize(texts.mapInArrow(divide, schema))
     shared = passages.groupBy("anchor").agg(F.expr("count(*) > 1 OR any(recurs) AS shared")).where("shared")
     return materialize(lookup_join(passages.drop("recurs"), shared.select("anchor"), ["anchor"], "left_semi"))
 
