@@ -8,7 +8,7 @@ the text around each join is encoded again, ever wider, until its two ends agree
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -24,13 +24,15 @@ from tokenizers import Tokenizer
 
 from hexbeat.llm.batches import bound_batches, mixed, text_bytes
 from hexbeat.llm.budgets import most_used
+from hexbeat.llm.corpus import with_fields
 from hexbeat.llm.word_encoder import WordEncoder, word_bounds
 from hexbeat.plans.lineage import materialize
 from hexbeat.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MIN_CHUNK_BYTES = 64
+CHUNK_BYTES, MIN_CHUNK_BYTES = 1024, 64
+SHARED_BYTES = 2**25
 # Words on each side of a join, counting the parts of a cut one, that the first attempt at repair looks at.
 FIRST_REACH = 2
 
@@ -42,7 +44,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode(documents: DataFrame, tokenizer_path: str, chunk_bytes: int = 1024, shared_bytes: int = 2**25) -> DataFrame:
+def encode(
+    documents: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES, shared_bytes: int = SHARED_BYTES
+) -> DataFrame:
     """Add ``ids``: what the ``tokenizers`` file gives for each whole ``text``, without added tokens, cuts or padding.
 
     Chunks average ``chunk_bytes``. The most copied ones are reused, up to ``shared_bytes`` of text, which bounds the
@@ -51,42 +55,71 @@ def encode(documents: DataFrame, tokenizer_path: str, chunk_bytes: int = 1024, s
 
     A null or empty text has no ids. Every row comes back with its columns, but for one named ``ids``.
     """
-    context = documents.sparkSession.sparkContext
-    bound_batches(documents.sparkSession)
-    definition = context.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    ids_of = _encoding(documents, _definition(documents, tokenizer_path), chunk_bytes, shared_bytes)
+    return documents.withColumn("ids", F.arrow_udf(ids_of, "array<int>")("text"))
+
+
+def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add ``decoded``: the text of ``ids``, special tokens included. Null and unknown ids give no text."""
+    definition = _definition(encoded, tokenizer_path)
+
+    @F.arrow_udf("string")
+    def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(_decoding(definition.value), batches)
+
+    return encoded.withColumn("decoded", text_of("ids"))
+
+
+def round_trip(
+    documents: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES, shared_bytes: int = SHARED_BYTES
+) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+    definition = _definition(documents, tokenizer_path)
+    ids_of = _encoding(documents, definition, chunk_bytes, shared_bytes)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        text_of = _decoding(definition.value)
+        return (pa.StructArray.from_arrays([ids, text_of(ids)], ["ids", "decoded"]) for ids in ids_of(batches))
+
+    return with_fields(documents, both("text"))
+
+
+def _definition(frame: DataFrame, tokenizer_path: str) -> Broadcast:
+    bound_batches(frame.sparkSession)
+    return frame.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+
+
+def _encoding(documents: DataFrame, definition: Broadcast, chunk_bytes: int, shared_bytes: int) -> Callable:
+    """Encode the shared chunks, and return the function with which a task turns batches of texts into ids."""
     WordEncoder(definition.value).check()
-    shared = context.broadcast(_shared_chunks(documents.select("text"), definition, chunk_bytes, shared_bytes))
+    chunks = _shared_chunks(documents.select("text"), definition, chunk_bytes, shared_bytes)
+    shared = documents.sparkSession.sparkContext.broadcast(chunks)
 
-    @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordEncoder(definition.value)
         for texts in batches:
             yield _joined_ids(Chunks.of(texts, chunk_bytes), encoder, shared.value)
 
-    return documents.withColumn("ids", ids_of.asNondeterministic()("text"))
+    return ids_of
 
 
-def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``decoded``: the text of ``ids``, special tokens included. Null and unknown ids give no text."""
-    bound_batches(encoded.sparkSession)
-    definition = encoded.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+def _decoding(definition: str) -> Callable[[pa.Array], pa.Array]:
+    tokenizer = Tokenizer.from_str(definition)
+    tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())), pa.string())
+    decoder = tokenizer.decoder
 
-    @F.arrow_udf("string")
-    def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())), pa.string())
-        for lists in batches:
-            ids = lists.flatten().fill_null(-1).to_numpy()
-            known = (ids >= 0) & (ids < len(tokens))
-            offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
-            offsets -= np.searchsorted(np.flatnonzero(~known), offsets)
-            pieces = pa.ListArray.from_arrays(offsets, tokens.take(ids[known]))
-            if tokenizer.decoder is None:
-                yield pc.binary_join(pieces, " ")
-            else:
-                yield pa.array(map(tokenizer.decoder.decode, pieces.to_pylist()), pa.string())
+    def text_of(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        known = (ids >= 0) & (ids < len(tokens))
+        offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
+        offsets -= np.searchsorted(np.flatnonzero(~known), offsets)
+        pieces = pa.ListArray.from_arrays(offsets, tokens.take(ids[known]))
+        if decoder is None:
+            return pc.binary_join(pieces, " ")
+        return pa.array(map(decoder.decode, pieces.to_pylist()), pa.string())
 
-    return encoded.withColumn("decoded", text_of("ids"))
+    return text_of
 
 
 class Chunks(NamedTuple):
@@ -183,7 +216,8 @@ def _seams(chunks: Chunks, bounds: np.ndarray, encoder: WordEncoder) -> dict[int
         first, last = np.searchsorted(bounds, cut) - reach, np.searchsorted(bounds, cut, "right") + reach - 1
         start, first_end = (np.clip(bounds.take(at, mode="clip"), text_start, cut) for at in (first, first + 1))
         last_start, end = (np.clip(bounds.take(at, mode="clip"), cut, chunk_end) for at in (last - 1, last))
-        first_end, last_start = np.where(start > text_start, first_end, start), np.where(end < chunk_end, last_start, end)
+        first_end = np.where(start > text_start, first_end, start)
+        last_start = np.where(end < chunk_end, last_start, end)
 
         spans = [(start, cut), (cut, end), (start, first_end), (last_start, end)]
         apart = [encoder.spans(data, bounds, *span) for span in spans]

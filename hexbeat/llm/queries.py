@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexbeat.llm import bpe, extraction, mixing, neighbours, simhash, substrings, toxicity, urls
+from hexbeat.llm import bpe, chat, digests, extraction, mixing, neighbours, simhash, substrings, toxicity, urls
 from hexbeat.llm.corpus import WORD_PATTERN, read_corpus
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
@@ -57,8 +57,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip(documents: DataFrame) -> DataFrame:
     """Add the token ``ids`` of each document, and the ``decoded`` text."""
-    path = bpe.tokenizer_file(TOKENIZER)
-    return bpe.decode(bpe.encode(documents, path), path)
+    return bpe.round_trip(documents, bpe.tokenizer_file(TOKENIZER))
 
 
 def token_summary() -> list[Column]:
@@ -98,6 +97,16 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one training text, with the spans of its loss mask."""
+    return chat.format_conversations(read_corpus(spark, data_dir, "conversations")).drop("part")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's similarity digest."""
+    return digests.with_fingerprint(read_corpus(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, with its expected severity, by a model of the labelled ones."""
     documents = read_corpus(spark, data_dir, "documents")
