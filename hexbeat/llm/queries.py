@@ -149,3 +149,16 @@ REPEAT_REMOVAL_SQL = f"""
         sha256(coalesce(text, '')) AS kept_sha256
     FROM texts LEFT JOIN rest USING (row)
 """
+
+QUERIES = (
+    simhash_groups,
+    url_verdicts,
+    token_digests,
+    nearest_vectors,
+    source_mix,
+    page_articles,
+    formatted_conversations,
+    document_fingerprints,
+    toxicity_scores,
+    repeat_removal,
+)

@@ -1,10 +1,14 @@
 import re
+import runpy
 from collections import Counter
+from hashlib import sha256
+from html import unescape
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from hexbeat.llm import queries
+from hexbeat.llm import bpe, queries
 from hexbeat.llm.corpus import SCHEMAS, read_corpus
 from tests.builders import frame
 from tests.comparison import assert_same_table, physical_plan
@@ -19,22 +23,7 @@ def empty_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.simhash_groups,
-        queries.url_verdicts,
-        queries.token_digests,
-        queries.nearest_vectors,
-        queries.source_mix,
-        queries.page_articles,
-        queries.formatted_conversations,
-        queries.document_fingerprints,
-        queries.toxicity_scores,
-        queries.repeat_removal,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
@@ -44,13 +33,23 @@ def test_repeat_removal_matches_its_sql(spark, medium_dir):
     assert_same_table(queries.repeat_removal(spark, medium_dir).toArrow(), expected)
 
 
+def test_token_digests_are_those_of_the_library(spark, small_dir):
+    tokenizer, expected = Tokenizer.from_file(bpe.tokenizer_file(queries.TOKENIZER)), set()
+    for row in read_corpus(spark, small_dir, "documents").collect():
+        ids = tokenizer.encode(row.text, add_special_tokens=False).ids
+        texts = " ".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)
+        expected.add((row.doc_id, len(ids), *(sha256(text.encode()).hexdigest() for text in texts)))
+    assert set(queries.token_digests(spark, small_dir).collect()) == expected
+
+
 def test_url_rules_match_their_sql(spark, medium_dir):
     expected = corpus_sql(queries.URL_RULE_MATCHES_SQL, medium_dir)
     assert_same_table(queries.url_verdicts(spark, medium_dir).select(expected.column_names).toArrow(), expected)
 
 
 def test_the_search_recalls_the_exact_neighbours(spark, medium_dir):
-    exact = {(q, v): score for q, v, score in zip(*corpus_sql(queries.EXACT_NEIGHBOURS_SQL, medium_dir).to_pydict().values())}
+    truth = corpus_sql(queries.EXACT_NEIGHBOURS_SQL, medium_dir).to_pylist()
+    exact = {(row["query_id"], row["vec_id"]): row["score"] for row in truth}
     found = queries.nearest_vectors(spark, medium_dir).collect()
     assert len(found) == len(exact)
     assert sum(exact.get((row.query_id, row.vec_id)) == pytest.approx(row.score) for row in found) >= 0.9 * len(exact)
@@ -61,6 +60,20 @@ def test_urls_and_chats_need_no_python_on_the_executors(spark, small_dir, query)
     assert not re.search("Python|Arrow|Pandas", physical_plan(query(spark, small_dir)))
 
 
+def test_the_command_line_writes_a_result(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["llm", "page_articles", "--data", small_dir, "--output", f"{tmp_path}/out"])
+    runpy.run_module("hexbeat.llm", run_name="__main__")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == read_corpus(spark, small_dir, "pages").count()
+
+
+def test_sample_articles_are_the_blocks_of_their_article_element(spark, medium_dir):
+    expected = {}
+    for page in read_corpus(spark, medium_dir, "pages").collect():
+        blocks = re.split("<[^>]*>", re.search("<article>.*</article>", page.html, re.DOTALL)[0])
+        expected[page.page_id] = "\n".join(" ".join(unescape(block).split()) for block in blocks if block.strip())
+    assert dict(queries.page_articles(spark, medium_dir).select("page_id", "text").collect()) == expected
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # "dolt" stands in for an insult.
     toxic = [(number, f"{prose(60, number)} dolt") for number in range(30)]
