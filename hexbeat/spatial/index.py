@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, product
@@ -20,9 +21,11 @@ LEVEL_BITS = 5
 # Cells are doubled, at most MAX_DOUBLINGS times each way, until the average box touches no more than COPIES_PER_BOX.
 COPIES_PER_BOX = 2.25
 MAX_DOUBLINGS = 10
-# A cell with more boxes than this is divided into strips of latitude, which have about BOXES_PER_STRIP each.
+# A cell with more boxes than this is divided into strips of latitude, with BOXES_PER_STRIP to twice that each.
 FULL_CELL = 128
-BOXES_PER_STRIP = 16
+BOXES_PER_STRIP = 12
+# Up to this many full cells are written into the plan as constants. More are joined.
+MAX_LISTED_CELLS = 1000
 
 _WIDTH_BITS = "int(ceil(log2(greatest(east - west, 1e-9))))"
 _HEIGHT_BITS = "int(ceil(log2(greatest(north - south, 1e-9))))"
@@ -127,13 +130,18 @@ class BoxIndex:
         entries = self.grid.cover(boxes, level)
         cells = entries.groupBy("_cell").agg(F.count("*").alias("n"), F.expr(f"sum({top} - {bottom}) AS height"))
         # Strips are no thinner than the cell's average box, so dividing a cell at most triples its entries.
-        sizes = cells.selectExpr(f"zeroifnull(sum(IF(n > {FULL_CELL}, 3 * n, n)))", f"count_if(n > {FULL_CELL})")
-        self.n_entries, self._n_full = sizes.first()
-        if self._n_full:
-            n_strips = f"floor(n / greatest(height, {BOXES_PER_STRIP})) AS _strips"
-            self._full = materialize(cells.where(F.col("n") > FULL_CELL).selectExpr("_cell", n_strips))
-            entries = self._in_strips(entries, f"explode(sequence(floor({bottom} * _strips), floor({top} * _strips)))")
-        self.entries = entries.drop("_row")
+        n_strips = f"shiftleft(1, int(log2(n / greatest(height, {BOXES_PER_STRIP}))))"
+        full = F.expr(f"IF(n > {FULL_CELL}, struct(_cell, {n_strips} AS _strips), NULL) AS full")
+        sizes = cells.groupBy(full).agg(F.expr(f"sum(IF(n > {FULL_CELL}, 3 * n, n)) AS n"))
+        listed = sizes.orderBy("n").take(MAX_LISTED_CELLS + 1)
+        if len(listed) <= MAX_LISTED_CELLS:
+            self.n_entries, self._full = sum(row.n for row in listed), [row.full for row in listed if row.full]
+        else:
+            sizes = materialize(sizes)
+            self.n_entries = sizes.agg(F.sum("n")).first()[0]
+            self._full = materialize(sizes.where("full IS NOT NULL").select("full.*"))
+        strips = f"explode(sequence(floor({bottom} * _strips), floor({top} * _strips)))"
+        self.entries = self._in_strips(entries, strips).drop("_row")
 
     def matches(self, points: DataFrame) -> DataFrame:
         """One row per point and matching box: the point's columns and the box's ``keys``."""
@@ -152,21 +160,31 @@ class BoxIndex:
         return self._join(points, self.grid.levels, "left")
 
     def _join(self, points: DataFrame, levels: Sequence[int], how: str) -> DataFrame:
-        level = F.explode(F.lit(list(levels))) if len(levels) > 1 else F.lit(levels[0])
-        keyed = points.withColumn("_level", level).withColumn("_cell", F.expr(self.grid.cell("lon", "lat", "_level")))
-        if self._n_full:
-            height = self.grid.in_cells(1, "lat", "_level")
-            keyed = self._in_strips(keyed, f"floor(({height} - floor{height}) * _strips)")
+        if len(levels) > 1:
+            level, points = "_level", points.withColumn("_level", F.explode(F.lit(list(levels))))
+        else:
+            [level] = levels
+        height = self.grid.in_cells(1, "lat", level)
+        in_cells = points.selectExpr("*", f"{self.grid.cell('lon', 'lat', level)} AS _cell")
+        keyed = self._in_strips(in_cells, f"floor(({height} - floor{height}) * _strips)")
         size = self.n_entries * fixed_row_bytes(self.entries)
         joined = lookup_join(keyed, self.entries, ["_cell"], how, condition=self._condition, lookup_bytes=size)
         return joined.drop("_level", *[name for name in self.entries.columns if name not in self._keys])
 
     def _in_strips(self, rows: DataFrame, strip: str) -> DataFrame:
-        """Make ``_cell`` the key of a strip. A cell that is not full is one strip."""
-        size = self._n_full * fixed_row_bytes(self._full)
-        divided = lookup_join(rows, self._full, ["_cell"], "left", lookup_bytes=size).fillna({"_strips": 0})
-        numbered = divided.withColumn("_strip", F.expr(strip))
-        return numbered.withColumn("_cell", F.xxhash64("_cell", "_strip")).drop("_strips", "_strip")
+        """Make ``_cell`` the key of a strip. A cell that is not full is its own strip 0."""
+        if isinstance(self._full, DataFrame):
+            divided = lookup_join(rows, self._full, ["_cell"], "left").fillna({"_strips": 0})
+        elif self._full:
+            by_strips = defaultdict(list)
+            for cell, n_strips in sorted(self._full):
+                by_strips[n_strips].append(f"{cell}L")
+            cases = " ".join(f"WHEN _cell IN ({', '.join(cells)}) THEN {n}" for n, cells in by_strips.items())
+            divided = rows.selectExpr("*", f"CASE {cases} ELSE 0 END AS _strips")
+        else:
+            return rows
+        numbered = divided.selectExpr("*", f"{strip} AS _strip")
+        return numbered.withColumn("_cell", F.expr("_cell ^ _strip")).drop("_strips", "_strip")
 
 
 class ShapeIndex(BoxIndex):

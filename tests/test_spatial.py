@@ -142,7 +142,9 @@ def test_zone_precinct_overlay(spark, overlapping_dir):
     ]
 
 
-def test_a_hot_spot_beside_a_long_coast_meets_few_candidates(sharded):
+@pytest.mark.parametrize("max_listed", [0, 1000])
+def test_a_hot_spot_beside_a_long_coast_meets_few_candidates(sharded, monkeypatch, max_listed):
+    monkeypatch.setattr("hexbeat.spatial.index.MAX_LISTED_CELLS", max_listed)
     shore = [(1 + step % 2 / 8, step / 2_500) for step in range(2_501)]
     shapes = [[[ring((0, 0), *shore, (0, 1))]], *([[box(x, y, x + 1, y + 1)]] for x in range(2, 62) for y in range(60))]
     index = ShapeIndex(zones(sharded, shapes))
