@@ -113,7 +113,7 @@ def _prior_strength(members: DataFrame, parents: Sequence[str]) -> float:
 
 
 def _lower_bound(mean: Column, weight: Column, confidence: float) -> Column:
-    """A beta distribution's lower quantile, from the first three cumulants of its log-odds (Cornish and Fisher)."""
+    """A beta distribution's lower quantile, from the first three cumulants of its log-odds (Wilson and Hilferty)."""
 
     def cumulants(count: Column) -> tuple[Column, Column, Column]:
         """Those of the logarithm of a gamma variable: close approximations of the first three polygamma functions."""
@@ -122,7 +122,9 @@ def _lower_bound(mean: Column, weight: Column, confidence: float) -> Column:
 
     z, bad, good = NormalDist().inv_cdf(confidence), cumulants(mean * weight), cumulants((1 - mean) * weight)
     variance = bad[1] + good[1]
-    log_odds = bad[0] - good[0] - z * F.sqrt(variance) + (z**2 - 1) / 6 * (bad[2] - good[2]) / variance
+    lean = (bad[2] - good[2]) / variance**1.5 / 6
+    bend = lean * (z + lean)
+    log_odds = bad[0] - good[0] - F.sqrt(variance) * (z + lean) * ((bend - 1.5) ** 2 / 3 + 0.25)
     return 1 / (1 + F.exp(-log_odds))
 
 

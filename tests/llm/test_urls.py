@@ -60,7 +60,7 @@ def test_the_prior_strength_of_a_simulation_is_recovered(spark):
     assert urls._prior_strength(frame(spark, "n bigint, n_bad bigint", members), []) == pytest.approx(20, rel=0.15)
 
 
-@pytest.mark.parametrize(("a", "b"), [(3, 7), (30, 5), (400, 900)])
+@pytest.mark.parametrize(("a", "b"), [(0.9, 0.1), (0.1, 2), (3, 7), (30, 5), (400, 900)])
 def test_the_bound_is_close_to_the_beta_quantile(spark, a, b):
     bound = spark.range(1).select(urls._lower_bound(F.lit(a / (a + b)), F.lit(a + b), 0.95)).first()[0]
     assert bound == pytest.approx(np.quantile(np.random.default_rng(0).beta(a, b, 10**5), 0.05), abs=0.4 / (a + b))
