@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,6 @@ ship_with_tasks(__name__)
 
 # The likelihood-ratio statistic that a term needs to become a feature: one in a thousand by chance, for two grades.
 MIN_ASSOCIATION = 10.83
-# It also needs this much per document that has it. Everyday words are significant in a large sample, but say little.
-MIN_ASSOCIATION_PER_DOCUMENT = 0.5
 # A word's first letters are a term too, so that forms of an insult that no example has are recognised.
 STEM_LETTERS = 5
 # In a text of more than about this many words, each occurrence counts for a little less.
@@ -49,12 +47,17 @@ def severity_grades(labels: DataFrame) -> DataFrame:
 
 
 def fit_severity(
-    documents: DataFrame, grades: DataFrame, max_examples: int = 50_000, max_features: int = 4096, penalty: float = 0.3
+    documents: DataFrame,
+    grades: DataFrame,
+    max_examples: int = 50_000,
+    max_features: int = 4096,
+    max_counts: int = 1_000_000,
+    penalty: float = 0.3,
 ) -> SeverityModel:
     """Learn from the documents whose ``doc_id`` has a ``grade`` on a short scale of integers.
 
     At most ``max_examples`` of them are used, chosen by a hash of the id. Their terms are screened on the cluster, and
-    only the counts of the ``max_features`` most telling ones are collected.
+    only the counts of the ``max_features`` most telling ones are collected, ``max_counts`` numbers at most.
 
     Null ids and grades are ignored. An id or a text that is labelled repeatedly counts once, with its highest grade.
     If only one grade occurs, the model always gives that grade; if none does, it gives 0.
@@ -65,7 +68,7 @@ def fit_severity(
     if len(sizes) < 2:
         return SeverityModel(tuple(sizes) or (0,), (), {})
 
-    vocabulary = _telling_terms(examples, sizes, max_features)
+    vocabulary = _telling_terms(examples, sizes, max_features, max_counts)
 
     @F.arrow_udf("columns array<int>, values array<float>")
     def features(texts: pa.Array) -> pa.Array:
@@ -120,8 +123,11 @@ def _examples(documents: DataFrame, grades: DataFrame, max_examples: int) -> Dat
     return materialize(by_text.agg(F.max("grade").alias("grade"), F.max("text").alias("text")))
 
 
-def _telling_terms(examples: DataFrame, sizes: dict[int, int], max_features: int) -> list[str]:
-    """The terms whose documents differ most in their grades from the examples as a whole."""
+def _telling_terms(examples: DataFrame, sizes: dict[int, int], max_features: int, max_counts: int) -> list[str]:
+    """The terms whose documents differ most in their grades from the examples as a whole.
+
+    Everyday words are significant in a large sample but say little per document, so they are the first to be left out.
+    """
 
     @F.arrow_udf("array<string>")
     def terms_of(texts: pa.Array) -> pa.Array:
@@ -136,9 +142,9 @@ def _telling_terms(examples: DataFrame, sizes: dict[int, int], max_features: int
 
     occurrences = examples.select("grade", F.explode(F.array_distinct(terms_of("text"))).alias("term"))
     tested = occurrences.groupBy("term").agg(sum(map(evidence, sizes)).alias("association"), F.count("*").alias("n"))
-    needed = F.greatest(F.lit(MIN_ASSOCIATION), F.col("n") * MIN_ASSOCIATION_PER_DOCUMENT)
-    best = tested.where(F.col("association") >= needed).orderBy(F.desc("association"), "term")
-    return [row.term for row in materialize(best.limit(max_features)).collect()]
+    best = tested.where(F.col("association") >= MIN_ASSOCIATION).orderBy(F.desc("association"), "term")
+    ranked = sorted(materialize(best.limit(max_features)).collect(), key=lambda row: (row.n / row.association, row))
+    return [row.term for row, n_counts in zip(ranked, accumulate(row.n for row in ranked)) if n_counts <= max_counts]
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
