@@ -18,11 +18,17 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hexbeat.plans.joins import lookup_join
+from hexbeat.plans.lineage import materialize
+from hexbeat.plans.ordering import with_row_number
+
 BEGIN = "<s>"
 MARKERS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", "</s>")}
 OTHER_MARKERS = ("[ROLE]", "[/ROLE]")
 TRAINED_ROLE = "assistant"
+TURNS_PER_PART = 1024
 
+_PART = ("conv_id", "part", "n_parts")
 _ALL_MARKERS = (BEGIN, *OTHER_MARKERS, *(marker for pair in MARKERS.values() for marker in pair))
 
 
@@ -46,38 +52,35 @@ _TURN = "|".join(
 )
 
 
-def format_conversations(turns: DataFrame, turns_per_part: int | None = None) -> DataFrame:
-    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``conv_id``, ``part``, ``formatted`` and ``loss``.
+def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as a ``formatted`` text with its ``loss`` spans.
 
-    ``loss`` lists the ``start`` and ``length`` of each assistant content, in UTF-8 bytes from 0. A conversation is one
-    row, which one task must hold, unless ``turns_per_part`` divides it by turn number into parts that parse on their
-    own. The job fails rather than return a text that does not parse back to its turns.
+    ``loss`` lists the ``start`` and ``length`` of each assistant content, in UTF-8 bytes from 0. A conversation of more
+    than ``turns_per_part`` rows is divided into ``n_parts`` that parse on their own, numbered by ``part`` from 0, so no
+    task has to hold it whole. The job fails rather than return a text that does not parse back to its turns.
 
     A null text or role is empty, and null ids form one conversation. Turns without a number come last, and ties go by
     role and text. Repeated rows are all kept. Other columns are ignored, and an empty table gives no rows.
     """
-    source = turns.select(
-        "conv_id",
-        (F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0)).cast("long").alias("part"),
-        "turn",
-        F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))).alias("source"),
-    )
+    if turns_per_part < 1:
+        raise ValueError("A part must hold at least one turn")
+    said = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    source = _in_parts(turns.select("conv_id", "turn", said.alias("source")), turns_per_part)
     opening, closing = _markers(F.col("source.role"))
     marked = source.withColumns({"opening": opening, "closing": closing})
     rendered = marked.withColumn("content", _least_escaped(F.col("source")))
 
     whole = F.concat("opening", "content", "closing")
-    order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "source")
+    order = Window.partitionBy(*_PART).orderBy(*_turn_order())
     before = F.zeroifnull(F.sum(F.octet_length(whole)).over(order.rowsBetween(Window.unboundedPreceding, -1)))
     placed = rendered.withColumn("start", len(BEGIN) + before + F.octet_length("opening"))
     entry = F.struct("start", F.octet_length("content").cast("long").alias("length"), "source", whole.alias("whole"))
-    gathered = placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(entry)).alias("turns"))
+    gathered = placed.groupBy(*_PART).agg(F.sort_array(F.collect_list(entry)).alias("turns"))
 
     formatted = F.concat(F.lit(BEGIN), F.array_join("turns.whole", ""))
     trained = F.filter("turns", lambda turn: turn["source"]["role"] == TRAINED_ROLE)
     return gathered.select(
-        "conv_id",
-        "part",
+        *_PART,
         F.when(parse_turns(formatted) == F.col("turns.source"), formatted).otherwise(_mismatch()).alias("formatted"),
         F.transform(trained, lambda turn: turn.dropFields("source", "whole")).alias("loss"),
     )
@@ -99,6 +102,26 @@ def read_back(conversations: DataFrame) -> DataFrame:
     return encoded.withColumns({"turns": parse_turns(F.col("formatted")), "loss_texts": F.transform("loss", under)})
 
 
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("source")]
+
+
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part`` and ``n_parts``. Only the turns of long conversations are ranked, by a sort over many tasks."""
+    undivided = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    key = F.coalesce(F.concat(F.lit("="), F.col("conv_id").cast("string")), F.lit("")).alias("key")
+    sizes = turns.groupBy("conv_id").agg(F.ceil(F.count("*") / turns_per_part).alias("n_parts"))
+    long = materialize(sizes.where("n_parts > 1").select(key, "n_parts"))
+    if long.isEmpty():
+        return turns.withColumns(undivided)
+
+    keyed = turns.select("*", key)
+    ranked = with_row_number(lookup_join(keyed, long, ["key"]), ["key", *_turn_order()], "rank")
+    placed = lookup_join(ranked, ranked.groupBy("key").agg(F.min("rank").alias("first_rank")), ["key"])
+    divided = placed.selectExpr(*turns.columns, f"(rank - first_rank) DIV {turns_per_part} AS part", "n_parts")
+    return lookup_join(keyed, long, ["key"], "left_anti").drop("key").withColumns(undivided).unionByName(divided)
+
+
 def _least_escaped(source: Column) -> Column:
     """The first of the ever more escaped forms of a text with which its turn parses back to the source."""
 

@@ -51,3 +51,12 @@ def test_a_long_conversation_can_be_divided_into_parts(spark):
     parts = formatted(spark, [(1, turn, "user", str(turn)) for turn in range(25)], turns_per_part=10)
     assert [len(part.turns) for part in parts] == [10, 10, 5]
     assert [turn.text for part in parts for turn in part.turns] == [str(turn) for turn in range(25)]
+
+
+def test_a_hot_conversation_is_divided_whatever_its_turn_numbers(sharded):
+    hot = [(None, (7, 7, None)[n % 3], "assistant", f"{n // 2:04}") for n in range(2 * chat.TURNS_PER_PART + 1)]
+    *parts, sparse = formatted(sharded, [*hot, (1, 0, "user", "a"), (1, 10**9, "user", "b")])
+    assert [(part.part, part.n_parts, len(part.turns)) for part in parts] == [(0, 3, 1024), (1, 3, 1024), (2, 3, 1)]
+    in_order = sorted(hot, key=lambda row: (row[1] is None, row[3]))
+    assert [text for part in parts for text in part.loss_texts] == [text for *_, text in in_order]
+    assert (sparse.n_parts, sparse.formatted) == (1, "<s>[INST]a[/INST][INST]b[/INST]")
