@@ -10,12 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from hexbeat.llm.batches import owners
+from hexbeat.llm.batches import owners, ranges
 from hexbeat.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SEPARATOR = 0
+# The hashes of a passage's words, and the number of times that it occurs.
+Passage = tuple[Sequence[int], int]
 
 
 class SuffixAutomaton(NamedTuple):
@@ -29,21 +30,8 @@ class SuffixAutomaton(NamedTuple):
     repeat_lengths: array
 
     @classmethod
-    def of(cls, passages: Iterable[tuple[Sequence[int], int]]) -> SuffixAutomaton:
-        """The automaton of some passages, each given with the number of times that it occurs."""
-        edges, links, lengths, copied, last = [{}], [-1], [0], [0], 0
-        for words, copies in passages:
-            for word in chain(words, [SEPARATOR]):
-                last = _extend(edges, links, lengths, last, word)
-                if copies > 1:
-                    copied.append(last)
-
-        # A state's strings occur twice if another state's suffix link points to it, or if its passage has copies.
-        links[0] = 0
-        repeated = np.zeros(len(links), bool)
-        repeated[links] = repeated[copied] = True
-        repeat_lengths = np.where(repeated, lengths, np.take(lengths, links))
-
+    def of(cls, passages: Sequence[Passage]) -> SuffixAutomaton:
+        edges, links, lengths, repeat_lengths, _ = _built(passages)
         degrees = np.fromiter(map(len, edges), np.int64)
         symbols = np.fromiter(chain.from_iterable(edges), np.uint64)
         targets = np.fromiter(chain.from_iterable(map(dict.values, edges)), np.int64)
@@ -71,10 +59,10 @@ class SuffixAutomaton(NamedTuple):
                 matched = lengths[state]
             yield min(matched, repeat_lengths[state])
 
-    def repeated_spans(self, words: Iterable[int], min_words: int, offset: int = 0) -> list[list[int]]:
-        """The maximal spans ``[start, end)`` covered by repeats of ``min_words`` or more, counted from ``offset``."""
+    def repeated_spans(self, words: Iterable[int], min_words: int) -> list[list[int]]:
+        """The maximal spans ``[start, end)`` covered by repeats of ``min_words`` or more."""
         spans = []
-        for end, length in enumerate(self.matching_statistics(words), offset + 1):
+        for end, length in enumerate(self.matching_statistics(words), 1):
             if length < min_words:
                 continue
             if spans and spans[-1][1] >= end - length:
@@ -84,30 +72,71 @@ class SuffixAutomaton(NamedTuple):
         return spans
 
 
+def own_repeated_spans(passages: Sequence[Passage], min_words: int) -> list[list[list[int]]]:
+    """The ``repeated_spans`` of each passage in the automaton of them all.
+
+    Building the automaton streams every passage through it, so the states passed then give the matching statistics.
+    """
+    *_, repeat_lengths, passed = _built(passages)
+    sizes = np.array([len(words) for words, _ in passages], np.int64)
+    owner, end = owners(sizes), ranges(np.ones_like(sizes), sizes)
+    statistics = repeat_lengths[passed]
+    owner, start, end = (values[statistics >= min_words] for values in (owner, end - statistics, end))
+    opens = (np.diff(owner, prepend=-1) > 0) | (start > np.roll(end, 1))
+    spans = [[] for _ in passages]
+    for number, *span in np.column_stack([owner[opens], start[opens], end[np.roll(opens, -1)]]).tolist():
+        spans[number].append(span)
+    return spans
+
+
 def _packed(values: Sequence[int] | np.ndarray) -> array:
     return array("i", np.asarray(values, np.int32).tobytes())
 
 
-def _extend(edges: list[dict[int, int]], links: list[int], lengths: list[int], state: int, word: int) -> int:
-    """Append a word to the text that ends in ``state``, and return the state in which it ends now."""
-    added = len(edges)
-    edges.append({})
-    links.append(0)
-    lengths.append(lengths[state] + 1)
-    while state >= 0 and (target := edges[state].setdefault(word, added)) == added:
-        state = links[state]
-    if state < 0:
-        return added
-    if lengths[target] == lengths[state] + 1:
-        links[added] = target
-        return added
-
-    clone = len(edges)
-    edges.append(edges[target].copy())
-    links.append(links[target])
-    lengths.append(lengths[state] + 1)
-    links[target] = links[added] = clone
-    while state >= 0 and edges[state][word] == target:
-        edges[state][word] = clone
-        state = links[state]
-    return added
+def _built(passages: Sequence[Passage]) -> tuple[list[dict[int, int]], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each state's edges, suffix link, length and longest repeat, and the state reached by each word."""
+    edges, *numbers = _grown(words for words, _ in passages)
+    links, lengths, passed = (np.fromiter(values, np.int64, len(values)) for values in numbers)
+    links[0] = 0
+    # A state's strings occur twice if it was passed twice, copies counted, or if a suffix link points to it.
+    copies = np.repeat([copies for _, copies in passages], [len(words) for words, _ in passages])
+    repeated = np.bincount(passed, copies, len(links)) > 1
+    repeated[links] = True
+    return edges, links, lengths, np.where(repeated, lengths, lengths[links]), passed
+
+
+def _grown(texts: Iterable[Sequence[int]]) -> tuple[list[dict[int, int]], list[int], list[int], list[int]]:
+    """The online construction (Blumer and others, 1987): edges, links, lengths, and the state after each word.
+
+    Each text starts from the root, so it adds no states for as long as it begins like an earlier one.
+    """
+    edges, links, lengths, passed = [{}], [-1], [0], []
+
+    def split(state: int, word: int, target: int) -> int:
+        """Give the strings that reach ``target`` from ``state`` or its suffixes a state of their own."""
+        clone = len(edges)
+        edges.append(edges[target].copy())
+        links.append(links[target])
+        lengths.append(lengths[state] + 1)
+        links[target] = clone
+        while state >= 0 and edges[state][word] == target:
+            edges[state][word] = clone
+            state = links[state]
+        return clone
+
+    for words in texts:
+        last = 0
+        for length, word in enumerate(words, 1):
+            if target := edges[last].get(word):
+                last = target if lengths[target] == length else split(last, word, target)
+            else:
+                state, last = last, len(edges)
+                edges.append({})
+                links.append(0)
+                lengths.append(length)
+                while state >= 0 and (target := edges[state].setdefault(word, last)) == last:
+                    state = links[state]
+                if state >= 0:
+                    links[last] = target if lengths[target] == lengths[state] + 1 else split(state, word, target)
+            passed.append(last)
+    return edges, links, lengths, passed

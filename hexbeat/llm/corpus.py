@@ -28,6 +28,11 @@ def document_key(*other_columns: str) -> Column:
     return F.struct("doc_id", F.xxhash64(*contents).alias("digest"))
 
 
+def single_spaced(text: str) -> Column:
+    """The words of a text joined by one space, or empty for null. Only white space that must change is matched."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s(?:\s++|(?<! ))", " "))
+
+
 def unused_name(frame: DataFrame, stem: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {name.lower() for name in frame.columns}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexbeat.llm import bpe, chat, digests, extraction, mixing, neighbours, simhash, substrings, toxicity, urls
-from hexbeat.llm.corpus import WORD_PATTERN, read_corpus
+from hexbeat.llm.corpus import WORD_PATTERN, read_corpus, single_spaced
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
 REPEAT_WORDS = 35
@@ -122,8 +122,7 @@ def severity_model(documents: DataFrame, data_dir: str) -> toxicity.SeverityMode
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in long repeats, with a digest of the words that are left."""
     cleaned = substrings.remove_repeats(read_corpus(spark, data_dir, "documents"), REPEAT_WORDS)
-    kept = F.array_join(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN), 0), " ")
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced("text"), 256).alias("kept_sha256"))
 
 
 REPEAT_REMOVAL_SQL = f"""

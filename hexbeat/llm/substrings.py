@@ -13,7 +13,7 @@ from __future__ import annotations
 import pickle
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexbeat.llm.automaton import SuffixAutomaton
+from hexbeat.llm.automaton import Passage, SuffixAutomaton, own_repeated_spans
 from hexbeat.llm.batches import Words, bound_batches, owners
 from hexbeat.llm.budgets import most_used
 from hexbeat.llm.corpus import document_key, unused_name, with_fields
@@ -84,18 +84,17 @@ def remove_repeats(
     return with_fields(keyed, cleaned.asNondeterministic()("text", joined_spans)).drop(key, joined_spans)
 
 
-def _indexed(shard: pa.Table) -> tuple[SuffixAutomaton, list[list[int]]]:
+def _hashed(shard: pa.Table) -> list[Passage]:
     words = Words.of(shard["text"].combine_chunks())
-    hashes = words.hashes().tolist()
-    passages = [hashes[start:end] for start, end in pairwise(words.firsts.tolist())]
-    return SuffixAutomaton.of(zip(passages, shard["copies"].to_pylist())), passages
+    hashes, edges = words.hashes().tolist(), pairwise(words.firsts.tolist())
+    return [(hashes[start:end], copies) for (start, end), copies in zip(edges, shard["copies"].to_pylist())]
 
 
 def _broadcast_automata(shards: DataFrame) -> Broadcast:
     """Each shard's anchors and automaton, built on the executors."""
 
     def build(shard: pa.Table) -> pa.Table:
-        automaton, _ = _indexed(shard)
+        automaton = SuffixAutomaton.of(_hashed(shard))
         anchors = shard["members"].combine_chunks().flatten().field("anchor").unique().to_pylist()
         return pa.table({"packed": [pickle.dumps((anchors, tuple(automaton)))]})
 
@@ -107,8 +106,7 @@ def _spans_by_document(candidates: DataFrame, shards: DataFrame, min_words: int,
     """Match each shard's own passages against it. Passages of ``n_words`` words have no more spans than that."""
 
     def match(shard: pa.Table) -> pa.Table:
-        automaton, pieces = _indexed(shard)
-        repeats = [automaton.repeated_spans(piece, min_words) for piece in pieces]
+        repeats = own_repeated_spans(_hashed(shard), min_words)
         members = shard["members"].combine_chunks()
         columns = owners(members.value_lengths().to_numpy()), *map(np.asarray, members.flatten().flatten())
         found = [
@@ -124,7 +122,10 @@ def _spans_by_document(candidates: DataFrame, shards: DataFrame, min_words: int,
 
 
 class _Matcher:
-    """Streams the passages of documents through the broadcast automata that hold their anchors."""
+    """Streams the passages of documents through the broadcast automata that hold their anchors.
+
+    Each distinct passage is streamed once per task. All of them are in the automata, which bounds what is remembered.
+    """
 
     def __init__(self, shards: list[tuple[list[int], tuple]], min_words: int) -> None:
         self._min_words = min_words
@@ -133,14 +134,21 @@ class _Matcher:
             automaton = SuffixAutomaton(*arrays)
             for anchor in anchors:
                 self._automata[anchor].append(automaton)
+        self._streamed: dict[bytes, Spans] = {}
 
     def spans(self, words: Words) -> Iterator[tuple[int, Spans]]:
-        hashes, firsts = words.hashes(), words.firsts.tolist()
-        passages = Passages.of(words, hashes, self._min_words)
-        for owner, start, end, anchor, _ in zip(*(column.tolist() for column in passages)):
-            for automaton in self._automata.get(anchor, ()):
-                passage = hashes[start:end].tolist()
-                yield owner, automaton.repeated_spans(passage, self._min_words, start - firsts[owner])
+        hashes = words.hashes()
+        owner, start, end, anchor, _ = Passages.of(words, hashes, self._min_words)
+        held = np.fromiter(map(self._automata.__contains__, anchor.tolist()), bool, len(anchor))
+        places = np.column_stack([owner, start - words.firsts[owner], start, end, anchor])[held]
+        for row, offset, start, end, anchor in places.tolist():
+            yield row, [[offset + first, offset + last] for first, last in self._repeats(hashes[start:end], anchor)]
+
+    def _repeats(self, passage: np.ndarray, anchor: int) -> Spans:
+        if (key := passage.tobytes()) not in self._streamed:
+            found = (shard.repeated_spans(passage.tolist(), self._min_words) for shard in self._automata[anchor])
+            self._streamed[key] = list(chain.from_iterable(found))
+        return self._streamed[key]
 
 
 def _cut(words: Words, row: int, spans: Spans, present: bool) -> tuple[bytes | None, int, int, Spans]:

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from hexbeat.llm.automaton import SuffixAutomaton
+from hexbeat.llm.automaton import SuffixAutomaton, own_repeated_spans
 from hexbeat.llm.substrings import remove_repeats
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
 
@@ -36,6 +36,12 @@ def test_matching_statistics_are_the_longest_repeated_suffixes(passages, text):
     assert list(SuffixAutomaton.of(passages).matching_statistics(text)) == expected
 
 
+@given(st.lists(st.tuples(SEQUENCES, st.integers(1, 2)), max_size=4), st.integers(1, 5))
+def test_building_an_automaton_finds_the_spans_that_streaming_through_it_does(passages, min_words):
+    automaton = SuffixAutomaton.of(passages)
+    assert own_repeated_spans(passages, min_words) == [automaton.repeated_spans(own, min_words) for own, _ in passages]
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 1500, 10**6])
 def test_removal_matches_brute_force_however_much_is_broadcast(sharded, broadcast_words):
     common = [(number, f"{prose(40, number)}\n{prose(60, 0)}  {prose(40, -number - 99)}") for number in range(1, 40)]
