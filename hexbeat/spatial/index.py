@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, product
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +37,13 @@ class Size(NamedTuple):
     width_bits: int
     height_bits: int
 
-    def level_of(self, box: Size) -> int:
-        """With cells of this size, the level on which a box is filed."""
-        return (max(box.width_bits - self.width_bits, box.height_bits - self.height_bits, 1) - 1) // LEVEL_BITS
+    def levels_of(self, boxes: np.ndarray) -> np.ndarray:
+        """With cells of this size, the level on which a box of each of the given sizes is filed."""
+        return ((boxes - self).max(axis=1, initial=1) - 1) // LEVEL_BITS
 
-    def spans(self, box: Size) -> list[float]:
-        """How many cells of its level a box is wide and high."""
-        return [2.0 ** (of_box - of_cell - LEVEL_BITS * self.level_of(box)) for of_box, of_cell in zip(box, self)]
+    def spans(self, boxes: np.ndarray) -> np.ndarray:
+        """How many cells of its level each box is wide and high."""
+        return 2.0 ** (boxes - self - LEVEL_BITS * self.levels_of(boxes)[:, None])
 
 
 @dataclass(frozen=True)
@@ -63,19 +63,20 @@ class Grid:
     def fit(cls, boxes: DataFrame) -> Grid:
         """Choose the cells from a histogram of box sizes, which has one row per pair of powers of two."""
         counted = boxes.groupBy(F.expr(_WIDTH_BITS), F.expr(_HEIGHT_BITS)).count().collect()
-        histogram = {Size(width, height): count for width, height, count in counted}
-        median = Size(*(_weighted_median([(box[axis], count) for box, count in histogram.items()]) for axis in (0, 1)))
+        histogram = np.array(counted, np.int64).reshape(-1, 3)
+        sizes, counts = histogram[:, :2], histogram[:, 2]
+        median = Size(*(_weighted_median([(row[axis], row["count"]) for row in counted]) for axis in (0, 1)))
 
-        def copies(cell: Size, rounding: Callable[[float], float] = float) -> float:
-            return sum(n * math.prod(rounding(span) + 1 for span in cell.spans(box)) for box, n in histogram.items())
+        def copies(cell: Size, rounding: Callable[[np.ndarray], np.ndarray] = np.asarray) -> float:
+            return counts @ (rounding(cell.spans(sizes)) + 1).prod(axis=1)
 
         doublings = product(range(MAX_DOUBLINGS + 1), repeat=2)
-        budget = COPIES_PER_BOX * sum(histogram.values())
+        budget = COPIES_PER_BOX * counts.sum()
         cell = min(
             (Size(median.width_bits + wider, median.height_bits + taller) for wider, taller in doublings),
             key=lambda cell: (max(copies(cell), budget), sum(cell), copies(cell)),
         )
-        return cls(cell, tuple(sorted({0, *map(cell.level_of, histogram)})), int(copies(cell, math.ceil)))
+        return cls(cell, tuple(sorted({0, *cell.levels_of(sizes).tolist()})), int(copies(cell, np.ceil)))
 
     def box_level(self) -> str:
         """The level on which the row's box is filed."""
