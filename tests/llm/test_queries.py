@@ -33,6 +33,14 @@ def test_repeat_removal_matches_its_sql(spark, medium_dir):
     assert_same_table(queries.repeat_removal(spark, medium_dir).toArrow(), expected)
 
 
+def test_the_digest_of_kept_words_ignores_only_ascii_white_space(spark, tmp_path):
+    spaced = list(enumerate(["a\tb \nc\x0b\x0c d  e\r", "\n f", "g\x85h\u2003i\x1fj \xa0", "\x00 k \x01"]))
+    documents(spark, spaced + ODD_TEXTS[:5]).write.parquet(f"{tmp_path}/documents.parquet")
+    texts = {doc_id: b" ".join((text or "").encode().split()) for doc_id, text in spaced + ODD_TEXTS[:5]}
+    found = queries.repeat_removal(spark, str(tmp_path)).select("doc_id", "kept_sha256").collect()
+    assert dict(found) == {doc_id: sha256(text).hexdigest() for doc_id, text in texts.items()}
+
+
 def test_token_digests_are_those_of_the_library(spark, small_dir):
     tokenizer, expected = Tokenizer.from_file(bpe.tokenizer_file(queries.TOKENIZER)), set()
     for row in read_corpus(spark, small_dir, "documents").collect():
