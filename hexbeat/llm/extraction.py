@@ -2,10 +2,12 @@
 
 The wrapper shows which texts belong to the site's template, which slots hold links, and where the varying prose is.
 Pages are aligned inside the tasks that read them first, so only one expression per host, layout and task is shuffled.
+A host with more markup than one wrapper holds gets a further wrapper per layout, with the evidence of all its pages.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from itertools import chain, groupby
@@ -18,8 +20,9 @@ from pyspark.sql import functions as F
 
 from hexbeat.llm.batches import bound_batches
 from hexbeat.llm.markup import FURNITURE_MARK, parse_page
-from hexbeat.llm.wrappers import TEXT, Term, literal
+from hexbeat.llm.wrappers import TEXT, Places, Term, literal
 from hexbeat.plans.joins import lookup_join
+from hexbeat.plans.lineage import materialize
 from hexbeat.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,7 +30,7 @@ ship_with_tasks(__name__)
 # A host's layouts are aligned in this many lots before the lots are aligned with each other.
 LOTS_PER_HOST = 64
 LAYOUTS_IN_MEMORY = 500
-# A wrapper of this size takes in no new markup. Parts of a page that it lacks are judged on that page alone.
+# A wrapper of this size takes in no new markup. Its host's slots, in it or not, are then counted across the cluster.
 MAX_WRAPPER_TERMS = 2000
 # A line that all pages have is template if there are so many pages, or more where it stands among lines that vary.
 MIN_TEMPLATE_PAGES, MIN_PAGES_AMONG_PROSE = 3, 8
@@ -55,21 +58,30 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
         rows = zip(markup.to_pylist(), stored.to_pylist())
         return pa.array([article_text(page or "", known.get(wrapper)) for page, wrapper in rows], pa.string())
 
+    wrappers = materialize(infer_wrappers(pages) if wrappers is None else wrappers)
     hosted = pages.select(F.struct("*").alias("page"), _host())
-    joined = lookup_join(hosted, infer_wrappers(pages) if wrappers is None else wrappers, ["host"], "left")
+    matched = _with_own_wrapper(hosted, wrappers.where("layout IS NOT NULL"))
+    joined = lookup_join(matched, wrappers.where("layout IS NULL").drop("layout"), ["host"], "left")
     kept = [F.col("page")[name].alias(name) for name in pages.columns if name.lower() != "text"]
-    return joined.select(*kept, article("page.html", "wrapper").alias("text"))
+    return joined.select(*kept, article("page.html", F.coalesce("own", "wrapper")).alias("text"))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and its ``wrapper``, a stored ``Term`` that generalises all its pages, however they are partitioned."""
+    """``host``, ``layout`` and ``wrapper``, a stored ``Term``. They do not depend on how the pages are partitioned.
+
+    Each host has a wrapper with a null layout, which generalises its pages. If that one is full, each of the host's
+    layouts has its own as well, whose slots have the counts and literals of the whole host.
+    """
     bound_batches(pages.sparkSession)
-    schema = "host string, lot long, layout long, wrapper string"
-    partial = pages.select(_host(), "html").mapInArrow(_by_layout, schema)
+    schema = "host string, lot long, layout long, wrapper string, is_full boolean"
+    partial = layouts = materialize(pages.select(_host(), "html").mapInArrow(_by_layout, schema))
     for _ in range(2):
         ordered = partial.repartition("host", "lot").sortWithinPartitions("host", "lot", "layout")
         partial = ordered.mapInArrow(_by_lot, schema)
-    return partial.select("host", "wrapper")
+    hosts = materialize(partial)
+    shared = hosts.select("host", F.lit(None).cast("long").alias("layout"), "wrapper")
+    full = hosts.where("is_full").select("host", F.col("wrapper").alias("shared"))
+    return shared if full.isEmpty() else shared.unionByName(_layout_wrappers(lookup_join(layouts, full, ["host"])))
 
 
 def article_text(markup: str, wrapper: Term | None) -> str:
@@ -101,13 +113,84 @@ def _host() -> Column:
     return F.coalesce(F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)), F.lit("")).alias("host")
 
 
+def _layout(page: Term) -> int:
+    return xxhash.xxh3_64_intdigest(str(page).encode()) >> 1
+
+
+def _is_full(wrapper: Term) -> bool:
+    return sum(1 for _ in wrapper.walk()) >= MAX_WRAPPER_TERMS
+
+
+def _with_own_wrapper(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add ``own``, the wrapper of the page's layout, or null. Only pages of hosts with such wrappers are parsed."""
+    if wrappers.isEmpty():
+        return hosted.withColumn("own", F.lit(None).cast("string"))
+
+    @F.arrow_udf("long")
+    def layout_of(markup: pa.Array) -> pa.Array:
+        found = [_layout(Term.of(parse_page(page)[0])) if page else None for page in markup.to_pylist()]
+        return pa.array(found, pa.int64())
+
+    flagged = lookup_join(hosted, wrappers.select("host", F.lit(True).alias("is_full")).distinct(), ["host"], "left")
+    keyed = flagged.select("page", "host", layout_of(F.when(F.col("is_full"), F.col("page.html"))).alias("layout"))
+    return lookup_join(keyed, wrappers.withColumnRenamed("wrapper", "own"), ["host", "layout"], "left")
+
+
+def _layout_wrappers(layouts: DataFrame) -> DataFrame:
+    """Place the slots of each layout by its host's ``shared`` wrapper, and give them the evidence of their places."""
+
+    @F.arrow_udf("array<struct<place: long, pages: long, chars: long, link_chars: long, literals: array<long>>>")
+    def slots_of(stored: pa.Array, shared: pa.Array) -> pa.Array:
+        encoded, rows = shared.dictionary_encode(), []
+        known = [Places(Term.loads(text)) for text in encoded.dictionary.to_pylist()]
+        for text, at in zip(stored.to_pylist(), encoded.indices.to_pylist()):
+            found = known[at].of_texts(Term.loads(text))
+            rows.append([(place, slot.pages, slot.chars, slot.link_chars, [*slot.literals]) for slot, place in found])
+        numbers = [(name, pa.int64()) for name in ("place", "pages", "chars", "link_chars")]
+        return pa.array(rows, pa.list_(pa.struct([*numbers, ("literals", pa.list_(pa.int64()))])))
+
+    @F.arrow_udf("string")
+    def informed(stored: pa.Array, evidence: pa.Array) -> pa.Array:
+        return pa.array(list(map(_informed, stored.to_pylist(), evidence.to_pylist())), pa.string())
+
+    keys = ["host", "layout"]
+    placed = materialize(layouts.select(*keys, "wrapper", slots_of("wrapper", "shared").alias("slots")))
+    copy = F.struct("wrapper", F.col("slots.place").alias("places"))
+    distinct = placed.groupBy(*keys).agg(F.min(copy).alias("copy"))
+    asked = distinct.select(*keys, F.posexplode("copy.places").alias("number", "place"))
+    answered = lookup_join(asked, _pooled(placed.select("host", F.inline("slots"))), ["host", "place"])
+    gathered = answered.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("number", "evidence"))).alias("slots"))
+    return distinct.join(gathered, keys).select(*keys, informed("copy.wrapper", "slots.evidence").alias("wrapper"))
+
+
+def _pooled(slots: DataFrame) -> DataFrame:
+    """The ``evidence`` at each place, as JSON: the summed counts of its slots, and the literals that they all have."""
+    sums = {name: F.sum(name).alias(name) for name in ("pages", "chars", "link_chars")}
+    totals = slots.groupBy("host", "place").agg(*sums.values())
+    lines = slots.withColumn("literal", F.explode("literals")).groupBy("host", "place", "literal").agg(sums["pages"])
+    agreed = totals.join(lines, ["host", "place", "pages"], "left").groupBy(*totals.columns)
+    pooled = agreed.agg(F.collect_list("literal").alias("literals"))
+    return pooled.select("host", "place", F.to_json(F.struct(*sums, "literals")).alias("evidence"))
+
+
+def _informed(stored: str, evidence: list[str]) -> str:
+    """A stored layout with the pooled evidence of each of its slots, in place of what one task had counted."""
+    layout = Term.loads(stored)
+    for term in layout.walk():
+        term.pages = 1
+    for slot, found in zip(_slots(layout), map(json.loads, evidence), strict=True):
+        slot.pages, slot.chars, slot.link_chars = found["pages"], found["chars"], found["link_chars"]
+        slot.literals = set(found["literals"])
+    return layout.dumps()
+
+
 def _by_layout(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the pages of a host that have the same expression. Their order makes no difference to the result."""
     merged: dict[tuple[str, int, int], Term] = {}
     for batch in batches:
         for host, markup in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             page = Term.of(parse_page(markup or "")[0])
-            layout = xxhash.xxh3_64_intdigest(str(page).encode()) >> 1
+            layout = _layout(page)
             if (known := merged.setdefault((host, layout % LOTS_PER_HOST, layout), page)) is not page:
                 known.absorb(page)
         if len(merged) > LAYOUTS_IN_MEMORY:
@@ -120,12 +203,12 @@ def _by_lot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
     merged: dict[tuple[str, int, int], Term] = {}
     for (host, lot, _), copies in groupby(rows, itemgetter(0, 1, 2)):
-        terms = (Term.loads(stored) for *_, stored in copies)
+        terms = (Term.loads(stored) for *_, stored, _ in copies)
         layout = next(terms)
         for term in terms:
             layout.absorb(term)
         if wrapper := merged.get((host, 0, lot)):
-            wrapper.absorb(layout, grow=sum(1 for _ in wrapper.walk()) < MAX_WRAPPER_TERMS)
+            wrapper.absorb(layout, grow=not _is_full(wrapper))
         else:
             if len(merged) > LAYOUTS_IN_MEMORY:
                 yield from _drained(merged)
@@ -134,9 +217,9 @@ def _by_lot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _drained(merged: dict[tuple[str, int, int], Term]) -> Iterator[pa.RecordBatch]:
-    if rows := [(*key, term.dumps()) for key, term in merged.items()]:
+    if rows := [(*key, term.dumps(), _is_full(term)) for key, term in merged.items()]:
         merged.clear()
-        yield pa.record_batch(list(map(list, zip(*rows))), ["host", "lot", "layout", "wrapper"])
+        yield pa.record_batch(list(map(list, zip(*rows))), ["host", "lot", "layout", "wrapper", "is_full"])
 
 
 def _tag(term: Term) -> str:

@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import json
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from itertools import repeat
 
+import xxhash
+
 from hexbeat.llm.markup import Element, Line
 from hexbeat.plans.tasks import ship_with_tasks
 
@@ -116,6 +119,35 @@ class Term:
                     own.learn_from(known)
 
 
+class Places:
+    """Numbers for the places of a site's texts, on which its pages agree without having to meet in one wrapper.
+
+    A term that is aligned with one of the wrapper's has that term's place. Any other is placed by its parent, its label
+    and its rank among such siblings.
+    """
+
+    def __init__(self, wrapper: Term) -> None:
+        self._wrapper = wrapper
+        self._numbers = {id(term): number for number, term in enumerate(wrapper.walk())}
+
+    def of_texts(self, page: Term) -> list[tuple[Term, int]]:
+        """Each text of the page with its place, in the order of ``walk``."""
+        places, pending = {id(page): 0}, [(page, self._wrapper)]
+        while pending:
+            parent, known_parent = pending.pop()
+            ranks = Counter()
+            for own, known in _matched_parts(parent, known_parent):
+                if known:
+                    places[id(own)] = self._numbers[id(known)]
+                else:
+                    ranks[own.label] += 1
+                    name = f"{places[id(parent)]} {ranks[own.label]} {own.label}"
+                    places[id(own)] = xxhash.xxh3_64_intdigest(name.encode()) >> 1
+                if own.parts:
+                    pending.append((own, known))
+        return [(term, places[id(term)]) for term in page.walk() if term.label == TEXT]
+
+
 def literal(text: str) -> int:
     return len(text) << _LENGTH_SHIFT | zlib.crc32(text.encode())
 
@@ -161,6 +193,15 @@ def _aligned(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Ter
     return pairs
 
 
+def _matched_parts(term: Term, other: Term | None) -> Iterator[tuple[Term, Term | None]]:
+    """The parts of a term, taken out of their groups, each with the part of ``other`` that it is aligned with."""
+    for own, known in _aligned(term.parts, other.parts) if other else zip(term.parts, repeat(None)):
+        if own and own.is_group:
+            yield from _matched_parts(own, known)
+        elif own:
+            yield own, known
+
+
 def _grouped_like(terms: list[Term], others: list[Term]) -> list[Term]:
     """Where ``terms`` has one turn of a group that only ``others`` repeats, make that turn a group as well."""
     for label in sorted({other.label for other in others if other.is_group}.difference(_labels(terms))):

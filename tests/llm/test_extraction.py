@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+import xxhash
 
 from hexbeat.llm import extraction
 from hexbeat.llm.corpus import SCHEMAS
@@ -86,6 +87,38 @@ def test_articles_are_found_with_and_without_telling_markup(sharded, monkeypatch
         assert row.text == article(row.page_id)[1], row.url
 
 
+def slugged_page(number):
+    boxes = "".join(f"<div id=s{number}x{box}x><a href=/>more</a></div>" for box in range(100))
+    return f"<section>{article(number)[0]}</section>" + "".join(f"<div class={side}>{boxes}</div>" for side in "abcdef")
+
+
+@pytest.mark.parametrize("session", ["spark", "sharded"])
+def test_a_template_that_comes_after_the_wrapper_is_full_is_learned(request, session):
+    def late_page(number):
+        return f"{unmarked_page(number)}<div id=t{number}x></div>"
+
+    def lot(page):
+        return (xxhash.xxh3_64_intdigest(str(wrapper_of(page)).encode()) >> 1) % extraction.LOTS_PER_HOST
+
+    early = [(n, "x://a", slugged_page(n)) for n in range(1, 16) if lot(slugged_page(n)) < 32]
+    late = [(n, "x://a", late_page(n)) for n in range(20, 70) if lot(late_page(n)) >= 32]
+    assert len(list(wrapper_of(*(page for *_, page in early)).walk())) > extraction.MAX_WRAPPER_TERMS
+    rows = early + late + [(n, "x://b", unmarked_page(n)) for n in range(70, 90)]
+    pages = frame(request.getfixturevalue(session), SCHEMAS["pages"], [*rows, (0, "x://a", None)]).repartition(3)
+    found = extraction.extract_articles(pages).select("page_id", "text").collect()
+    assert sorted(found) == [(0, ""), *((n, article(n)[1]) for n, *_ in rows)]
+
+
+def test_layout_wrappers_count_the_whole_host_however_it_is_partitioned(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "MAX_WRAPPER_TERMS", 1)
+    rows = [(n, "x://a", unmarked_page(n) if n % 3 else marked_page(n)) for n in range(21)]
+    pages = frame(spark, SCHEMAS["pages"], rows)
+    wrappers = set(extraction.infer_wrappers(pages).collect())
+    assert wrappers == set(extraction.infer_wrappers(pages.repartition(7)).collect())
+    terms = [term for row in wrappers if row.layout is not None for term in Term.loads(row.wrapper).walk()]
+    assert {term.pages for term in terms if term.literal_chars == len(prose(400, 5000))} == {14}
+
+
 def test_wrappers_do_not_depend_on_partitioning(spark):
     rows = [(n, "x://a", unmarked_page(n) if n % 3 else marked_page(n)) for n in range(20)]
     pages = frame(spark, SCHEMAS["pages"], rows)
