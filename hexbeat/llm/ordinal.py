@@ -31,6 +31,11 @@ class SparseRows(NamedTuple):
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.column, self.value * values[self.row], self.shape[1])
 
+    def only_columns(self, chosen: np.ndarray) -> SparseRows:
+        kept, numbers = chosen[self.column], np.cumsum(chosen) - 1
+        shape = self.shape[0], int(chosen.sum())
+        return SparseRows(self.row[kept], numbers[self.column[kept]], self.value[kept], shape)
+
 
 def fit_ordinal(features: SparseRows, levels: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """Weights and rising thresholds for ``levels`` 0, 1, ..., all of which must occur.
@@ -63,6 +68,13 @@ def fit_ordinal(features: SparseRows, levels: np.ndarray, penalty: float) -> tup
         return split(_minimize(loss, start, np.repeat([penalty, 0], [n_weights, n_levels - 1])))
 
 
+def weight_slopes(features: SparseRows, levels: np.ndarray, weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """The gradient of these rows' loss, before penalties. A weight stays at zero where the penalty exceeds it."""
+    scores, edges = features.times(weights), np.concatenate([[-np.inf], thresholds, [np.inf]])
+    top, bottom = np.logaddexp(0, scores - edges[levels + 1]), np.logaddexp(0, edges[levels] - scores)
+    return features.transposed_times(np.expm1(-bottom) - np.expm1(-top))
+
+
 def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, l1: np.ndarray) -> np.ndarray:
     """Orthant-wise limited-memory quasi-Newton descent (Andrew and Gao, 2007) on ``loss + l1 @ abs(point)``."""
     value, gradient = loss(point)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hexbeat.llm.batches import Words, bound_batches, owners
 from hexbeat.llm.corpus import unused_name
-from hexbeat.llm.ordinal import SparseRows, fit_ordinal
+from hexbeat.llm.ordinal import SparseRows, fit_ordinal, weight_slopes
 from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
 from hexbeat.plans.tasks import ship_with_tasks
@@ -29,6 +30,7 @@ SHORT_TEXT_WORDS = 100
 
 _WORD_BYTES = np.array([value > 127 or chr(value).isalnum() for value in range(256)])
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
+_PACKED = "columns array<int>, values array<float>"
 
 
 @dataclass(frozen=True)
@@ -50,14 +52,15 @@ def fit_severity(
     documents: DataFrame,
     grades: DataFrame,
     max_examples: int = 50_000,
-    max_features: int = 4096,
-    max_counts: int = 1_000_000,
+    counts_per_step: int = 1_000_000,
     penalty: float = 0.3,
 ) -> SeverityModel:
     """Learn from the documents whose ``doc_id`` has a ``grade`` on a short scale of integers.
 
     At most ``max_examples`` of them are used, chosen by a hash of the id. Their terms are screened on the cluster, and
-    only the counts of the ``max_features`` most telling ones are collected, ``max_counts`` numbers at most.
+    every significant one is a feature. Most get no weight, so counts are collected in steps of about
+    ``counts_per_step``, until the gradient, summed on the cluster, shows that zero is the best weight for all the other
+    terms. The size of a step changes the work, not the optimum.
 
     Null ids and grades are ignored. An id or a text that is labelled repeatedly counts once, with its highest grade.
     If only one grade occurs, the model always gives that grade; if none does, it gives 0.
@@ -68,20 +71,24 @@ def fit_severity(
     if len(sizes) < 2:
         return SeverityModel(tuple(sizes) or (0,), (), {})
 
-    vocabulary = _telling_terms(examples, sizes, max_features, max_counts)
+    vocabulary, n_counts = _telling_terms(examples, sizes)
 
-    @F.arrow_udf("columns array<int>, values array<float>")
+    @F.arrow_udf(_PACKED)
     def features(texts: pa.Array) -> pa.Array:
-        found = _features(texts, vocabulary)
-        offsets = np.searchsorted(found.row, np.arange(len(texts) + 1))
-        lists = [pa.ListArray.from_arrays(offsets, part) for part in (found.column.astype(np.int32), found.value)]
-        return pa.StructArray.from_arrays(lists, ["columns", "values"])
-
-    table = examples.select("digest", "grade", features("text").alias("row")).toArrow().sort_by("digest")
-    columns, values = table["row"].combine_chunks().flatten()
-    rows = owners(columns.value_lengths().to_numpy())
-    matrix = SparseRows(rows, columns.flatten().to_numpy(), values.flatten().to_numpy(), (len(table), len(vocabulary)))
-    weights, thresholds = fit_ordinal(matrix, np.searchsorted(list(sizes), table["grade"].to_numpy()), penalty)
+        return _packed(_features(texts, vocabulary))
+
+    level = F.array_position(F.lit(list(sizes)), F.col("grade")) - 1
+    counts = materialize(examples.select("digest", level.alias("level"), features("text").alias("row")))
+    chosen, waiting = np.zeros(len(vocabulary), bool), np.arange(len(vocabulary))
+    while True:
+        n_taken = max(np.searchsorted(np.cumsum(n_counts[waiting]), counts_per_step, "right"), 1)
+        chosen[waiting[:n_taken]] = True
+        weights, thresholds = _fit_chosen(counts, chosen, penalty)
+        if chosen.all():
+            break
+        waiting = np.flatnonzero(~chosen & (np.abs(_slopes(counts, weights, thresholds)) > penalty))
+        if not len(waiting):
+            break
     used = {word: weight for word, weight in zip(vocabulary, weights.tolist()) if weight}
     return SeverityModel(tuple(sizes), tuple(thresholds.tolist()), used)
 
@@ -123,10 +130,10 @@ def _examples(documents: DataFrame, grades: DataFrame, max_examples: int) -> Dat
     return materialize(by_text.agg(F.max("grade").alias("grade"), F.max("text").alias("text")))
 
 
-def _telling_terms(examples: DataFrame, sizes: dict[int, int], max_features: int, max_counts: int) -> list[str]:
-    """The terms whose documents differ most in their grades from the examples as a whole.
+def _telling_terms(examples: DataFrame, sizes: dict[int, int]) -> tuple[list[str], np.ndarray]:
+    """All terms whose documents differ in their grades from the examples as a whole, and how many documents each has.
 
-    Everyday words are significant in a large sample but say little per document, so they are the first to be left out.
+    Everyday words are significant in a large sample but say little per document, so they come last.
     """
 
     @F.arrow_udf("array<string>")
@@ -142,9 +149,50 @@ def _telling_terms(examples: DataFrame, sizes: dict[int, int], max_features: int
 
     occurrences = examples.select("grade", F.explode(F.array_distinct(terms_of("text"))).alias("term"))
     tested = occurrences.groupBy("term").agg(sum(map(evidence, sizes)).alias("association"), F.count("*").alias("n"))
-    best = tested.where(F.col("association") >= MIN_ASSOCIATION).orderBy(F.desc("association"), "term")
-    ranked = sorted(materialize(best.limit(max_features)).collect(), key=lambda row: (row.n / row.association, row))
-    return [row.term for row, n_counts in zip(ranked, accumulate(row.n for row in ranked)) if n_counts <= max_counts]
+    significant = tested.where(F.col("association") >= MIN_ASSOCIATION)
+    ranked = sorted(significant.collect(), key=lambda row: (row.n / row.association, row))
+    return [row.term for row in ranked], np.array([row.n for row in ranked], np.int64)
+
+
+def _fit_chosen(counts: DataFrame, chosen: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """The best weights and thresholds if only the ``chosen`` terms have a weight. Only their counts are collected."""
+
+    @F.arrow_udf(_PACKED)
+    def narrowed(rows: pa.Array) -> pa.Array:
+        return _packed(_unpacked(rows, len(chosen)).only_columns(chosen))
+
+    table = counts.withColumn("row", narrowed("row")).toArrow().sort_by("digest")
+    matrix, weights = _unpacked(table["row"].combine_chunks(), int(chosen.sum())), np.zeros(len(chosen))
+    weights[chosen], thresholds = fit_ordinal(matrix, table["level"].to_numpy(), penalty)
+    return weights, thresholds
+
+
+def _slopes(counts: DataFrame, weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """The gradient of the loss by the weight of every term, over all examples."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(weights))
+        for batch in batches:
+            matrix = _unpacked(batch["row"], len(weights))
+            total += weight_slopes(matrix, batch["level"].to_numpy(), weights, thresholds)
+        yield pa.record_batch([np.flatnonzero(total), total[total != 0]], ["term", "slope"])
+
+    partial, slopes = counts.mapInArrow(partial_sums, "term long, slope double"), np.zeros(len(weights))
+    summed = partial.groupBy("term").agg(F.sum("slope").alias("slope")).toArrow()
+    slopes[summed["term"].to_numpy()] = summed["slope"].to_numpy()
+    return slopes
+
+
+def _packed(matrix: SparseRows) -> pa.Array:
+    offsets = np.searchsorted(matrix.row, np.arange(matrix.shape[0] + 1))
+    lists = [pa.ListArray.from_arrays(offsets, part) for part in (matrix.column.astype(np.int32), matrix.value)]
+    return pa.StructArray.from_arrays(lists, ["columns", "values"])
+
+
+def _unpacked(rows: pa.Array, width: int) -> SparseRows:
+    columns, values = rows.flatten()
+    owner = owners(columns.value_lengths().to_numpy())
+    return SparseRows(owner, columns.flatten().to_numpy(), values.flatten().to_numpy(), (len(rows), width))
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

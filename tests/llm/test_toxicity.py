@@ -48,6 +48,23 @@ def test_severity_rises_with_the_grade_and_odd_rows_are_clean(sharded):
     assert [row.toxic for row in kept.collect()] == ["mine"] * (100 + len(ODD_TEXTS))
 
 
+def test_every_one_of_thousands_of_rare_insults_is_learned(spark):
+    # Made-up insults x0 to x2199, each in four texts. With their stems they are 4,400 significant terms.
+    rows = [(number, f"{number} x{number // 4}" if number < 8800 else str(number)) for number in range(36_000)]
+    table = documents(spark, rows)
+    model = toxicity.fit_severity(table, table.selectExpr("doc_id", "int(doc_id < 8800) AS grade"))
+    assert toxicity.with_severity(table, model).where("toxic != (doc_id < 8800)").count() == 0
+
+
+def test_the_model_does_not_depend_on_how_many_counts_a_step_collects(spark):
+    graded = [(number, (0, 0, 1, 3)[number % 4]) for number in range(200)]
+    table = documents(spark, [(number, f"{prose(30, number)} {INSULTS[grade]}") for number, grade in graded])
+    grades = frame(spark, GRADES, graded)
+    at_once, in_steps = (toxicity.fit_severity(table, grades, counts_per_step=size) for size in (10**6, 1))
+    assert in_steps.thresholds == pytest.approx(at_once.thresholds, abs=0.01)
+    assert in_steps.weights == pytest.approx(at_once.weights, abs=0.01)
+
+
 @pytest.mark.parametrize("grades", [[], [(1, 0)], [(1, 2)]])
 def test_fewer_than_two_grades_give_a_constant(spark, grades):
     table = documents(spark, [(1, "a"), (2, None)])
