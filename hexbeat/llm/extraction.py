@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexbeat.llm.batches import bound_batches
-from hexbeat.llm.markup import FURNITURE_MARK, parse_page
+from hexbeat.llm.markup import FURNITURE_MARK, frames_page, parse_page
 from hexbeat.llm.wrappers import TEXT, Places, Term, literal
 from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
@@ -252,11 +252,10 @@ def _holds(term: Term, *tags: str) -> bool:
 def _drop_furniture(term: Term, page_chars: int) -> None:
     """Remove what is marked as furniture, unless it frames the page: it holds ``main``, or the headline and its text."""
 
-    def frames_page(part: Term) -> bool:
-        has_most_text = 2 * sum(inner.chars for inner in part.walk()) > page_chars
-        return _holds(part, "main") or _holds(part, "h1") and (has_most_text or _holds(part, "article"))
+    def is_frame(part: Term) -> bool:
+        return frames_page(set(map(_tag, part.walk())), sum(inner.chars for inner in part.walk()), page_chars)
 
-    term.parts = [part for part in term.parts if not part.label.startswith(FURNITURE_MARK) or frames_page(part)]
+    term.parts = [part for part in term.parts if not part.label.startswith(FURNITURE_MARK) or is_frame(part)]
     for part in term.parts:
         _drop_furniture(part, page_chars)
 

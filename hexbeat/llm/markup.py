@@ -11,7 +11,7 @@ from hexbeat.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Elements nested deeper than this still end lines, but their contents count as their ancestor's.
+# Deeper than this, furniture and landmarks remain elements. Others still end lines, which count as their ancestor's.
 MAX_DEPTH = 60
 FURNITURE_MARK = "!"
 
@@ -22,6 +22,7 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 _BREAKS = frozenset({"br", "hr"})
+_LANDMARKS = frozenset({"article", "h1", "main"})
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
 _FURNITURE_WORDS = frozenset(
@@ -82,9 +83,50 @@ def parse_page(page: str) -> tuple[Element, list[Line]]:
         if text:
             tree.text(text)
     tree.end_line()
+    page_chars = sum(len(line.text) for line in tree.lines)
+    for element in tree.at_max_depth:
+        _flatten(element, page_chars)
     return tree.root, tree.lines
 
 
+def frames_page(tags: set[str], chars: int, page_chars: int) -> bool:
+    """Whether an element with these tags and characters in it holds ``main``, or the headline and its text."""
+    return "main" in tags or "h1" in tags and (2 * chars > page_chars or "article" in tags)
+
+
+def _flatten(top: Element, page_chars: int) -> None:
+    """Dissolve the elements below ``top``, except the outermost of each role, which leaves four levels at most."""
+    roles = _roles(top, page_chars)
+    pending = [(child, top.children, ()) for child in reversed(top.children)]
+    top.children.clear()
+    while pending:
+        node, siblings, around = pending.pop()
+        if isinstance(node, Line):
+            siblings.append(node)
+            continue
+        if (role := roles.get(id(node))) and role not in around:
+            siblings.append(Element(node.label, []))
+            siblings, around = siblings[-1].children, (*around, role)
+        pending += [(child, siblings, around) for child in reversed(node.children)]
+
+
+def _roles(top: Element, page_chars: int) -> dict[int, str]:
+    """By the ``id`` of an element, the tag of a landmark, or the mark of furniture that does not frame the page."""
+    elements, contents, roles = [top], {}, {}
+    for element in elements:
+        elements += [child for child in element.children if isinstance(child, Element)]
+    for element in reversed(elements):
+        held = [contents[id(part)] if isinstance(part, Element) else ((), len(part.text)) for part in element.children]
+        tags, chars = {tag for inner, _ in held for tag in inner}, sum(length for _, length in held)
+        if held and (tag := element.label.partition(".")[0]) in _LANDMARKS:
+            tags.add(tag)
+            roles[id(element)] = tag
+        elif element.label.startswith(FURNITURE_MARK) and not frames_page(tags, chars, page_chars):
+            roles[id(element)] = FURNITURE_MARK
+        contents[id(element)] = tags, chars
+    return roles
+
+
 def _label(tag: str, attributes: str, in_article: bool) -> str:
     if not attributes and tag != "header":
         return FURNITURE_MARK + tag if tag in _FURNITURE_TAGS else tag
@@ -99,7 +141,7 @@ def _label(tag: str, attributes: str, in_article: bool) -> str:
 
 class _TreeBuilder:
     def __init__(self) -> None:
-        self.root, self.lines = Element("page", []), []
+        self.root, self.lines, self.at_max_depth = Element("page", []), [], []
         self._open, self._n_open = [("", self.root.children)], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
 
@@ -138,10 +180,10 @@ class _TreeBuilder:
             self._pieces, self._link_chars = [], 0
 
     def _descend(self, tag: str, attributes: str) -> None:
-        children = self._open[-1][1]
-        if len(self._open) <= MAX_DEPTH:
-            in_article = bool(self._n_open.get("article") or self._n_open.get("main"))
-            children.append(Element(_label(tag, attributes, in_article), []))
-            children = children[-1].children
-        self._open.append((tag, children))
+        in_article = bool(self._n_open.get("article") or self._n_open.get("main"))
+        element = Element(_label(tag, attributes, in_article), [])
+        self._open[-1][1].append(element)
+        if len(self._open) == MAX_DEPTH:
+            self.at_max_depth.append(element)
+        self._open.append((tag, element.children))
         self._n_open[tag] += 1

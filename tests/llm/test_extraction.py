@@ -79,6 +79,22 @@ def test_a_page_without_a_wrapper(markup, text):
     assert extraction.article_text(markup, None) == text
 
 
+@pytest.mark.parametrize("depth", [0, 57, 58, 59, 60, 5000])
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<nav>menu</nav><h1>T</h1><p>the story</p><div class=comments><p>first</div><footer>small print</footer>",
+        "<form><nav>menu</nav><h1>T</h1><p>the story</p></form>",
+        "<div class=has-sidebar><main><header><h1>T</h1></header><p>the story<aside>more</aside></main>rest</div>",
+        "<h1>T</h1><p>the story</p>" + "<nav>menu" * 5000,
+        "<form>" * 5000 + "<h1>T</h1><p>the story</p><nav>menu</nav>",
+    ],
+    ids=range(5),
+)
+def test_furniture_is_told_from_the_article_at_any_depth(markup, depth):
+    assert extraction.article_text("<div>" * depth + markup, None) == "T\nthe story"
+
+
 @pytest.mark.parametrize("max_terms", [2000, 1])
 def test_articles_are_found_with_and_without_telling_markup(sharded, monkeypatch, max_terms):
     monkeypatch.setattr(extraction, "MAX_WRAPPER_TERMS", max_terms)
