@@ -186,8 +186,8 @@ def _aligned(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Ter
     if _labels(left) == _labels(right):
         return list(zip(left, right))
     left, right = _grouped_like(left, right), _grouped_like(right, left)
-    pairs = []
-    for kind, start, end, other_start, other_end in SequenceMatcher(None, _labels(left), _labels(right)).get_opcodes():
+    pairs, matcher = [], SequenceMatcher(None, _labels(left), _labels(right), autojunk=False)
+    for kind, start, end, other_start, other_end in matcher.get_opcodes():
         own, new = left[start:end], right[other_start:other_end]
         pairs += zip(own, new) if kind == "equal" else [*zip(own, repeat(None)), *zip(repeat(None), new)]
     return pairs

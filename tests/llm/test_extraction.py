@@ -57,6 +57,11 @@ def test_mismatches_become_optional_and_repeated_groups_and_slots():
     assert str(Term.loads(wrapper.dumps())) == str(wrapper)
 
 
+def test_common_labels_are_paired_among_hundreds_of_siblings():
+    pages = ["".join(f"<div id={side}{number}x></div><p>Read us daily.</p>" for number in range(100)) for side in "ab"]
+    assert [term.pages for term in wrapper_of(*pages).walk() if term.literals] == [2] * 100
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
