@@ -42,6 +42,15 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) + 9, "<u8", np.concatenate([data, np.zeros(16, np.uint8)]), strides=(1,))
 
 
+def short_values(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each value as two numbers, which hold its first 15 bytes and then their count, and whether that is all of it."""
+    data, offsets = text_bytes(values)
+    starts, lengths, numbers = offsets[:-1], np.diff(offsets), eight_bytes(data)
+    low = numbers[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    high = numbers[starts + 8] & _LOW_BYTES[np.clip(lengths - 8, 0, 7)]
+    return np.column_stack([low, high | np.minimum(lengths, 15).view(np.uint64) << 56]), lengths <= 15
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection in which every input bit affects every output bit."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -65,7 +65,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(_decoding(definition.value), batches)
+        return map(_kept(definition, _decoding), batches)
 
     return encoded.withColumn("decoded", text_of("ids"))
 
@@ -79,7 +79,7 @@ def round_trip(
 
     @F.arrow_udf("ids array<int>, decoded string")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        text_of = _decoding(definition.value)
+        text_of = _kept(definition, _decoding)
         return (pa.StructArray.from_arrays([ids, text_of(ids)], ["ids", "decoded"]) for ids in ids_of(batches))
 
     return with_fields(documents, both("text"))
@@ -90,6 +90,14 @@ def _definition(frame: DataFrame, tokenizer_path: str) -> Broadcast:
     return frame.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
 
+def _kept[Built](definition: Broadcast, build: Callable[[str], Built]) -> Built:
+    """What ``build`` makes of a tokenizer's definition. A worker keeps it from task to task, with the broadcast."""
+    built = vars(definition).setdefault("built", {})
+    if build.__name__ not in built:
+        built[build.__name__] = build(definition.value)
+    return built[build.__name__]
+
+
 def _encoding(documents: DataFrame, definition: Broadcast, chunk_bytes: int, shared_bytes: int) -> Callable:
     """Encode the shared chunks, and return the function with which a task turns batches of texts into ids."""
     WordEncoder(definition.value).check()
@@ -97,7 +105,7 @@ def _encoding(documents: DataFrame, definition: Broadcast, chunk_bytes: int, sha
     shared = documents.sparkSession.sparkContext.broadcast(chunks)
 
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(definition.value)
+        encoder = _kept(definition, WordEncoder)
         for texts in batches:
             yield _joined_ids(Chunks.of(texts, chunk_bytes), encoder, shared.value)
 
@@ -168,7 +176,7 @@ def _shared_chunks(texts: DataFrame, definition: Broadcast, chunk_bytes: int, bu
             yield pa.record_batch({"chunk": pa.array(found, pa.binary())})
 
     def encode_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = _kept(definition, WordEncoder)
         for batch in batches:
             digests = list(map(_digest, batch["chunk"].to_pylist()))
             yield pa.record_batch({"digest": digests, "ids": encoder.texts(batch["chunk"])})

@@ -1,4 +1,4 @@
-"""Byte-pair encoding word by word, so that a task works out each distinct word only once."""
+"""Byte-pair encoding word by word, so that a worker seldom works out the same word twice."""
 
 from __future__ import annotations
 
@@ -10,16 +10,19 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from hexbeat.llm.batches import ranges, text_bytes
+from hexbeat.llm.batches import mixed, ranges, short_values, text_bytes
 from hexbeat.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_CACHED_BYTES = 2**22
+# Short words and their ids are remembered in a table of this many slots, of 32 bytes each.
+TABLE_SLOTS = 2**21
+# The latest words of any length are remembered too, up to this many bytes of them.
+MAX_CACHED_BYTES = 2**20
 
 _LETTERS = [chr(code) for code in (*range(0x41, 0x7B), *range(0xC0, 0x100)) if chr(code).isalpha()]
 # Such a word is a single pre-token, and is normalised letter by letter.
-_PLAIN_WORD = re.compile(f" ?[{''.join(_LETTERS)}]+")
+_PLAIN_WORD = f"[{''.join(_LETTERS)}]+"
 _PROBE = "It's  a Test,\n\n of 12.5 cafés...\nÉ é ́x\xa0 y. 日本 語 " + "".join(_LETTERS)
 
 
@@ -46,7 +49,10 @@ class WordEncoder:
         self._tokenizer.no_padding()
         self.id_type = "H" if self._tokenizer.get_vocab_size() <= 2**16 else "I"
         self._merge = self._tokenizer.model.tokenize
-        self._symbols = {ord(letter): self._pre_token(letter) for letter in (" ", *_LETTERS)}
+        self._symbols = {ord(letter): self._pre_token(letter) for letter in (" ", "\n", *_LETTERS)}
+        drops_white_space = not " \n".translate(self._symbols)
+        self._is_plain = re.compile(("[ \n]*" if drops_white_space else " ?") + _PLAIN_WORD).fullmatch
+        self._table = np.zeros((TABLE_SLOTS, 4), np.uint64)
         self._words: dict[bytes, bytes] = {}
         self._n_cached_bytes = 0
 
@@ -74,11 +80,33 @@ class WordEncoder:
         edges = np.append(edges + np.repeat(np.cumsum(ends - starts) - ends, n_words), len(content))
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(content)]
         words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
-        ids = pa.array(self._of_words(words.dictionary.to_numpy(False).tolist()), pa.binary()).take(words.indices)
+        ids = self._of_distinct(words.dictionary).take(words.indices)
         span_edges = np.frombuffer(ids.buffers()[1], np.int32)[np.append(0, np.cumsum(n_words))]
         by_span = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(span_edges), ids.buffers()[2]])
         return by_span.to_numpy(False).tolist()
 
+    def _of_distinct(self, words: pa.Array) -> pa.Array:
+        """Look all words up at once, and encode the others. A slot holds the word itself, so a hit is never false."""
+        keys, is_short = short_values(words)
+        slots = (mixed(mixed(keys[:, 0]) ^ keys[:, 1]) % len(self._table)).view(np.int64)
+        entries = self._table.take(slots, axis=0)
+        is_known = is_short & (entries[:, 0] == keys[:, 0]) & (entries[:, 1] == keys[:, 1])
+        fresh = np.flatnonzero(~is_known)
+        learned = pa.array(self._of_words(words.take(fresh).to_numpy(False).tolist()), pa.binary())
+
+        values, fits = short_values(learned)
+        kept = np.flatnonzero(fits & is_short[fresh])
+        taken, first = np.unique(slots[fresh[kept]], return_index=True)
+        self._table[taken] = np.hstack([keys[fresh], values])[kept[first]]
+
+        starts = 32 * np.arange(len(words)) + 16
+        edges = np.append(0, np.column_stack([starts, starts + entries.view(np.uint8)[:, -1]])).astype(np.int32)
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(entries.ravel())]
+        gaps_and_ids = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+        places = 2 * np.arange(len(words)) + 1
+        places[fresh] = len(gaps_and_ids) + np.arange(len(fresh))
+        return pa.concat_arrays([gaps_and_ids, learned]).take(places)
+
     def _of_words(self, words: list[bytes]) -> list[bytes]:
         if self._n_cached_bytes > MAX_CACHED_BYTES:
             self._words, self._n_cached_bytes = {}, 0
@@ -86,7 +114,7 @@ class WordEncoder:
 
     def _learn(self, word: bytes) -> bytes:
         text = word.decode()
-        if _PLAIN_WORD.fullmatch(text):
+        if self._is_plain(text):
             ids = [token.id for token in self._merge(text.translate(self._symbols))]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids

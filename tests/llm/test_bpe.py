@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models
 
-from hexbeat.llm import bpe
+from hexbeat.llm import bpe, word_encoder
 from hexbeat.llm.word_encoder import WordEncoder
 from tests.builders import frame
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
@@ -82,3 +82,22 @@ def test_a_tokenizer_that_merges_across_words_is_refused(spark, tmp_path):
     Tokenizer(models.BPE({"a": 0, " ": 1, "a ": 2}, [("a", " ")])).save(path := str(tmp_path / "across.json"))
     with pytest.raises(ValueError, match="independently"):
         bpe.encode(documents(spark, []), path)
+
+
+def test_words_are_remembered_from_one_task_to_the_next(spark, monkeypatch):
+    monkeypatch.setattr(word_encoder, "MAX_CACHED_BYTES", 0)
+    definition = spark.sparkContext.broadcast(Path(bpe.tokenizer_file(TOKENIZERS[0])).read_text("utf-8"))
+    task, texts = bpe._encoding(documents(spark, []), definition, 1024, 0), pa.array(["One two,\nthree."])
+    first = list(task([texts]))
+    monkeypatch.setattr(WordEncoder, "_learn", lambda _, word: pytest.fail(f"{word} was encoded again"))
+    assert list(task([texts])) == first
+
+
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_words_that_share_a_slot_keep_their_own_ids(name, monkeypatch):
+    monkeypatch.setattr(word_encoder, "TABLE_SLOTS", 7)
+    encoder = WordEncoder(Path(bpe.tokenizer_file(name)).read_text("utf-8"))
+    alike = [lead + letter * size for size in range(20) for letter in "q\0" for lead in ("", " ", "\n", " \n\n")]
+    texts = [text.encode() for text in alike + tricky_texts(5)]
+    for batch in (texts, *([text] for text in texts for _ in range(2))):
+        assert encoder.texts(pa.array(batch)) == encoder.directly(batch)
