@@ -32,11 +32,11 @@ from hexbeat.models.contagion_kernel import (
     ring_distance,
     to_blocks_around,
 )
-from hexbeat.operators.counting import WEIGHT, condense
+from hexbeat.operators.counting import WEIGHT, incident_count
 from hexbeat.operators.periods import date_span
 from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
-from hexbeat.plans.tasks import ship_with_tasks
+from hexbeat.plans.tasks import ship_with_tasks, spread
 from hexbeat.spatial.index import ShapeIndex
 from hexbeat.spatial.shapes import area_and_centre
 
@@ -113,7 +113,9 @@ def fit_contagion(incidents: DataFrame, span: DateSpan, kernel: Kernel = Kernel(
     cannot be told from the background. Raises ``RuntimeError`` if a fit does not converge.
     """
     dated = _in_cells(incidents, "lon", "lat").withColumn("day", F.datediff("event_date", date_literal(span.first)))
-    occasions = condense(dated, "x", "y", "day")
+    daily = dated.groupBy("x", "y", "day").agg(incident_count(dated).alias(WEIGHT))
+    # The days of a cell are kept side by side, where they compress well whenever they are sent to its tiles.
+    occasions = materialize(daily.repartition("x", "y").sortWithinPartitions("x", "y", "day"))
     while True:
         model = _fit_kernel(occasions, span.n_days, kernel)
         offspring = np.reshape(model.offspring, (kernel.n_rings, kernel.n_delays))
@@ -155,7 +157,8 @@ def zone_risk(incidents: DataFrame, zones: DataFrame, span: DateSpan, model: Con
     daily = model.daily_offspring(max_age + horizon_days - 1)
     per_cell = np.array([np.correlate(by_delay, cascades) / ring_cells(ring) for ring, by_delay in enumerate(daily)])
     aged = incidents.withColumn("age", F.datediff(date_literal(span.last), "event_date"))
-    recent = materialize(aged.where(F.col("age") < max_age).select("seq", "lon", "lat", "age"))
+    # In a table that is stored by date, a few files hold all recent incidents.
+    recent = materialize(spread(aged.where(F.col("age") < max_age).select("seq", "lon", "lat", "age"), "seq"))
 
     per_incident = model.background * cascades.sum() / max(span.n_days, 1)
     steady = incidents.selectExpr("seq", "lon", "lat", f"{per_incident}D AS background", "0D AS triggered")
@@ -220,7 +223,8 @@ def _evaluate(days: DataFrame, kernel: Kernel, odds: np.ndarray, seen_share: np.
     sums = np.zeros(1 + len(odds) * (len(odds) + 2))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((_likelihood_terms(batch, kernel, odds, seen_share, n_days) for batch in batches), sums)
+        pages = (page for batch in batches for page in ring_counts(batch, kernel))
+        total = sum((_likelihood_terms(page, kernel, odds, seen_share, n_days) for page in pages), sums)
         yield pa.record_batch({"place": np.arange(len(total)), "value": total})
 
     for place, value in days.mapInArrow(add_up, "place long, value double").groupBy("place").sum("value").collect():
@@ -230,15 +234,15 @@ def _evaluate(days: DataFrame, kernel: Kernel, odds: np.ndarray, seen_share: np.
 
 
 def _likelihood_terms(
-    days: pa.RecordBatch, kernel: Kernel, odds: np.ndarray, seen_share: np.ndarray, n_days: int
+    page: tuple[np.ndarray, ...], kernel: Kernel, odds: np.ndarray, seen_share: np.ndarray, n_days: int
 ) -> np.ndarray:
-    """These days' part of a ``_Fit``, flattened.
+    """What a page of ``ring_counts`` adds to a ``_Fit``, flattened.
 
     A bin's odds count for more the more incidents its ring has beside the cell's own. The last odds are those of an
     evenly drawn day, for each other incident of the cell: a busy cell has a background of its own.
     """
-    forerunners, around = ring_counts(days, kernel)
-    count, own = days[WEIGHT].to_numpy(), around[:, :1]
+    count, forerunners, around = page
+    own = around[:, :1]
     others = (around - (np.arange(around.shape[1]) < kernel.n_delays)) * seen_share
     daily = forerunners / [len(delays) for _, delays in kernel.bins]
     that_day, any_day = (np.hstack([rates / (others + own), own - 1]) for rates in (daily * n_days, others))

@@ -2,7 +2,8 @@
 
 Ring 0 is an incident's own raster cell. Rings 0 to r together are the three by three blocks around it, with blocks
 ``2 ** (r - 1)`` cells wide. Delay bins double in length as well. So reaching twice as far or as long costs one more
-bin, and forerunners are counted from the daily totals of blocks, never pair by pair.
+bin, and forerunners are counted from the daily totals of blocks, never pair by pair. They are counted tile by tile, so that
+an incident is shuffled once for its own tile and once for each that it borders on, rather than for every block.
 """
 
 from __future__ import annotations
@@ -23,6 +24,15 @@ ship_with_tasks(__name__)
 
 CELLS_PER_DEGREE = 1000
 BLOCK = ["ring", "block_x", "block_y"]
+# A tile is 2**TILE_BITS cells wide. It sees the single cells that its first INNER_RINGS reach, and only blocks beyond.
+TILE_BITS = 6
+INNER_RINGS = 6
+# The counts of this many cells and days are compressed together, and later evaluated together.
+PAGE_ROWS = 1024
+
+_TILE = ["tile_x", "tile_y"]
+_PAGES = pa.schema({"n_rows": pa.int32(), "item_bytes": pa.int32(), "counts": pa.binary()})
+_MOVES = list(product((-1, 0, 1), repeat=2))
 
 
 @dataclass(frozen=True)
@@ -59,62 +69,101 @@ def in_blocks(cells: DataFrame, kernel: Kernel) -> DataFrame:
 
 
 def to_blocks_around(blocks: DataFrame) -> DataFrame:
-    """Send each row to the blocks that its ring reaches. ``own`` marks the copy that stays."""
+    """Send each row to the blocks that its ring reaches."""
     moves = blocks.selectExpr("*", "explode(IF(ring = 0, array(4), sequence(0, 8))) AS move")
-    moved = {"block_x": "int(block_x + move % 3 - 1)", "block_y": "int(block_y + move DIV 3 - 1)", "own": "move = 4"}
+    moved = {"block_x": "int(block_x + move % 3 - 1)", "block_y": "int(block_y + move DIV 3 - 1)"}
     return moves.withColumns({name: F.expr(value) for name, value in moved.items()}).drop("move")
 
 
 def forerunner_counts(occasions: DataFrame, kernel: Kernel) -> DataFrame:
-    """Per cell and day with incidents, their weight and their forerunners ``within`` each ring.
+    """Per cell and day with incidents, their weight and their forerunners, in pages that ``ring_counts`` unpacks.
 
-    Each ring has one count per delay, and then the count of all its incidents at any time. No row holds
-    more than one entry per calendar day and neighbouring block, however busy the place.
+    Each ring has one count per delay, and then the count of all its incidents at any time. No tile holds more than
+    one entry per calendar day and cell or block that it sees, however busy the place.
     """
-    limits = np.array([0, *(delays[-1] for delays in kernel.delays)])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            neighbours = batch["around"].flatten()
-            entries, neighbour = neighbours.field("days").flatten(), _parent_rows(neighbours.field("days"))
-            row = _parent_rows(batch["around"])[neighbour]
-            moment = (row << 32) + entries.field("day").to_numpy()
-            order = np.argsort(moment)
-            reached = np.append(0, np.cumsum(entries.field("n").to_numpy()[order]))
-            asked = np.flatnonzero(neighbours.field("own").to_numpy(False)[neighbour])
-            counts = -np.diff(reached[np.searchsorted(moment[order], moment[asked, None] - limits)])
-            totals = np.diff(reached[np.searchsorted(row, np.arange(len(batch) + 1))])
-            counts = np.column_stack([counts, totals[row[asked]]])
-            lists = pa.ListArray.from_arrays(np.arange(len(asked) + 1) * counts.shape[1], counts.ravel())
-            block = {name: batch[name].take(row[asked]) for name in BLOCK}
-            yield pa.record_batch(block | {"day": entries.field("day").take(asked), "counts": lists})
-
-    placed = in_blocks(occasions, kernel)
-    forerunners = (
-        placed.groupBy(*BLOCK, "day")
-        .agg(F.sum(WEIGHT).alias("n"))
-        .groupBy(*BLOCK)
-        .agg(F.collect_list(F.struct("day", "n")).alias("days"))
-        .transform(to_blocks_around)
-        .groupBy(*BLOCK)
-        .agg(F.collect_list(F.struct("own", "days")).alias("around"))
-        .where("array_contains(around.own, true)")
-        .mapInArrow(count, "ring int, block_x int, block_y int, day int, counts array<long>")
-    )
-    return (
-        placed.join(forerunners, [*BLOCK, "day"])
-        .groupBy("x", "y", "day", WEIGHT)
-        .agg(F.expr("flatten(sort_array(collect_list(struct(ring, counts))).counts) AS within"))
-        .select(WEIGHT, "within")
-    )
-
-
-def ring_counts(days: pa.RecordBatch, kernel: Kernel) -> tuple[np.ndarray, np.ndarray]:
-    """For rows of ``forerunner_counts`` and each bin: the forerunners in it, and all incidents in its ring."""
-    within = days["within"].flatten().to_numpy().reshape(len(days), kernel.n_rings, kernel.n_delays + 1)
-    rings = np.diff(within, axis=1, prepend=0)
-    return rings[:, :, :-1].reshape(len(days), -1), np.repeat(rings[:, :, -1], kernel.n_delays, axis=1)
-
-
-def _parent_rows(lists: pa.ListArray) -> np.ndarray:
-    return np.repeat(np.arange(len(lists)), lists.value_lengths())
+    def tiles_near(axis: str) -> str:
+        margin = 2 ** _block_bits(min(kernel.n_rings, INNER_RINGS) - 1)
+        first, last = (f"shiftright({axis} + {shift}, {TILE_BITS})" for shift in (-margin, margin))
+        return f"explode(sequence({first}, {last})) AS tile_{axis}"
+
+    def count(tile: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_tile_pages(tile, kernel)), _PAGES)
+
+    seen = occasions.selectExpr("*", "0 AS ring", tiles_near("x")).selectExpr("*", tiles_near("y"))
+    if kernel.n_rings > INNER_RINGS:
+        seen = seen.unionByName(_outer_blocks(occasions, kernel))
+    return seen.groupBy(*_TILE).applyInArrow(count, "n_rows int, item_bytes int, counts binary")
+
+
+def ring_counts(pages: pa.RecordBatch, kernel: Kernel) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each page: its weights, and by bin the forerunners in it and all incidents in its ring."""
+    n_columns = 1 + kernel.n_rings * (kernel.n_delays + 1)
+    for page in pages.to_pylist():
+        n_rows, item_bytes = page["n_rows"], page["item_bytes"]
+        content = pa.decompress(page["counts"], n_columns * n_rows * item_bytes, "zstd")
+        values = np.column_stack(list(np.frombuffer(content, np.uint8).reshape(item_bytes, -1)))
+        rows = values.view(f"i{item_bytes}").reshape(n_columns, n_rows).T.astype(float, order="C")
+        rings = rows[:, 1:].reshape(n_rows, kernel.n_rings, -1)
+        yield rows[:, 0], rings[:, :, :-1].reshape(n_rows, -1), np.repeat(rings[:, :, -1], kernel.n_delays, axis=1)
+
+
+def _block_bits(ring: int) -> int:
+    return max(ring - 1, 0)
+
+
+def _outer_blocks(occasions: DataFrame, kernel: Kernel) -> DataFrame:
+    """For each tile and outer ring, the daily totals of the blocks that it reaches, each placed at its first cell."""
+    placed = in_blocks(occasions, kernel).where(F.col("ring") >= INNER_RINGS)
+    daily = placed.groupBy(*BLOCK, "day").agg(F.sum(WEIGHT).alias(WEIGHT))
+    histories = daily.groupBy(*BLOCK).agg(F.collect_list(F.struct("day", WEIGHT)).alias("days"))
+    homes = placed.selectExpr(*BLOCK, *[f"shiftright({axis}, {TILE_BITS}) AS tile_{axis}" for axis in "xy"])
+    reached = to_blocks_around(homes.distinct()).distinct()
+    corner = [f"shiftleft(block_{axis}, ring - 1) AS {axis}" for axis in "xy"]
+    return reached.join(histories, BLOCK).selectExpr(*_TILE, "ring", *corner, "inline(days)")
+
+
+def _tile_pages(tile: pa.Table, kernel: Kernel) -> Iterator[dict]:
+    tile = tile.sort_by([(name, "ascending") for name in ("x", "y", "day")])
+    x, y, day, n, source = (tile[name].to_numpy().astype(np.int64) for name in ("x", "y", "day", WEIGHT, "ring"))
+    tile_x, tile_y = (tile[name][0].as_py() for name in _TILE)
+    own = np.flatnonzero((source == 0) & (x >> TILE_BITS == tile_x) & (y >> TILE_BITS == tile_y))
+    if not len(own):
+        return
+    limits = np.array([0, *(delays[-1] for delays in kernel.delays)])
+    columns, inside = [_narrowed(n[None, own])], 0
+    for ring in range(kernel.n_rings):
+        bits, seen = _block_bits(ring), source == (ring if ring >= INNER_RINGS else 0)
+        block = (x >> bits << 32) + (y >> bits)
+        moves = [(across << 32) + up for across, up in _MOVES] if ring else [0]
+        within = _counts_around(block[own], day[own], (block[seen], day[seen], n[seen]), moves, limits)
+        columns.append(_narrowed(within - inside))
+        inside = within
+    for first in range(0, len(own), PAGE_ROWS):
+        page = _narrowed(np.vstack([part[:, first : first + PAGE_ROWS] for part in columns]))
+        # Low bytes go before high ones, which are nearly all zero.
+        counts = pa.compress(page.reshape(-1, 1).view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+        yield {"n_rows": page.shape[1], "item_bytes": page.itemsize, "counts": counts}
+
+
+def _counts_around(
+    blocks: np.ndarray, days: np.ndarray, seen: tuple[np.ndarray, ...], moves: list[int], limits: np.ndarray
+) -> np.ndarray:
+    """Per block and day, a column of the incidents ``seen`` one move away: between the ``limits`` of age, then all."""
+    targets, target = np.unique(blocks, return_inverse=True)
+    sources, source = np.unique(seen[0], return_inverse=True)
+    # Days are counted from the middle of each block's stretch of moments, so that no age leads out of it.
+    totals, total = np.unique((source << 32) + 2**31 + seen[1], return_inverse=True)
+    moved = sources + np.array(moves)[:, None]
+    place = np.searchsorted(targets, moved)
+    move, entry = np.nonzero((targets.take(place, mode="clip") == moved)[:, totals >> 32])
+    moments = (place[move, totals[entry] >> 32] << 32) + totals[entry] % 2**32
+    order = np.argsort(moments, kind="stable")
+    moments, reached = moments[order], np.append(0, np.cumsum(np.bincount(total, seen[2])[entry[order]], dtype=int))
+    counts = -np.diff(reached[np.searchsorted(moments, (target << 32) + 2**31 + days - limits[:, None])], axis=0)
+    overall = np.diff(reached[np.searchsorted(moments, np.arange(len(targets) + 1) << 32)])
+    return np.vstack([counts, overall[target]])
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(-1 - np.abs(counts).max()))
