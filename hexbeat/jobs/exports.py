@@ -2,7 +2,7 @@
 
 Every ``publish`` function replaces what was published under ``output_dir`` before, all at once, and returns the
 folder that now holds the files. The ``read`` functions take that folder, and ``by``, the columns that it is
-split by above ``lang``.
+split by above ``lang``. In place of a folder, a ``Source`` may be its lines: those columns, ``lang`` and ``text``.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from hexbeat.spatial.shapes import vertex_count
 from hexbeat.storage.blobs import write_files
 from hexbeat.storage.versions import publishing
 
+Source = str | DataFrame
+
 _ZONE_FEATURE = "id string, properties map<string, bigint>, geometry struct<type string, coordinates string>"
 
 
@@ -90,7 +92,7 @@ def read_archive(spark: SparkSession, folder: str, first: date | None = None, la
     return archive.drop("event_year")
 
 
-def read_zone_map(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
+def read_zone_map(spark: SparkSession, folder: Source, by: Sequence[str] = ()) -> DataFrame:
     """One row per language, Feature and property, with the number of points in the Feature's geometry."""
     return _zone_properties(_read_json(spark, folder, _ZONE_FEATURE, by), by)
 
@@ -121,13 +123,13 @@ def read_points(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_graphs(spark: SparkSession, folder: str, schema: str = SERIES_SCHEMA, by: Sequence[str] = ()) -> DataFrame:
+def read_graphs(spark: SparkSession, folder: Source, schema: str = SERIES_SCHEMA, by: Sequence[str] = ()) -> DataFrame:
     """One row per language and graph of a chart document, with the document's ``labels`` and ``graph_pos`` from 1."""
     graphs = _read_json(spark, folder, schema, by).selectExpr("*", "posexplode(graphs) AS (place, graph)")
     return graphs.selectExpr(*by, "lang", "labels", "place + 1 AS graph_pos", "graph.*")
 
 
-def read_series(spark: SparkSession, folder: str, period: str = "month", by: Sequence[str] = ()) -> DataFrame:
+def read_series(spark: SparkSession, folder: Source, period: str = "month", by: Sequence[str] = ()) -> DataFrame:
     """One row per language, graph and month or week."""
     return read_graphs(spark, folder, by=by).selectExpr(
         *by,
@@ -140,7 +142,7 @@ def read_series(spark: SparkSession, folder: str, period: str = "month", by: Seq
     )
 
 
-def read_shares(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
+def read_shares(spark: SparkSession, folder: Source, by: Sequence[str] = ()) -> DataFrame:
     """One row per language, graph and shift."""
     slices = read_graphs(spark, folder, SHARES_SCHEMA, by).selectExpr("*", "posexplode(data) AS (place, share)")
     return slices.selectExpr(
@@ -148,12 +150,12 @@ def read_shares(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> Dat
     )
 
 
-def read_summary_documents(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
+def read_summary_documents(spark: SparkSession, folder: Source, by: Sequence[str] = ()) -> DataFrame:
     """One row per language, with the document's fields."""
     return _read_json(spark, folder, SUMMARY_SCHEMA, by)
 
 
-def read_summary(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
+def read_summary(spark: SparkSession, folder: Source, by: Sequence[str] = ()) -> DataFrame:
     """One row per language and category."""
     return (
         read_summary_documents(spark, folder, by)
@@ -171,5 +173,8 @@ def read_summary(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> Da
     )
 
 
-def _read_json(spark: SparkSession, folder: str, schema: str, by: Sequence[str] = ()) -> DataFrame:
+def _read_json(spark: SparkSession, folder: Source, schema: str, by: Sequence[str] = ()) -> DataFrame:
+    if isinstance(folder, DataFrame):
+        # The generator holds back filters, which would be pushed down with copies of the parsing.
+        return folder.select(*by, "lang", F.inline(F.array(F.from_json("text", schema, {"mode": "FAILFAST"}))))
     return spark.read.json(folder, ", ".join([schema, *(f"{name} string" for name in (*by, "lang"))]), mode="FAILFAST")

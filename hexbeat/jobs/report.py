@@ -7,10 +7,10 @@ language. ``report/current.json`` always names the files of the last whole run.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexbeat.functions.positions import SERVICE_AREA, Bounds
@@ -72,37 +72,42 @@ def publish_report(
     periods = {"n": None, "n_current": comparison.current.holds(), "n_prior": comparison.prior.holds()}
     pairs = categorised(point_in_zone(incidents, index, bounds)).groupBy("zone_id", "category")
     counts = materialize(pairs.agg(*[incident_count(incidents, test).alias(name) for name, test in periods.items()]))
+
+    def write(documents: DataFrame, name: str) -> None:
+        exports.write_text(documents.select("lang", "text"), f"{folder}/{name}")
+
     with publishing(spark, report_dir) as folder:
         side_by_side(
             spark,
-            lambda: write_artifacts(daily, counts, zones, vocabulary, folder),
-            lambda: exports.write_text(change_features(_flags(counts, vocabulary), zones), f"{folder}/changes"),
+            lambda: write_artifacts(daily, counts, zones, vocabulary, write),
+            lambda: write(change_features(_flags(counts, vocabulary), zones), "changes"),
         )
     return folder
 
 
-def write_artifacts(
-    daily: DataFrame, counts: DataFrame, zones: DataFrame, vocabulary: Vocabulary, folder: str, by: Sequence[str] = ()
-) -> None:
-    """Write the count map, the charts and the summary. Each ``folder_key`` of ``by`` gets a subfolder."""
-
-    def write(documents: DataFrame, name: str) -> None:
-        if by:
-            documents = documents.withColumns({key: folder_key(key) for key in by}).hint("rebalance", *by, "lang")
-        exports.write_text(documents, f"{folder}/{name}")
-
-    side_by_side(
-        daily.sparkSession,
-        lambda: write(zone_features(counts, zones, vocabulary, by), "map"),
-        lambda: write(payloads.series_payload(daily, vocabulary, by=by), "series"),
-        lambda: write(payloads.share_payload(daily, vocabulary, by), "shares"),
-        lambda: write(payloads.summary_payload(daily, counts, zones, vocabulary, by), "summary"),
-    )
+def write_artifacts[Written](
+    daily: DataFrame,
+    counts: DataFrame,
+    zones: DataFrame,
+    vocabulary: Vocabulary,
+    write: Callable[[DataFrame, str], Written],
+    by: Sequence[str] = (),
+) -> list[Written]:
+    """Give ``write`` the count map, the charts and the summary, each with its name, and return what it returns.
+
+    Their rows have ``by``, ``lang`` and a line of ``text``. Those of the map have its ``zone_id`` too.
+    """
+    artifacts = {
+        "map": lambda: zone_features(counts, zones, vocabulary, by, keep=["zone_id"]),
+        "series": lambda: payloads.series_payload(daily, vocabulary, by=by),
+        "shares": lambda: payloads.share_payload(daily, vocabulary, by),
+        "summary": lambda: payloads.summary_payload(daily, counts, zones, vocabulary, by),
+    }
 
+    def make(name: str) -> Written:
+        return write(artifacts[name](), name)
 
-def folder_key(name: str) -> Column:
-    """What stands for a text in a folder's name, whatever its length and characters: the start of its SHA-256."""
-    return F.sha2(name, 256).substr(1, 32)
+    return side_by_side(daily.sparkSession, *[partial(make, name) for name in artifacts])
 
 
 def _flags(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -133,13 +138,18 @@ def changed_facts(before: DataFrame, after: DataFrame) -> DataFrame:
     return paired.where("change != 'changed' OR value_before IS DISTINCT FROM value_after")
 
 
-def read_facts(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
+def read_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Every number of the count map, charts and summary as ``lang``, ``measure``, ``label``, ``item`` and ``value``."""
-    zone_map = exports.read_zone_map(spark, f"{folder}/map", by)
-    graphs, series = (read(spark, f"{folder}/series", by=by) for read in (exports.read_graphs, exports.read_series))
-    shares = exports.read_shares(spark, f"{folder}/shares", by)
+    return artifact_facts(spark, lambda name: f"{folder}/{name}")
+
+
+def artifact_facts(spark: SparkSession, locate: Callable[[str], exports.Source], by: Sequence[str] = ()) -> DataFrame:
+    """``read_facts`` for each value of ``by``, given where the artifact of each name is found."""
+    zone_map = exports.read_zone_map(spark, locate("map"), by)
+    graphs, series = (read(spark, locate("series"), by=by) for read in (exports.read_graphs, exports.read_series))
+    shares = exports.read_shares(spark, locate("shares"), by)
     summary, listed = (
-        read(spark, f"{folder}/summary", by) for read in (exports.read_summary_documents, exports.read_summary)
+        read(spark, locate("summary"), by) for read in (exports.read_summary_documents, exports.read_summary)
     )
     # Per measure: where it is published, and the SQL for its label, item and value.
     measures = {

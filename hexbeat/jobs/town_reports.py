@@ -1,12 +1,16 @@
 """Each town's own report, from its own releases and the layer of its name.
 
-All towns are computed together and published as one version under ``towns``. Every artifact has a subfolder per
-publisher, and the JSON lines of ``index`` give each ``publisher`` with the ``key`` that names its subfolders.
+All towns are computed together and published as one version under ``towns``, whose ``current.json`` names its folder.
+There, each town has the subfolder ``town_key(publisher)``, with an ``index.json`` that lists its files: the
+``artifact``, ``lang`` and ``name`` of each. The Parquet table ``index`` lists those of all towns. Executors write and
+read the files by name, so the driver never lists or moves them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexbeat.functions.positions import SERVICE_AREA, Bounds
@@ -15,10 +19,15 @@ from hexbeat.operators.counting import categorised, condense
 from hexbeat.operators.zones import point_in_zone
 from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
+from hexbeat.plans.tasks import spread
+from hexbeat.sources.landing import file_stem
+from hexbeat.storage.blobs import read_lines, write_files
 from hexbeat.storage.versions import publishing
 from hexbeat.vocabulary import Vocabulary
 
 TOWN = ["publisher"]
+# The map of a large town is divided into files of this many Features.
+ZONES_PER_FILE = 2000
 
 
 def run_town_reports(
@@ -46,14 +55,42 @@ def run_town_reports(
         .selectExpr(*TOWN, "record_no AS zone_id", "category", "n")
     )
     numbered = zones.selectExpr(*TOWN, "record_no AS zone_id", "polygons")
-    with publishing(spark, f"{output_dir}/towns") as folder:
-        report.write_artifacts(daily, counts, numbered, vocabulary, folder, TOWN)
-        towns.withColumn("key", report.folder_key("publisher")).write.json(f"{folder}/index")
+    with publishing(spark, f"{output_dir}/towns", list_files=False) as folder:
+        written = report.write_artifacts(daily, counts, numbered, vocabulary, partial(_write_artifact, folder), TOWN)
+        _write_indexes(reduce(DataFrame.unionByName, written), folder)
     return folder
 
 
+def town_key(publisher: Column | str) -> Column:
+    """What stands for a publisher in a folder's name, whatever its length and characters: the start of its SHA-256."""
+    return F.sha2(publisher, 256).substr(1, 32)
+
+
 def read_town_facts(spark: SparkSession, folder: str) -> DataFrame:
     """``report.read_facts`` for every ``publisher``."""
-    index = spark.read.json(f"{folder}/index", "publisher string, key string")
-    facts = report.read_facts(spark, folder, TOWN).withColumnRenamed("publisher", "key")
-    return lookup_join(facts, index, ["key"]).select(*TOWN, *report.FACT_KEY, "value")
+    index = spark.read.schema("publisher string, artifact string, lang string, name string").parquet(f"{folder}/index")
+
+    def lines_of(artifact: str) -> DataFrame:
+        return read_lines(spread(index.where(F.col("artifact") == artifact), "name"), folder)
+
+    return report.artifact_facts(spark, lines_of, TOWN)
+
+
+def _write_artifact(folder: str, documents: DataFrame, artifact: str) -> DataFrame:
+    """Write each town's lines in each language, and return the rows that the index gets for those files."""
+    place = F.col("zone_id") if "zone_id" in documents.columns else F.lit(0)
+    page = F.floor(place / ZONES_PER_FILE)
+    name = F.format_string(f"%s/{artifact}.%s.%s.json", town_key("publisher"), file_stem(F.col("lang")), "page")
+    lines = F.sort_array(F.collect_list(F.struct(place, "text")))["text"]
+    content = F.concat(F.array_join(lines, "\n"), F.lit("\n")).cast("binary")
+    pages = documents.withColumn("page", page).groupBy(*TOWN, "lang", "page").agg(content.alias("content"))
+    files = materialize(pages.withColumn("name", name))
+    write_files(files, folder)
+    return files.select(*TOWN, F.lit(artifact).alias("artifact"), "lang", "name")
+
+
+def _write_indexes(files: DataFrame, folder: str) -> None:
+    listed = F.sort_array(F.collect_list(F.struct("artifact", "lang", "name"))).alias("files")
+    towns = files.groupBy(*TOWN).agg(F.to_json(F.struct(*TOWN, listed)).cast("binary").alias("content"))
+    write_files(towns.withColumn("name", F.concat(town_key("publisher"), F.lit("/index.json"))), folder)
+    files.hint("rebalance").write.parquet(f"{folder}/index")

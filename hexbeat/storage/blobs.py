@@ -9,12 +9,16 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from hexbeat.plans.tasks import ship_with_tasks
 from hexbeat.storage.files import Folder
 
 ship_with_tasks(__name__)
 
+# A task hands on the lines that it has read once they come to this many bytes.
+READ_BYTES = 2**21
+
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file that Spark listed, for reading at any offset."""
@@ -22,6 +26,28 @@ def open_file(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def read_lines(files: DataFrame, folder: str) -> DataFrame:
+    """Repeat each row for every line, ``text``, of the UTF-8 file ``folder/name``. No folder is listed."""
+    uri = Folder(files.sparkSession, folder).uri
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = _located(uri)
+        for batch in batches:
+            rows, lines, size = [], [], 0
+            for row, name in enumerate(batch["name"].to_pylist()):
+                with system.open_input_file(f"{root}/{name}") as file:
+                    content = file.read()
+                lines += content.splitlines()
+                rows += [row] * (len(lines) - len(rows))
+                size += len(content)
+                if size >= READ_BYTES or row == len(batch) - 1:
+                    owners = batch.take(pa.array(rows, pa.int64())).columns
+                    yield pa.record_batch([*owners, pa.array(lines, pa.string())], [*batch.schema.names, "text"])
+                    rows, lines, size = [], [], 0
+
+    return files.mapInArrow(read_batches, StructType([*files.schema]).add("text", "string"))
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's binary ``content`` to ``folder/name``. Null content makes an empty file.
 

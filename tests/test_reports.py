@@ -1,13 +1,17 @@
 """Town reports, corrections notices, the refreshed site, wide tables and new layers, on made-up towns."""
 
+import hashlib
+import json
 import math
 from collections import Counter
 from datetime import date
 
 import pytest
 
+from hexbeat.jobs import town_reports
 from hexbeat.operators.hexagons import hexagon_layer
-from hexbeat.queries import exports
+from hexbeat.queries import exports, inputs
+from hexbeat.sources.tables import read_vocabulary
 from tests.builders import HEADER, UNIT, at, box, csv_file, frame, incident, rows_of, shapefile, write_data_folder
 
 
@@ -51,6 +55,22 @@ def test_a_towns_report_is_the_whole_report_of_its_own_files(spark, folder, capl
     }
 
 
+def test_a_town_is_reached_through_a_pointer_that_does_not_list_all_towns(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(town_reports, "ZONES_PER_FILE", 2)
+    files = [release(number, name, 4, ("Extorsion", "2023-11-20", 0.5)) for number, name in enumerate(["a/é", "b"])]
+    data_dir = folder(incident_files=files, zone_files=[layer("a/é", 0, 1, 2)])
+    landed = inputs.landed_downloads(spark, data_dir), inputs.landed_layers(spark, data_dir)
+    town_reports.run_town_reports(spark, *landed, read_vocabulary(spark, data_dir), str(tmp_path))
+
+    pointer = json.loads((tmp_path / "towns/current.json").read_bytes())
+    assert set(pointer) == {"version", "folder"}
+    root, key = tmp_path / "towns" / pointer["folder"], hashlib.sha256("a/é".encode()).hexdigest()[:32]
+    own = json.loads((root / key / "index.json").read_bytes())["files"]
+    sizes = [(file["artifact"], file["lang"], len((root / file["name"]).read_bytes().splitlines())) for file in own]
+    wanted = {"map": [2, 1], "series": [1], "shares": [1], "summary": [1]}
+    assert sizes == [(name, lang, size) for name in wanted for lang in ("en", "fr") for size in wanted[name]]
+
+
 def test_the_corrections_turn_the_earlier_facts_into_the_later(spark, folder):
     first = release(1, "a", 1, ("Extorsion", "2023-12-31", 0.5), ("Autre", "2023-12-01", 0.5))
     second = release(2, "a", 4, *[("Extorsion", day, 0.5) for day in ("2023-12-01", "2023-12-31", "2024-01-31")])
