@@ -17,14 +17,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hexbeat.functions import dates
 from hexbeat.operators.adjacency import neighbour_links
 from hexbeat.operators.counting import categorised
 from hexbeat.operators.zone_series import monthly_counts
-from hexbeat.plans.joins import lookup_join, measure_bytes
+from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
+from hexbeat.plans.ordering import with_row_number
 from hexbeat.plans.tasks import ship_with_tasks
+from hexbeat.spatial.blocks import map_blocks
 from hexbeat.spatial.shapes import area_and_centre
 
 ship_with_tasks(__name__)
@@ -33,6 +37,9 @@ ship_with_tasks(__name__)
 SLICE_CELLS = 10_000
 # An area reaches up to this many units from its centre. Units are zones on level 0, and grid cells above it.
 MAX_STEPS = 2
+# Nearby centres share most of their units, so they are scanned together: a square this many zones wide, if not crowded.
+BLOCK_SPAN = 32
+MAX_BLOCK_ZONES = 4000
 
 _AREA = ["level", "centre_zone", "steps"]
 _CENTRE = ["layer", "category", "level", "centre_zone"]
@@ -53,17 +60,9 @@ def space_time_scan(
     the safe side.
     """
     units = _units(zones)
-    members = materialize(_zone_surroundings(zones).unionByName(_cell_surroundings(units)))
+    members = _in_blocks(_zone_surroundings(zones).unionByName(_cell_surroundings(units)), zones)
     candidates = _candidates(zoned_incidents, units, members, months, significance)
-    covered = materialize(
-        candidates.select(*_AREA)
-        .distinct()
-        .join(members.withColumnRenamed("steps", "member_steps"), ["level", "centre_zone"])
-        .where("member_steps <= steps")
-        .join(units, ["level", "unit"])
-        .select(*_AREA, "zone_id")
-    )
-    return _strongest_first(candidates, covered).select(
+    return _strongest_first(candidates, members, units).select(
         "layer",
         "category",
         "centre_zone",
@@ -82,34 +81,74 @@ def space_time_scan(
 def _candidates(
     zoned_incidents: DataFrame, units: DataFrame, members: DataFrame, months: range, significance: float
 ) -> DataFrame:
-    """Every area and period that is significant, overlapping or not."""
+    """The significant areas and periods that could be accepted. A history goes once to each block that needs it."""
     n_months, lengths = len(months), range(1, len(months) // 2 + 1)
     n_periods = sum(n_months - length + 1 for length in lengths)
-    monthly = materialize(monthly_counts(categorised(zoned_incidents), months, "category"))
-    placed = monthly.withColumn("month", F.col("month") - months.start).join(units, "zone_id")
+    monthly = monthly_counts(categorised(zoned_incidents), months, "category").repartition("zone_id")
+    by_zone = _histories(monthly.withColumn("month", F.col("month") - months.start), n_months, "zone_id", "category")
+    levels = units.groupBy("layer", "zone_id").agg(F.collect_list(F.struct("level", "unit")).alias("units"))
+    placed = materialize(by_zone.join(levels, "zone_id")).selectExpr("layer", "category", "history", "inline(units)")
     searches = (
         units.where("unit = zone_id")
         .groupBy("layer")
         .agg(F.expr(f"sum(IF(level = 0, {MAX_STEPS + 1}, 1)) * {n_periods} AS n_searches"))
     )
-    layers = _histories(placed.where("level = 0"), n_months, "layer", "category")
-    baselines = materialize(layers.withColumnRenamed("history", "baseline").join(searches, "layer"))
-    baseline_bytes = measure_bytes(baselines.withColumn("baseline", F.repeat(F.lit("x" * 8), F.size("baseline"))))
+    unit = ["level", "unit", "category"]
+    alone, in_cells = placed.where("level = 0"), placed.where("level > 0").select(*unit, "history").repartition(*unit)
+    histories = alone.select(*unit, "history").unionByName(_histories(_monthly(in_cells, n_months), n_months, *unit))
+    baselines = _histories(_monthly(alone, n_months), n_months, "layer", "category").join(searches, "layer")
+    blocks = members.select("block", "layer").distinct().join(baselines, "layer")
+    needed = members.select("block", "level", "unit").distinct().join(histories, ["level", "unit"])
+
+    def scan_block(own_members: pa.Table, own_histories: pa.Table) -> pa.Table:
+        found = [
+            pa.table(clusters).cast(schema)
+            for centres in _centres(own_members, own_histories, max(SLICE_CELLS // max(n_months, 1), 1))
+            for clusters in _significant_clusters(centres, n_months, MAX_STEPS + 1, lengths, significance)
+        ]
+        return pa.concat_tables([schema.empty_table(), *found]).combine_chunks()
+
+    schema = to_arrow_schema(StructType.fromDDL(_CLUSTERS_SCHEMA))
+    sent = needed.unionByName(blocks, allowMissingColumns=True)
+    sent = sent.toDF(*[f"its_{name}" for name in sent.columns])
+    together = members.groupBy("block").cogroup(sent.groupBy("its_block"))
+    return materialize(together.applyInArrow(scan_block, _CLUSTERS_SCHEMA))
+
+
+def _in_blocks(members: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add the ``layer`` and ``block`` of each centre. Zones without a shape have no place, and go by their ids."""
+    placed = map_blocks(zones, BLOCK_SPAN, 0, MAX_BLOCK_ZONES).selectExpr("node AS zone_id", "block").distinct()
+    block = f"coalesce(block, zone_id DIV {MAX_BLOCK_ZONES}) AS block"
+    homes = zones.select("zone_id", "layer").distinct().join(placed, "zone_id", "left")
+    return materialize(members.join(homes.selectExpr("zone_id AS centre_zone", "layer", block), "centre_zone"))
+
+
+def _centres(members: pa.Table, sent: pa.Table, n_rows: int) -> Iterator[pa.RecordBatch]:
+    """A block's ``_CENTRE`` rows, so many at a time, each with its ``members``, ``baseline`` and ``n_searches``."""
+    sent = sent.rename_columns([name.removeprefix("its_") for name in sent.column_names])
+    histories = sent["history"].combine_chunks()
+    numbered = sent.append_column("row", pa.array(np.arange(len(sent))))
+    units = numbered.select(["level", "unit", "category", "row"])
+    layers = numbered.select(["layer", "category", "n_searches"]).append_column("baseline", numbered["row"])
     centres = (
-        _histories(placed, n_months, "layer", "category", "level", "unit")
-        .join(members, ["level", "unit"])
-        .repartition("centre_zone")
-        .groupBy(*_CENTRE)
-        .agg(F.collect_list(F.struct("steps", "history")).alias("members"))
+        members.join(units, ["level", "unit"], join_type="inner", use_threads=False)
+        .join(layers, ["layer", "category"], join_type="inner", use_threads=False)
+        .group_by([*_CENTRE, "n_searches", "baseline"], use_threads=False)
+        .aggregate([("steps", "list"), ("row", "list")])
     )
+    for part in filter(len, centres.to_batches(n_rows)):
+        own = [part["steps_list"].flatten(), histories.take(part["row_list"].flatten())]
+        offsets = np.append(0, np.cumsum(part["row_list"].value_lengths()))
+        gathered = {
+            "members": pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(own, ["steps", "history"])),
+            "baseline": histories.take(part["baseline"]),
+        }
+        yield pa.record_batch({name: part[name] for name in (*_CENTRE, "n_searches")} | gathered)
 
-    def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in pa.table(batch).to_batches(max(SLICE_CELLS // n_months, 1)):
-                yield from _significant_clusters(part, n_months, MAX_STEPS + 1, lengths, significance)
 
-    scanned = lookup_join(centres, baselines, ["layer", "category"], lookup_bytes=baseline_bytes)
-    return materialize(scanned.mapInArrow(scan_batches, _CLUSTERS_SCHEMA))
+def _monthly(histories: DataFrame, n_months: int) -> DataFrame:
+    entries = histories.selectExpr("*", "explode(history) AS entry")
+    return entries.selectExpr("*", f"entry % {n_months} AS month", f"entry DIV {n_months} AS n")
 
 
 def _histories(monthly: DataFrame, n_months: int, *keys: str) -> DataFrame:
@@ -146,11 +185,17 @@ def _units(zones: DataFrame) -> DataFrame:
 
 def _zone_surroundings(zones: DataFrame) -> DataFrame:
     """``centre_zone``, and every ``unit`` of its layer within ``MAX_STEPS`` with its fewest ``steps`` from it."""
-    links = materialize(neighbour_links(zones, "layer").selectExpr("zone_id AS unit", "neighbour_id"))
+    links = neighbour_links(zones, "layer").groupBy(F.col("zone_id").alias("unit"))
+    links = materialize(links.agg(F.collect_list("neighbour_id").alias("neighbours")))
     reached = zones.selectExpr("zone_id AS centre_zone", "zone_id AS unit", "0 AS steps")
     for _ in range(MAX_STEPS):
-        onward = reached.join(links, "unit").selectExpr("centre_zone", "neighbour_id", "steps + 1")
-        reached = reached.union(onward).groupBy("centre_zone", "unit").agg(F.min("steps").alias("steps"))
+        reached = (
+            reached.join(links, "unit", "left")
+            .repartition("centre_zone")
+            .selectExpr("centre_zone", "steps", "posexplode(array_prepend(coalesce(neighbours, array()), unit))")
+            .groupBy("centre_zone", F.col("col").alias("unit"))
+            .agg(F.expr("min(steps + least(pos, 1)) AS steps"))
+        )
     return reached.withColumn("level", F.lit(0))
 
 
@@ -164,32 +209,60 @@ def _cell_surroundings(units: DataFrame) -> DataFrame:
     return found.select("level", "centre_zone", "unit", F.lit(MAX_STEPS).alias("steps"))
 
 
-def _strongest_first(candidates: DataFrame, covered: DataFrame) -> DataFrame:
-    """Greedy selection in passes: accept all that beat every rival they overlap, and drop what overlaps those."""
-    sizes = covered.groupBy(*_AREA).agg(F.count("*").alias("n_zones"))
-    rank = F.expr("struct(-log_likelihood AS weakness, level, steps, centre_zone, -start AS age, stop)")
-    waiting = candidates.join(sizes, _AREA).withColumn("rank", rank)
+def _strongest_first(candidates: DataFrame, members: DataFrame, units: DataFrame) -> DataFrame:
+    """Greedy selection in passes: accept all that beat every rival they overlap, and drop what overlaps those.
+
+    Units are nested, so two that overlap both hold the zone after which the smaller is named. Only those zones, the
+    witnesses, are contested, however many an area has.
+    """
+    area, unit, zone = ["category", *_AREA], ["category", "level", "unit"], ["category", "zone_id"]
+    order = [F.desc("log_likelihood"), "level", "steps", "centre_zone", F.desc("start"), "stop", "category"]
+    waiting = with_row_number(candidates, order, "rank")
+    reach = members.selectExpr("level", "centre_zone", "unit", "steps AS member_steps")
+    parts = candidates.select(area).distinct().join(reach, ["level", "centre_zone"]).where("member_steps <= steps")
+    parts = all_parts = materialize(parts.select(*area, "unit"))
+    witnesses = materialize(_named_zones(parts).join(units.select("zone_id", "level", "unit"), "zone_id"))
     accepted = [waiting.limit(0)]
 
     def claims(clusters: DataFrame) -> DataFrame:
-        monthly = clusters.withColumn("month", F.explode(F.sequence("start", F.col("stop") - 1)))
-        return monthly.groupBy("category", *_AREA, "month").agg(F.min("rank").alias("rank")).join(covered, _AREA)
+        periods = clusters.groupBy(area).agg(F.collect_list(F.struct("start", "stop", "rank")).alias("periods"))
+        periods = periods.join(parts, area).select(*unit, "periods").repartition(*unit)
+        monthly = periods.selectExpr(*unit, "inline(periods)").selectExpr("*", "explode(sequence(start, stop - 1))")
+        best = monthly.groupBy(*unit, F.col("col").alias("month")).agg(F.min("rank").alias("rank"))
+        best = best.groupBy(unit).agg(F.collect_list(F.struct("month", "rank")).alias("months"))
+        return best.join(witnesses, unit).select(*zone, "months").repartition(*zone).selectExpr(*zone, "inline(months)")
 
     while not waiting.isEmpty():
-        best = claims(waiting).groupBy("category", "zone_id", "month").agg(F.min("rank").alias("rank"))
-        contested = waiting.join(best.groupBy("category", "rank").count(), ["category", "rank"])
-        accepted.append(materialize(contested.where("count = n_zones * (stop - start)").drop("count")))
-        taken = claims(accepted[-1]).select("category", "zone_id", "month").join(covered, "zone_id")
-        blocked = taken.groupBy("category", *_AREA).agg(F.collect_set("month").alias("blocked"))
+        won = claims(waiting).groupBy(*zone, "month").agg(F.min("rank").alias("rank")).groupBy("rank").count()
+        sizes = parts.join(witnesses.groupBy(unit).count(), unit).groupBy(area).agg(F.sum("count").alias("size"))
+        winners = waiting.join(won, "rank").join(sizes, area).where("count = size * (stop - start)")
+        accepted.append(materialize(winners.drop("count", "size")))
+        taken = claims(accepted[-1]).groupBy(zone).agg(F.collect_set("month").alias("blocked"))
+        for holders, held, holder in ((witnesses, zone, unit), (parts, unit, area)):
+            months = taken.join(holders, held).selectExpr(*holder, "explode(blocked) AS month")
+            taken = months.groupBy(holder).agg(F.collect_set("month").alias("blocked"))
         free = "NOT exists(coalesce(blocked, array()), month -> month >= start AND month < stop)"
-        waiting = materialize(waiting.join(blocked, ["category", *_AREA], "left").where(free).drop("blocked"))
-    return reduce(DataFrame.unionByName, accepted)
+        waiting = materialize(waiting.join(taken, area, "left").where(free).drop("blocked"))
+        parts = materialize(parts.join(waiting, area, "left_semi"))
+        witnesses = materialize(witnesses.join(_named_zones(parts), zone, "left_semi"))
+
+    chosen = reduce(DataFrame.unionByName, accepted)
+    covered = all_parts.join(chosen, area, "left_semi").join(units.groupBy("level", "unit").count(), ["level", "unit"])
+    return chosen.join(covered.groupBy(area).agg(F.sum("count").alias("n_zones")), area)
+
+
+def _named_zones(parts: DataFrame) -> DataFrame:
+    return parts.selectExpr("category", "unit AS zone_id").distinct()
 
 
 def _significant_clusters(
     centres: pa.RecordBatch, n_months: int, n_radii: int, lengths: range, significance: float
 ) -> Iterator[pa.RecordBatch]:
-    """Test every radius and period of these centres, and yield ``_CLUSTERS_SCHEMA`` for those that pass."""
+    """Test every radius and period of these centres, and yield ``_CLUSTERS_SCHEMA`` for those that pass.
+
+    A period that holds a stronger one of the same area is left out, as it can never be accepted: either that one is
+    accepted, or a still stronger cluster that overlaps both.
+    """
     members = centres["members"].flatten()
     ring = members.field("steps").to_numpy() * len(centres) + _parent_rows(centres["members"])
     rings = _counts_before(members.field("history"), ring, n_radii * len(centres), n_months)
@@ -198,23 +271,30 @@ def _significant_clusters(
     baseline = _counts_before(centres["baseline"], np.arange(len(centres)), len(centres), n_months)[:, None]
     usual = areas[-1] * baseline / baseline[-1]
     needed = np.log(centres["n_searches"].to_numpy() / significance)
+    # For each period of the last length, the greatest likelihood ratio of any significant period within it.
+    strongest = np.zeros(areas.shape)
 
     for length in lengths:
         counts, means = areas[length:] - areas[:-length], usual[length:] - usual[:-length]
         outside = 1 - (baseline[length:] - baseline[:-length]) / baseline[-1]
         # The likelihood ratio never exceeds the chi-square statistic, which rules out nearly all without a logarithm.
         start, radius, centre = at = np.nonzero(counts - means > np.sqrt(needed * outside * means))
+        strongest = np.maximum(strongest[:-1], strongest[1:])
+        if not len(start):
+            continue
         observed, expected, total = counts[at], means[at], areas[-1, radius, centre]
         ratio = observed * np.log(observed / expected)
         ratio += (total - observed) * np.log(np.maximum(total - observed, 1) / (total - expected))
         found = {name: centres[name].take(centre) for name in _CENTRE}
-        found |= {"radius": radius, "start": start, "stop": start + length, "observed": observed.astype(np.int64)}
+        found |= {"steps": radius, "start": start, "stop": start + length, "observed": observed.astype(np.int64)}
         found |= {
             "expected": expected,
             "log_likelihood": ratio,
             "p_value": significance * np.exp(needed[centre] - ratio),
         }
-        yield pa.record_batch(found).filter(ratio >= needed[centre])
+        passed = (ratio >= needed[centre]) & (ratio >= strongest[at])
+        strongest[at] = np.where(passed, ratio, strongest[at])
+        yield pa.record_batch(found).filter(passed)
 
 
 def _counts_before(histories: pa.ListArray, column: np.ndarray, n_columns: int, n_months: int) -> np.ndarray:

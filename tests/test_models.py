@@ -1,6 +1,7 @@
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -263,3 +264,20 @@ def test_the_scan_finds_a_wide_outbreak_as_one_cluster(spark):
     assert planted_clusters(spark, 24, 12, (slice(6, 16), slice(3, 5), 2))[0] == (
         4, 100, date(2021, 4, 1), date(2021, 5, 31)
     )
+
+
+def test_the_many_periods_around_one_burst_give_a_single_candidate():
+    def history(counts):
+        return [n * len(counts) + month for month, n in enumerate(counts)]
+
+    centre = {"layer": "town", "category": "Effraction", "level": 1, "centre_zone": 0, "n_searches": 1000}
+    members = [{"steps": 2, "history": history([5] * 10 + [500] + [5] * 13)}]
+    centres = pa.RecordBatch.from_pylist([centre | {"members": members, "baseline": history([10_000] * 24)}])
+    found = pa.Table.from_batches(scan._significant_clusters(centres, 24, 3, range(1, 13), 0.05))
+    assert found.select(["start", "stop"]).to_pylist() == [{"start": 10, "stop": 11}]
+
+
+def test_an_outbreak_is_found_whole_across_the_blocks_of_the_scan(spark, monkeypatch):
+    monkeypatch.setattr(scan, "BLOCK_SPAN", 2)
+    found = planted_clusters(spark, 8, 12, (slice(3, 6), slice(3, 5), 4))
+    assert found[0] == (1, 9, date(2021, 4, 1), date(2021, 5, 31))
