@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +20,19 @@ from hexbeat.functions.geojson import parse_polygons
 from hexbeat.operators.payloads import SERIES_SCHEMA, SHARES_SCHEMA, SUMMARY_SCHEMA
 from hexbeat.operators.periods import sort_by_date
 from hexbeat.plans.lineage import materialize
+from hexbeat.plans.tasks import side_by_side
 from hexbeat.sources.landing import file_stem
 from hexbeat.sources.tables import INCIDENT_VALUES_SCHEMA
 from hexbeat.spatial.shapes import vertex_count
 from hexbeat.storage.blobs import write_files
+from hexbeat.storage.files import Folder
 from hexbeat.storage.versions import publishing
 
 Source = str | DataFrame
 
+# A gzip file cannot be divided among readers, so none gets more lines than this.
+LINES_PER_FILE = 250_000
+
 _ZONE_FEATURE = "id string, properties map<string, bigint>, geometry struct<type string, coordinates string>"
 
 
@@ -41,6 +48,23 @@ def publish_text(documents: DataFrame, output_dir: str) -> str:
     return folder
 
 
+def publish_compressed(documents: DataFrame, languages: Sequence[str], output_dir: str) -> str:
+    """Publish many lines as gzip files, laid out as by ``write_text``, for the given values of ``lang``.
+
+    Each language is written straight from its own pass over the rows. Writing all at once would sort the text on disk.
+    """
+    with publishing(documents.sparkSession, output_dir) as folder:
+        Folder(documents.sparkSession, folder).make()
+
+        def write(lang: str) -> None:
+            escaped = "".join(quote(letter, safe="") if letter.isascii() else letter for letter in lang)
+            writer = documents.where(F.col("lang") == lang).select("text").write
+            writer.option("maxRecordsPerFile", LINES_PER_FILE).text(f"{folder}/lang={escaped}", compression="gzip")
+
+        side_by_side(documents.sparkSession, *[partial(write, lang) for lang in languages])
+    return folder
+
+
 def publish_table(table: DataFrame, output_dir: str, *split_by: str) -> str:
     """Write a table as Parquet, in a subfolder per value of ``split_by``."""
     with publishing(table.sparkSession, output_dir) as folder:

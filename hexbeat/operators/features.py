@@ -96,7 +96,7 @@ def point_features(located_incidents: DataFrame, vocabulary: Vocabulary) -> Data
         localized_date(F.col("event_date"), F.col("lang")).alias("local_date"),
     )
     text = geojson.feature(F.col("seq"), properties, F.col("geometry"))
-    placed = spread(located_incidents, "seq").withColumn("geometry", geojson.point_geometry(F.col("lon"), F.col("lat")))
+    placed = located_incidents.withColumn("geometry", geojson.point_geometry(F.col("lon"), F.col("lat")))
     return translate_labels(placed, vocabulary).select("lang", text.alias("text"))
 
 

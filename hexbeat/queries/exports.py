@@ -143,8 +143,10 @@ CHANGE_MAP_EXPORT_SQL = f"""
 
 def localized_point_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every located incident as a GeoJSON point in each language."""
-    points = features.point_features(inputs.located(spark, data_dir), read_vocabulary(spark, data_dir))
-    return exports.read_points(spark, exports.publish_text(points, scratch_folder(spark, "points")))
+    vocabulary = read_vocabulary(spark, data_dir)
+    points = features.point_features(inputs.located(spark, data_dir), vocabulary)
+    folder = exports.publish_compressed(points, vocabulary.languages, scratch_folder(spark, "points"))
+    return exports.read_points(spark, folder)
 
 
 LOCALIZED_POINT_EXPORT_SQL = f"""
