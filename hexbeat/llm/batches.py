@@ -8,25 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import SparkSession
 
 from hexbeat.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2**20
-
 NOT_WHITE_SPACE = np.array([not bytes([value]).isspace() for value in range(256)])
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Keep Arrow batches small, unless the session has chosen a size. Working arrays are many times as large."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-
-
 def text_bytes(texts: pa.Array, padding: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """All texts in UTF-8, each followed by ``padding``, and the offsets between them. Null is empty."""
     binary = pa.large_binary()

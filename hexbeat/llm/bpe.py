@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hexbeat.llm.batches import bound_batches, mixed, text_bytes
+from hexbeat.llm.batches import mixed, text_bytes
 from hexbeat.llm.budgets import most_used
 from hexbeat.llm.corpus import with_fields
 from hexbeat.llm.word_encoder import WordEncoder, word_bounds
 from hexbeat.plans.lineage import materialize
-from hexbeat.plans.tasks import ship_with_tasks
+from hexbeat.plans.tasks import bound_batches, ship_with_tasks
 
 ship_with_tasks(__name__)
 

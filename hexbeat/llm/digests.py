@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexbeat.llm.batches import bound_batches, eight_bytes, mixed, sliding_min, text_bytes
-from hexbeat.plans.tasks import ship_with_tasks
+from hexbeat.llm.batches import eight_bytes, mixed, sliding_min, text_bytes
+from hexbeat.plans.tasks import bound_batches, ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -18,12 +18,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexbeat.llm.batches import bound_batches
 from hexbeat.llm.markup import FURNITURE_MARK, frames_page, parse_page
 from hexbeat.llm.wrappers import TEXT, Places, Term, literal
 from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
-from hexbeat.plans.tasks import ship_with_tasks
+from hexbeat.plans.tasks import bound_batches, ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -17,13 +17,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexbeat.llm.batches import Words, bound_batches, owners, ranges
+from hexbeat.llm.batches import Words, owners, ranges
 from hexbeat.llm.bit_slices import BITS, close_pairs
 from hexbeat.llm.corpus import document_key, unused_name
 from hexbeat.plans.graphs import connected_components, merged_roots
 from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
-from hexbeat.plans.tasks import ship_with_tasks
+from hexbeat.plans.tasks import bound_batches, ship_with_tasks
 
 ship_with_tasks(__name__)
 

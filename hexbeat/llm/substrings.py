@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexbeat.llm.automaton import Passage, SuffixAutomaton, own_repeated_spans
-from hexbeat.llm.batches import Words, bound_batches, owners
+from hexbeat.llm.batches import Words, owners
 from hexbeat.llm.budgets import most_used
 from hexbeat.llm.corpus import document_key, unused_name, with_fields
 from hexbeat.llm.passages import Passages, candidate_passages, distinct_passages, reference_shards, stored_words
 from hexbeat.plans.joins import fixed_row_bytes, lookup_join
-from hexbeat.plans.tasks import ship_with_tasks
+from hexbeat.plans.tasks import bound_batches, ship_with_tasks
 
 ship_with_tasks(__name__)
 

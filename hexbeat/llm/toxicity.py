@@ -12,12 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexbeat.llm.batches import Words, bound_batches, owners
+from hexbeat.llm.batches import Words, owners
 from hexbeat.llm.corpus import unused_name
 from hexbeat.llm.ordinal import SparseRows, fit_ordinal, weight_slopes
 from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
-from hexbeat.plans.tasks import ship_with_tasks
+from hexbeat.plans.tasks import bound_batches, ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -11,7 +11,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from hexbeat.plans.tasks import ship_with_tasks
+from hexbeat.plans.tasks import bound_batches, ship_with_tasks
 from hexbeat.storage.files import Folder
 
 ship_with_tasks(__name__)
@@ -52,8 +52,9 @@ def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's binary ``content`` to ``folder/name``. Null content makes an empty file.
 
     A file is written under a hidden name and then moved into place, so that readers never see a part of it and a
-    task that runs twice does no harm.
+    task that runs twice does no harm. A worker holds one small batch of contents at a time, or one larger file.
     """
+    bound_batches(files.sparkSession)
     target = Folder(files.sparkSession, folder)
     target.make()
     uri = target.uri

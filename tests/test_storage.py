@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from hexbeat.storage.blobs import write_files
 from hexbeat.storage.store import MAX_CHANGE_FOLDERS, Store, Table
 from hexbeat.storage.totals import add_to_totals
 from hexbeat.storage.versions import published
@@ -86,3 +87,21 @@ def test_a_small_batch_reads_only_the_ranges_that_it_touches(spark, tmp_path, mo
 def test_nothing_published_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         published(spark, str(tmp_path))
+
+
+def test_files_reach_the_worker_that_writes_them_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    numbers = spark.newSession().range(200, numPartitions=1)
+    files = numbers.selectExpr("string(id) AS name", "binary(repeat('x', 100000)) AS content")
+    map_in_arrow = type(files).mapInArrow
+
+    def small(batch):
+        if batch.nbytes > 2**21:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    def watched(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: work(map(small, batches)), schema)
+
+    monkeypatch.setattr(type(files), "mapInArrow", watched)
+    write_files(files, str(tmp_path))
+    assert [file.stat().st_size for file in tmp_path.iterdir()] == [100_000] * 200
