@@ -32,6 +32,16 @@ def test_columns_are_found_by_name_and_accents_survive(spark, tmp_path):
     ]
 
 
+def test_small_files_share_tasks_by_their_bytes(spark, tmp_path):
+    session = spark.newSession()
+    for number in range(400):
+        (tmp_path / f"{number}.csv").write_bytes(csv_file(HEADER, *[f"Méfait,2024-03-01,jour,{number},-73.5,45.5"] * 2))
+    scan = incident_csv_scan(session, str(tmp_path))
+    assert scan.rdd.getNumPartitions() <= session.sparkContext.defaultParallelism + 1
+    assert sorted(rows_of(scan, "precinct", "seq.record_no")) == [(file, no) for file in range(400) for no in (1, 2)]
+    assert session.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_records_keep_their_numbers_when_a_file_is_split(sharded, tmp_path):
     session = sharded.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
