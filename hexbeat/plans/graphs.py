@@ -20,8 +20,10 @@ from hexbeat.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Arrow batches of links that a task contracts at a time, which bounds its memory.
-BATCHES_PER_CONTRACTION = 200
+# A task adds this many Arrow batches of links to its forest at a time, and starts a new forest at this many nodes.
+# Together they bound its memory.
+BATCHES_PER_CONTRACTION = 10
+MAX_FOREST_NODES = 400_000
 
 Columns = dict[str, np.ndarray]
 # Takes a block's node columns and its links as row numbers (node, neighbour); returns the columns that it changed.
@@ -56,10 +58,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    nodes = root = np.empty(0, np.int64)
     while chunk := list(islice(batches, BATCHES_PER_CONTRACTION)):
         links = pa.Table.from_batches(chunk)
-        nodes, ends = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
-        root = merged_roots(np.arange(len(nodes)), *np.split(ends, 2))
+        nodes, places = np.unique(np.concatenate([nodes, *map(np.asarray, links.columns)]), return_inverse=True)
+        known, forest = places[: len(root)], np.arange(len(nodes))
+        forest[known] = known[root]
+        root = merged_roots(forest, *np.split(places[len(root) :], 2))
+        if len(nodes) >= MAX_FOREST_NODES:
+            yield pa.record_batch({"node": nodes, "root": nodes[root]})
+            nodes = root = np.empty(0, np.int64)
+    if len(nodes):
         yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
 

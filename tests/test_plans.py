@@ -1,12 +1,15 @@
 import random
+import tracemalloc
 from itertools import accumulate, pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hexbeat.plans.graphs import connected_components
+from hexbeat.plans.graphs import _local_roots, connected_components
 from hexbeat.plans.joins import BROADCAST_LIMIT_SETTING, lookup_join
 from hexbeat.plans.lineage import materialize, shared_folder
 from hexbeat.plans.ordering import with_preceding, with_row_number
@@ -86,3 +89,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_task_contracts_millions_of_links_in_little_memory():
+    ends = np.random.default_rng(3).integers(0, 50_000, (200, 10_000))
+    batches = [pa.record_batch({"a": a, "b": a - a % 100 + a[::-1] % 100}) for a in ends]
+    tracemalloc.start()
+    forests = pa.Table.from_batches(_local_roots(iter(batches)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert forests["root"].to_pylist() == [node - node % 100 for node in range(50_000)]
+    assert peak < 30 * 2**20
