@@ -11,6 +11,12 @@ def json_text(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
+def member_start(name: Column) -> Column:
+    """What comes before a value in a JSON object: its quoted name and a colon."""
+    listed = json_text(F.array(name))
+    return F.concat(F.substr(listed, F.lit(2), F.length(listed) - 2), F.lit(":"))
+
+
 def point_geometry(lon: Column, lat: Column) -> Column:
     """A Point, longitude first."""
     return _geometry("Point", F.array(lon, lat))
@@ -27,11 +33,16 @@ def shape_geometry(polygons: Column) -> Column:
 
 def feature(feature_id: Column, properties: Column, geometry: Column) -> Column:
     """A Feature on one line, from a numeric id, a struct or map of properties, and a geometry's JSON text."""
+    return feature_from_json(feature_id, json_text(properties), geometry)
+
+
+def feature_from_json(feature_id: Column, properties: Column, geometry: Column) -> Column:
+    """A ``feature`` whose properties are JSON text already."""
     return F.concat(
         F.lit('{"type":"Feature","id":"'),
         feature_id.cast("string"),
         F.lit('","properties":'),
-        json_text(properties),
+        properties,
         F.lit(',"geometry":'),
         geometry,
         F.lit("}"),

@@ -30,5 +30,6 @@ def parse_integer(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite ``double`` that the text spells with a decimal point, or null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
+    # As the test always needs the number, Spark converts the text once for all three uses.
+    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(is_finite(number), number)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexbeat.operators.releases import superseding_releases
-from hexbeat.plans.joins import lookup_join, measure_bytes
 from hexbeat.sources.downloads import FILES_SCHEMA, Downloads, read_downloads
 from hexbeat.sources.shapefiles import read_layer_files, zone_ids, zone_layer_scan
 from hexbeat.sources.tables import INCIDENT_VALUES, INCIDENT_VALUES_SCHEMA, POLYGONS_TYPE
@@ -49,11 +48,9 @@ def refresh_releases(spark: SparkSession, landing_dir: str, store_dir: str) -> S
     store = Store(spark, store_dir)
     downloads = _new_downloads(store, landing_dir)
     newer = superseding_releases(downloads.files, store.read(LOADED_FILES))
-    current = newer.selectExpr("file_id", "true AS is_current")
-    records = lookup_join(downloads.records, current, ["file_id"], "left", lookup_bytes=measure_bytes(current))
     with store.commit() as commit:
         commit.clear(CURRENT_RECORDS, newer)
-        _store_or_quarantine(commit, records.where("is_current OR status != 'ok'").drop("is_current"), CURRENT_RECORDS)
+        _store_or_quarantine(commit, downloads.chosen_or_rejected(newer), CURRENT_RECORDS)
         record_arrival(commit, downloads)
     return store
 

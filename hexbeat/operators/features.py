@@ -35,8 +35,9 @@ def zone_features(
         .repartition(*by, "lang")
         .groupBy(*by, "lang", F.col("category_label").alias("label"))
         .agg(F.collect_list("category").alias("categories"))
+        .withColumn("start", geojson.member_start(F.col("label")))
         .groupBy(*by, "lang")
-        .agg(F.expr("sort_array(collect_list(struct(label, categories))) AS layout"))
+        .agg(F.expr("sort_array(collect_list(struct(label, start, categories))) AS layout"))
         .groupBy(*by)
         .agg(F.expr("map_from_entries(collect_list(struct(lang, layout))) AS layouts"))
     )
@@ -47,14 +48,15 @@ def zone_features(
     else:
         laid_out = spread(zones, "zone_id")
     layout = (F.col("layouts") if by else layouts.scalar())[F.col("lang")]
-    values = "transform(layout, entry -> aggregate(entry.categories, 0L, (sum, key) -> sum + zeroifnull(values[key])))"
-    properties = F.expr(f"coalesce(map_from_arrays(layout.label, {values}), map())")
+    count = "aggregate(entry.categories, 0L, (sum, key) -> sum + zeroifnull(values[key]))"
+    members = F.expr(f"concat_ws(',', transform(layout, entry -> concat(entry.start, string({count}))))")
+    text = geojson.feature_from_json(F.col("zone_id"), F.concat(F.lit("{"), members, F.lit("}")), F.col("geometry"))
     return (
         laid_out.join(_values_per_zone(counts, "n", *by), [*by, "zone_id"], "left")
         .withColumn("geometry", geojson.shape_geometry(F.col("polygons")))
         .withColumn("lang", vocabulary.each_language())
         .withColumn("layout", layout)
-        .select(*by, *keep, "lang", geojson.feature(F.col("zone_id"), properties, F.col("geometry")).alias("text"))
+        .select(*by, *keep, "lang", text.alias("text"))
     )
 
 

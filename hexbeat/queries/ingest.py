@@ -12,7 +12,7 @@ from hexbeat.plans.lineage import scratch_folder
 from hexbeat.queries import inputs
 from hexbeat.queries.inputs import LISTED
 from hexbeat.sources import csv_records, shapefiles
-from hexbeat.sources.downloads import Downloads, download_lines, read_downloads
+from hexbeat.sources.downloads import Downloads, download_files, download_lines, read_downloads
 from hexbeat.sources.replay import land_downloads
 from hexbeat.sources.tables import INCIDENT_VALUES, read_vocabulary
 from hexbeat.spatial.shapes import shape_measures
@@ -70,7 +70,8 @@ INCIDENT_CSV_SCAN_SQL = f"SELECT * FROM {SOUND_RECORDS}"
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text in the files' date column, the date that it is read as, or null, and how often it occurs."""
-    lines = download_lines(csv_records.text_lines(spark.read, inputs.landed_downloads(spark, data_dir)))
+    landing_dir = inputs.landed_downloads(spark, data_dir)
+    lines = download_lines(csv_records.text_lines(spark.read, landing_dir), download_files(spark, landing_dir))
     records = csv_records.text_records(lines, csv_records.file_splits(lines)).where("readable AND well_formed")
     texts = records.groupBy(F.col("event_date").alias("date_text")).agg(F.count("*").alias("n"))
     return texts.select("date_text", parse_date(F.col("date_text"), strict=False).alias("event_date"), "n")

@@ -4,6 +4,9 @@ Spark's CSV reader binds one column order to all files and cannot number records
 own order. They are therefore read as lines, which still splits a large file among tasks, and parsed with built-in
 expressions against their own header. A first scan takes only the header and the number of lines of each split. The
 second parses, and nothing is stored in between.
+
+Spark's line reader copies and searches the whole Hadoop configuration for each file, which takes longer than parsing a
+small one. Small files are therefore read in one piece, and cut into lines only after they have met their header.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from hexbeat.functions.dates import parse_date
 from hexbeat.functions.text import parse_integer, parse_number
 from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import with_fixed_partitions
+from hexbeat.sources.landing import binary_files, with_extension
 from hexbeat.sources.tables import INCIDENT_VALUES
 
 ENCODING = "ISO-8859-1"
@@ -28,7 +32,10 @@ HEADERS = {
     "lon": "LONG",
     "lat": "LAT",
 }
+# A file of up to this size is read as one row, unless the session's splits are smaller.
+WHOLE_FILE_BYTES = 2**21
 
+_EMPTY = ("", "\r")
 # A field is quoted, with quotes doubled inside, or has no quote at all. A backslash is an ordinary character.
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
@@ -38,9 +45,21 @@ def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     return reader.schema("value string").text(path, lineSep="\n", pathGlobFilter="*.csv")
 
 
-def keyed_lines(lines: DataFrame, file_key: Column) -> DataFrame:
-    """Tag ``text_lines`` with their ``file`` and with the place where their split of it starts."""
-    keyed = lines.select(file_key.alias("file"), F.col("_metadata.file_block_start").alias("split"), "value")
+def keyed_lines(lines: DataFrame, file_key: Column, files: DataFrame | None = None) -> DataFrame:
+    """Tag ``text_lines`` with their ``file`` and with the place where their split of it starts.
+
+    Given the same files as ``binary_files``, each small one has a single row, whose ``value`` holds all its lines.
+    """
+    key = file_key.alias("file"), F.col("_metadata.file_block_start").alias("split")
+    if files is None:
+        keyed = lines.select(*key, "value")
+    else:
+        split_bytes = lines.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        is_small = F.col("_metadata.file_size") <= min(WHOLE_FILE_BYTES, split_bytes)
+        # The line reader drops a byte order mark, too.
+        content = F.expr("string(IF(startswith(content, X'EFBBBF'), substr(content, 4), content)) AS value")
+        small = with_extension(files, "csv").where(is_small).select(*key, content)
+        keyed = lines.where(~is_small).select(*key, "value").unionByName(small)
     return keyed if keyed.isStreaming else with_fixed_partitions(keyed)
 
 
@@ -53,11 +72,13 @@ def file_splits(lines: DataFrame) -> DataFrame:
     places = [f"int(array_position(header, '{header}')) AS {name}_at" for name, header in HEADERS.items()]
     return (
         _identified(lines)
+        .withColumn("line", _first_line())
         .groupBy("file", "split")
-        .agg(F.expr("count(*) AS size"), F.expr("min(line_id) AS first_id"), F.expr("min_by(value, line_id) AS first"))
+        .agg(F.expr("count(*) AS size"), F.expr("min(line_id) AS first_id"), F.expr("min_by(line, line_id) AS first"))
+        .where("first IS NOT NULL")
         .withColumn("before", F.sum("size").over(in_file) - F.col("size"))
         .withColumn("first", F.first("first").over(in_file))
-        .withColumn("header", _fields(_decoded("first")))
+        .withColumn("header", _fields(_without_ending(_decoded("first"))))
         .withColumn("header", F.expr(f"transform(header, name -> {_unquoted('name')})"))
         .selectExpr(
             "file",
@@ -79,9 +100,10 @@ def text_records(lines: DataFrame, splits: DataFrame, *keep: str) -> DataFrame:
     """
     return (
         lookup_join(_identified(lines), splits, ["file", "split"])
-        .withColumn("record_no", F.col("line_id") + F.col("shift_by"))
+        .select("*", F.posexplode(_lines()).alias("line_no", "line"))
+        .withColumn("record_no", F.col("line_id") + F.col("shift_by") + F.col("line_no"))
         .where("record_no > 0 OR NOT readable")
-        .withColumn("raw", _decoded("value"))
+        .withColumn("raw", _without_ending(F.col("line")))
         .withColumn("fields", _fields(F.col("raw")))
         .selectExpr(
             *keep,
@@ -131,19 +153,36 @@ def typed_records(lines: DataFrame, splits: DataFrame, *keep: str) -> DataFrame:
 
 def incident_csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """The sound records of one CSV file or a folder of them, as incidents. ``seq`` is the file and record number."""
-    lines = keyed_lines(text_lines(spark.read, path), F.col("_metadata.file_path"))
+    lines = keyed_lines(text_lines(spark.read, path), F.col("_metadata.file_path"), binary_files(spark, path, "csv"))
     records = typed_records(lines, file_splits(lines), "file")
     return records.where("status = 'ok'").select(F.struct("file", "record_no").alias("seq"), *INCIDENT_VALUES)
 
 
 def _identified(lines: DataFrame) -> DataFrame:
-    """The lines that are not empty. Their ids are consecutive within a split, and the same in every scan."""
-    return lines.where(~F.col("value").isin("", "\r")).withColumn("line_id", F.monotonically_increasing_id())
+    """The rows that are not empty. Their ids are consecutive within a split, and the same in every scan."""
+    return lines.where(~F.col("value").isin(*_EMPTY)).withColumn("line_id", F.monotonically_increasing_id())
+
+
+def _first_line() -> Column:
+    """The first line of the row's ``value`` that is not empty, or null. It is not yet decoded."""
+    first = F.substring_index("value", "\n", 1)
+    return F.when(~first.isin(*_EMPTY), first).otherwise(F.encode(F.get(_lines(), 0), ENCODING).cast("string"))
+
+
+def _lines() -> Column:
+    """The decoded lines of the row's ``value`` that are not empty."""
+    # The lambda keeps the loop over the lines out of the code generated for parsing, which is slower with it inside.
+    several = F.filter(F.split(_decoded("value"), "\n"), lambda line: ~line.isin(*_EMPTY))
+    return F.when(F.col("value").contains("\n"), several).otherwise(F.array(_decoded("value")))
+
+
+def _decoded(text: str) -> Column:
+    return F.decode(F.col(text).cast("binary"), ENCODING)
 
 
-def _decoded(line: str) -> Column:
-    length = rf"octet_length({line}) - int(endswith({line}, '\r'))"
-    return F.expr(f"decode(substr(binary({line}), 1, {length}), '{ENCODING}')")
+def _without_ending(line: Column) -> Column:
+    shortened = F.substr(line.cast("binary"), F.lit(1), F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), shortened).otherwise(line)
 
 
 def _fields(line: Column) -> Column:

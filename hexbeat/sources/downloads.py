@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from hexbeat.functions.dates import parse_date
 from hexbeat.plans.lineage import materialize
 from hexbeat.sources.csv_records import file_splits, keyed_lines, text_lines, typed_records
-from hexbeat.sources.landing import binary_files, listed_files, unescaped, with_stem_text
+from hexbeat.sources.landing import SIDECAR, binary_files, named_files, unescaped, with_extension
 from hexbeat.sources.tables import INCIDENT_VALUES
 
 FILES_SCHEMA = "file_id bigint, publisher string, released_on date"
@@ -25,13 +26,12 @@ _NAME = r"\A(-?\d+)_(\d{4}-\d\d-\d\d)_(.*)\.csv\z"
 class Downloads:
     """Downloads whose headers have been read. Their records are parsed when they are used.
 
-    ``files`` has one row per file: ``FILES_SCHEMA`` and ``readable``. ``records`` has ``FILES_SCHEMA`` and the rest of
-    ``csv_records.typed_records``, without the headers; an empty file has one ``bad_file`` row. ``misnamed`` has the
-    ``name`` of every landed file that cannot be loaded under it, and the ``reason``.
+    ``splits`` has ``FILES_SCHEMA`` beside the ``csv_records.file_splits`` of ``lines``, or beside nulls for an empty
+    file. ``misnamed`` has the ``name`` of every landed file that cannot be loaded under it, and the ``reason``.
     """
 
-    files: DataFrame
-    records: DataFrame
+    lines: DataFrame
+    splits: DataFrame
     misnamed: DataFrame
 
     @classmethod
@@ -39,11 +39,27 @@ class Downloads:
         """Parse the ``download_lines`` of the files in ``listing``, a part of ``list_downloads``, and no others."""
         named = listing.where("fault IS NULL").select("file", *RELEASE)
         splits = materialize(named.join(file_splits(lines), "file", "left"))
-        files = splits.where("is_first IS NOT FALSE").selectExpr(*RELEASE, "readable IS TRUE AS readable")
-        empty = splits.where("split IS NULL").selectExpr(*RELEASE, "0L AS record_no", "'bad_file' AS status")
-        records = typed_records(lines, splits, *RELEASE).unionByName(empty, allowMissingColumns=True)
         misnamed = listing.where("fault IS NOT NULL").select(unescaped(F.col("file_name")), "fault")
-        return cls(files, records, misnamed.toDF("name", "reason"))
+        return cls(lines, splits, misnamed.toDF("name", "reason"))
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """One row per file: ``FILES_SCHEMA`` and ``readable``."""
+        return self.splits.where("is_first IS NOT FALSE").selectExpr(*RELEASE, "readable IS TRUE AS readable")
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """``FILES_SCHEMA`` and the rest of ``csv_records.typed_records``. An empty file has one ``bad_file`` row."""
+        return self._records(self.splits)
+
+    def chosen_or_rejected(self, chosen: DataFrame) -> DataFrame:
+        """The ``records`` of the ``chosen`` files, given once each by ``file_id``, and the rejected ones of all others.
+
+        The choice is joined to the files, not to their records. Every line is checked, but only those that are returned
+        have their values converted.
+        """
+        marked = self.splits.join(chosen.selectExpr("file_id", "true AS is_chosen"), "file_id", "left")
+        return self._records(marked, "is_chosen").where("is_chosen OR status != 'ok'").drop("is_chosen")
 
     @property
     def incidents(self) -> DataFrame:
@@ -55,27 +71,35 @@ class Downloads:
         """Every other line with its ``raw`` text. ``status`` is the reason."""
         return self.records.where("status != 'ok'").select("file_id", "record_no", "status", "raw")
 
+    def _records(self, splits: DataFrame, *keep: str) -> DataFrame:
+        empty = splits.where("split IS NULL").selectExpr(*RELEASE, *keep, "0L AS record_no", "'bad_file' AS status")
+        return typed_records(self.lines, splits, *RELEASE, *keep).unionByName(empty, allowMissingColumns=True)
+
+
+def download_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The downloads of a landing folder and their sidecars, as ``binary_files``."""
+    return binary_files(spark, landing_dir, "csv", SIDECAR)
+
 
-def download_lines(lines: DataFrame) -> DataFrame:
+def download_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """``csv_records.keyed_lines`` with a hash of the file name as the key."""
-    return keyed_lines(lines, F.xxhash64("_metadata.file_name"))
+    return keyed_lines(lines, F.xxhash64("_metadata.file_name"), files)
 
 
-def list_downloads(scan: DataFrame, landing_dir: str, known: DataFrame | None = None) -> DataFrame:
-    """The scanned files that are not among the ``known``: ``file_name``, its hash ``file``, and ``FILES_SCHEMA``.
+def list_downloads(scan: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The ``download_files`` that are not among the ``known``: ``file_name``, its hash ``file``, and ``FILES_SCHEMA``.
 
     ``fault`` says what is wrong with a name, if anything. Of several files with one id, only one that was loaded
     before the others landed counts.
     """
     parts = [F.regexp_extract("file_name", _NAME, group) for group in (1, 2, 3)]
-    files = listed_files(scan).select(
+    files = named_files(scan, parts[2], "publisher").select(
         "file_name",
         F.xxhash64("file_name").alias("file"),
         parts[0].try_cast("long").alias("file_id"),
         parse_date(parts[1], strict=False).alias("released_on"),
-        parts[2].alias("stem"),
+        "publisher",
     )
-    files = with_stem_text(files, landing_dir, "publisher")
     if known is not None:
         files = files.join(known.selectExpr(*RELEASE, "true AS loaded"), RELEASE, "full")
     sound = F.expr("file_id IS NOT NULL AND released_on IS NOT NULL")
@@ -85,20 +109,22 @@ def list_downloads(scan: DataFrame, landing_dir: str, known: DataFrame | None =
     return judged if known is None else judged.where("loaded IS NULL").drop("loaded")
 
 
-def filled_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """A scan with the ``file`` key of each download that is not empty. No file is opened."""
-    return binary_files(spark, landing_dir, "csv").select(F.xxhash64("_metadata.file_name").alias("file"))
+def filled_files(scan: DataFrame) -> DataFrame:
+    """The ``file`` key of each download among ``download_files`` that is not empty. No file is opened."""
+    return with_extension(scan, "csv").select(F.xxhash64("_metadata.file_name").alias("file"))
 
 
 def read_downloads(spark: SparkSession, landing_dir: str, known: DataFrame | None = None) -> Downloads:
     """The files of a landing folder, but for those in ``known``, most of which are not even opened."""
+    # The names come from the earlier of the two listings, so a file that lands in between waits for the next run.
+    files = download_files(spark, landing_dir)
     lines = text_lines(spark.read, landing_dir)
-    listing = list_downloads(lines, landing_dir, known)
+    listing = list_downloads(files, known)
     if known is not None:
         listing = materialize(listing)
         summary = F.min("file_id"), F.max("file_id"), F.collect_set(F.col("file_id") % ID_SLOTS)
         lowest, highest, slots = listing.where("fault IS NULL").agg(*summary).first()
         file_id = "try_cast(substring_index(_metadata.file_name, '_', 1) AS BIGINT)"
-        lines = lines.where(F.expr(file_id).between(lowest, highest))
-        lines = lines.where(f"{file_id} % {ID_SLOTS} IN ({', '.join(map(str, slots)) or 'NULL'})")
-    return Downloads.parse(download_lines(lines), listing)
+        in_slot = F.expr(f"{file_id} % {ID_SLOTS} IN ({', '.join(map(str, slots)) or 'NULL'})")
+        lines, files = (scan.where(F.expr(file_id).between(lowest, highest) & in_slot) for scan in (lines, files))
+    return Downloads.parse(download_lines(lines, files), listing)

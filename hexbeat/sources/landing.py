@@ -19,6 +19,11 @@ def binary_files(spark: SparkSession, landing_dir: str, *extensions: str) -> Dat
     return spark.read.load(landing_dir, "binaryFile", schema, pathGlobFilter=f"*.{{{','.join(extensions)}}}")
 
 
+def with_extension(scan: DataFrame, extension: str) -> DataFrame:
+    """The part of a scan that has one extension. The other files are not opened."""
+    return scan.where(F.col("_metadata.file_name").endswith(f".{extension}"))
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of each file that Spark listed for a scan, and its ``file_name`` as in ``_metadata``.
 
@@ -37,14 +42,19 @@ def file_stem(text: Column) -> Column:
     return F.when(usable, encoded).otherwise(F.concat(F.lit("@"), F.sha2(text, 256)))
 
 
-def with_stem_text(files: DataFrame, landing_dir: str, name: str) -> DataFrame:
-    """Turn ``stem``, a part of a ``file_name``, into the column ``name`` with the text that it stands for."""
-    sidecars = binary_files(files.sparkSession, landing_dir, SIDECAR)
-    named = files.withColumn(name, unescaped(unescaped(F.col("stem"))))
-    if not len(sidecars._jdf.inputFiles()):
+def named_files(scan: DataFrame, stem: Column, name: str) -> DataFrame:
+    """The ``listed_files`` but for sidecars, with the text that ``stem``, a part of ``file_name``, stands for.
+
+    The text is the column ``name``. ``scan`` is ``binary_files`` with ``SIDECAR`` among the extensions, so that one
+    listing of the folder finds both the files and their sidecars.
+    """
+    listed, is_sidecar = listed_files(scan), F.col("file_name").endswith(f".{SIDECAR}")
+    sidecars = listed.where(is_sidecar)
+    named = listed.where(~is_sidecar).withColumn("stem", stem).withColumn(name, unescaped(unescaped(F.col("stem"))))
+    if sidecars.isEmpty():
         return named.drop("stem")
-    contents = sidecars.selectExpr("_metadata.file_name", "string(content) AS aliased")
-    aliases = listed_files(sidecars).join(contents, "file_name", "left")
+    contents = with_extension(scan, SIDECAR).selectExpr("_metadata.file_name", "string(content) AS aliased")
+    aliases = sidecars.join(contents, "file_name", "left")
     aliases = aliases.selectExpr("substring_index(file_name, '.', 1) AS stem", "coalesce(aliased, '') AS aliased")
     return named.join(aliases, "stem", "left").withColumn(name, F.coalesce("aliased", name)).drop("stem", "aliased")
 

@@ -21,7 +21,7 @@ from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
 from hexbeat.plans.ordering import with_preceding
 from hexbeat.plans.tasks import ship_with_tasks
-from hexbeat.sources.landing import binary_files, listed_files, with_stem_text
+from hexbeat.sources.landing import SIDECAR, binary_files, named_files
 from hexbeat.sources.shapefile_format import (
     DECODING_ERRORS,
     attribute_column,
@@ -38,7 +38,9 @@ EXTENSIONS = ("shp", "shx", "dbf", "prj", "cpg")
 # The attributes that hold a zone's residents and its name.
 POPULATION_ATTRIBUTE = "POP"
 NAME_ATTRIBUTE = "NOM"
-CHUNKS_PER_TASK = 200
+RECORDS_PER_TASK = 25_000
+# Opening the files of a chunk costs about as much as decoding this many records.
+RECORDS_PER_OPENING = 20
 
 _GEOGRAPHIC_WGS84 = re.compile(
     r'(?is)\A\W*GEOGC(S|RS)\s*\[.*?\b(DATUM|ENSEMBLE)\s*\[\s*"(D_)?(WGS|World.Geodetic.System).?(19)?84'
@@ -47,10 +49,10 @@ _GEOGRAPHIC_WGS84 = re.compile(
 
 def read_layer_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One row per ``layer`` of a landing folder, with each file's address under its extension, or null."""
-    files = listed_files(binary_files(spark, landing_dir, *EXTENSIONS))
-    stemmed = files.selectExpr("uri", "left(file_name, length(file_name) - 4) AS stem")
+    scan = binary_files(spark, landing_dir, *EXTENSIONS, SIDECAR)
+    files = named_files(scan, F.expr("left(file_name, length(file_name) - 4)"), "layer")
     addresses = [F.max(F.when(F.col("uri").endswith(kind), F.col("uri"))).alias(kind) for kind in EXTENSIONS]
-    return with_stem_text(stemmed, landing_dir, "layer").groupBy("layer").agg(*addresses)
+    return files.groupBy("layer").agg(*addresses)
 
 
 def zone_layer_scan(layer_files: DataFrame, chunk_records: int = 500) -> tuple[DataFrame, DataFrame]:
@@ -65,7 +67,8 @@ def zone_layer_scan(layer_files: DataFrame, chunk_records: int = 500) -> tuple[D
     chunks = materialize(
         _expand(layer_files.repartition(cores, "layer"), lambda layer: _chunks(layer, chunk_records), chunk_schema)
     )
-    dealt = chunks.repartition(max(cores, chunks.count() // CHUNKS_PER_TASK), "layer", "record_no")
+    work = chunks.agg(F.sum(F.zeroifnull("n_records") + RECORDS_PER_OPENING)).first()[0] or 0
+    dealt = chunks.repartition(max(cores, work // RECORDS_PER_TASK), "layer", "record_no")
     record_schema = f"record_no bigint, population string, name string, polygons {POLYGONS_TYPE}"
     decoded = materialize(_expand(dealt, _decode_chunk, record_schema))
 

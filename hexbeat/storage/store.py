@@ -46,7 +46,11 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Just the table's columns, in its order and types."""
-        return rows.to(StructType.fromDDL(self.schema))
+        schema, types = StructType.fromDDL(self.schema), {field.name: field.dataType for field in rows.schema}
+        # ``to`` rebuilds arrays element by element, even those that already have the right type.
+        if all(types.get(field.name) == field.dataType for field in schema):
+            return rows.select([F.col("`" + name.replace("`", "``") + "`") for name in schema.names])
+        return rows.to(schema)
 
 
 class Store:

@@ -11,7 +11,7 @@ from hexbeat.jobs.ingest import LOADED_FILES, QUARANTINED_RECORDS, record_arriva
 from hexbeat.operators.counting import categorised
 from hexbeat.operators.releases import monthly_release_counts, superseding_releases
 from hexbeat.plans.lineage import materialize
-from hexbeat.sources.downloads import Downloads, filled_files, list_downloads
+from hexbeat.sources.downloads import Downloads, download_files, filled_files, list_downloads
 from hexbeat.storage.store import Commit, Store, Table
 from hexbeat.streaming.feeds import download_feed
 from hexbeat.streaming.sink import advance_date, start_into_store, state_partitions
@@ -70,11 +70,11 @@ def start_release_series(
     """Keep ``RELEASE_SERIES``, the monthly counts of each publisher's newest readable release, as downloads land."""
 
     def load_batch(lines: DataFrame, store: Store, commit: Commit) -> None:
-        known, filled = store.read(LOADED_FILES), filled_files(store.spark, landing_dir)
+        known, landed = store.read(LOADED_FILES), download_files(store.spark, landing_dir)
         # An empty download gives the stream no line, so it is taken up by whichever batch first lists it.
-        elsewhere = filled.join(lines.select("file").distinct(), "file", "left_anti")
+        elsewhere = filled_files(landed).join(lines.select("file").distinct(), "file", "left_anti")
         waits = F.expr("file = other AND fault IS NULL")
-        listing = list_downloads(filled, landing_dir, known).join(elsewhere.toDF("other"), waits, "left_anti")
+        listing = list_downloads(landed, known).join(elsewhere.toDF("other"), waits, "left_anti")
         downloads = Downloads.parse(lines, materialize(listing))
         newer = superseding_releases(downloads.files, known)
         series = categorised(monthly_release_counts(downloads.incidents)).join(newer, "file_id")

@@ -1,3 +1,5 @@
+import math
+import struct
 from datetime import date
 
 import pytest
@@ -11,6 +13,7 @@ from hexbeat.sources.replay import land_layers
 from hexbeat.sources.shapefile_format import decode_polygons
 from hexbeat.sources.tables import INCIDENT_VALUES, read_table
 from tests.builders import HEADER, UNIT, box, csv_file, frame, rows_of, shapefile, write_data_folder
+from tests.comparison import physical_plan
 
 WGS84 = 'GEOGCS["WGS 84",DATUM["WGS_1984",SPHEROID["WGS 84",6378137,298.257223563]],UNIT["degree",0.0174533]]'
 SQUARE = ([box(0, 0, 1, 1)[::-1]], "10", "Quai")
@@ -42,6 +45,55 @@ def test_small_files_share_tasks_by_their_bytes(spark, tmp_path):
     assert session.conf.get("spark.sql.files.openCostInBytes", None) is None
 
 
+def test_a_small_download_is_one_row_until_it_has_met_its_header(spark, tmp_path):
+    for number in range(3):
+        (tmp_path / f"{number}_2024-04-01_a.csv").write_bytes(csv_file(HEADER, *["x,,,,,"] * 50))
+    downloads = read_downloads(spark, str(tmp_path))
+    assert downloads.lines.count() == 3
+    assert rows_of(downloads.incidents, "file_id", "record_no") == [(n, no) for n in range(3) for no in range(1, 51)]
+
+
+@pytest.mark.parametrize("split_bytes", [20, 60, 100_000])
+def test_files_read_alike_whole_and_in_splits(spark, tmp_path, split_bytes):
+    session, header = spark.newSession(), HEADER.encode()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    # These stray line endings and cut-off records are made up for the test.
+    contents = [
+        b"\xef\xbb\xbf" + header + b"\r\n\xe9,,,,,",
+        b"\n\r\n" + header + b"\n\n\r\r\na\rb,,,,,\r\n\r\n\xef\xbb\xbf\x85,,,,,\ncut \xe9\n\xe0\r",
+        b"\n\r\n\r",
+        b"\xef\xbb\xbf",
+        header,
+        b"\xff\xe9",
+    ]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}_2024-04-01_a.csv").write_bytes(content)
+    downloads = read_downloads(session, str(tmp_path))
+    assert rows_of(downloads.files, "file_id", "readable") == [(number, number in (0, 1, 4)) for number in range(6)]
+    assert rows_of(downloads.records, "file_id", "record_no", "status", "raw", "category") == [
+        (0, 1, "ok", None, "é"),
+        (1, 1, "bad_fields", "\r", None),
+        (1, 2, "ok", None, "a\rb"),
+        (1, 3, "ok", None, "ï»¿\x85"),
+        (1, 4, "bad_fields", "cut é", None),
+        (1, 5, "bad_fields", "à", None),
+        (2, 0, "bad_file", None, None),
+        (3, 0, "bad_file", None, None),
+        (5, 0, "bad_file", "ÿé", None),
+    ]
+
+
+def test_an_outdated_download_is_still_checked_line_by_line(sharded, tmp_path):
+    # The bad date is made up for the test.
+    (tmp_path / "1_2024-01-01_a.csv").write_bytes(csv_file(HEADER, "old,,,,,", "old,soon,,,,"))
+    (tmp_path / "2_2024-04-01_a.csv").write_bytes(csv_file(HEADER, "new,,,7,,"))
+    (tmp_path / "3_2024-07-01_a.csv").touch()
+    store = ingest.refresh_releases(sharded, str(tmp_path), str(tmp_path / "_store"))
+    assert rows_of(store.read(ingest.CURRENT_RECORDS), "file_id", "category", "precinct") == [(2, "new", 7)]
+    rejected = rows_of(store.read(ingest.QUARANTINED_RECORDS))
+    assert rejected == [(1, 2, "bad_date", "old,soon,,,,"), (3, 0, "bad_file", None)]
+
+
 def test_records_keep_their_numbers_when_a_file_is_split(sharded, tmp_path):
     session = sharded.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
@@ -110,6 +162,13 @@ def landed(spark, tmp_path):
     return land
 
 
+def test_stored_shapes_are_read_without_rebuilding_them(spark, landed, tmp_path):
+    landed(("a", *shapefile([SQUARE]), None, None))
+    zones = ingest.ingest_layers(spark, str(tmp_path), str(tmp_path / "_store")).read(ingest.ZONES)
+    assert "transform(" not in physical_plan(zones)
+    assert rows_of(zones, "layer", "polygons") == [("a", [[box(0, 0, 1, 1)]])]
+
+
 def test_a_polygon_record_written_out_by_hand():
     zero, one, two = "0000000000000000", "000000000000f03f", "0000000000000040"
     bounds, points = zero + zero + two + one, zero + zero + zero + one + two + zero + zero + zero
@@ -117,6 +176,22 @@ def test_a_polygon_record_written_out_by_hand():
     assert decode_polygons(record) == [[[[0, 0], [2, 0], [0, 1], [0, 0]]]]
 
 
+@pytest.mark.parametrize(
+    ("coordinates", "reason"),
+    [
+        ([0, 0, 2, 0, 0, 1, 0, 0], "no outline"),
+        ([0, 0, 1, 1, 2, 2, 0, 0], "no outline"),
+        ([0, 0, 0, 1, 2, 0, 1, 0], "not closed"),
+        ([0, 0, 1, math.inf, 2, 1, 0, 0], "not finite"),
+        ([0, 0, 0, 1, math.nan, 0, 0, 0], "not finite"),
+    ],
+)
+def test_a_lone_ring_must_be_a_sound_outline(coordinates, reason):
+    # These damaged rings are made up for the test.
+    with pytest.raises(ValueError, match=reason):
+        decode_polygons(struct.pack("<i32xIIi8d", 5, 1, 4, 0, *coordinates))
+
+
 def test_holes_go_to_the_smallest_outline_around_them(landed):
     island, lake, islet, pond, rock = box(0, 0, 9, 9), box(1, 1, 8, 8), box(2, 2, 7, 7), box(3, 3, 4, 4), box(
         20, 0, 21, 1
