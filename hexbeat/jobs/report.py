@@ -8,7 +8,7 @@ language. ``report/current.json`` always names the files of the last whole run.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,21 @@ CORRECTIONS_SCHEMA = (
 )
 
 
+class Layers:
+    """Landed layers, loaded into a report's store and indexed when first needed. Later landings are not seen."""
+
+    def __init__(self, spark: SparkSession, layers_dir: str, output_dir: str) -> None:
+        self._spark, self._layers_dir, self._store_dir = spark, layers_dir, f"{output_dir}/zones"
+
+    @cached_property
+    def zones(self) -> DataFrame:
+        return ingest.ingest_layers(self._spark, self._layers_dir, self._store_dir).read(ingest.ZONES)
+
+    @cached_property
+    def index(self) -> ShapeIndex:
+        return ShapeIndex(self.zones)
+
+
 def run_report(
     spark: SparkSession,
     downloads_dir: str,
@@ -40,35 +55,47 @@ def run_report(
     vocabulary: Vocabulary,
     output_dir: str,
     bounds: Bounds = SERVICE_AREA,
+    layers: Layers | None = None,
 ) -> str:
-    """Load what has landed, publish the report, and return the folder that holds it."""
-    records, zones = load_landed(spark, downloads_dir, layers_dir, output_dir)
-    return publish_report(ingest.as_incidents(records), zones, vocabulary, f"{output_dir}/report", bounds)
+    """Load what has landed, publish the report, and return the folder that holds it.
+
+    Runs between which no layer lands can share the ``layers`` of their folders, to decode and index them only once.
+    """
+    layers = layers or Layers(spark, layers_dir, output_dir)
+    records, zones = load_landed(spark, downloads_dir, layers_dir, output_dir, layers)
+    return publish_report(ingest.as_incidents(records), zones, vocabulary, f"{output_dir}/report", bounds, layers)
 
 
 def load_landed(
-    spark: SparkSession, downloads_dir: str, layers_dir: str, output_dir: str
+    spark: SparkSession, downloads_dir: str, layers_dir: str, output_dir: str, layers: Layers | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Bring both stores up to date, and return the current records and zones."""
-    releases, layers = side_by_side(
-        spark,
-        lambda: ingest.refresh_releases(spark, downloads_dir, f"{output_dir}/incidents"),
-        lambda: ingest.ingest_layers(spark, layers_dir, f"{output_dir}/zones"),
+    layers = layers or Layers(spark, layers_dir, output_dir)
+    releases, zones = side_by_side(
+        spark, lambda: ingest.refresh_releases(spark, downloads_dir, f"{output_dir}/incidents"), lambda: layers.zones
     )
-    return releases.read(ingest.CURRENT_RECORDS), layers.read(ingest.ZONES)
+    return releases.read(ingest.CURRENT_RECORDS), zones
 
 
 def publish_report(
-    incidents: DataFrame, zones: DataFrame, vocabulary: Vocabulary, report_dir: str, bounds: Bounds = SERVICE_AREA
+    incidents: DataFrame,
+    zones: DataFrame,
+    vocabulary: Vocabulary,
+    report_dir: str,
+    bounds: Bounds = SERVICE_AREA,
+    layers: Layers | None = None,
 ) -> str:
-    """Publish all artifacts in all languages as one version. Both maps come from one spatial join."""
-    spark = incidents.sparkSession
-    index, comparison, daily = side_by_side(
+    """Publish all artifacts in all languages as one version. Both maps come from one spatial join.
+
+    The charts and the compared periods come from one count per day. ``layers``, if the zones are theirs, lend an index.
+    """
+    spark, marked = incidents.sparkSession, incidents.withColumn("located", bounds.holds().eqNullSafe(True))
+    index, daily = side_by_side(
         spark,
-        lambda: ShapeIndex(zones),
-        lambda: Comparison.latest(incidents, bounds=bounds),
-        lambda: condense(incidents, "category", "event_date", "shift", keep_first="seq"),
+        lambda: layers.index if layers else ShapeIndex(zones),
+        lambda: condense(marked, "category", "event_date", "shift", "located", keep_first="seq"),
     )
+    comparison = Comparison.latest(daily.where("located"), bounds=None)
     periods = {"n": None, "n_current": comparison.current.holds(), "n_prior": comparison.prior.holds()}
     pairs = categorised(point_in_zone(incidents, index, bounds)).groupBy("zone_id", "category")
     counts = materialize(pairs.agg(*[incident_count(incidents, test).alias(name) for name, test in periods.items()]))
@@ -151,23 +178,18 @@ def artifact_facts(spark: SparkSession, locate: Callable[[str], exports.Source],
     summary, listed = (
         read(spark, locate("summary"), by) for read in (exports.read_summary_documents, exports.read_summary)
     )
-    # Per measure: where it is published, and the SQL for its label, item and value.
-    measures = {
-        "zone_count": (zone_map, "label", "feature_id", "n"),
-        "month_count": (series, "title", "month_end", "n"),
-        "average_week": (graphs, "title", "''", "averageWeek"),
-        "average_month": (graphs, "title", "''", "averageMonth"),
-        "shift_share": (shares, "title", "shift_label", "share"),
-        "mean_per_hex": (listed, "label", "category", "mean_per_hex"),
-        "list_pos": (listed, "label", "category", "list_pos"),
-        "max": (summary, "''", "''", "max"),
-        "min": (summary, "''", "''", "min"),
-        "latest_date": (summary, "''", "latest_date", "NULL"),
-    }
+
+    def stacked(source: DataFrame, **measures: tuple[str, str, str]) -> DataFrame:
+        """All measures of a source in one scan, given the SQL for the label, item and value of each."""
+        rows = [f"'{name}', {label}, {item}, double({value})" for name, (label, item, value) in measures.items()]
+        return source.selectExpr(*by, "lang", f"stack({len(rows)}, {', '.join(rows)}) AS (measure, label, item, value)")
+
     facts = [
-        source.selectExpr(
-            *by, "lang", f"'{name}' AS measure", f"{label} AS label", f"{item} AS item", f"double({value}) AS value"
-        )
-        for name, (source, label, item, value) in measures.items()
+        stacked(zone_map, zone_count=("label", "feature_id", "n")),
+        stacked(series, month_count=("title", "month_end", "n")),
+        stacked(graphs, average_week=("title", "''", "averageWeek"), average_month=("title", "''", "averageMonth")),
+        stacked(shares, shift_share=("title", "shift_label", "share")),
+        stacked(listed, mean_per_hex=("label", "category", "mean_per_hex"), list_pos=("label", "category", "list_pos")),
+        stacked(summary, max=("''", "''", "max"), min=("''", "''", "min"), latest_date=("''", "latest_date", "NULL")),
     ]
     return reduce(DataFrame.unionByName, facts)

@@ -55,9 +55,13 @@ class Comparison:
         return cls(Period(dates.first_day(first), anchor), prior)
 
     @classmethod
-    def latest(cls, incidents: DataFrame, months: int = 3, bounds: Bounds = SERVICE_AREA) -> Comparison:
-        """The comparison that ends on the latest date of any incident with a usable position."""
-        return cls.ending(date_span(incidents.where(bounds.holds())).last, months)
+    def latest(cls, incidents: DataFrame, months: int = 3, bounds: Bounds | None = SERVICE_AREA) -> Comparison:
+        """The comparison that ends on the latest date of any incident with a usable position.
+
+        Without ``bounds``, all rows count as located and need no position, so they may be counts per day.
+        """
+        located = incidents if bounds is None else incidents.where(bounds.holds())
+        return cls.ending(date_span(located).last, months)
 
 
 @dataclass(frozen=True)

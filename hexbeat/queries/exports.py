@@ -57,10 +57,12 @@ def report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     is_newest = F.col("released_on") == date_literal(files.agg(F.max("released_on")).first()[0])
     landing_dir, output_dir = scratch_folder(spark, "downloads"), scratch_folder(spark, "report")
     layers_dir, runs = inputs.landed_layers(spark, data_dir), []
+    layers = report.Layers(spark, layers_dir, output_dir)
     for arrived in (files.where(~is_newest), files.where(is_newest)):
         land_downloads(arrived, landing_dir)
-        facts = report.read_facts(spark, report.run_report(spark, landing_dir, layers_dir, vocabulary, output_dir))
-        is_blank = Store(spark, f"{output_dir}/incidents").read(ingest.CURRENT_RECORDS).isEmpty()
+        run_folder = report.run_report(spark, landing_dir, layers_dir, vocabulary, output_dir, layers=layers)
+        facts = report.read_facts(spark, run_folder)
+        is_blank = Store(spark, f"{output_dir}/incidents").is_empty(ingest.CURRENT_RECORDS)
         runs.append(facts.limit(0) if is_blank else facts)
     changes = report.changed_facts(*runs)
     folder = exports.publish_table(changes, f"{output_dir}/corrections", "lang")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hexbeat.plans.joins import lookup_join
+from hexbeat.plans.lineage import materialize
 from hexbeat.plans.tasks import side_by_side
 from hexbeat.storage.files import Folder
 from hexbeat.storage.versions import Version, VersionedFolder
@@ -97,11 +98,22 @@ class Store:
             return self.spark.createDataFrame([], table.schema).limit(0)
         return reduce(DataFrame.unionByName, map(table.conform, parts))
 
+    def is_empty(self, table: Table) -> bool:
+        """Whether ``read`` gives no rows. Nothing has replaced a row of the last change, so one of those settles it."""
+        if last := self._entries().get(table.name, {}).get("changes", [])[-1:]:
+            written = self._scan(last, f"{table.schema}, _removed boolean").where("NOT _removed")
+            if not written.dropna(subset=table.key).isEmpty():
+                return False
+        return self.read(table).isEmpty()
+
     def newest_changes(self, table: Table, wanted: Column | str = "true") -> tuple[DataFrame, DataFrame]:
         """For an upserted table, the rows of each key's latest change, and the changed keys with its version."""
         folders = self._entries()[table.name]["changes"]
         changes = self._scan(folders, f"{table.schema}, _version bigint, _removed boolean").where(wanted)
         newest = changes.groupBy(*table.key).agg(F.max("_version").alias("_version"))
+        if table.large_groups:
+            # Each lookup join would otherwise scan all changed rows again for their few keys.
+            newest = materialize(newest)
         return (changes if len(folders) == 1 else self._join(table, changes, newest, "left_semi")), newest
 
     @contextmanager

@@ -5,14 +5,17 @@ import json
 import math
 from collections import Counter
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
-from hexbeat.jobs import town_reports
+from hexbeat.jobs import ingest, report, town_reports
 from hexbeat.operators.hexagons import hexagon_layer
 from hexbeat.queries import exports, inputs
 from hexbeat.sources.tables import read_vocabulary
+from tests import builders
 from tests.builders import HEADER, UNIT, at, box, csv_file, frame, incident, rows_of, shapefile, write_data_folder
+from tests.comparison import physical_plan
 
 
 def release(file_id, publisher, month, *records):
@@ -87,6 +90,28 @@ def test_the_corrections_turn_the_earlier_facts_into_the_later(spark, folder):
     assert facts == wanted
 
 
+def test_compared_runs_share_their_layers_and_read_each_source_once(spark, folder, monkeypatch):
+    for module, name in ((ingest, "zone_layer_scan"), (report, "ShapeIndex"), (report, "changed_facts")):
+        monkeypatch.setattr(module, name, Mock(wraps=getattr(module, name)))
+    files = [release(1, "a", 1, *[("Extorsion", "2023-12-31", 0.5)] * 2, ("", "", 0.5)), release(2, "a", 4)]
+    found = rows_of(exports.report_diff(spark, folder(incident_files=files, zone_files=[layer("a", 0)])))
+
+    assert ("fr", "zone_count", "Extorsion", "0", "removed", 2.0, None) in found
+    assert {row[4] for row in found} == {"removed"}
+    assert (ingest.zone_layer_scan.call_count, report.ShapeIndex.call_count) == (1, 1)
+    assert physical_plan(report.changed_facts.call_args.args[0]).count("FileScan json") == 6
+
+
+def test_incidents_without_a_usable_position_date_the_site_but_not_its_changes(spark, tmp_path):
+    located = [incident(day="2023-03-05")] * 10 + [incident(day="2024-03-05")] * 5 + [incident(None, None, None)]
+    stray = [incident(day="2024-09-05", place=place) for place in ((None, None), (1.0, 1.0), (math.nan, 46.0))]
+    table = builders.incidents(spark, located + stray)
+    report.publish_report(table, builders.square_grid(spark, 1), builders.VOCABULARY, str(tmp_path))
+    assert rows_of(report.read_site(spark, str(tmp_path)).where("lang = 'en'")) == [
+        ("en", "0", "Forced entry", 15, -50.0, "September 05, 2024")
+    ]
+
+
 def test_the_site_shows_only_the_last_run_and_flags_shared_labels_together(spark, folder):
     old = release(1, "a", 1, *[("Extorsion", "2022-12-05", 1.5)] * 10, ("Extorsion", "2023-12-05", 1.5))
     shared = [(name, "2023-03-05", 0.5) for name in ("Dégradation", "Damage")] * 5

@@ -36,6 +36,18 @@ def test_upserts_replace_whole_groups_through_merging_and_compaction(spark, tmp_
     assert rows_of(Store(spark, str(tmp_path)).read(SCORES)) == before
 
 
+@pytest.mark.parametrize("large_groups", [False, True])
+def test_a_table_is_empty_exactly_if_it_reads_as_empty(spark, tmp_path, large_groups):
+    table, store = Table("scores", SCORES.schema, SCORES.key, large_groups), Store(spark, str(tmp_path))
+    assert store.is_empty(table)
+    steps = [("a", "", False), ("b", "", False), ("", "a", False), ([None], "b", True), ("b", "b", False)]
+    for written, cleared, empty in steps:
+        with store.commit() as commit:
+            rows = frame(spark, table.schema, [(name, 1) for name in written])
+            commit.upsert(table, rows, cleared=frame(spark, "name string", zip(cleared)))
+        assert store.is_empty(table) == store.read(table).isEmpty() == empty
+
+
 def test_a_stopped_commit_shows_none_of_its_tables(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with store.commit() as commit:
