near_repeats: shuffle positions by block, not copies by cell

Symptom: Finding near repeats shuffled about twelve times the bytes that it read.
Evidence: The radius join wrote 676 of the 975 MB on the large input, because every occasion was copied to each cell in reach, with three derived coordinates, before the shuffle (13.0 million copies).
Fix: Shuffle bare positions by blocks of many cells, and make the copies and coordinates in the receiving task; the number of tasks follows the measured size, and blocks that would overload a task are still shuffled by cell.
Effect: at 1 GB of input CPU 1619 -> 1386 s, shuffle 10.36 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 369 -> 436 MB; at 6 GB of input CPU 5631 -> 5495 s, shuffle 60.04 -> 32.70 GB, spill 0.00 -> 0.00 GB, read 11.03 -> 11.03 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 587 -> 403 MB; with hot keys, at 1 GB of input CPU 1312 -> 1309 s, shuffle 10.37 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 436 MB.

@@ -91,7 +91,7 @@ def near_repeats(
 
 def _by_pairing(later: DataFrame, earlier: DataFrame, radius_m: float, max_days: int) -> DataFrame:
     in_time = F.expr(f"day > other_day AND day <= other_day + {max_days}")
-    pairs = within_radius(later, earlier, radius_m, _GROUP, in_time)
+    pairs = within_radius(later, earlier, radius_m, _GROUP, in_time, by_block=True)
     return _per_occasion(pairs.selectExpr("*", f"other_{WEIGHT} AS n_before", "day - other_day AS days_since"))
 
 

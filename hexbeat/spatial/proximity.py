@@ -13,12 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexbeat.functions.positions import EARTH_RADIUS_M, METRES_PER_DEGREE, chord, sphere_coordinates
-from hexbeat.plans.joins import lookup_join, measure_bytes
+from hexbeat.plans.joins import SAMPLED_SHARE, fits_broadcast, lookup_join, measure_bytes
+from hexbeat.plans.lineage import materialize
+from hexbeat.plans.tasks import TASK_BYTES
 
 SQUARED_CHORD = "(x - other_x) * (x - other_x) + (y - other_y) * (y - other_y) + (z - other_z) * (z - other_z)"
 
 # Cells are this many radii wide. A circle then touches at most four of them, and just over two on average.
 CELL_RADII = 4
+# Blocks are this many radii wide, so only one circle in sixteen reaches a second one.
+BLOCK_RADII = 64
+# A block is busy if fewer than this many of its size would fill a task.
+BLOCKS_PER_TASK = 8
 
 
 def square_cell(side_m: float) -> Column:
@@ -28,43 +34,101 @@ def square_cell(side_m: float) -> Column:
 
 
 def within_radius(
-    points: DataFrame, others: DataFrame, radius_m: float, keys: Sequence[str] = (), condition: Column | None = None
+    points: DataFrame,
+    others: DataFrame,
+    radius_m: float,
+    keys: Sequence[str] = (),
+    condition: Column | None = None,
+    by_block: bool = False,
 ) -> DataFrame:
     """One row per point and row of ``others`` at most ``radius_m`` away that agrees with it on ``keys``.
 
     Both have ``lon`` and ``lat``; the remaining columns of ``others`` come with the prefix ``other_``. Aggregate
     the result straight away, so that the pairs only stream through the join and are never stored or shuffled.
     Both inputs are read more than once, so they should be cheap to compute.
+
+    ``by_block`` only tunes speed. It shuffles far less where the rows are spread over many keys or a wide area.
     """
-    reached = in_reached_cells(others, radius_m, keys).drop("lon", "lat", *keys)
     near = F.expr(f"{SQUARED_CHORD} <= {chord(radius_m) ** 2}D")
-    pairs = lookup_join(
-        in_own_cell(points, radius_m, keys),
-        reached.withColumnsRenamed({name: f"other_{name}" for name in reached.columns if name != "_cell"}),
-        ["_cell"],
-        condition=near if condition is None else condition & near,
-        lookup_bytes=4 * measure_bytes(in_own_cell(others, radius_m, keys)),
-    )
-    return pairs.drop("_cell")
+    size = 4 * measure_bytes(in_own_cell(others, radius_m, keys))
+    join = _join_by_block if by_block and not fits_broadcast(points.sparkSession, size) else _join_by_cell
+    return join(points, others, radius_m, keys, near if condition is None else condition & near, size)
+
+
+def _join_by_cell(
+    points: DataFrame, others: DataFrame, radius_m: float, keys: Sequence[str], test: Column, size: int
+) -> DataFrame:
+    own, reached = in_own_cell(points, radius_m, keys), _as_others(others, radius_m, keys)
+    return lookup_join(own, reached, ["_cell"], condition=test, lookup_bytes=size).drop("_cell")
+
 
+def _join_by_block(
+    points: DataFrame, others: DataFrame, radius_m: float, keys: Sequence[str], test: Column, size: int
+) -> DataFrame:
+    """Shuffle bare positions by blocks of many cells. They get coordinates and a copy per cell only in their task.
+
+    A busy block would overload a task, so its rows are shuffled by cell, which also lets hot cells be divided.
+    """
+    # A task sorts its share of both sides, while ``size`` covers only the others.
+    n_tasks = max(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * size // TASK_BYTES)
+    own_block = F.xxhash64(square_cell(BLOCK_RADII * radius_m), *keys)
+
+    def in_reached_blocks(rows: DataFrame) -> DataFrame:
+        return _in_reached_squares(rows, radius_m, BLOCK_RADII * radius_m, keys, "_block").drop(*keys)
+
+    # The sample steers the plan only; every row is joined.
+    some_points, some_others = (side.sample(SAMPLED_SHARE, seed=0) for side in (points, others))
+    busy = _busy_blocks(in_reached_blocks(some_others).select("_block").union(some_points.select(own_block)), n_tasks)
+    is_busy = F.expr(f"_block IN ({', '.join(map(str, busy))})" if busy else "false")
+    points, others = points.withColumn("_block", own_block), in_reached_blocks(others)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        numbered = rows.where(~is_busy).withColumn("_task", F.pmod("_block", n_tasks).cast("int"))
+        return numbered.repartitionById(n_tasks, "_task")
+
+    # Both sides are partitioned by one of the join's keys, so the join adds no shuffle of its own.
+    own = in_own_cell(dealt(points), radius_m, [own_block])
+    reached = _as_others(dealt(others), radius_m, ["_block"]).withColumnRenamed("_cell", "other__cell")
+    pairs = own.join(reached.hint("merge"), F.expr("_cell = other__cell AND _task = other__task") & test)
+    pairs = pairs.drop("_cell", "other__cell", "_task", "other__task")
+    if busy:
+        rest = _join_by_cell(points.where(is_busy), others.where(is_busy), radius_m, ["_block"], test, size)
+        pairs = pairs.unionByName(rest)
+    return pairs.drop("_block")
+
+
+def _busy_blocks(rows: DataFrame, n_tasks: int) -> list[int]:
+    """The busy values of ``_block``. There can be no more than ``BLOCKS_PER_TASK`` per task."""
+    sizes = materialize(rows.groupBy("_block").count())
+    n_rows = sizes.agg(F.sum("count")).first()[0] or 0
+    most = max(n_rows / (BLOCKS_PER_TASK * n_tasks), 1)
+    return [block for block, _ in sizes.where(F.col("count") > most).collect()]
+
+
+def _as_others(others: DataFrame, radius_m: float, keys: Sequence[str]) -> DataFrame:
+    reached = in_reached_cells(others, radius_m, keys).drop("lon", "lat", *keys)
+    return reached.withColumnsRenamed({name: f"other_{name}" for name in reached.columns if name != "_cell"})
 
-def in_own_cell(points: DataFrame, radius_m: float, keys: Sequence[str] = ()) -> DataFrame:
+
+def in_own_cell(points: DataFrame, radius_m: float, keys: Sequence[Column | str] = ()) -> DataFrame:
     """Add ``x``, ``y``, ``z``, and ``_cell``, which stands for the point's cell together with its ``keys``."""
     return points.withColumns({**sphere_coordinates(), "_cell": F.xxhash64(square_cell(CELL_RADII * radius_m), *keys)})
 
 
 def in_reached_cells(points: DataFrame, radius_m: float, keys: Sequence[str] = ()) -> DataFrame:
     """Like ``in_own_cell``, but with a row for every cell that lies within the radius of the point."""
-    side_m = CELL_RADII * radius_m
+    return _in_reached_squares(points.withColumns(sphere_coordinates()), radius_m, CELL_RADII * radius_m, keys, "_cell")
+
+
+def _in_reached_squares(points: DataFrame, radius_m: float, side_m: float, keys: Sequence[str], name: str) -> DataFrame:
     rise = f"{radius_m / METRES_PER_DEGREE}D"
     run = f"degrees(asin(least(1, {math.sin(radius_m / EARTH_RADIUS_M)}D / cos(radians(lat)))))"
     bands = f"sequence({_band(f'lat - {rise}', side_m)}, {_band(f'lat + {rise}', side_m)})"
     columns = f"sequence({_column(f'lon - {run}', '_band', side_m)}, {_column(f'lon + {run}', '_band', side_m)})"
     return (
-        points.withColumns(sphere_coordinates())
-        .selectExpr("*", f"explode({bands}) AS _band")
+        points.selectExpr("*", f"explode({bands}) AS _band")
         .selectExpr("*", f"explode({columns}) AS _column")
-        .withColumn("_cell", F.xxhash64(_cell_number("_band", "_column"), *keys))
+        .withColumn(name, F.xxhash64(_cell_number("_band", "_column"), *keys))
         .drop("_band", "_column")
     )
 

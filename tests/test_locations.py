@@ -1,14 +1,17 @@
 import math
 import random
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hexbeat.functions.positions import METRES_PER_DEGREE
 from hexbeat.operators import centres, clusters, repeats, sketches
 from hexbeat.queries import inputs, locations
+from hexbeat.spatial import proximity
 from hexbeat.spatial.strips import Strips
-from tests.builders import incident, incidents, rows_of, write_data_folder
+from tests.builders import frame, incident, incidents, rows_of, write_data_folder
 from tests.comparison import assert_same_table, physical_plan, run_sql
 
 
@@ -53,6 +56,46 @@ def test_near_repeats_are_the_same_paired_or_counted(sharded, dense_dir, crowded
     assert_same_table(found.toArrow(), run_sql(locations.NEAR_REPEATS_SQL, dense_dir))
 
 
+@pytest.fixture(scope="module")
+def borders_dir(tmp_path_factory):
+    """Incidents on both sides of the border between two rows of blocks, over more than a block's width."""
+    chance, block_m = random.Random(9), 200 * proximity.BLOCK_RADII
+    height, rows = block_m / METRES_PER_DEGREE, []
+    for seq in range(6_000):
+        border = chance.choice((46.0, 84.9)) // height * height
+        place = metres(chance.uniform(0, 1.5 * block_m), chance.uniform(-250, 250), border)
+        rows.append((seq, *incident(day=date(2024, 1, 1) + timedelta(chance.randrange(40)), place=place)))
+    return write_data_folder(tmp_path_factory.mktemp("borders"), incidents=rows)
+
+
+@pytest.mark.parametrize("blocks_per_task", [0.1, 4, 1_000])
+def test_near_repeats_cross_the_borders_of_quiet_and_busy_blocks(sharded, borders_dir, monkeypatch, blocks_per_task):
+    monkeypatch.setattr(proximity, "BLOCKS_PER_TASK", blocks_per_task)
+    found = locations.near_repeats(sharded, borders_dir)
+    assert_same_table(found.toArrow(), run_sql(locations.NEAR_REPEATS_SQL, borders_dir))
+
+
+def test_near_repeats_shuffle_positions_before_copying_them_to_cells(sharded, monkeypatch):
+    plans, per_occasion = [], repeats._per_occasion
+    monkeypatch.setattr(repeats, "_per_occasion", lambda pairs: plans.append(pairs) or per_occasion(pairs))
+    repeats.near_repeats(incidents(sharded, [incident(str(number)) for number in range(50)]))
+
+    lines = physical_plan(plans[0]).splitlines()
+    shuffles = [number for number, line in enumerate(lines) if "Exchange" in line]
+    assert len(shuffles) == 2
+    assert any("Generate" in line for line in lines[shuffles[0] : shuffles[1]])
+    assert not any(" AS x#" in line for line in lines[shuffles[1] :])
+
+
+def test_near_repeats_of_odd_rows(sharded):
+    first, second = incident(day="2024-03-01"), incident(day="2024-03-04")
+    odd = [incident(None), incident(day=None), incident(day="2024-03-04", place=(None, None))]
+    rows = [(0, *first), (0, *first), (1, *second), (1, *second), (None, *second), *[(2, *row) for row in odd]]
+    found = repeats.near_repeats(frame(sharded, "incidents", rows))
+    assert rows_of(found) == [(None, 2, 3), (0, 0, None), (0, 0, None), (1, 2, 3), (1, 2, 3), (2, 0, None)]
+    assert repeats.near_repeats(frame(sharded, "incidents", [])).isEmpty()
+
+
 @pytest.mark.parametrize(("n_points", "spread_m", "chord_m"), [(1, 300, 200), (3_000, 300, 200), (900, 4e5, 3e5)])
 def test_strips_count_like_all_pairs(n_points, spread_m, chord_m):
     chance = np.random.default_rng(n_points)
