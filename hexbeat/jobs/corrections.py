@@ -21,6 +21,7 @@ REVISIONS = Table(
     f"seq bigint, {INCIDENT_VALUES_SCHEMA}, update_id bigint, issued_at timestamp_ntz, withdrawn boolean",
     key=("seq",),
     ranged_by="seq",
+    bucketed=True,
 )
 ZONE_COUNTS = Table(
     "zone_counts", "zone_id bigint, category string, n bigint", key=("zone_id", "category"), ranged_by="zone_id"

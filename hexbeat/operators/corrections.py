@@ -30,6 +30,8 @@ def winning_updates(updates: DataFrame, revisions: DataFrame) -> DataFrame:
     held = revisions.where("update_id IS NOT NULL").selectExpr(
         "seq AS held_seq", "struct(issued_at, update_id) AS held"
     )
+    # Few revisions come from updates. They go to the ranked batch, which would otherwise be shuffled to their buckets.
+    held = held.repartition("held_seq")
     return best.join(held, F.expr("seq = held_seq AND held >= struct(issued_at, update_id)"), "left_anti")
 
 

@@ -25,6 +25,10 @@ class Folder:
     def make(self) -> None:
         self._system.mkdirs(self._root)
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._system.getContentSummary(self._root).getLength()
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern."""
         matches = self._system.globStatus(self._path(self._root, pattern))

@@ -2,7 +2,7 @@
 
 A table is a list of Parquet folders in the manifest of a versioned folder. An upsert writes only the changed
 rows, however many are stored; reading lays the changes over the base rows. A large table is stored in sorted ranges of
-a column, so that a batch reads only the ranges that it touches.
+a column, or in sorted buckets of its key, so that a batch reads only those that it touches.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from hexbeat.plans.joins import lookup_join
 from hexbeat.plans.lineage import materialize
 from hexbeat.plans.tasks import side_by_side
+from hexbeat.storage.buckets import bucket_count, bucket_of, read_buckets, write_buckets
 from hexbeat.storage.files import Folder
 from hexbeat.storage.versions import Version, VersionedFolder
 
@@ -36,7 +37,8 @@ class Table:
 
     ``large_groups`` says that one key may own a large part of the rows, so that joins on it need care.
     ``ranged_by`` names an integer column, of the key if there is one, by which the table is partitioned and sorted
-    whenever it is written whole.
+    whenever it is written whole. If that column is the whole key and few rows share a value, the table can be
+    ``bucketed``: partitioned by its hash instead, so that changes are laid over the base rows without shuffling those.
     """
 
     name: str
@@ -44,6 +46,7 @@ class Table:
     key: tuple[str, ...] = ()
     large_groups: bool = False
     ranged_by: str | None = None
+    bucketed: bool = False
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Just the table's columns, in its order and types."""
@@ -66,7 +69,14 @@ class Store:
     def tables(self) -> dict[str, Table]:
         """The tables that were ever written, by name."""
         return {
-            name: Table(name, entry["schema"], tuple(entry["key"]), entry["large_groups"], entry.get("ranged_by"))
+            name: Table(
+                name,
+                entry["schema"],
+                tuple(entry["key"]),
+                entry["large_groups"],
+                entry.get("ranged_by"),
+                entry.get("bucketed", False),
+            )
             for name, entry in self._entries().items()
         }
 
@@ -83,16 +93,20 @@ class Store:
         With ``touched_by``, only the stretches of the table that hold its values of ``ranged_by`` are read.
         """
         entry = self._entries().get(table.name, {"base": [], "changes": []})
-        width = entry.get("range_width")
-        ranges = wanted = F.lit(True)
+        width, n_buckets = entry.get("range_width"), entry.get("n_buckets")
+        touched, wanted = None, F.lit(True)
         if width and touched_by is not None:
-            ranges, wanted = _touched(table, width, touched_by)
+            touched, wanted = _touched(table, width, n_buckets, touched_by)
         ranged, plain = (entry["base"][:1], entry["base"][1:]) if width else ([], entry["base"])
-        parts = [self._scan(ranged, f"{table.schema}, _range bigint").where(ranges & wanted)] if ranged else []
+        parts = [self._scan_sorted(table, folder, n_buckets, touched).where(wanted) for folder in ranged]
         parts += [self._scan(plain, table.schema).where(wanted)] if plain else []
         if entry["changes"]:
             changes, newest = self.newest_changes(table, wanted)
-            parts = [self._join(table, base, newest.drop("_version"), "left_anti") for base in parts]
+            keys = newest.drop("_version")
+            # The keys go to the buckets, unless the changes have outgrown those and may need more tasks.
+            if n_buckets and self._size(entry["changes"]) <= self._size(ranged):
+                keys = keys.repartition(n_buckets, table.ranged_by)
+            parts = [self._join(table, base, keys, "left_anti") for base in parts]
             parts.append(changes.where(~F.col("_removed")))
         if not parts:
             return self.spark.createDataFrame([], table.schema).limit(0)
@@ -141,22 +155,37 @@ class Store:
     def _entries(self) -> dict[str, dict]:
         return self._version.state.get("tables", {})
 
+    def _size(self, folders: list[str]) -> int:
+        return sum(Folder(self.spark, f"{self.root}/{folder}").size() for folder in folders)
+
     def _scan(self, folders: list[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{folder}" for folder in folders])
 
+    def _scan_sorted(self, table: Table, folder: str, n_buckets: int | None, only: list[int] | None) -> DataFrame:
+        """A folder of buckets or of ranges, whole or ``only`` those with the given numbers."""
+        if n_buckets:
+            return read_buckets(self.spark, f"{self.root}/{folder}", table.schema, table.ranged_by, n_buckets, only)
+        rows = self._scan([folder], f"{table.schema}, _range bigint")
+        return rows if only is None else rows.where(F.col("_range").isin(only))
+
     @staticmethod
     def _join(table: Table, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return lookup_join(rows, keys, keys.columns, how) if table.large_groups else rows.join(keys, keys.columns, how)
 
 
-def _touched(table: Table, width: int, keys: DataFrame) -> tuple[Column, Column]:
-    """Tests for the ranges in which some keys fall, and for the stretch of values that they span in each."""
+def _touched(table: Table, width: int, n_buckets: int | None, keys: DataFrame) -> tuple[list[int], Column]:
+    """The buckets, or else the ranges, in which some keys fall, and a test for the values they span in each range."""
     value = F.col(table.ranged_by)
-    spans = keys.groupBy(F.expr(f"{table.ranged_by} DIV {width}")).agg(F.min(value), F.max(value)).dropna()
-    spans = sorted(spans.collect())
+    places = {"_range": F.expr(f"{table.ranged_by} DIV {width}")}
+    if n_buckets:
+        places["_bucket"] = bucket_of(value.cast(StructType.fromDDL(table.schema)[table.ranged_by].dataType), n_buckets)
+    groups = keys.where(value.isNotNull()).withColumns(places).groupingSets([[name] for name in places], *places)
+    found = groups.agg(F.min(value).alias("low"), F.max(value).alias("high")).collect()
+    spans = sorted((row.low, row.high) for row in found if row["_range"] is not None)
     step = len(spans) // MAX_INTERVALS + 1
-    intervals = [value.between(spans[at][1], spans[: at + step][-1][2]) for at in range(0, len(spans), step)]
-    return F.col("_range").isin([number for number, _, _ in spans]), reduce(or_, intervals, F.lit(False))
+    intervals = [value.between(spans[at][0], spans[: at + step][-1][1]) for at in range(0, len(spans), step)]
+    place = "_bucket" if n_buckets else "_range"
+    return [row[place] for row in found if row[place] is not None], reduce(or_, intervals, F.lit(False))
 
 
 class Commit:
@@ -173,13 +202,17 @@ class Commit:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Write the table whole. The rows of a ranged table are measured first, so they should be cheap to compute."""
-        rows, width = table.conform(rows), None
+        rows, width, n_buckets = table.conform(rows), None, None
         if column := table.ranged_by:
             n_rows, low, high = rows.agg(F.count("*"), F.min(column), F.max(column)).first()
             width = (high - low) // (n_rows // ROWS_PER_RANGE + 1) + 1 if n_rows else 1
-            ranged = rows.selectExpr("*", f"{column} DIV {width} AS _range")
-            rows = ranged.hint("rebalance", "_range").sortWithinPartitions("_range", column)
-        self._entry(table).update(base=[self._write(table.name, rows)], changes=[], range_width=width)
+            if table.bucketed:
+                n_buckets = bucket_count(self._store.spark, n_rows)
+            else:
+                ranged = rows.selectExpr("*", f"{column} DIV {width} AS _range")
+                rows = ranged.hint("rebalance", "_range").sortWithinPartitions("_range", column)
+        folder = self._write_buckets(table, rows, n_buckets) if n_buckets else self._write(table.name, rows)
+        self._entry(table).update(base=[folder], changes=[], range_width=width, n_buckets=n_buckets)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table that is never upserted."""
@@ -238,6 +271,11 @@ class Commit:
         self.writes.append(lambda: writer.parquet(f"{self._store.root}/{folder}"))
         return folder
 
+    def _write_buckets(self, table: Table, rows: DataFrame, n_buckets: int) -> str:
+        folder = f"{self._version.folder}/{table.name}"
+        self.writes.append(lambda: write_buckets(rows, f"{self._store.root}/{folder}", table.ranged_by, n_buckets))
+        return folder
+
 
 def _removals(table: Table, keys: DataFrame) -> DataFrame:
     return keys.select(*table.key, F.lit(True).alias("_removed"))

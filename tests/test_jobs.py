@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from urllib.parse import unquote
@@ -97,6 +98,40 @@ def test_corrections_in_any_order_with_repeats_and_a_stop(spark, tmp_path):
         corrections.apply_updates(store, frame(spark, "incident_updates", []))
 
 
+def test_corrections_are_laid_over_the_stored_incidents_without_shuffling_them(sharded, tmp_path):
+    store = Store(sharded, str(tmp_path))
+    corrections.load_incidents(store, builders.incidents(sharded, [incident()] * 5_000))
+    corrections.apply_updates(store, frame(sharded, "incident_updates", [update(1, 7, "2024-03-05", None)]))
+    current = corrections.current_incidents(store)
+
+    above_the_base_rows = physical_plan(current).partition("FileScan")[0]
+    assert "SortMergeJoin" in above_the_base_rows and "Exchange" not in above_the_base_rows
+    assert rows_of(current, "seq") == [(seq,) for seq in range(5_000) if seq != 7]
+
+
+@pytest.mark.parametrize("stored", [[], [None, -3, 1, 1, 2, 2, 3, 3]])
+def test_corrections_of_an_empty_table_and_of_odd_rows(sharded, tmp_path, stored):
+    store, blank = Store(sharded, str(tmp_path)), (None,) * 6
+    corrections.load_incidents(store, frame(sharded, "incidents", [(seq, *blank) for seq in stored]))
+    for batch in ([update(5, 1, "2024-03-05", blank)] * 2, [], [update(6, 2, "2024-03-05", None)]):
+        corrections.apply_updates(store, frame(sharded, "incident_updates", batch))
+
+    wanted = [(None, None), (-3, None), (1, 5), (3, None), (3, None)] if stored else [(1, 5)]
+    assert rows_of(corrections.current_incidents(store), "seq", "update_id") == wanted
+    store.compact()
+    corrections.apply_updates(store, frame(sharded, "incident_updates", [update(4, 2, "2024-03-01", incident())]))
+    assert rows_of(corrections.current_incidents(store), "seq", "update_id") == wanted
+    assert store.tables() == {"revisions": corrections.REVISIONS}
+
+
+def test_incidents_that_were_stored_in_ranges_still_take_corrections(spark, tmp_path):
+    store, table = Store(spark, str(tmp_path)), replace(corrections.REVISIONS, bucketed=False)
+    with store.commit() as commit:
+        commit.replace(table, corrections.as_revisions(builders.incidents(spark, [incident()] * 2)))
+    corrections.apply_updates(store, frame(spark, "incident_updates", [update(5, 1, "2024-03-05", incident())]))
+    assert rows_of(corrections.current_incidents(store), "seq", "update_id") == [(0, None), (1, 5)]
+
+
 def test_the_archive_is_in_date_order_and_a_range_reads_alone(sharded, small_dir, tmp_path):
     table = read_incidents(sharded, small_dir)
     exports.publish_archive(table.limit(5), str(tmp_path))

@@ -1,5 +1,7 @@
+import os
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from hexbeat.storage.blobs import write_files
@@ -96,6 +98,30 @@ def test_a_small_batch_reads_only_the_ranges_that_it_touches(spark, tmp_path, mo
     assert rows_of(store.read(table)) == [(key, 11 if key in touched else 1) for key in range(1_000)]
 
 
+def test_a_small_batch_reads_only_the_buckets_that_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hexbeat.storage.buckets.ROWS_PER_BUCKET", 101)
+    table = Table("totals", "id bigint, n bigint", key=("id",), ranged_by="id", bucketed=True)
+    store = Store(spark, os.path.relpath(tmp_path / "l'été à 100%20"))
+    with store.commit() as commit:
+        add_to_totals(store, commit, table, spark.range(1_000).selectExpr("id", "1L AS n"))
+    ids = {path: pq.read_table(path)["id"].to_pylist() for path in tmp_path.rglob("*.parquet")}
+    assert len(ids) == 10 and all(own == sorted(own) for own in ids.values())
+
+    # The other buckets are corrupted on purpose, so that reading any of them would fail.
+    touched = {3, 998}
+    others = {path: path.read_bytes() for path, own in ids.items() if touched.isdisjoint(own)}
+    for path in others:
+        path.write_bytes(b"unreadable")
+    assert {(3, 1), (998, 1)} <= set(rows_of(store.read(table, frame(spark, "id int", zip(touched)))))
+    for _ in range(2):
+        with store.commit() as commit:
+            add_to_totals(store, commit, table, frame(spark, table.schema, [(key, 5) for key in touched]))
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert rows_of(store.read(table)) == [(key, 11 if key in touched else 1) for key in range(1_000)]
+    assert not spark.catalog.listTables(pattern="hexbeat_*")
+
+
 def test_nothing_published_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         published(spark, str(tmp_path))
